@@ -1,0 +1,50 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    A local session without one gets a temporary folder that lasts as long as the process. A
+    cluster must name its own, because no local folder is visible to every executor.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+        if folder:
+            return folder.rstrip("/")
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        temporary = tempfile.mkdtemp(prefix="touchline-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
+        return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder that nothing has used yet, inside the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/touchline-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, for plans that read them several times.
+
+    They are written as Parquet rather than checkpointed, so that later steps read only the
+    columns they need and the planner knows their size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
