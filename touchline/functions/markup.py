@@ -19,9 +19,9 @@ from touchline.functions.text import first_capture, trimmed
 NESTING_DEPTH = 24
 
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTE_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')?+"""
-_TAG_REST = rf"(?:[^>=]++|{_ATTRIBUTE_VALUE})*+>"
-_INVISIBLE = r"<(?is:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z))"
+_ATTRIBUTE_VALUE = r"""=\s*(?:"[^"]*"|'[^']*')?"""
+_TAG_REST = rf"(?:[^>=]+|{_ATTRIBUTE_VALUE})*+>"
+_INVISIBLE = r"<(?is:!--.*?(?:-->|\z)|(script|style)[\s>](?:[^<]+|<(?!/\1))*+[^>]*>?)"
 _ENTITY = r"\A(?:#[0-9]{1,8}|#[xX]\p{XDigit}{1,7}|\p{Alnum}+);?"
 # Characters with a meaning in markup. They stay escaped until tags have been removed.
 _ESCAPES = {"<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;", "&": "&amp;"}
@@ -32,7 +32,7 @@ def _any_of(words: tuple[str, ...]) -> str:
 
 
 def _up_to_value_of(attribute_name: str) -> str:
-    skipped = rf"(?:(?!\s(?i:{attribute_name})\s*=)(?:\s|[^>=\s]++|{_ATTRIBUTE_VALUE}))*+"
+    skipped = rf"(?:(?!\s(?i:{attribute_name})\s*=)(?:\s|[^>=\s]+|{_ATTRIBUTE_VALUE}))*+"
     return rf"{skipped}\s(?i:{attribute_name})\s*=\s*"
 
 
@@ -44,10 +44,10 @@ def _attribute_lists(attribute_name: str, words: tuple[str, ...]) -> str:
 def _content(tags: tuple[str, ...]) -> str:
     """Everything up to the first end tag, among ``tags``, that closes nothing opened on the way."""
     names = f"(?i:{'|'.join(tags)})"
-    content = rf"(?:[^<]++|<(?!/{names}{_NAME_END}))*+"
+    content = rf"(?:[^<]+|<(?!/{names}{_NAME_END}))*+"
     for group in range(NESTING_DEPTH + 1, 1, -1):
         nested = rf"<({names}){content}(?:</(?i:\{group}))?+"
-        content = rf"(?:[^<]++|<(?!/?{names}{_NAME_END})|{nested})*+"
+        content = rf"(?:[^<]+|<(?!/?{names}{_NAME_END})|{nested})*+"
     return content
 
 
@@ -101,7 +101,8 @@ def tidy(html: Column | str) -> Column:
     """A page without comments, scripts and styles, and with its entities decoded."""
     pieces = F.split(F.regexp_replace(html, _INVISIBLE, ""), "&")
     decoded = F.transform(
-        pieces, lambda piece, index: F.when(index > 0, _decode_after_ampersand(piece)).otherwise(piece)
+        pieces,
+        lambda piece, index: F.when(index > 0, _decode_after_ampersand(piece)).otherwise(piece),
     )
     return F.array_join(decoded, "")
 

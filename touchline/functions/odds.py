@@ -7,7 +7,7 @@ on the order in which rows are added up.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import count_where, rounded_quotient
+from touchline.functions.expressions import count_where
 from touchline.functions.text import NUMBER
 from touchline.schema import DRAW
 
@@ -24,9 +24,11 @@ def is_offered(price: Column) -> Column:
     return F.nanvl(price, F.lit(0)) > 0
 
 
-def offered_price(price: Column | str) -> Column:
+def offered_price(price: Column) -> Column:
     """The price rounded half up to cents; null unless that leaves at least one."""
-    return F.when(F.nanvl(price, F.lit(0)) >= 0.005, F.round(price, 2))
+    # `round` goes through text and is slow, while nearly all prices are whole cents already.
+    rounded = F.when(F.rint(price * 100) / 100 == price, price).otherwise(F.round(price, 2))
+    return F.when(F.nanvl(price, F.lit(0)) >= 0.005, rounded)
 
 
 def to_cents(price: Column) -> Column:
@@ -38,14 +40,15 @@ def implied_probability(price: Column) -> Column:
     return F.try_divide(F.lit(1.0), price)
 
 
-def _wide_cents(price: Column) -> Column:
-    return to_cents(price).try_cast("decimal(12, 0)")
+def _price_from_cents(dividend: Column, divisor: Column) -> Column:
+    """Both are whole numbers and there is just one division, so an exact half cent rounds up."""
+    return F.floor((dividend * 2 + divisor) / F.when(divisor > 0, divisor * 2)) / 100
 
 
 def pair_price(first: Column, second: Column) -> Column:
     """The double-chance price that covers two single prices: their chances add up."""
-    a, b = _wide_cents(first), _wide_cents(second)
-    return rounded_quotient(a * b, a + b) / 100
+    a, b = (F.rint(price * 100) for price in (first, second))
+    return _price_from_cents(a * b, a + b)
 
 
 def single_price(covering: Column, also_covering: Column, opposing: Column) -> Column:
@@ -54,9 +57,8 @@ def single_price(covering: Column, also_covering: Column, opposing: Column) -> C
     The two covering chances count the outcome twice, and the opposing one removes the rest. The
     result is null if that leaves no chance at all.
     """
-    a, b, c = _wide_cents(covering), _wide_cents(also_covering), _wide_cents(opposing)
-    chance = (a + b) * c - a * b
-    return rounded_quotient(a * b * c * 2, F.when(chance > 0, chance)) / 100
+    a, b, c = (F.rint(price * 100) for price in (covering, also_covering, opposing))
+    return _price_from_cents(a * b * c * 2, (a + b) * c - a * b)
 
 
 def odds_bin(cents: Column, low: Column, high: Column, step: Column) -> Column:

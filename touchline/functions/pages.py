@@ -101,8 +101,11 @@ def lineups(page: Column) -> Column:
     return bind(elements(page, site.FORMATION), sides)
 
 
-def odds_rows(page: Column) -> Column:
-    """Bookmaker, line and cells of every row of an odds table."""
+def odds_table(page: Column, bookmaker: str) -> Column:
+    """The line and cells of one bookmaker's ``rows``, and whether the table ``is_sound``.
+
+    A row without any bookmaker is the sign of a page that was not fully loaded.
+    """
 
     def read_cell(cell: Column) -> Column:
         return F.struct(
@@ -111,40 +114,40 @@ def odds_rows(page: Column) -> Column:
             bind(text(cell), parse_number).alias("price"),
         )
 
-    return F.transform(
-        elements(page, site.ODDS_ROW),
-        lambda row: F.struct(
-            attribute(element(row, site.ODDS_BOOKMAKER), "title").alias("bookmaker"),
+    def read_row(row: Column) -> Column:
+        return F.struct(
             text(element(row, site.ODDS_LINE)).alias("line_text"),
             F.transform(elements(row, site.ODDS_CELL), read_cell).alias("cells"),
-        ),
-    )
+        )
+
+    def with_title(row: Column) -> Column:
+        title = attribute(element(row, site.ODDS_BOOKMAKER), "title")
+        return F.struct(title.alias("title"), row.alias("markup"))
 
+    def read_table(rows: Column) -> Column:
+        wanted = F.filter(rows, lambda row: row["title"].contains(bookmaker))
+        return F.struct(
+            F.transform(wanted["markup"], read_row).alias("rows"),
+            F.forall(rows["title"], F.isnotnull).alias("is_sound"),
+        )
 
-def lacks_a_bookmaker(rows: Column) -> Column:
-    """Whether an odds table has an anonymous row, the sign of a page that was not fully loaded."""
-    return F.exists(rows, lambda row: row["bookmaker"].isNull())
+    return bind(F.transform(elements(page, site.ODDS_ROW), with_title), read_table)
 
 
-def single_prices(rows: Column, bookmaker: str) -> Column:
-    """Home, draw and away price from the bookmaker's last row that links at least three."""
+def single_prices(table: Column) -> Column:
+    """Home, draw and away price from an ``odds_table``'s last row that links at least three."""
     offers = F.transform(
-        F.filter(rows, lambda row: row["bookmaker"].contains(bookmaker)),
-        lambda row: F.filter(row["cells"], lambda cell: cell["is_link"])["price"],
+        table["rows"], lambda row: F.filter(row["cells"], lambda cell: cell["is_link"])["price"]
     )
     prices = F.slice(last_where(offers, lambda offer: F.size(offer) >= 3), 1, 3)
-    return F.when(~lacks_a_bookmaker(rows), prices)
-
-
-def pair_prices(rows: Column, bookmaker: str) -> Column:
-    """The double-chance prices in the bookmaker's last row; 0 where one is not on offer."""
+    return F.when(table["is_sound"], prices)
 
-    def first_three(cells: Column) -> Column:
-        prices = F.transform(cells, lambda cell: F.when(cell["is_link"], cell["price"]).otherwise(0))
-        return F.slice(F.concat(prices, F.array_repeat(F.lit(0.0), 3)), 1, 3)
 
-    row = last_where(rows, lambda row: row["bookmaker"].contains(bookmaker))
-    return F.when(~lacks_a_bookmaker(rows), first_three(row["cells"]))
+def pair_prices(table: Column) -> Column:
+    """The double-chance prices in an ``odds_table``'s last row; 0 where one is not on offer."""
+    cells = F.try_element_at(table["rows"], F.lit(-1))["cells"]
+    prices = F.transform(cells, lambda cell: F.when(cell["is_link"], cell["price"]).otherwise(0))
+    return F.when(table["is_sound"], F.slice(F.concat(prices, F.array_repeat(F.lit(0.0), 3)), 1, 3))
 
 
 def line_prices(cells: Column) -> Column:

@@ -55,7 +55,9 @@ def best_odds_range(
         F.expr("struct(place - run_length + 1 AS run_start, prefix_sum AS term)"),
     )
     runs = (
-        in_price_order.rows.withColumn("run_length", F.expr(f"bets * {share.numerator} div {share.denominator}"))
+        in_price_order.rows.withColumn(
+            "run_length", F.expr(f"bets * {share.numerator} div {share.denominator}")
+        )
         .where(F.col("run_length") >= MIN_BETS)
         .select(*keys, "bets", "run_length", "cents", F.inline(run_ends))
         .where("run_start BETWEEN 1 AND bets - run_length + 1")
@@ -87,7 +89,9 @@ def league_band_profit(bets: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFr
 
 def rank_leagues(league_profits: DataFrame) -> DataFrame:
     """Add ``worst_rank``, which numbers each market's leagues from the least profitable."""
-    ranked = OrderedGroups.of(league_profits, ["market"], ["mean_profit", "league"]).numbered("worst_rank")
+    ranked = OrderedGroups.of(
+        league_profits, ["market"], ["mean_profit", "league"]
+    ).numbered("worst_rank")
     return ranked.rows.withColumn("worst_rank", F.col("worst_rank").cast("int"))
 
 

@@ -21,7 +21,9 @@ def row_changes(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     A row that is no newer than its match's current one changes nothing.
     """
     arrived, ousted = (
-        rows.select("match_id", F.struct(*current.columns, F.lit(weight).alias("weight")).alias(name))
+        rows.select(
+            "match_id", F.struct(*current.columns, F.lit(weight).alias("weight")).alias(name)
+        )
         for name, rows, weight in (("arrived", current_rows(new_rows), 1), ("ousted", current, -1))
     )
     return (
@@ -37,7 +39,9 @@ def alias_leagues(matches: DataFrame, aliases: DataFrame) -> DataFrame:
     new_names = aliases.selectExpr("old_name AS _old_name", "league AS _new_name")
     return (
         matches.join(new_names, F.expr("league = _old_name"), "left")
-        .withColumns({"league": F.coalesce("_new_name", "league"), "renamed": F.isnotnull("_new_name")})
+        .withColumns(
+            {"league": F.coalesce("_new_name", "league"), "renamed": F.isnotnull("_new_name")}
+        )
         .drop("_old_name", "_new_name")
     )
 
@@ -64,7 +68,7 @@ def rejected_matches(current: DataFrame) -> DataFrame:
 
 
 def valid_matches(current: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Keep matches with a league, two different teams, a consistent result and a real ``kickoff``."""
+    """Keep matches with a league, two different teams, a consistent result and a ``kickoff``."""
     return (
         alias_leagues(current.where(F.isnull(_rejection_reason())), aliases)
         .withColumn("match_date", parse_kickoff("match_date"))
@@ -80,6 +84,6 @@ def clean_matches(raw_matches: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     typed = {
         **{name: parse_percent(name) for name in both_sides("possession")},
-        **{name: offered_price(name) for name in PRICES},
+        **{name: offered_price(F.col(name)) for name in PRICES},
     }
     return valid_matches(current_rows(raw_matches), aliases).withColumns(typed).drop("row_id")

@@ -25,12 +25,16 @@ def league_links(catalogs: DataFrame) -> DataFrame:
     """The distinct links in the first football entry of every readable catalog."""
     football = F.from_json("body", CATALOG_SCHEMA, _STRICT_JSON)["football"]
     links = F.explode(F.get(football, 0)["links"]).alias("link")
-    return catalogs.where(_is_json(F.col("body"))).select(links).where("link IS NOT NULL").distinct()
+    return (
+        catalogs.where(_is_json(F.col("body"))).select(links).where("link IS NOT NULL").distinct()
+    )
 
 
 def unreadable_catalogs(catalogs: DataFrame) -> DataFrame:
     """The name and size of each catalog that is not valid JSON."""
-    return catalogs.where(~_is_json(F.col("body"))).select("file_name", F.length("body").alias("length"))
+    return catalogs.where(~_is_json(F.col("body"))).select(
+        "file_name", F.length("body").alias("length")
+    )
 
 
 def listing_urls(links: DataFrame, seasons: Sequence[str] = site.SEASONS) -> DataFrame:

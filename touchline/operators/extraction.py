@@ -4,6 +4,9 @@
 ever shuffled. The other operators take its result.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,39 +30,38 @@ from touchline.schema import (
 RESULT_TABS = ("result", "double_chance")
 LINE_TABS = ("totals", "handicap")
 NOT_OFFERED = -1.0
-
-# Each part of a page: the tabs that have it, and how it is read.
-_PARTS = {
-    "header": (("stats",), parts.header),
-    "stat_rows": (("stats",), parts.stat_rows),
-    "lineups": (("lineups",), parts.lineups),
-    "odds_rows": (RESULT_TABS + LINE_TABS, parts.odds_rows),
-}
+PAGE_PARTS = ("header", "stat_rows", "lineups", "odds")
 
 
 def _on_tab(*tabs: str) -> Column:
     return F.col("tab").isin(*tabs)
 
 
-def read_pages(pages: DataFrame, *wanted: str) -> DataFrame:
-    """Replace ``html`` by ``has_html`` and the parts found in it.
-
-    The parts are ``header``, ``stat_rows``, ``lineups`` and ``odds_rows``; all, unless some are
-    named. Each is null on the tabs that don't have it.
-    """
+def read_pages(
+    pages: DataFrame, wanted: Sequence[str] = PAGE_PARTS, bookmaker: str = site.BOOKMAKER
+) -> DataFrame:
+    """Replace ``html`` by ``has_html`` and the wanted parts, each null on the other tabs."""
+    readers = {
+        "header": (["stats"], parts.header),
+        "stat_rows": (["stats"], parts.stat_rows),
+        "lineups": (["lineups"], parts.lineups),
+        "odds": (RESULT_TABS + LINE_TABS, partial(parts.odds_table, bookmaker=bookmaker)),
+    }
     found = {
         name: F.when(_on_tab(*tabs), read(F.col("html")))
-        for name, (tabs, read) in _PARTS.items()
-        if name in wanted or not wanted
+        for name, (tabs, read) in readers.items()
+        if name in wanted
     }
     has_html = F.coalesce(F.col("html") != "", F.lit(False))
     tidied = pages.withColumns({"has_html": has_html, "html": tidy("html")})
     return tidied.withColumns(found).drop("html")
 
 
-def read_latest_pages(pages: DataFrame, *wanted: str) -> DataFrame:
-    """``read_pages`` for the last fetch of each match and tab, even if an earlier one was better."""
-    return latest(read_pages(pages, *wanted), ["match_id", "tab"], "page_id")
+def read_latest_pages(
+    pages: DataFrame, wanted: Sequence[str] = PAGE_PARTS, bookmaker: str = site.BOOKMAKER
+) -> DataFrame:
+    """``read_pages`` for the last fetch of each match and tab, even if it is a worse one."""
+    return latest(read_pages(pages, wanted, bookmaker), ["match_id", "tab"], "page_id")
 
 
 def accepted_pages(pages: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ def header_states(pages: DataFrame) -> DataFrame:
     Takes ``read_pages`` rows, repeated fetches included, and works on a stream too.
     """
     stats_page = F.when(_on_tab("stats"), F.col("page_id"))
-    state = F.when(F.isnull("page_id"), "waiting").when(F.isnull("header"), "failed").otherwise("ok")
+    state = (
+        F.when(F.isnull("page_id"), "waiting").when(F.isnull("header"), "failed").otherwise("ok")
+    )
     return (
         pages.groupBy("match_id")
         .agg(
@@ -154,11 +158,11 @@ def extract_lineups(pages: DataFrame) -> DataFrame:
     return sides.select("match_id", "side", "formation", *_pitch_lines("lines"))
 
 
-def extract_result_odds(pages: DataFrame, bookmaker: str = site.BOOKMAKER) -> DataFrame:
-    """One bookmaker's six result prices, for each match that has a page for any of them."""
-    rows = F.col("odds_rows")
-    prices = F.when(_on_tab("result"), parts.single_prices(rows, bookmaker)).otherwise(
-        parts.pair_prices(rows, bookmaker)
+def extract_result_odds(pages: DataFrame) -> DataFrame:
+    """The bookmaker's six result prices, for each match that has a page for any of them."""
+    table = F.col("odds")
+    prices = F.when(_on_tab("result"), parts.single_prices(table)).otherwise(
+        parts.pair_prices(table)
     )
     return (
         pages.where(_on_tab(*RESULT_TABS))
@@ -174,16 +178,19 @@ def extract_result_odds(pages: DataFrame, bookmaker: str = site.BOOKMAKER) -> Da
     )
 
 
-def extract_line_odds(pages: DataFrame, bookmaker: str = site.BOOKMAKER) -> DataFrame:
-    """One bookmaker's two prices per totals or handicap line; a repeated line's last row counts."""
+def extract_line_odds(pages: DataFrame) -> DataFrame:
+    """The bookmaker's two prices per totals or handicap line; a repeated line's last row counts."""
     prices = parts.line_prices(F.col("cells"))
     offers = (
         pages.where(_on_tab(*LINE_TABS))
-        .select("match_id", "tab", F.posexplode("odds_rows").alias("row_no", "row"))
+        .select("match_id", "tab", F.posexplode("odds.rows").alias("row_no", "row"))
         .select("match_id", F.col("tab").alias("market"), "row_no", "row.*")
-        .where(F.col("bookmaker").contains(bookmaker) & F.isnotnull("line_text"))
+        .where("line_text IS NOT NULL")
         .withColumns(
-            {f"odds_{side}": F.coalesce(F.get(prices, side - 1), F.lit(NOT_OFFERED)) for side in SIDES}
+            {
+                f"odds_{side}": F.coalesce(F.get(prices, side - 1), F.lit(NOT_OFFERED))
+                for side in SIDES
+            }
         )
     )
     key = ["match_id", "market", "line_text"]
@@ -198,7 +205,7 @@ def extraction_errors(pages: DataFrame) -> DataFrame:
     unreadable = (
         F.when(_on_tab("stats"), F.isnull("header"))
         .when(_on_tab("lineups"), F.isnull("lineups"))
-        .when(_on_tab(*RESULT_TABS), parts.lacks_a_bookmaker(F.col("odds_rows")))
+        .when(_on_tab(*RESULT_TABS), ~F.col("odds.is_sound"))
     )
     reason = F.when(~F.col("has_html"), "no_page").when(unreadable, "unreadable")
     checked = F.when(_on_tab(*TABS), F.struct("tab", reason.alias("reason"), "page_id", "url"))
@@ -223,10 +230,10 @@ def extraction_errors(pages: DataFrame) -> DataFrame:
     )
 
 
-def assemble_matches(pages: DataFrame, bookmaker: str = site.BOOKMAKER) -> DataFrame:
+def assemble_matches(pages: DataFrame) -> DataFrame:
     """One row per match with a header; what a failed stage would have given is null."""
     line_counts = (
-        extract_line_odds(pages, bookmaker)
+        extract_line_odds(pages)
         .groupBy("match_id")
         .agg(*(F.count_if(F.col("market") == tab).alias(f"{tab}_lines") for tab in LINE_TABS))
     )
@@ -235,13 +242,15 @@ def assemble_matches(pages: DataFrame, bookmaker: str = site.BOOKMAKER) -> DataF
         "match_id", *(f"lineups[{side - 1}] AS lineup_{side}" for side in SIDES)
     )
     matches = accepted_pages(pages).select("match_id", "season", "header")
-    for stage in (pivot_stats(pages), lineups, extract_result_odds(pages, bookmaker), line_counts, failures):
+    for stage in (pivot_stats(pages), lineups, extract_result_odds(pages), line_counts, failures):
         matches = matches.join(stage, "match_id", "left")
 
     lineup_columns = []
     for side in SIDES:
         lineup_columns.append(F.col(f"lineup_{side}.formation").alias(f"team_{side}_formation"))
-        lineup_columns.append(F.array(*_pitch_lines(f"lineup_{side}.lines")).alias(f"team_{side}_lines"))
+        lineup_columns.append(
+            F.array(*_pitch_lines(f"lineup_{side}.lines")).alias(f"team_{side}_lines")
+        )
     counts = [*line_counts.columns[1:], "failed_stages"]
     return matches.select(
         "match_id",

@@ -37,8 +37,14 @@ SIDE_FIGURES: dict[str, tuple[str, ...]] = {
 def rename_side_columns(matches: DataFrame) -> DataFrame:
     """Name a side's goals, possession, formation and statistics ``<figure>_team_N``."""
     templates = {"goals": "goals_{}", "possession": POSSESSION, "formation": FORMATION}
-    names = {column.format(side): f"{figure}_team_{side}" for figure, column in templates.items() for side in SIDES}
-    stats = {f"stats_team_{side}": F.array(*(f"{name}_{side}" for name in KEPT_STATS)) for side in SIDES}
+    names = {
+        column.format(side): f"{figure}_team_{side}"
+        for figure, column in templates.items()
+        for side in SIDES
+    }
+    stats = {
+        f"stats_team_{side}": F.array(*(f"{name}_{side}" for name in KEPT_STATS)) for side in SIDES
+    }
     return matches.withColumns(stats).drop(*both_sides(*KEPT_STATS)).withColumnsRenamed(names)
 
 
@@ -70,6 +76,13 @@ def transform_matches(imputed: DataFrame) -> DataFrame:
 
 def model_table(transformed: DataFrame) -> DataFrame:
     """Each match's single prices and score beside the figures of both teams' previous matches."""
-    keep = ["season", "kickoff", "league", *both_sides("team"), *SINGLE_PRICES, *both_sides("goals_team")]
+    keep = [
+        "season",
+        "kickoff",
+        "league",
+        *both_sides("team"),
+        *SINGLE_PRICES,
+        *both_sides("goals_team"),
+    ]
     figures = {figure: figure + "_team_{}" for figure in SIDE_FIGURES}
     return history.with_previous_match(transformed, figures, keep).drop(*both_sides("previous_id"))

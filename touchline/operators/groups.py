@@ -78,7 +78,9 @@ def skew_join(
     hot = hot_keys(rows, keys, sizes)
     hot_partners = F.broadcast(broadcast_join(table, hot, keys, "semi"))
     shuffled = broadcast_join(rows, hot, keys, "anti").join(table, keys, how)
-    return shuffled.unionByName(broadcast_join(rows, hot, keys, "semi").join(hot_partners, keys, how))
+    return shuffled.unionByName(
+        broadcast_join(rows, hot, keys, "semi").join(hot_partners, keys, how)
+    )
 
 
 def lookup(

@@ -16,10 +16,16 @@ from touchline.schema import LINEUP_SLOTS, SIDES
 
 RECENT_MATCHES = 5
 TOTALS = tuple(
-    f"total_{name}" for name in ("goals_scored", "goals_conceded", "wins", "draws", "losses", "points")
+    f"total_{name}"
+    for name in ("goals_scored", "goals_conceded", "wins", "draws", "losses", "points")
 )
 # Whose previous match each prefix describes, and from which point of view.
-PREVIOUS_PREFIXES = {"p1": (1, "own"), "p2": (2, "own"), "p3": (1, "opponent"), "p4": (2, "opponent")}
+PREVIOUS_PREFIXES = {
+    "p1": (1, "own"),
+    "p2": (2, "own"),
+    "p3": (1, "opponent"),
+    "p4": (2, "opponent"),
+}
 
 _TEAM_IN_LEAGUE = ("season", "team", "league")
 
@@ -29,7 +35,9 @@ def cumulative_totals(sides: DataFrame, balanced: bool = False) -> DataFrame:
     counted = {"goals_scored": F.col("scored"), "goals_conceded": F.col("conceded"), **results()}
     seasons = OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER, balanced)
     totals = seasons.running({f"total_{name}": value for name, value in counted.items()}).rows
-    return totals.withColumn("total_points", league_points(F.col("total_wins"), F.col("total_draws")))
+    return totals.withColumn(
+        "total_points", league_points(F.col("total_wins"), F.col("total_draws"))
+    )
 
 
 def rolling_form(
@@ -50,7 +58,9 @@ def rolling_form(
     return seasons.trailing(max(lengths) - 1, form).rows
 
 
-def rolling_ratings(sides: DataFrame, length: int = RECENT_MATCHES, balanced: bool = False) -> DataFrame:
+def rolling_ratings(
+    sides: DataFrame, length: int = RECENT_MATCHES, balanced: bool = False
+) -> DataFrame:
     """Add the mean of each slot of ``players`` over a team's last matches in the league."""
 
     def averages(window: WindowSpec) -> dict[str, Column]:
@@ -72,10 +82,14 @@ def with_previous_match(
     match starts strictly earlier; of several at one time, the greatest ``match_id`` counts.
     """
     figures = {
-        f"_figures_{side}": F.struct(*(F.col(column.format(side)).alias(name) for name, column in values.items()))
+        f"_figures_{side}": F.struct(
+            *(F.col(column.format(side)).alias(name) for name, column in values.items())
+        )
         for side in SIDES
     }
-    played = F.struct(*MATCH_ORDER, own("_figures_{}").alias("own"), opponents("_figures_{}").alias("opponent"))
+    played = F.struct(
+        *MATCH_ORDER, own("_figures_{}").alias("own"), opponents("_figures_{}").alias("opponent")
+    )
     carried = list(dict.fromkeys([*MATCH_ORDER, *keep]))
     sides = with_sides(matches.withColumns(figures)).select(
         *carried, "side", own("team_{}").alias("team"), played.alias("played")

@@ -46,7 +46,7 @@ def fill_from_team(
 
 
 def normalize_possession(matches: DataFrame) -> DataFrame:
-    """Make the two possession shares whole numbers that add up to 100; 50 each if nothing is known."""
+    """Make the possession shares whole numbers that add up to 100; 50 each if unknown."""
     home = F.expr("coalesce(possession_1, 100 - possession_2)")
     away = F.expr("coalesce(possession_2, 100 - possession_1)")
     # Rounding to nine decimals first keeps floating-point noise from deciding an exact half.
@@ -98,7 +98,9 @@ def derive_missing_odds(matches: DataFrame) -> DataFrame:
     }
     matches = matches.withColumn("_known_before", known)
     for derived in (pairs, singles):
-        matches = matches.withColumns({name: F.coalesce(name, fill) for name, fill in derived.items()})
+        matches = matches.withColumns(
+            {name: F.coalesce(name, fill) for name, fill in derived.items()}
+        )
     return matches.withColumn("derived_count", known - F.col("_known_before")).drop("_known_before")
 
 
@@ -116,7 +118,9 @@ def impute_matches(matches: DataFrame, seed: int = ratings.NOISE_SEED) -> DataFr
     balanced = teams_are_balanced(matches)
     totals_cells = F.filter(
         "market_cells",
-        lambda cell: cell["cell_name"].rlike(r"\Abet_(?:above|below)_") & odds.is_offered(cell["odds"]),
+        lambda cell: cell["cell_name"].rlike(
+            r"\Abet_(?:above|below)_"
+        ) & odds.is_offered(cell["odds"]),
     )
     filled = (
         with_market_counts(matches)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import odds
-from touchline.functions.expressions import bind, constant, ratio, rounded_quotient
+from touchline.functions.expressions import constant, ratio, rounded_quotient
 from touchline.functions.text import parse_number
 from touchline.operators.selection import in_leagues
 from touchline.schema import RESULT_MARKETS, both_sides
@@ -31,6 +31,7 @@ ODDS_BINS = {
     "x2": Bins(100, 160, 5),
 }
 
+_MATCH = ["match_id", "season", "league", *both_sides("goals"), "winner"]
 _LINE_KEY = ["match_id", "market", "line_value"]
 
 
@@ -39,54 +40,38 @@ def _settled(bets: DataFrame, won: Column) -> DataFrame:
     return bets.withColumn("profit_cents", odds.profit_cents(F.col("won"), F.col("cents")))
 
 
-def _result_offers(markets: Sequence[str]) -> Column:
-    return F.array(
-        *(
-            F.expr(f"struct('{market}' AS market, double(NULL) AS line_value, bet_{market} AS odds)")
-            for market in markets
-        )
-    )
+def _result_offers(matches: DataFrame, markets: Sequence[str]) -> DataFrame:
+    """One row per match and result market, also where there is no price."""
+    prices = [F.col(f"bet_{market}").alias(market) for market in markets]
+    return matches.unpivot(_MATCH, prices, "market", "odds")
 
 
-def _line_offers() -> Column:
-    """A match's totals and handicap prices. Of cells that mean the same bet, the last one counts."""
-    cells = F.filter("market_cells", lambda cell: odds.is_readable_cell(cell["cell_name"]))
-    offers = F.transform(
-        cells,
-        lambda cell: F.struct(
-            F.struct(
-                odds.cell_line(cell["cell_name"]).alias("line_value"),
-                odds.cell_market(cell["cell_name"]).alias("market"),
-            ).alias("bet"),
-            odds.offered_price(cell["odds"]).alias("odds"),
-        ),
-    )
-    # The sort is stable, so the cells of one bet end up side by side and in list order.
-    by_bet = F.array_sort(
-        F.filter(offers, lambda offer: offer["odds"].isNotNull()),
-        lambda a, b: F.when(a["bet"] < b["bet"], -1).when(a["bet"] > b["bet"], 1).otherwise(0),
-    )
+def _offers_in_cells(matches: DataFrame, result_markets: Sequence[str] = ()) -> DataFrame:
+    """One row per readable, priced market cell; of cells that mean the same bet, the last counts.
 
-    def last_of_each(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda offer, index: ~offer["bet"].eqNullSafe(F.get(ordered, index + 1)["bet"])
+    The prices of ``result_markets`` are put in front of the cells, so that one pass serves both.
+    """
+    result_cells = (
+        F.expr(f"struct('{market}' AS cell_name, bet_{market} AS odds)")
+        for market in result_markets
+    )
+    cells = F.concat(F.array(*result_cells), F.coalesce("market_cells", F.array()))
+    name, is_line = F.col("cell.cell_name"), F.col("cell_no") >= len(result_markets)
+    market = F.when(~is_line, name).when(odds.is_readable_cell(name), odds.cell_market(name))
+    last_price = F.expr("max_by(price, if(price IS NULL, NULL, cell_no))")
+    return (
+        matches.select(*_MATCH, F.posexplode(cells).alias("cell_no", "cell"))
+        .withColumn("price", odds.offered_price(F.col("cell.odds")))
+        .groupBy(
+            *_MATCH,
+            market.alias("market"),
+            F.when(is_line, odds.cell_line(name)).alias("line_value"),
         )
-
-    return F.transform(
-        bind(by_bet, last_of_each),
-        lambda offer: F.struct(
-            offer["bet"]["market"].alias("market"),
-            offer["bet"]["line_value"].alias("line_value"),
-            offer["odds"].alias("odds"),
-        ),
+        .agg(last_price.alias("odds"))
+        .where("if(market IS NULL, NULL, odds) IS NOT NULL")
     )
 
 
-def _one_row_per_offer(matches: DataFrame, offers: Column) -> DataFrame:
-    match = ["match_id", "season", "league", *both_sides("goals"), "winner"]
-    return matches.select(*match, F.inline(offers))
-
-
 def _covers_winner() -> Column:
     return odds.result_bet_won(F.col("market"), F.col("winner"))
 
@@ -97,8 +82,8 @@ def _edge(reverse_away_line: bool = False) -> Column:
 
 
 def unpivot_markets(matches: DataFrame) -> DataFrame:
-    """One row per match, line market and line, with its ``odds``. This needs no shuffle."""
-    return _one_row_per_offer(matches, _line_offers())
+    """One row per match, line market and line, with its ``odds``."""
+    return _offers_in_cells(matches)
 
 
 def unreadable_cells(matches: DataFrame) -> DataFrame:
@@ -110,13 +95,12 @@ def unreadable_cells(matches: DataFrame) -> DataFrame:
 
 def result_bets(matches: DataFrame, markets: Sequence[str] = RESULT_MARKETS) -> DataFrame:
     """A settled bet for each offered result price: ``cents``, ``won`` and ``profit_cents``."""
-    offers = _one_row_per_offer(matches, _result_offers(markets))
-    return _settled(offers, _covers_winner()).where("cents IS NOT NULL")
+    return _settled(_result_offers(matches, markets), _covers_winner()).where("cents IS NOT NULL")
 
 
 def all_bets(matches: DataFrame) -> DataFrame:
     """A settled bet for every offered price, with a null ``line_value`` for the result markets."""
-    offers = _one_row_per_offer(matches, F.concat(_result_offers(RESULT_MARKETS), _line_offers()))
+    offers = _offers_in_cells(matches, RESULT_MARKETS)
     won = F.when(F.isnull("line_value"), _covers_winner()).otherwise(_edge() > 0)
     return _settled(offers, won).where("cents IS NOT NULL")
 
@@ -149,12 +133,16 @@ def odds_bin_profit(
 ) -> DataFrame:
     """Wins, losses and mean profit per season, market and price bin. Empty bins show zeros."""
     layouts = {market: layout._asdict() for market, layout in bins.items()}
-    layout = constant(layouts, "map<string, struct<low: int, high: int, step: int>>")[F.col("market")]
+    layout = constant(
+        layouts, "map<string, struct<low: int, high: int, step: int>>"
+    )[F.col("market")]
     low, high, step = layout["low"], layout["high"], layout["step"]
     # Bets that don't count are tallied under a null bin, so that their season still gets its rows.
-    price_bin = F.when(~in_leagues(excluded_leagues), odds.odds_bin(F.col("cents"), low, high, step))
+    price_bin = F.when(
+        ~in_leagues(excluded_leagues), odds.odds_bin(F.col("cents"), low, high, step)
+    )
     tallies = (
-        _settled(_one_row_per_offer(matches, _result_offers(list(bins))), _covers_winner())
+        _settled(_result_offers(matches, list(bins)), _covers_winner())
         .groupBy("season", "market", price_bin.alias("price_bin"))
         .agg(
             F.count_if("won").alias("wins"),
@@ -167,7 +155,9 @@ def odds_bin_profit(
         F.expr(f"sum(if(price_bin = bin_no, {name}, 0))") for name in ("wins", "losses", "profit")
     )
     return (
-        tallies.withColumn("bin_no", F.explode(F.sequence(F.lit(0), odds.odds_bin(high, low, high, step))))
+        tallies.withColumn(
+            "bin_no", F.explode(F.sequence(F.lit(0), odds.odds_bin(high, low, high, step)))
+        )
         .groupBy("season", "market", "bin_no")
         .agg(
             ((low + bin_no * step) / 100).alias("bin_low"),
@@ -196,7 +186,9 @@ def page_prices(line_odds: DataFrame) -> DataFrame:
     """Prices extracted from pages, named like ``unpivot_markets`` rows; a bet can come twice."""
     is_totals = F.col("market") == "totals"
     line_text = F.col("line_text")
-    line_value = F.when(~is_totals & (line_text == "-"), 0.0).otherwise(parse_number(line_text) + 0.0)
+    line_value = F.when(~is_totals & (line_text == "-"), 0.0).otherwise(
+        parse_number(line_text) + 0.0
+    )
     sides = (
         F.struct(
             F.when(is_totals, direction).otherwise(f"handicap_{side}").alias("market"),

@@ -119,7 +119,8 @@ class OrderedGroups:
             .drop("_n")
         )
         combined = {
-            name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in (*sums, *totals)
+            name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))
+            for name in (*sums, *totals)
         }
         combined |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
         rows = broadcast_join(rows, carry_over, self._piece, "left")
@@ -128,7 +129,7 @@ class OrderedGroups:
     def trailing(
         self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> "OrderedGroups":
-        """Add window ``columns`` that look back at most ``reach`` rows, like lags and moving means."""
+        """Add window ``columns`` that look back at most ``reach`` rows, like moving means."""
         if self.balanced or reach == 0:
             return replace(self, _rows=self._rows.withColumns(columns(self._window)))
 

@@ -66,7 +66,15 @@ def describe_columns(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         _for_every_column(summary, columns)
         .fillna({"value_count": 0})
-        .select("column_name", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
+        .select(
+            "column_name",
+            "value_count",
+            "mean_value",
+            "std_dev",
+            "min_value",
+            *QUARTILES,
+            "max_value",
+        )
     )
 
 
@@ -93,7 +101,9 @@ def cardinalities(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
 def null_counts(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per season and column that has gaps. Columns that the table lacks are ignored."""
     present = [name for name in columns if name in matches.columns]
-    gaps = F.expr("map(" + ", ".join(f"'{name}', count(*) - count(`{name}`)" for name in present) + ")")
+    gaps = F.expr(
+        "map(" + ", ".join(f"'{name}', count(*) - count(`{name}`)" for name in present) + ")"
+    )
     return (
         matches.groupBy("season")
         .agg(gaps.alias("gaps"), F.count("*").alias("match_count"))
@@ -108,12 +118,16 @@ def missing_ratings_report(matches: DataFrame) -> DataFrame:
     A side has all of its ratings or none, so every slot shows the same counts.
     """
     unrated = team_matches(matches, players=own("players_team_{}")).where("players IS NULL")
-    per_league = unrated.groupBy("season", "side", "league").agg(F.count("*").alias("missing_count"))
+    per_league = unrated.groupBy("season", "side", "league").agg(
+        F.count("*").alias("missing_count")
+    )
     totalled = OrderedGroups.of(materialize(per_league), ["season", "side"], ["league"]).running(
         totals={"slot_missing_count": F.col("missing_count")}
     )
     slot = F.explode(F.sequence(F.lit(0), F.lit(LINEUP_SLOTS - 1))).alias("slot")
-    return totalled.rows.select("season", "side", slot, "league", "missing_count", "slot_missing_count")
+    return totalled.rows.select(
+        "season", "side", slot, "league", "missing_count", "slot_missing_count"
+    )
 
 
 def price_gaps(stage_name: str) -> Column:
@@ -148,7 +162,10 @@ def market_null_profile(matches: DataFrame, gap_columns: Sequence[str]) -> DataF
 def with_market_counts(matches: DataFrame) -> DataFrame:
     """Add how many handicap prices and how many "above" totals prices each match offers."""
     return matches.withColumns(
-        {f"{kind}_count": count_offers("market_cells", f"bet_{kind}") for kind in ("handicap", "above")}
+        {
+            f"{kind}_count": count_offers("market_cells", f"bet_{kind}")
+            for kind in ("handicap", "above")
+        }
     )
 
 
@@ -179,7 +196,9 @@ def first_matches(matches: DataFrame, count: int) -> DataFrame:
     """The earliest matches, numbered from 1 in ``sort_no``."""
     order = ["kickoff", "match_id"]
     match = F.struct(*order, *matches.drop(*order).columns)
-    earliest = matches.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(match)).alias("all"))
+    earliest = (
+        matches.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(match)).alias("all"))
+    )
     return earliest.select(F.posexplode("all")).selectExpr("pos + 1 AS sort_no", "col.*")
 
 
@@ -198,7 +217,9 @@ def approx_quartiles(matches: DataFrame, columns: Sequence[str], accuracy: int =
         .agg(F.array(*sketches).alias("columns"))
         .select("season", F.inline("columns"))
         .where("value_count > 0")
-        .withColumns({name: F.get("estimates", position) for position, name in enumerate(QUARTILES)})
+        .withColumns(
+            {name: F.get("estimates", position) for position, name in enumerate(QUARTILES)}
+        )
         .drop("estimates")
     )
 
@@ -221,7 +242,9 @@ def approx_cardinalities(
     return (
         matches.select("season", F.inline(F.array(*cells)))
         .groupBy("subject", "season")
-        .agg(F.count("value").alias("values"), F.hll_sketch_agg(hashed, sketch_bits).alias("sketch"))
+        .agg(
+            F.count("value").alias("values"), F.hll_sketch_agg(hashed, sketch_bits).alias("sketch")
+        )
         .groupingSets([["subject", "season"], ["subject"]], "subject", "season")
         .agg(
             F.sum("values").alias("value_count"),

@@ -59,7 +59,10 @@ def compare_audits(before: DataFrame, after: DataFrame) -> DataFrame:
         "flagged_after": now,
     }
     return patterns.groupBy("season", "rule_no").agg(
-        *(F.sum(F.when(met, F.col("count")).otherwise(0)).alias(name) for name, met in changes.items())
+        *(
+            F.sum(F.when(met, F.col("count")).otherwise(0)).alias(name)
+            for name, met in changes.items()
+        )
     )
 
 
@@ -100,14 +103,18 @@ def upsert_matches(store: DataFrame, fetched: DataFrame, keep_untouched: bool =
 
     Without ``keep_untouched``, only the matches that were fetched are returned.
     """
-    new_values = fetched.select("match_id", F.struct(*fetched.drop("match_id").columns).alias("_new"))
+    new_values = fetched.select(
+        "match_id", F.struct(*fetched.drop("match_id").columns).alias("_new")
+    )
     patched = {
         name: F.coalesce(f"_new.{name}", name) for name in (*REFETCHED_COLUMNS, "last_fetch_id")
     }
     unchanged = F.struct(*(patched[name].alias(name) for name in REFETCHED_COLUMNS)).eqNullSafe(
         F.struct(*REFETCHED_COLUMNS)
     )
-    change_kind = F.when(F.isnull("_stored"), "inserted").when(unchanged, "unchanged").otherwise("updated")
+    change_kind = (
+        F.when(F.isnull("_stored"), "inserted").when(unchanged, "unchanged").otherwise("updated")
+    )
     # A match that the scraper never stored has no `row_id`, and follows its newest fetch's season.
     season = F.expr("if(row_id IS NULL, coalesce(_new.season, season), season)")
     return (

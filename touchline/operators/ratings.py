@@ -7,7 +7,7 @@ as one array per side.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import clip, seeded_draw
+from touchline.functions.expressions import clip, constant, seeded_draw
 from touchline.functions.lineups import expand_lineup, is_formation
 from touchline.operators.groups import lookup
 from touchline.operators.statistics import (
@@ -52,7 +52,9 @@ def expand_ratings(matches: DataFrame) -> DataFrame:
 
 def irregular_lineups(matches: DataFrame) -> DataFrame:
     """The sides whose lines gave more or fewer than eleven ratings, and were cut or padded."""
-    sides = with_sides(matches).select("match_id", "season", "side", own(FOUND_COUNT).alias("found_count"))
+    sides = with_sides(matches).select(
+        "match_id", "season", "side", own(FOUND_COUNT).alias("found_count")
+    )
     return sides.where(F.col("found_count") != LINEUP_SLOTS)
 
 
@@ -124,11 +126,12 @@ def fill_ratings_by_score(matches: DataFrame, seed: int = NOISE_SEED) -> DataFra
 
 
 def fill_ratings_median(matches: DataFrame) -> DataFrame:
-    """Fill what is left with each slot's season median, with and without noise."""
+    """Fill what is left with each slot's season median, or else with eleven nulls."""
     columns = both_sides(PLAYERS, BASE_PLAYERS)
     histograms = materialize(_slot_histograms(matches, ["season"], columns))
     medians = quantiles(histograms, ["season", "lineup", "slot"], {"value": 0.5})
-    filled = {name: F.coalesce(name, f"_fill_{name}") for name in columns}
+    unrated = constant([None] * LINEUP_SLOTS, "array<double>")
+    filled = {name: F.coalesce(name, f"_fill_{name}", unrated) for name in columns}
     for side in SIDES:
         step = F.when(F.isnull(f"_fill_{PLAYERS.format(side)}"), "none").otherwise("median")
         filled[FILLED_BY.format(side)] = F.coalesce(FILLED_BY.format(side), step)
@@ -137,6 +140,6 @@ def fill_ratings_median(matches: DataFrame) -> DataFrame:
 
 
 def fill_ratings(matches: DataFrame, seed: int = NOISE_SEED, balanced: bool = False) -> DataFrame:
-    """Run the three steps, each of which sees the earlier fills. ``filled_by_team_N`` names the step."""
+    """Run the three steps, each seeing the earlier fills; ``filled_by_team_N`` names the step."""
     by_outcome = materialize(fill_ratings_by_outcome(matches, balanced))
     return fill_ratings_median(fill_ratings_by_score(by_outcome, seed))

@@ -41,7 +41,9 @@ def league_rankings(matches: DataFrame) -> DataFrame:
     per match. Each side of a match also asks one *question*, sorted behind its block's events,
     which first picks up the team's points and then the count at that level.
     """
-    narrow = matches.select("match_id", *LEAGUE_SEASON, "kickoff", "turn", *both_sides("team", "goals"))
+    narrow = matches.select(
+        "match_id", *LEAGUE_SEASON, "kickoff", "turn", *both_sides("team", "goals")
+    )
     blocks = _numbered_blocks(narrow)
     by_block = ("block_no", "is_question", "match_id", "side")
     is_question, level, gain = F.col("is_question"), F.col("level"), F.col("gain")
@@ -50,17 +52,20 @@ def league_rankings(matches: DataFrame) -> DataFrame:
     entries = (
         team_matches(blocks.rows, block_no=F.col("block_no"))
         .withColumn("is_question", F.explode(F.lit([False, True])))
-        .withColumn("gain", F.when(is_question, 0).otherwise(league_points(result["wins"], result["draws"])))
+        .withColumn(
+            "gain", F.when(is_question, 0).otherwise(league_points(result["wins"], result["draws"]))
+        )
         .where(is_question | (gain > 0))
         .select(*TEAM_SEASON, *by_block, "gain")
     )
-    points = OrderedGroups.of(entries, TEAM_SEASON, by_block, blocks.balanced).running({"level": gain})
+    points = OrderedGroups.of(
+        entries, TEAM_SEASON, by_block, blocks.balanced
+    ).running({"level": gain})
 
     levels = F.when(is_question, F.array(level)).otherwise(F.sequence(level - gain, level - 1))
     events = points.rows.select(*LEAGUE_SEASON, *by_block, F.explode(levels).alias("level"))
-    counted = OrderedGroups.of(events, (*LEAGUE_SEASON, "level"), by_block, blocks.balanced).running(
-        {"teams_ahead": F.when(is_question, 0).otherwise(1)}
-    )
+    per_level = OrderedGroups.of(events, (*LEAGUE_SEASON, "level"), by_block, blocks.balanced)
+    counted = per_level.running({"teams_ahead": F.when(is_question, 0).otherwise(1)})
     return counted.rows.where(is_question).selectExpr(
         "match_id", "side", *LEAGUE_SEASON, "block_no", "int(teams_ahead + 1) AS ranking"
     )
@@ -69,7 +74,13 @@ def league_rankings(matches: DataFrame) -> DataFrame:
 def team_records(matches: DataFrame, weight: Column | None = None) -> DataFrame:
     """Each team's ``RECORD`` per league season. A match of ``weight`` -1 is taken back."""
     result = results()
-    values = (F.lit(1), *result.values(), F.col("scored"), F.col("conceded"), league_points(result["wins"], result["draws"]))
+    values = (
+        F.lit(1),
+        *result.values(),
+        F.col("scored"),
+        F.col("conceded"),
+        league_points(result["wins"], result["draws"]),
+    )
     sides = team_matches(matches, weight=F.lit(1) if weight is None else weight)
     return sides.groupBy(*TEAM_SEASON).agg(
         *(F.sum(value * F.col("weight")).alias(name) for name, value in zip(RECORD, values))
@@ -101,7 +112,9 @@ def final_standings(matches: DataFrame) -> DataFrame:
         "season AS previous_season", "team", "league", "struct(league, ranking) AS same_league"
     )
     team_then = ["previous_season", "team"]
-    first_league = top(earlier, team_then, ["league"], 1).selectExpr(*team_then, "same_league AS first_league")
+    first_league = top(earlier, team_then, ["league"], 1).selectExpr(
+        *team_then, "same_league AS first_league"
+    )
     linked = skew_join(lookup(tables, seasons.rows, ["season"]), first_league, team_then)
     return linked.join(earlier, [*team_then, "league"], "left").selectExpr(
         *tables.columns,

@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.operators.groups import broadcast_join, hot_keys, measure_groups, top
 from touchline.operators.ordered import OrderedGroups
 from touchline.sources.scratch import materialize
 
+_FIXED_POINT = 1e12
+
 
 def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A histogram: how often each non-null ``value`` occurs in each group."""
@@ -40,9 +42,10 @@ def most_frequent(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     return top(histogram, keys, [F.desc("occurrences"), "value"], 1).drop("occurrences")
 
 
-def _decimal_mean(value: Column) -> Column:
-    """Decimal sums are exact, so this mean is the same in whatever order the rows arrive."""
-    return F.avg(value.try_cast("decimal(28, 14)"))
+def _mean(value: Column, window: WindowSpec | None = None) -> Column:
+    """Whole numbers add up exactly, so the order in which rows arrive doesn't blur this mean."""
+    mean = F.avg(F.rint(value * _FIXED_POINT))
+    return (mean.over(window) if window else mean) / _FIXED_POINT
 
 
 def _histograms(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
@@ -73,7 +76,7 @@ def with_group_statistics(
     means, medians, modes = means or {}, medians or {}, modes or {}
     group = Window.partitionBy(*keys)
     windowed = {
-        **{name: _decimal_mean(value).over(group).cast("double") for name, value in means.items()},
+        **{name: _mean(value, group) for name, value in means.items()},
         **{name: F.median(value).over(group) for name, value in medians.items()},
         **{name: F.mode(value, deterministic=True).over(group) for name, value in modes.items()},
     }
@@ -86,7 +89,7 @@ def with_group_statistics(
     hot_rows = broadcast_join(rows, hot, keys, "semi")
     summaries = []
     if means:
-        averages = (_decimal_mean(value).cast("double").alias(name) for name, value in means.items())
+        averages = (_mean(value).alias(name) for name, value in means.items())
         summaries.append(hot_rows.groupBy(*keys).agg(*averages))
     if medians:
         histograms = materialize(_histograms(hot_rows, keys, medians))

@@ -56,7 +56,7 @@ def per_match(sides: DataFrame, columns: Sequence[str], shared: Sequence[str] =
     """Back to one row per match: ``<column>_team_N`` for both sides, and the ``shared`` columns."""
     sides = sides.select("match_id", "side", *shared, F.struct(*columns).alias("values"))
     both = (F.expr(f"first(values) FILTER (WHERE side = {side}) AS side_{side}") for side in SIDES)
-    # A match has just two rows, which rarely share a partition: merging before the shuffle is futile.
+    # A match's two rows rarely share a partition, so merging before the shuffle would be futile.
     paired = sides.repartition("match_id").groupBy("match_id", *shared).agg(*both)
     return paired.selectExpr(
         "match_id",

@@ -19,14 +19,18 @@ def unreadable_market_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     return markets.unreadable_cells(load_clean_matches(spark, input_dir))
 
 
-def unpivot_markets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def unpivot_markets(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the dynamically named totals and handicap cells into one long odds table.
 
     The names that can't be read are written to ``unreadable_cells``.
     """
     matches = load_clean_matches(spark, input_dir)
     Outputs(spark, output_dir).table("unreadable_cells").replace(markets.unreadable_cells(matches))
-    return markets.unpivot_markets(matches).select("match_id", "market", "line_value", "season", "odds")
+    return markets.unpivot_markets(matches).select(
+        "match_id", "market", "line_value", "season", "odds"
+    )
 
 
 def settle_bets(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,7 +87,7 @@ def implied_probability_check(spark: SparkSession, input_dir: str) -> DataFrame:
 def betting_band_study(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, leagues_to_exclude: int = 3
 ) -> DataFrame:
-    """Find the best price bands, vote out the worst leagues, and compare profit with and without them.
+    """Find the best price bands, vote out the worst leagues, and compare profit without them.
 
     Writes ``best_bands``, ``league_profits``, ``league_votes`` and the returned ``bin_profits``.
     """
@@ -95,9 +99,13 @@ def betting_band_study(
     # One band per market and a handful of leagues are collected, as settings for the next step.
     best = outputs.table("best_bands").replace(bands.best_odds_range(bets)).read()
     best_bands = {row.market: (row.band_low, row.band_high) for row in best.collect()}
-    profits = outputs.table("league_profits").replace(bands.league_band_profit(bets, best_bands)).read()
+    profits = (
+        outputs.table("league_profits").replace(bands.league_band_profit(bets, best_bands)).read()
+    )
     votes = outputs.table("league_votes").replace(bands.worst_league_votes(profits)).read()
-    excluded = sorted(row.league for row in votes.where(F.col("vote_rank") <= leagues_to_exclude).collect())
+    excluded = sorted(
+        row.league for row in votes.where(F.col("vote_rank") <= leagues_to_exclude).collect()
+    )
 
     def scope(name: str, left_out: list[str]) -> DataFrame:
         bins = markets.odds_bin_profit(matches, excluded_leagues=left_out)
@@ -107,6 +115,12 @@ def betting_band_study(
     study = (
         scope("all", [])
         .unionByName(scope("filtered", excluded))
-        .withColumns({"band_low": band[0], "band_high": band[1], "excluded_leagues": F.lit("|".join(excluded))})
+        .withColumns(
+            {
+                "band_low": band[0],
+                "band_high": band[1],
+                "excluded_leagues": F.lit("|".join(excluded)),
+            }
+        )
     )
     return outputs.table("bin_profits", partition_by=["scope_name"]).replace(study).read()

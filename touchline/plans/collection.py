@@ -13,7 +13,9 @@ from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table, read_texts
 
 
-def plan_listing_fetches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def plan_listing_fetches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the result pages to fetch, one per catalogued league and season.
 
     Writes ``listing_fetches``, and the catalogs that are not valid JSON to ``unreadable_catalogs``.
@@ -21,10 +23,16 @@ def plan_listing_fetches(spark: SparkSession, input_dir: str, output_dir: str |
     outputs = Outputs(spark, output_dir)
     catalogs = read_table(spark, input_dir, "league_catalogs")
     outputs.table("unreadable_catalogs").replace(crawl.unreadable_catalogs(catalogs))
-    return outputs.table("listing_fetches").replace(crawl.listing_urls(crawl.league_links(catalogs))).read()
+    return (
+        outputs.table("listing_fetches")
+        .replace(crawl.listing_urls(crawl.league_links(catalogs)))
+        .read()
+    )
 
 
-def discover_match_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def discover_match_ids(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the match ids on saved result pages to each season's list, and count their lines.
 
     The lists are ``discovered_ids``. ``processed_listings`` records the pages that they cover, so
@@ -39,9 +47,13 @@ def discover_match_ids(spark: SparkSession, input_dir: str, output_dir: str | No
     if processed.exists():
         seen = processed.read().groupBy("page_key").agg(F.sum("copies").alias("seen"))
         unseen = F.expr("copies - coalesce(seen, 0)")
-        pages = pages.join(seen, "page_key", "left").withColumn("copies", unseen).where("copies > 0")
+        pages = (
+            pages.join(seen, "page_key", "left").withColumn("copies", unseen).where("copies > 0")
+        )
     pages = materialize(pages)
-    lines = crawl.extract_match_ids(pages, "copies").withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    lines = crawl.extract_match_ids(pages, "copies").withColumn(
+        "copy", F.expr("explode(sequence(1, copies))")
+    )
 
     # The record is written last, under the same version. If the run stops before that, the
     # next one writes this version of the lists anew instead of adding to it.
@@ -58,10 +70,14 @@ def discover_match_ids(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def _pending_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     listed = crawl.listed_matches(crawl.season_list_lines(read_table(spark, input_dir, "id_lists")))
-    return crawl.pending_matches(listed, read_table(spark, input_dir, "raw_matches", missing_ok=True))
+    return crawl.pending_matches(
+        listed, read_table(spark, input_dir, "raw_matches", missing_ok=True)
+    )
 
 
-def plan_match_fetches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def plan_match_fetches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the six pages to fetch for every listed match that is not stored yet.
 
     Writes ``match_fetches``. Before the first crawl, ``raw_matches`` may be absent.
@@ -70,7 +86,9 @@ def plan_match_fetches(spark: SparkSession, input_dir: str, output_dir: str | No
     return Outputs(spark, output_dir).table("match_fetches").replace(fetches).read()
 
 
-def _ingest(pending: DataFrame, fetched_pages: DataFrame, outputs: Outputs, bookmaker: str) -> DataFrame:
+def _ingest(
+    pending: DataFrame, fetched_pages: DataFrame, outputs: Outputs, bookmaker: str
+) -> DataFrame:
     """Store the pending matches that an earlier run has not, and return all ingested matches."""
     store = outputs.season_table("ingested_matches")
     line_odds = outputs.season_table("ingested_line_odds")
@@ -78,10 +96,10 @@ def _ingest(pending: DataFrame, fetched_pages: DataFrame, outputs: Outputs, book
     if store.exists():
         pending = crawl.pending_matches(pending, store.read())
     wanted_pages = lookup(fetched_pages.drop("season"), pending, ["match_id"], "inner")
-    pages = materialize(extraction.read_latest_pages(wanted_pages))
+    pages = materialize(extraction.read_latest_pages(wanted_pages, bookmaker=bookmaker))
 
     accepted = extraction.accepted_pages(pages).select("match_id", "season")
-    new_odds = extraction.extract_line_odds(pages, bookmaker).join(accepted, "match_id")
+    new_odds = extraction.extract_line_odds(pages).join(accepted, "match_id")
     errors = extraction.extraction_errors(pages)
     if error_table.exists():
         errors = error_table.read().join(pages, "match_id", "anti").unionByName(errors)
@@ -93,11 +111,14 @@ def _ingest(pending: DataFrame, fetched_pages: DataFrame, outputs: Outputs, book
         pages.sparkSession,
         [lambda: line_odds.append(new_odds, version), lambda: error_table.replace(errors)],
     )
-    return store.append(extraction.assemble_matches(pages, bookmaker), version).read()
+    return store.append(extraction.assemble_matches(pages), version).read()
 
 
 def ingest_match_pages(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, bookmaker: str = site.BOOKMAKER
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    bookmaker: str = site.BOOKMAKER,
 ) -> DataFrame:
     """Turn the fetched pages of pending matches into match rows, line odds and errors.
 
@@ -109,7 +130,10 @@ def ingest_match_pages(
 
 
 def collect_seasons(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, bookmaker: str = site.BOOKMAKER
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    bookmaker: str = site.BOOKMAKER,
 ) -> DataFrame:
     """Discover ids, ingest the matches that are not stored yet, and account for every listed id.
 
@@ -118,20 +142,26 @@ def collect_seasons(
     """
     outputs = Outputs(spark, output_dir)
     listings = crawl.read_listings(read_texts(spark, input_dir, "listing_pages"))
-    listed = crawl.extend_season_lists(read_table(spark, input_dir, "id_lists"), crawl.extract_match_ids(listings))
+    listed = crawl.extend_season_lists(
+        read_table(spark, input_dir, "id_lists"), crawl.extract_match_ids(listings)
+    )
     raw_matches = read_table(spark, input_dir, "raw_matches", missing_ok=True)
     listed = materialize(crawl.flag_matches(listed, stored_before=crawl.stored_ids(raw_matches)))
     outputs.id_lists("season_ids", "season").replace(listed.select("season", "match_id"))
 
     pending = listed.where("NOT stored_before").select("match_id", "season")
     ingested = _ingest(pending, read_texts(spark, input_dir, "match_pages"), outputs, bookmaker)
-    outputs.table("match_fetches").replace(crawl.match_urls(crawl.pending_matches(pending, ingested)))
+    outputs.table("match_fetches").replace(
+        crawl.match_urls(crawl.pending_matches(pending, ingested))
+    )
 
     pages = read_table(spark, input_dir, "match_pages")
     return crawl.collection_progress(crawl.flag_matches(listed, stored_now=ingested, fetched=pages))
 
 
-def import_season_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_season_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read season CSV files with differing columns into one typed match table.
 
     Writes ``imported_matches`` with every market cell, and ``malformed_records``. The returned
@@ -142,17 +172,27 @@ def import_season_files(spark: SparkSession, input_dir: str, output_dir: str | N
     imported, _ = run_together(
         spark,
         [
-            lambda: outputs.season_table("imported_matches").replace(season_files.typed_matches(records)),
-            lambda: outputs.table("malformed_records").replace(season_files.malformed_records(records)),
+            lambda: outputs.season_table("imported_matches").replace(
+                season_files.typed_matches(records)
+            ),
+            lambda: outputs.table("malformed_records").replace(
+                season_files.malformed_records(records)
+            ),
         ],
     )
     market_summary = {
         "market_cell_count": count_where("market_cells.odds", F.isnotnull),
         "market_odds_max": F.array_max("market_cells.odds"),
     }
-    return season_files.pack_rating_lines(imported.read()).withColumns(market_summary).drop("market_cells")
+    return (
+        season_files.pack_rating_lines(imported.read())
+        .withColumns(market_summary)
+        .drop("market_cells")
+    )
 
 
 def season_file_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which columns the season CSV files have, how often they are filled, and with what."""
-    return season_files.column_profile(season_files.read_records(read_texts(spark, input_dir, "season_files")))
+    return season_files.column_profile(
+        season_files.read_records(read_texts(spark, input_dir, "season_files"))
+    )

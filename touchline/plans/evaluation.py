@@ -27,7 +27,7 @@ def regression_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def class_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report precision, recall and F-score per outcome, at the standard and the best draw margin."""
+    """Report precision, recall and F-score per outcome, at the standard and best draw margin."""
     return evaluation.class_report(_forecasts(spark, input_dir))
 
 
@@ -53,4 +53,6 @@ def true_vs_predicted(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def forecast_bet_profit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Price each model's confident picks at the stored odds, to see whether accuracy pays."""
-    return evaluation.forecast_bet_profit(_forecasts(spark, input_dir), load_clean_matches(spark, input_dir))
+    return evaluation.forecast_bet_profit(
+        _forecasts(spark, input_dir), load_clean_matches(spark, input_dir)
+    )

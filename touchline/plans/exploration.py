@@ -23,7 +23,9 @@ from touchline.sources.tables import read_table
 def league_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count matches per league, overall and per season, with renamed leagues brought together."""
     aliases = read_table(spark, input_dir, "league_aliases")
-    return profiling.league_counts(cleaning.alias_leagues(load_current_rows(spark, input_dir), aliases))
+    return profiling.league_counts(
+        cleaning.alias_leagues(load_current_rows(spark, input_dir), aliases)
+    )
 
 
 def outcome_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,12 +42,16 @@ def describe_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the leagues and formations that occur, as spelled, with their frequency."""
-    return profiling.distinct_values(load_current_rows(spark, input_dir), ["league", *both_sides(FORMATION)])
+    return profiling.distinct_values(
+        load_current_rows(spark, input_dir), ["league", *both_sides(FORMATION)]
+    )
 
 
 def cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the values of the model table's text columns, to see what encoding each would cost."""
-    matches = imputation.fill_formations(load_clean_matches(spark, input_dir, *HEADER, *both_sides(FORMATION)))
+    matches = imputation.fill_formations(
+        load_clean_matches(spark, input_dir, *HEADER, *both_sides(FORMATION))
+    )
     names = ["league", *both_sides("team")]
     table = history.with_previous_match(matches, {"formation": FORMATION}, keep=names)
     return profiling.cardinalities(table, [*names, *column_group(table, suffixes=["_formation"])])
@@ -53,13 +59,21 @@ def cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report per season which header, statistic and formation columns have gaps."""
-    columns = ["match_date", "league", "turn", "winner", *both_sides("team", "goals", FORMATION, *STORED_STATS)]
+    columns = [
+        "match_date",
+        "league",
+        "turn",
+        "winner",
+        *both_sides("team", "goals", FORMATION, *STORED_STATS),
+    ]
     return profiling.null_counts(load_current_rows(spark, input_dir), columns)
 
 
 def missing_ratings_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which leagues still lack player ratings after filling from each team's own matches."""
-    return profiling.missing_ratings_report(ratings.fill_ratings_by_outcome(load_lineups(spark, input_dir)))
+    return profiling.missing_ratings_report(
+        ratings.fill_ratings_by_outcome(load_lineups(spark, input_dir))
+    )
 
 
 def market_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -102,7 +116,9 @@ def approx_stat_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the quartiles of every statistic and price per season, for a quick look."""
     offered = {name: F.when(is_offered(F.col(name)), F.col(name)) for name in PRICES}
     matches = load_current_rows(spark, input_dir).withColumns(offered)
-    return profiling.approx_quartiles(matches, [*both_sides("goals", *KEPT_STATS, *SPARSE_STATS), *PRICES])
+    return profiling.approx_quartiles(
+        matches, [*both_sides("goals", *KEPT_STATS, *SPARSE_STATS), *PRICES]
+    )
 
 
 def approx_cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ def extract_headers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def extract_stat_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the label and the two values of every statistic, as the page writes them."""
-    return extraction.extract_stats(load_latest_pages(spark, input_dir, "stat_rows")).drop("fetched_at")
+    return extraction.extract_stats(
+        load_latest_pages(spark, input_dir, "stat_rows")
+    ).drop("fetched_at")
 
 
 def pivot_match_stats(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def pivot_match_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def unknown_stat_labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report the statistic labels that extraction silently drops, an early sign of a site change."""
+    """Report the statistic labels that extraction silently drops, a sign of a site change."""
     stats = extraction.extract_stats(load_latest_pages(spark, input_dir, "stat_rows"))
     return extraction.unknown_stat_labels(stats)
 
@@ -35,23 +37,33 @@ def extract_lineups(spark: SparkSession, input_dir: str) -> DataFrame:
     return extraction.extract_lineups(load_latest_pages(spark, input_dir, "lineups"))
 
 
-def extract_result_odds(spark: SparkSession, input_dir: str, bookmaker: str = site.BOOKMAKER) -> DataFrame:
+def extract_result_odds(
+    spark: SparkSession, input_dir: str, bookmaker: str = site.BOOKMAKER
+) -> DataFrame:
     """Read one bookmaker's home, draw, away and double-chance prices."""
-    return extraction.extract_result_odds(load_latest_pages(spark, input_dir, "odds_rows"), bookmaker)
+    return extraction.extract_result_odds(
+        load_latest_pages(spark, input_dir, "odds", bookmaker=bookmaker)
+    )
 
 
-def extract_line_odds(spark: SparkSession, input_dir: str, bookmaker: str = site.BOOKMAKER) -> DataFrame:
+def extract_line_odds(
+    spark: SparkSession, input_dir: str, bookmaker: str = site.BOOKMAKER
+) -> DataFrame:
     """Read one bookmaker's prices for every totals and handicap line."""
-    return extraction.extract_line_odds(load_latest_pages(spark, input_dir, "odds_rows"), bookmaker)
+    return extraction.extract_line_odds(
+        load_latest_pages(spark, input_dir, "odds", bookmaker=bookmaker)
+    )
 
 
 def extraction_errors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Record which extraction stage fails for which match, so that its page is fetched again."""
-    pages = load_latest_pages(spark, input_dir, "header", "lineups", "odds_rows")
+    pages = load_latest_pages(spark, input_dir, "header", "lineups", "odds")
     return extraction.extraction_errors(pages)
 
 
-def parse_error_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def parse_error_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the scraper's logs into errors with time, stage, match id, URL and traceback.
 
     Writes them to ``logged_errors``, and their number to ``logged_error_total``.

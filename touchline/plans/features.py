@@ -18,7 +18,9 @@ def rolling_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     filled = ratings.fill_ratings(load_lineups(spark, input_dir))
     averaged = history.rolling_ratings(team_matches(filled, players=own(ratings.BASE_PLAYERS)))
     slots = enumerate(features.SIDE_FIGURES["players_last_5_avg"])
-    return averaged.select(*_SIDE, *(F.get("players_last_5_avg", slot).alias(name) for slot, name in slots))
+    return averaged.select(
+        *_SIDE, *(F.get("players_last_5_avg", slot).alias(name) for slot, name in slots)
+    )
 
 
 def cumulative_totals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def cumulative_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rolling_form(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each team's mean goals, wins, draws and losses over its last one, three and five matches."""
+    """Give each team's mean goals, wins, draws and losses over its last 1, 3 and 5 matches."""
     sides = team_matches(load_clean_matches(spark, input_dir))
     form = history.rolling_form(sides, lengths=(1, 3, 5))
     return form.select(*_SIDE, *form.drop(*sides.columns).columns)
@@ -36,7 +38,9 @@ def rolling_form(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def round_blocks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cut each league season into stretches of one round, so that postponed games stand apart."""
-    matches = load_clean_matches(spark, input_dir, "match_id", "season", "league", "turn", "kickoff")
+    matches = load_clean_matches(
+        spark, input_dir, "match_id", "season", "league", "turn", "kickoff"
+    )
     return standings.round_blocks(matches).drop("kickoff")
 
 
@@ -61,7 +65,9 @@ def _transformed_table(outputs: Outputs) -> Table:
     return outputs.season_table("transformed_seasons")
 
 
-def transform_seasons(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def transform_seasons(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean and impute the matches, and give each side its 45 post-match values.
 
     Writes ``transformed_seasons``, one partition per season, totals prices included.
@@ -71,19 +77,15 @@ def transform_seasons(spark: SparkSession, input_dir: str, output_dir: str | Non
     return table.replace(features.transform_matches(imputed)).read().drop("totals_cells")
 
 
-def build_model_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_model_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Put each match's prices and score beside both teams' figures from their previous matches.
 
-    Starts from the saved ``transformed_seasons``, making them if absent, and writes ``model_table``.
+    Starts from the saved ``transformed_seasons``, making them if absent. Writes ``model_table``.
     """
     outputs = Outputs(spark, output_dir)
     transformed = _transformed_table(outputs)
     if not transformed.exists():
         transform_seasons(spark, input_dir, outputs.path)
     return outputs.table("model_table").replace(features.model_table(transformed.read())).read()
-
-
-def saved_model_table(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataFrame:
-    """The model table of an earlier run in the same output folder, or else a new one."""
-    table = outputs.table("model_table")
-    return table.read() if table.exists() else build_model_table(spark, input_dir, outputs.path)

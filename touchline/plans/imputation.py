@@ -14,7 +14,9 @@ from touchline.sources.store import Outputs
 
 def _filled(spark: SparkSession, input_dir: str, fill, columns) -> DataFrame:
     teams = both_sides("team")
-    return fill(load_clean_matches(spark, input_dir, "match_id", "season", *teams, *columns)).drop(*teams)
+    return fill(
+        load_clean_matches(spark, input_dir, "match_id", "season", *teams, *columns)
+    ).drop(*teams)
 
 
 def fill_possession(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def derive_missing_odds(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def fill_odds_team_mean(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fill the prices that can't be derived with the home team's mean price, then the away team's."""
+    """Fill the prices that can't be derived with the home team's mean, then the away team's."""
 
     def fill(matches: DataFrame) -> DataFrame:
         return imputation.fill_odds_team_mean(imputation.derive_missing_odds(matches))
@@ -64,7 +66,9 @@ def fill_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     with noise.
     """
     slot = F.explode(F.sequence(F.lit(0), F.lit(LINEUP_SLOTS - 1)))
-    cells = with_sides(ratings.fill_ratings(load_lineups(spark, input_dir))).withColumn("slot", slot)
+    cells = (
+        with_sides(ratings.fill_ratings(load_lineups(spark, input_dir))).withColumn("slot", slot)
+    )
     return cells.select(
         "match_id",
         "side",
@@ -76,7 +80,10 @@ def fill_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _gap_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    columns = [*both_sides("possession", *KEPT_STATS, FORMATION, "team_{}_line_0", ratings.PLAYERS), *PRICES]
+    columns = [
+        *both_sides("possession", *KEPT_STATS, FORMATION, "team_{}_line_0", ratings.PLAYERS),
+        *PRICES,
+    ]
     earlier, later = (
         profiling.null_counts(matches, columns).withColumn("stage_name", F.lit(stage_name))
         for stage_name, matches in (("before", before), ("after", after))
@@ -92,7 +99,9 @@ def impute_matches(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     outputs = Outputs(spark, output_dir)
     matches = materialize(load_clean_matches(spark, input_dir))
-    imputed = outputs.season_table("imputed_matches").replace(imputation.impute_matches(matches)).read()
+    imputed = (
+        outputs.season_table("imputed_matches").replace(imputation.impute_matches(matches)).read()
+    )
     run_together(
         spark,
         [

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import site
 from touchline.operators import cleaning, extraction, imputation, logs, ratings
 from touchline.schema import FORMATION, HEADER, both_sides, line_columns
 from touchline.sources.tables import read_table, read_texts
@@ -19,9 +20,13 @@ def load_clean_matches(spark: SparkSession, input_dir: str, *columns: str) -> Da
     return matches.select(*columns) if columns else matches
 
 
-def load_latest_pages(spark: SparkSession, input_dir: str, *parts: str) -> DataFrame:
+def load_latest_pages(
+    spark: SparkSession, input_dir: str, *parts: str, bookmaker: str = site.BOOKMAKER
+) -> DataFrame:
     """The named parts of the last fetched page of every match and tab."""
-    return extraction.read_latest_pages(read_texts(spark, input_dir, "match_pages"), *parts)
+    return extraction.read_latest_pages(
+        read_texts(spark, input_dir, "match_pages"), parts, bookmaker
+    )
 
 
 def load_errors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,4 +37,6 @@ def load_errors(spark: SparkSession, input_dir: str) -> DataFrame:
 def load_lineups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The validated matches' headers with their ratings by slot, not yet filled."""
     columns = [*HEADER, *both_sides(FORMATION), *line_columns(1), *line_columns(2)]
-    return ratings.expand_ratings(imputation.fill_formations(load_clean_matches(spark, input_dir, *columns)))
+    return ratings.expand_ratings(
+        imputation.fill_formations(load_clean_matches(spark, input_dir, *columns))
+    )

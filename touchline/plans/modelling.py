@@ -18,7 +18,7 @@ from touchline.models.preparation import INPUTS, FeaturePreparation
 from touchline.models.splits import IS_TEST, IS_TRAIN
 from touchline.models.training import MatchModel, training_rows
 from touchline.operators import evaluation, imputation
-from touchline.plans.features import saved_model_table
+from touchline.plans.features import build_model_table
 from touchline.plans.inputs import load_clean_matches
 from touchline.schema import HEADER, OUTCOMES, PRICES, SIDES, both_sides
 from touchline.sources.scratch import materialize
@@ -30,12 +30,15 @@ _TUNING_RESULTS = (
     "candidate_no int, learning_rate double, max_depth int, row_sample double, train_rows bigint,"
     " cv_accuracy double, is_best boolean, test_accuracy double"
 )
-_SEASON_FORECASTS = "match_id string, season string, league string, pred_1 double, pred_2 double, predicted int"
+_SEASON_FORECASTS = (
+    "match_id string, season string, league string, pred_1 double, pred_2 double, predicted int"
+)
 
 
 def _labelled_table(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataFrame:
     """The model table with the labels ``goals_1``, ``goals_2`` and ``winner``."""
-    table = saved_model_table(spark, input_dir, outputs)
+    saved = outputs.table("model_table")
+    table = saved.read() if saved.exists() else build_model_table(spark, input_dir, outputs.path)
     labelled = table.withColumnsRenamed({f"goals_team_{side}": f"goals_{side}" for side in SIDES})
     return labelled.withColumn("winner", match_outcome(F.col("goals_1"), F.col("goals_2")))
 
@@ -58,14 +61,18 @@ def split_by_league(spark: SparkSession, input_dir: str) -> DataFrame:
     return splits.split_by_league(load_clean_matches(spark, input_dir, "match_id", "league"))
 
 
-def prepare_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Standardise the 179 numeric inputs and number the leagues, learning from train rows only."""
     prepared = _prepared_table(spark, input_dir, Outputs(spark, output_dir))
     return prepared.select("match_id", "league", "split_name", "league_index", "scaled")
 
 
 def _goal_forecasts(model: MatchModel, table: DataFrame) -> DataFrame:
-    return model.score(table).select("match_id", *both_sides("goals"), "split_name", *both_sides("pred"))
+    return model.score(table).select(
+        "match_id", *both_sides("goals"), "split_name", *both_sides("pred")
+    )
 
 
 def goals_forest_odds_only(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,13 +86,17 @@ def goals_forest_odds_only(spark: SparkSession, input_dir: str) -> DataFrame:
     return _goal_forecasts(goals.fit_odds_only_model(table.where(IS_TRAIN)), table)
 
 
-def goals_forest_full(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def goals_forest_full(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the main goal model, on prices, league and both teams' previous matches."""
     table = _split_table(spark, input_dir, Outputs(spark, output_dir))
     return _goal_forecasts(goals.fit_goal_model(table.where(IS_TRAIN)), table)
 
 
-def train_and_compare_goal_models(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_compare_goal_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the odds-only and the full goal model, and compare them on the same held-out matches.
 
     Saves ``goal_model_odds_only`` and ``goal_model_full``, and writes their ``test_forecasts``.
@@ -101,16 +112,24 @@ def train_and_compare_goal_models(spark: SparkSession, input_dir: str, output_di
         )
 
     odds_only, full = run_together(
-        spark, [partial(train, "odds_only", goals.fit_odds_only_model), partial(train, "full", goals.fit_goal_model)]
+        spark,
+        [
+            partial(train, "odds_only", goals.fit_odds_only_model),
+            partial(train, "full", goals.fit_goal_model),
+        ],
     )
     forecasts = outputs.table("test_forecasts").replace(odds_only.unionByName(full)).read()
     errors = evaluation.regression_metrics(forecasts).select("model_name", "mae", "rmse", "r2")
-    accuracy = evaluation.accuracy_by_confidence(forecasts).withColumnRenamed("forecasts", "test_rows")
+    accuracy = evaluation.accuracy_by_confidence(forecasts).withColumnRenamed(
+        "forecasts", "test_rows"
+    )
     return accuracy.join(errors, "model_name")
 
 
-def score_with_saved_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the full goal model on all earlier seasons, save it, and score the newest one from the files.
+def score_with_saved_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train the goal model on the earlier seasons, save and load it, and score the newest one.
 
     Saves ``goal_model`` and writes ``season_forecasts``. Fails if the loaded model's forecasts
     differ from those before saving.
@@ -127,7 +146,9 @@ def score_with_saved_model(spark: SparkSession, input_dir: str, output_dir: str
 
     def forecasts(scorer: MatchModel) -> DataFrame:
         predicted = margin_label(F.col("pred_1"), F.col("pred_2")).alias("predicted")
-        return scorer.score(table.where(is_newest)).select("match_id", "season", "league", *both_sides("pred"), predicted)
+        return scorer.score(table.where(is_newest)).select(
+            "match_id", "season", "league", *both_sides("pred"), predicted
+        )
 
     reloaded = materialize(forecasts(MatchModel.load(spark, saved.path)))
     if not reloaded.exceptAll(forecasts(model)).isEmpty():
@@ -135,20 +156,26 @@ def score_with_saved_model(spark: SparkSession, input_dir: str, output_dir: str
     return outputs.season_table("season_forecasts").replace(reloaded).read()
 
 
-def walk_forward_evaluation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def walk_forward_evaluation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Assess the goal model as it would be used: trained on past seasons, forecasting the next."""
     return goals.walk_forward(_labelled_table(spark, input_dir, Outputs(spark, output_dir)))
 
 
 def outcome_boosting(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Train boosted trees that give each match the probabilities of its three outcomes."""
     prepared = _prepared_table(spark, input_dir, Outputs(spark, output_dir))
-    with training_rows(prepared.where(IS_TRAIN), ["winner"]) as train:
-        booster = OutcomeBooster.fit(train, settings)
+    booster = OutcomeBooster.fit(boosting.as_questions(prepared.where(IS_TRAIN)), settings)
     probabilities = (f"prob_{outcome}" for outcome in OUTCOMES)
-    return booster.transform(prepared).select("match_id", "winner", "split_name", *probabilities, "predicted")
+    return booster.transform(prepared).select(
+        "match_id", "winner", "split_name", *probabilities, "predicted"
+    )
 
 
 def tune_boosting(
@@ -165,18 +192,22 @@ def tune_boosting(
     table = _split_table(spark, input_dir, outputs)
     train = _folded_train_rows(table)
     preparation = FeaturePreparation.fit(train)
-    with training_rows(preparation.transform(train), ["winner", "fold"]) as rows:
-        scores = boosting.cross_validate(rows, candidates)
-        best = scores.index(max(scores))
-        winner = OutcomeBooster.fit(rows, candidates[best])
-        train_rows = rows.count()
+    prepared = preparation.transform(train)
+    scores = boosting.cross_validate(prepared, candidates)
+    best = scores.index(max(scores))
+    winner = OutcomeBooster.fit(boosting.as_questions(prepared), candidates[best])
+    train_rows = train.count()
     test_accuracy = winner.accuracy(preparation.transform(table.where(IS_TEST)))
     results = [
         (number, settings.learning_rate, settings.max_depth, settings.row_sample, train_rows, score)
         + ((True, test_accuracy) if number == best else (False, None))
         for number, (settings, score) in enumerate(zip(candidates, scores))
     ]
-    return outputs.table("boosting_candidates").replace(spark.createDataFrame(results, _TUNING_RESULTS)).read()
+    return (
+        outputs.table("boosting_candidates")
+        .replace(spark.createDataFrame(results, _TUNING_RESULTS))
+        .read()
+    )
 
 
 def _tuned_settings(outputs: Outputs) -> BoostingSettings:
@@ -188,7 +219,10 @@ def _tuned_settings(outputs: Outputs) -> BoostingSettings:
 
 
 def boosting_curve(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: BoostingSettings | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings | None = None,
 ) -> DataFrame:
     """Trace accuracy after every boosting round, up to where the validation loss stalls.
 
@@ -199,9 +233,11 @@ def boosting_curve(
     table = _split_table(spark, input_dir, outputs)
     train = _folded_train_rows(table)
     preparation = FeaturePreparation.fit(train)
-    with training_rows(preparation.transform(train.where(_IS_FITTED)), ["winner"]) as fitted:
-        booster = OutcomeBooster.fit(fitted, settings or _tuned_settings(outputs))
-    roles = train.withColumn("role", F.expr(f"if({_IS_FITTED}, 'fitted', 'validation')")).drop("fold")
+    fitted = boosting.as_questions(preparation.transform(train.where(_IS_FITTED)))
+    booster = OutcomeBooster.fit(fitted, settings or _tuned_settings(outputs))
+    roles = (
+        train.withColumn("role", F.expr(f"if({_IS_FITTED}, 'fitted', 'validation')")).drop("fold")
+    )
     roles = roles.unionByName(table.where(IS_TEST).withColumn("role", F.lit("test")))
     return boosting.learning_curve(booster, preparation.transform(roles))
 
@@ -220,13 +256,17 @@ def tune_outcome_forest(
     train = _folded_train_rows(_split_table(spark, input_dir, outputs))
     preparation = FeaturePreparation.fit(train)
     prepared = preparation.transform(train)
-    with training_rows(prepared.where(_IS_FITTED), ["winner"]) as fitted:
-        ranking, best = outcome_forest.compare_forests(fitted, prepared.where(_IS_VALIDATION), candidates)
+    fitted = training_rows(prepared.where(_IS_FITTED), ["winner"])
+    ranking, best = outcome_forest.compare_forests(
+        fitted, prepared.where(_IS_VALIDATION), candidates
+    )
     MatchModel(preparation, PipelineModel([best])).save(outputs.folder("outcome_forest"))
     return ranking
 
 
-def select_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Sort the model table's inputs into useful, noisy, redundant and constant ones.
 
     Returns one row per input. Every row also shows the validation scores of forests with all
@@ -239,13 +279,18 @@ def select_features(spark: SparkSession, input_dir: str, output_dir: str | None
     fitted, validation = train.where(_IS_FITTED), train.where(_IS_VALIDATION)
     verdicts, with_all = run_together(
         spark,
-        [partial(selection.assess_inputs, fitted), partial(selection.validation_scores, fitted, validation, list(INPUTS))],
+        [
+            partial(selection.assess_inputs, fitted),
+            partial(selection.validation_scores, fitted, validation, list(INPUTS)),
+        ],
     )
     kept = [row.feature for row in verdicts if row.verdict == "kept"]
     with_kept = selection.validation_scores(fitted, validation, kept)
 
     identity = ["match_id", "season", "league", "split_name", *both_sides("goals"), "winner"]
-    outputs.table("selected_model_table").replace(table.selectExpr(*identity, *(f"{INPUTS[name]} AS {name}" for name in kept)))
+    outputs.table("selected_model_table").replace(
+        table.selectExpr(*identity, *(f"{INPUTS[name]} AS {name}" for name in kept))
+    )
     scores = {
         f"{metric}_{inputs}": F.lit(row[metric]).cast("double")
         for metric in ("mae", "accuracy")

@@ -35,7 +35,9 @@ def clean_matches(spark: SparkSession, input_dir: str, output_dir: str | None =
     kept, _ = run_together(
         spark,
         [
-            lambda: outputs.season_table("clean_matches").replace(load_clean_matches(spark, input_dir)),
+            lambda: outputs.season_table("clean_matches").replace(
+                load_clean_matches(spark, input_dir)
+            ),
             lambda: outputs.table("rejected_matches").replace(rejected_matches(spark, input_dir)),
         ],
     )
@@ -46,7 +48,9 @@ def _write_refetch_lists(findings: DataFrame, outputs: Outputs) -> None:
     outputs.id_lists("refetch_ids", "rule_no", "season").replace(findings)
 
 
-def audit_completeness(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def audit_completeness(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check every stored match against the eight completeness rules.
 
     Writes the ids to fetch again to ``refetch_ids``, one list per rule and season.
@@ -56,7 +60,9 @@ def audit_completeness(spark: SparkSession, input_dir: str, output_dir: str | No
     return findings
 
 
-def merge_refetched(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_refetched(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Put each re-fetched row beside its stored match, patching nothing.
 
     Writes ``merged_matches`` with all columns of both.
@@ -69,7 +75,10 @@ def merge_refetched(spark: SparkSession, input_dir: str, output_dir: str | None
         *("fetch_id", "match_id", "row_id", "fetched_at", "match_date", "league", "turn"),
         *both_sides("team", "goals"),
         "winner",
-        *(F.array(*(f"{name}_{side}" for name in SPARSE_STATS)).alias(f"sparse_stats_{side}") for side in SIDES),
+        *(
+            F.array(*(f"{name}_{side}" for name in SPARSE_STATS)).alias(f"sparse_stats_{side}")
+            for side in SIDES
+        ),
         *both_sides(*KEPT_STATS),
         *(f"team_{side}_{part}" for side in SIDES for part in ("formation", "lines")),
         *(f"{name}_{source}" for name in shared for source in "xy"),
@@ -83,12 +92,16 @@ def _repair_store(spark: SparkSession, input_dir: str, outputs: Outputs) -> Data
     if table.exists():
         # Earlier repairs stay, unless the scraper has stored the match anew since.
         newest_first = [F.desc("row_id"), F.desc("last_fetch_id")]
-        store = top(store.unionByName(table.read().drop("change_kind")), ["match_id"], newest_first, 1)
+        store = top(
+            store.unionByName(table.read().drop("change_kind")), ["match_id"], newest_first, 1
+        )
     fetched = quality.newest_fetched_values(read_table(spark, input_dir, "refetched_rows"))
     return table.replace(quality.upsert_matches(store, fetched)).read()
 
 
-def upsert_refetched(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_refetched(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Repair a copy of the match store from re-fetched rows, inserting matches that it lacks.
 
     The copy is ``repaired_matches``. Returns the columns that fetches can change.
@@ -97,7 +110,9 @@ def upsert_refetched(spark: SparkSession, input_dir: str, output_dir: str | None
     return repaired.select("match_id", "season", *quality.REFETCHED_COLUMNS, "change_kind")
 
 
-def repair_and_reaudit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_and_reaudit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Audit the store, repair it from re-fetched rows, audit again and report the difference.
 
     Writes ``repaired_matches``, and the ids that are still flagged to ``refetch_ids``.
@@ -121,12 +136,16 @@ def _approved_removals(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.approved_removals(read_table(spark, input_dir, "removal_decisions"))
 
 
-def _purge_store(spark: SparkSession, input_dir: str, ids: DataFrame, outputs: Outputs) -> DataFrame:
+def _purge_store(
+    spark: SparkSession, input_dir: str, ids: DataFrame, outputs: Outputs
+) -> DataFrame:
     remaining = quality.remove_matches(read_table(spark, input_dir, "raw_matches"), ids)
     return outputs.season_table("purged_matches").replace(remaining).read()
 
 
-def purge_logged_failures(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def purge_logged_failures(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Drop the logged failures whose removal was approved from the store and from the error log.
 
     Writes what remains to ``purged_matches`` and ``open_errors``, and returns the remaining rows
@@ -134,20 +153,32 @@ def purge_logged_failures(spark: SparkSession, input_dir: str, output_dir: str |
     """
     outputs = Outputs(spark, output_dir)
     errors = materialize(load_errors(spark, input_dir))
-    purged = _approved_removals(spark, input_dir).join(logs.errors_per_match(errors), "match_id", "semi")
+    purged = _approved_removals(spark, input_dir).join(
+        logs.errors_per_match(errors), "match_id", "semi"
+    )
     remaining, open_errors = run_together(
         spark,
         [
             lambda: _purge_store(spark, input_dir, purged, outputs),
-            lambda: outputs.table("open_errors").replace(quality.remove_matches(errors, purged)).read(),
+            lambda: outputs.table("open_errors").replace(
+                quality.remove_matches(errors, purged)
+            ).read(),
         ],
     )
-    rows = remaining.select("row_id", "match_id", "season").distinct().withColumn("id", trimmed("match_id"))
-    counts = logs.errors_per_match(open_errors).selectExpr("match_id AS id", "error_count AS open_errors")
+    rows = (
+        remaining.select("row_id", "match_id", "season")
+        .distinct()
+        .withColumn("id", trimmed("match_id"))
+    )
+    counts = logs.errors_per_match(open_errors).selectExpr(
+        "match_id AS id", "error_count AS open_errors"
+    )
     return lookup(rows, counts, ["id"]).drop("id").fillna({"open_errors": 0})
 
 
-def purge_listed_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def purge_listed_matches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Drop the hand-listed matches whose removal was approved from the store and from the lists.
 
     Writes what remains to ``purged_matches`` and ``review_lists``, and returns what happened to
@@ -183,5 +214,5 @@ def purge_listed_matches(spark: SparkSession, input_dir: str, output_dir: str |
 def reconcile_line_odds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare stored totals and handicap prices with the fetched pages, to expose wrong data."""
     stored = markets.unpivot_markets(load_clean_matches(spark, input_dir))
-    extracted = extraction.extract_line_odds(load_latest_pages(spark, input_dir, "odds_rows"))
+    extracted = extraction.extract_line_odds(load_latest_pages(spark, input_dir, "odds"))
     return markets.reconcile_prices(stored, markets.page_prices(extracted))

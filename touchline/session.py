@@ -19,6 +19,8 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Results don't depend on these settings; any session will do."""
+    """The running session, or else a new one. The jobs' results don't depend on these settings."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("touchline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -3,7 +3,7 @@
 They go through Hadoop, so they work for every URI scheme that the session can read.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,6 +24,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def count_files(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. Fails if it exists."""
     file_system, location = _locate(spark, path)

@@ -48,3 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the rows' lineage but, unlike ``materialize``, keep their partitions and order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

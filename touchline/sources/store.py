@@ -16,6 +16,7 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.groups import latest
@@ -126,6 +127,9 @@ class Table(VersionedFolder):
             basePath=self.path,
             **_FORMAT_OPTIONS[self.file_format],
         )
+        if not filesystem.count_files(rows):
+            # Without files there are no partition columns, and the text reader would reject them.
+            rows = rows.limit(0)
         if self.key and len(folders) > 1:
             rows = latest(rows, self.key, "commit")
         return rows.selectExpr(*columns)
@@ -172,3 +176,10 @@ class Outputs:
 
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
+
+    def export(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
+        """Write rows for other tools and return their folder. In CSV, arrays become JSON text."""
+        if file_format == "csv":
+            nested = [column for column, data_type in rows.dtypes if "<" in data_type]
+            rows = rows.withColumns({column: F.to_json(column) for column in nested})
+        return self.table(name, file_format=file_format).replace(rows).current()[-1]

@@ -48,7 +48,7 @@ def read_texts(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """
     texts = read_table(spark, input_dir, table)
     cores = spark.sparkContext.defaultParallelism
-    return texts.repartition(cores) if len(texts.inputFiles()) < cores else texts
+    return texts.repartition(cores) if filesystem.count_files(texts) < cores else texts
 
 
 def stream_table(

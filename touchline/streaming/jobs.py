@@ -43,7 +43,7 @@ def stream_page_headers(
     """Keep ``page_headers`` current while fetched pages arrive, retries included."""
     headers = Outputs(spark, output_dir).table("page_headers", key=["match_id"])
     pages = stream_table(spark, input_dir, "match_pages", pace.files_per_batch)
-    states = extraction.header_states(extraction.read_pages(pages, "header"))
+    states = extraction.header_states(extraction.read_pages(pages, ["header"]))
     return run_stream(states, headers, headers.append, pace)
 
 
@@ -57,7 +57,9 @@ def stream_refetch_upsert(
     """
     store = Outputs(spark, output_dir).season_table("live_matches", key=["match_id"])
     if not store.exists():
-        store.replace(quality.with_refetch_columns(load_current_rows(spark, input_dir)), INITIAL_VERSION)
+        store.replace(
+            quality.with_refetch_columns(load_current_rows(spark, input_dir)), INITIAL_VERSION
+        )
 
     def upsert(fetched: DataFrame, version: int) -> None:
         changed = quality.upsert_matches(store.read(before=version), fetched, keep_untouched=False)
@@ -86,13 +88,25 @@ def stream_team_totals(
         aliases = read_table(spark, input_dir, "league_aliases")
         records = team_records(cleaning.valid_matches(changes, aliases), F.col("weight"))
         if totals.exists(before=version):
-            earlier = totals.read(before=version).select(*TEAM_SEASON, F.struct(*RECORD).alias("earlier"))
+            earlier = totals.read(before=version).select(
+                *TEAM_SEASON, F.struct(*RECORD).alias("earlier")
+            )
             sums = {name: F.expr(f"{name} + coalesce(earlier.{name}, 0)") for name in RECORD}
-            records = records.join(earlier, list(TEAM_SEASON), "left").withColumns(sums).drop("earlier")
+            records = (
+                records.join(earlier, list(TEAM_SEASON), "left").withColumns(sums).drop("earlier")
+            )
         counted.append(changes.where("weight > 0").drop("weight"), version)
         totals.append(records, version)
 
-    header = ["row_id", "match_id", "season", "match_date", "league", *both_sides("team", "goals"), "winner"]
+    header = [
+        "row_id",
+        "match_id",
+        "season",
+        "match_date",
+        "league",
+        *both_sides("team", "goals"),
+        "winner",
+    ]
     raw_matches = stream_table(spark, input_dir, "raw_matches", pace.files_per_batch)
     return run_stream(raw_matches.select(*header), totals, update, pace).where("played > 0")
 
@@ -103,4 +117,6 @@ def stream_error_counts(
     """Count the crawl's errors per hour and stage in ``error_counts`` as log files arrive."""
     counts = Outputs(spark, output_dir).table("error_counts", key=["hour_start", "stage"])
     log_files = stream_table(spark, input_dir, "scrape_logs", pace.files_per_batch)
-    return run_stream(logs.errors_per_hour(logs.parse_error_log(log_files)), counts, counts.append, pace)
+    return run_stream(
+        logs.errors_per_hour(logs.parse_error_log(log_files)), counts, counts.append, pace
+    )
