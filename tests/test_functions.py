@@ -151,7 +151,7 @@ def test_derived_prices(check):
 
 def test_bins_are_right_closed_with_exact_edges(check):
     def bin_of(price):
-        return odds.odds_bin(odds.to_cents(price), F.lit(100), F.lit(300), F.lit(20))
+        return odds.odds_bin(odds.to_cents(price), 100, 300, 20)
 
     check(
         bin_of,

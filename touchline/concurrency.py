@@ -12,12 +12,15 @@ T = TypeVar("T")
 CONCURRENT_ACTIONS = "spark.touchline.concurrentActions"
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int | None = None
+) -> list[T]:
     """Run the actions from several threads, so that one's idle executors serve the others.
 
     Results come back in the given order. The threads inherit the caller's job group and tags.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_ACTIONS, "8"))) as pool:
+    threads = int(spark.conf.get(CONCURRENT_ACTIONS, "8"))
+    with ThreadPoolExecutor(min(threads, at_most or threads)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [action.result() for action in running]

@@ -12,6 +12,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """A column that later filters read as it is, instead of getting a copy of its expression.
+
+    Spark pushes a filter below a projection by substituting it, but never below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def constant(value, data_type: str) -> Column:
     """A list or dict as a single literal, which is far cheaper to build than one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -8,15 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import count_where
-from touchline.functions.text import NUMBER
+from touchline.functions.text import NUMBER, first_capture
 from touchline.schema import DRAW
 
 STAKE_CENTS = 100
 
-# Names of totals and handicap cells. A lone "-" is how the site writes the handicap 0.
-_CELL_NAME = (
-    rf"\Abet_(?:above_{NUMBER}(?:_1)?|below_{NUMBER}(?:_2)?|handicap(?:{NUMBER}|-)_[12])\z"
-)
+# The name of a totals or handicap cell: its market, its line and, where that fits, its side.
+_CELL_NAME = rf"\Abet_(?:above_(?!.*_2)|below_(?!.*_1)|handicap(?=.*_))({NUMBER})(?:_[12])?\z"
+# The site writes the handicap 0 as a lone dash.
+_LEVEL_HANDICAPS = ("bet_handicap-_1", "bet_handicap-_2")
 
 
 def is_offered(price: Column) -> Column:
@@ -61,7 +61,7 @@ def single_price(covering: Column, also_covering: Column, opposing: Column) -> C
     return _price_from_cents(a * b * c * 2, (a + b) * c - a * b)
 
 
-def odds_bin(cents: Column, low: Column, high: Column, step: Column) -> Column:
+def odds_bin(cents: Column, low: int, high: int, step: int) -> Column:
     """The number of the right-closed bin that holds a price; the first includes ``low``."""
     bin_no = F.greatest(F.ceil((cents - low) / step) - 1, F.lit(0))
     return F.when(cents.between(low, high), bin_no).cast("int")
@@ -95,10 +95,6 @@ def profit_cents(won: Column, cents: Column) -> Column:
     return F.when(won, cents - STAKE_CENTS).otherwise(-STAKE_CENTS)
 
 
-def is_readable_cell(cell_name: Column) -> Column:
-    return F.coalesce(cell_name.rlike(_CELL_NAME), F.lit(False))
-
-
 def cell_market(cell_name: Column) -> Column:
     """``above``, ``below``, ``handicap_1`` or ``handicap_2``, for a readable cell name."""
     handicap = F.concat(F.lit("handicap"), F.substring(cell_name, -2, 2))
@@ -108,9 +104,9 @@ def cell_market(cell_name: Column) -> Column:
 
 
 def cell_line(cell_name: Column) -> Column:
-    """The line in a readable cell name. Adding 0 turns the line -0 into 0."""
-    line = F.regexp_extract(cell_name, r"(?:above_|below_|handicap)([^_]*)", 1)
-    return F.coalesce(line.try_cast("double") + 0.0, F.lit(0.0))
+    """The line in a cell name; null if the name can't be read. Adding 0 turns -0 into 0."""
+    line = first_capture(cell_name, _CELL_NAME).cast("double") + 0.0
+    return F.coalesce(line, F.when(cell_name.isin(*_LEVEL_HANDICAPS), 0.0))
 
 
 def repair_handicap_name(cell_name: Column | str) -> Column:

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import constant
 from touchline.functions.odds import offered_price
 from touchline.functions.outcomes import match_outcome
 from touchline.functions.text import parse_kickoff, parse_percent
-from touchline.operators.groups import latest
+from touchline.operators.groups import latest, lookup
 from touchline.schema import PRICES, both_sides
 
+# Up to this many league aliases are written into the plan; more are joined.
+MAX_INLINE_ALIASES = 64
+
 
 def current_rows(raw_matches: DataFrame) -> DataFrame:
     """The row stored last for each match, even if it is the stub of a failed fetch."""
@@ -36,14 +40,15 @@ def row_changes(current: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def alias_leagues(matches: DataFrame, aliases: DataFrame) -> DataFrame:
     """Give renamed leagues their new name, and add ``renamed`` to say where that happened."""
-    new_names = aliases.selectExpr("old_name AS _old_name", "league AS _new_name")
-    return (
-        matches.join(new_names, F.expr("league = _old_name"), "left")
-        .withColumns(
-            {"league": F.coalesce("_new_name", "league"), "renamed": F.isnotnull("_new_name")}
-        )
-        .drop("_old_name", "_new_name")
-    )
+    new_names = aliases.selectExpr("old_name AS league", "league AS _new_name")
+    few = new_names.take(MAX_INLINE_ALIASES + 1)
+    if len(few) <= MAX_INLINE_ALIASES:
+        new_name = F.try_element_at(constant(dict(few), "map<string, string>"), "league")
+        named = matches.withColumn("_new_name", new_name)
+    else:
+        named = lookup(matches, new_names, ["league"]).selectExpr(*matches.columns, "_new_name")
+    renaming = {"league": F.coalesce("_new_name", "league"), "renamed": F.isnotnull("_new_name")}
+    return named.withColumns(renaming).drop("_new_name")
 
 
 def _rejection_reason() -> Column:

@@ -69,9 +69,23 @@ def read_listings(listing_pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_match_ids(listings: DataFrame, *keep: str) -> DataFrame:
+def unseen_listings(listings: DataFrame, processed: DataFrame | None) -> DataFrame:
+    """Each distinct page with the number of its ``copies`` that ``processed`` doesn't cover."""
+    pages = listings.groupBy(*listings.columns).agg(F.count("*").alias("copies"))
+    if processed is None:
+        return pages
+    seen = processed.groupBy("page_key").agg(F.sum("copies").alias("seen"))
+    return (
+        pages.join(seen, "page_key", "left")
+        .withColumn("copies", F.expr("copies - coalesce(seen, 0)"))
+        .where("copies > 0")
+        .drop("seen")
+    )
+
+
+def extract_match_ids(listings: DataFrame) -> DataFrame:
     """One row for every occurrence of an id on the pages of ``read_listings``."""
-    ids = listings.select("season", *keep, F.explode_outer("match_ids").alias("match_id"))
+    ids = listings.select("season", F.explode_outer("match_ids").alias("match_id"))
     return ids.where("match_id IS NOT NULL")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline import site
 from touchline.functions import pages as parts
-from touchline.functions.expressions import constant, last_where
+from touchline.functions.expressions import computed_once, constant, last_where
 from touchline.functions.markup import tidy
 from touchline.functions.text import fold_label, parse_percent
 from touchline.operators.groups import latest
@@ -119,9 +119,9 @@ def pivot_stats(pages: DataFrame) -> DataFrame:
     )
     return (
         pages.where(_on_tab("stats"))
-        .select("match_id", named.alias("named"))
+        .select("match_id", computed_once(named).alias("named"))
         .where(F.exists("named.statistic", F.isnotnull))
-        .select("match_id", F.explode(F.array(in_column_order)).alias("stats"))
+        .select("match_id", computed_once(in_column_order).alias("stats"))
         .selectExpr(
             "match_id",
             *(
@@ -265,6 +265,6 @@ def assemble_matches(pages: DataFrame) -> DataFrame:
 
 def latest_competitions(fetched_pages: DataFrame) -> DataFrame:
     """Each match's competition heading, from the last unparsed page of any tab that shows one."""
-    headings = F.array(parts.competition(tidy("html")))
-    found = fetched_pages.select("match_id", "page_id", F.explode(headings).alias("competition"))
+    heading = computed_once(parts.competition(tidy("html")))
+    found = fetched_pages.select("match_id", "page_id", heading.alias("competition"))
     return latest(found.where("competition IS NOT NULL"), ["match_id"], "page_id").drop("page_id")

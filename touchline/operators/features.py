@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import history
-from touchline.operators.imputation import POSSESSION, teams_are_balanced
+from touchline.operators.imputation import POSSESSION
 from touchline.operators.ratings import PLAYERS
 from touchline.operators.standings import league_rankings
 from touchline.operators.teams import own, per_match, team_matches
@@ -50,14 +50,8 @@ def rename_side_columns(matches: DataFrame) -> DataFrame:
 
 def transform_matches(imputed: DataFrame) -> DataFrame:
     """Give both sides of each match their ``SIDE_FIGURES``, which include the match itself."""
-    balanced = teams_are_balanced(imputed)
-    # Form has the coarsest grouping. It goes first, so that the others reuse its shuffle.
-    sides = (
-        team_matches(imputed, players=own(PLAYERS))
-        .transform(history.rolling_form, balanced=balanced)
-        .transform(history.rolling_ratings, balanced=balanced)
-        .transform(history.cumulative_totals, balanced=balanced)
-        .withColumns({name: F.array(*SIDE_FIGURES[name]) for name in ("totals", "results_last_5")})
+    sides = history.season_so_far(team_matches(imputed, players=own(PLAYERS))).withColumns(
+        {name: F.array(*SIDE_FIGURES[name]) for name in ("totals", "results_last_5")}
     )
     form = per_match(sides, ["players_last_5_avg", "totals", "avg_goals_last_5", "results_last_5"])
     rankings = per_match(league_rankings(imputed), ["ranking"])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, rereadable
 
 # Settings: no group this small is ever split, and no larger table is ever broadcast by `lookup`.
 MIN_SLICE_ROWS = "spark.touchline.minSliceRows"
@@ -26,6 +26,11 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, _DEFAULTS[name]))
 
 
+def _tasks(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class GroupSizes:
     """The rows in the largest group, and the number above which a group is hot."""
@@ -42,10 +47,7 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count the groups' rows in one pre-aggregated pass over the key columns."""
     spark = rows.sparkSession
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    fair_share = math.ceil((total or 0) / (tasks * _SLICES_PER_TASK))
+    fair_share = math.ceil((total or 0) / (_tasks(spark) * _SLICES_PER_TASK))
     return GroupSizes(largest or 0, max(fair_share, _setting(spark, MIN_SLICE_ROWS)))
 
 
@@ -75,6 +77,7 @@ def skew_join(
     sizes = measure_groups(rows, keys)
     if sizes.balanced:
         return rows.join(table, keys, how)
+    rows, table = rereadable(rows), rereadable(table)
     hot = hot_keys(rows, keys, sizes)
     hot_partners = F.broadcast(broadcast_join(table, hot, keys, "semi"))
     shuffled = broadcast_join(rows, hot, keys, "anti").join(table, keys, how)
@@ -102,6 +105,18 @@ def lookup(
     return skew_join(rows, table, keys, how)
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive ``times`` column says.
+
+    A row with n copies is first split into sqrt(n) batches, which go to different tasks.
+    """
+    batch = f"bigint(sqrt({times}))"
+    batches = rows.withColumn("_made", F.expr(f"explode(sequence(0, {times} - 1, {batch}))"))
+    copies = F.expr(f"explode(array_repeat(0, int(least({batch}, {times} - _made))))")
+    spread = batches.repartition(_tasks(rows.sparkSession), *batches.columns)
+    return spread.withColumn("_copy", copies).drop("_made", "_copy")
+
+
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of every group.
 

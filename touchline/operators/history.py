@@ -4,7 +4,7 @@ Totals and form start afresh each season and include the current match. Only
 ``with_previous_match`` turns them into something that is known before kick-off.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -27,24 +27,27 @@ PREVIOUS_PREFIXES = {
     "p4": (2, "opponent"),
 }
 
-_TEAM_IN_LEAGUE = ("season", "team", "league")
+_TEAM = ("season", "team")
+_TEAM_IN_LEAGUE = (*_TEAM, "league")
 
 
-def cumulative_totals(sides: DataFrame, balanced: bool = False) -> DataFrame:
-    """Add the ``TOTALS`` of each team's league season to ``team_matches`` rows."""
+def _with_totals(seasons: OrderedGroups) -> DataFrame:
     counted = {"goals_scored": F.col("scored"), "goals_conceded": F.col("conceded"), **results()}
-    seasons = OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER, balanced)
     totals = seasons.running({f"total_{name}": value for name, value in counted.items()}).rows
-    return totals.withColumn(
-        "total_points", league_points(F.col("total_wins"), F.col("total_draws"))
-    )
+    points = league_points(F.col("total_wins"), F.col("total_draws"))
+    return totals.withColumn("total_points", points)
 
 
-def rolling_form(
-    sides: DataFrame, lengths: Sequence[int] = (RECENT_MATCHES,), balanced: bool = False
-) -> DataFrame:
-    """Add mean goals, wins, draws and losses over a team's last matches, in whichever league."""
+def _with_mean_ratings(seasons: OrderedGroups, length: int) -> OrderedGroups:
+    def averages(window: WindowSpec) -> dict[str, Column]:
+        recent = window.rowsBetween(1 - length, 0)
+        slots = (F.avg(F.get("players", slot)).over(recent) for slot in range(LINEUP_SLOTS))
+        return {f"players_last_{length}_avg": F.array(*slots)}
+
+    return seasons.trailing(length - 1, averages)
 
+
+def _with_form(seasons: OrderedGroups, lengths: Sequence[int]) -> OrderedGroups:
     def form(window: WindowSpec) -> dict[str, Column]:
         columns = {}
         for length in lengths:
@@ -54,22 +57,32 @@ def rolling_form(
                 columns[f"{name}_last_{length}"] = F.sum(result).over(recent)
         return columns
 
-    seasons = OrderedGroups.of(sides, ("season", "team"), MATCH_ORDER, balanced)
-    return seasons.trailing(max(lengths) - 1, form).rows
+    return seasons.trailing(max(lengths) - 1, form)
 
 
-def rolling_ratings(
-    sides: DataFrame, length: int = RECENT_MATCHES, balanced: bool = False
-) -> DataFrame:
+def cumulative_totals(sides: DataFrame) -> DataFrame:
+    """Add the ``TOTALS`` of each team's league season to ``team_matches`` rows."""
+    return _with_totals(OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER))
+
+
+def rolling_ratings(sides: DataFrame, length: int = RECENT_MATCHES) -> DataFrame:
     """Add the mean of each slot of ``players`` over a team's last matches in the league."""
+    return _with_mean_ratings(OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER), length).rows
 
-    def averages(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rowsBetween(1 - length, 0)
-        slots = (F.avg(F.get("players", slot)).over(recent) for slot in range(LINEUP_SLOTS))
-        return {f"players_last_{length}_avg": F.array(*slots)}
 
-    seasons = OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER, balanced)
-    return seasons.trailing(length - 1, averages).rows
+def rolling_form(sides: DataFrame, lengths: Sequence[int] = (RECENT_MATCHES,)) -> DataFrame:
+    """Add mean goals, wins, draws and losses over a team's last matches, in whichever league."""
+    return _with_form(OrderedGroups.of(sides, _TEAM, MATCH_ORDER), lengths).rows
+
+
+def season_so_far(sides: DataFrame) -> DataFrame:
+    """``rolling_form``, ``rolling_ratings`` and ``cumulative_totals`` together.
+
+    Form has the coarser grouping. It goes first, so that the other two can reuse its shuffle.
+    """
+    form = _with_form(OrderedGroups.of(sides, _TEAM, MATCH_ORDER), [RECENT_MATCHES])
+    in_league = OrderedGroups.of(form.rows, _TEAM_IN_LEAGUE, MATCH_ORDER, form.balanced)
+    return _with_totals(_with_mean_ratings(in_league, RECENT_MATCHES))
 
 
 def with_previous_match(
@@ -80,32 +93,26 @@ def with_previous_match(
     ``values`` maps names to per-side column templates. Each comes back under the four
     ``PREVIOUS_PREFIXES``, beside ``previous_id_N`` and the match's ``keep`` columns. A previous
     match starts strictly earlier; of several at one time, the greatest ``match_id`` counts.
-    """
-    figures = {
-        f"_figures_{side}": F.struct(
-            *(F.col(column.format(side)).alias(name) for name, column in values.items())
-        )
-        for side in SIDES
-    }
-    played = F.struct(
-        *MATCH_ORDER, own("_figures_{}").alias("own"), opponents("_figures_{}").alias("opponent")
-    )
-    carried = list(dict.fromkeys([*MATCH_ORDER, *keep]))
-    sides = with_sides(matches.withColumns(figures)).select(
-        *carried, "side", own("team_{}").alias("team"), played.alias("played")
-    )
 
-    # The first match at each kick-off time finds its predecessor, and passes it on to the others.
-    def earlier_neighbour(window: WindowSpec) -> dict[str, Column]:
-        starts_earlier = F.lag("kickoff").over(window) < F.col("kickoff")
-        return {"earlier": F.when(starts_earlier, F.lag("played").over(window))}
+    Each side of a match enters its team's timeline twice: first to look at the latest match
+    played, and then, behind everything else that starts at that time, as a played match itself.
+    """
 
-    careers = (
-        OrderedGroups.of(sides, ["team"], MATCH_ORDER)
-        .trailing(1, earlier_neighbour)
-        .running(maxima={"previous": F.col("earlier")})
+    def figures(view: Callable[[str], Column]) -> Column:
+        return F.struct(*(view(template).alias(name) for name, template in values.items()))
+
+    played = F.struct(*MATCH_ORDER, figures(own).alias("own"), figures(opponents).alias("opponent"))
+    entries = with_sides(matches).withColumn("is_played", F.explode(F.lit([False, True])))
+    timelines = entries.select(
+        *dict.fromkeys([*MATCH_ORDER, *keep]),
+        "side",
+        "is_played",
+        own("team_{}").alias("team"),
+        F.when(F.col("is_played"), played).alias("played"),
     )
-    return per_match(careers.rows, ["previous"], keep).selectExpr(
+    in_order = OrderedGroups.of(timelines, ["team"], ["kickoff", "is_played", "match_id"])
+    sides = in_order.running(maxima={"previous": F.col("played")}).rows.where("NOT is_played")
+    return per_match(sides, ["previous"], keep).selectExpr(
         "match_id",
         *keep,
         *(f"previous_team_{side}.match_id AS previous_id_{side}" for side in SIDES),

@@ -10,7 +10,6 @@ from touchline.operators import ratings
 from touchline.operators.groups import measure_groups
 from touchline.operators.profiling import with_market_counts
 from touchline.operators.statistics import with_group_statistics
-from touchline.operators.teams import team_matches
 from touchline.schema import FORMATION, HEADER, KEPT_STATS, PRICES, SIDES, SPARSE_STATS, both_sides
 
 POSSESSION = "possession_{}"
@@ -18,19 +17,26 @@ POSSESSION = "possession_{}"
 MEDIAN_STATS = tuple(name + "_{}" for name in KEPT_STATS if name != "red_cards")
 
 
+def teams_are_balanced(matches: DataFrame) -> bool:
+    """Whether no team is hot within a season, which spares the finer groupings their own check."""
+    appearances = matches.select("season", F.explode(F.array("team_1", "team_2")).alias("team"))
+    return measure_groups(appearances, ["season", "team"]).balanced
+
+
 def fill_from_team(
     matches: DataFrame,
     means: Sequence[str] = (),
     medians: Sequence[str] = (),
     modes: Sequence[str] = (),
-    balanced: bool = False,
+    balanced: bool | None = None,
 ) -> DataFrame:
     """Fill nulls from the home team's home matches, and then from the away team's away matches.
 
     A per-side template such as ``fouls_{}`` is filled on its own side. A plain column, such as a
     price, goes through both steps, and the second one sees the fills of the first. Any number of
-    columns costs the same two shuffles.
+    columns costs the same two shuffles. Pass ``teams_are_balanced`` as ``balanced`` if it is known.
     """
+    balanced = teams_are_balanced(matches) if balanced is None else balanced
     for side in SIDES:
         sources = [
             {f"_usual_{name.format(side)}": F.col(name.format(side)) for name in templates}
@@ -104,11 +110,6 @@ def derive_missing_odds(matches: DataFrame) -> DataFrame:
     return matches.withColumn("derived_count", known - F.col("_known_before")).drop("_known_before")
 
 
-def teams_are_balanced(matches: DataFrame) -> bool:
-    """Whether no team is hot within a season, which spares the finer groupings their own check."""
-    return measure_groups(team_matches(matches), ["season", "team"]).balanced
-
-
 def impute_matches(matches: DataFrame, seed: int = ratings.NOISE_SEED) -> DataFrame:
     """Apply every repair, and keep only the columns that are complete enough to build on.
 

@@ -20,6 +20,13 @@ class Bins(NamedTuple):
     high: int
     step: int
 
+    def edges(self) -> list[dict[str, float]]:
+        """Each bin's lowest and highest price."""
+        return [
+            {"bin_low": low / 100, "bin_high": min(low + self.step, self.high) / 100}
+            for low in range(*self)
+        ]
+
 
 # The price range in which most of each market's bets lie.
 ODDS_BINS = {
@@ -46,29 +53,37 @@ def _result_offers(matches: DataFrame, markets: Sequence[str]) -> DataFrame:
     return matches.unpivot(_MATCH, prices, "market", "odds")
 
 
-def _offers_in_cells(matches: DataFrame, result_markets: Sequence[str] = ()) -> DataFrame:
-    """One row per readable, priced market cell; of cells that mean the same bet, the last counts.
+def _offer(line_value: Column, market: Column, price: Column) -> Column:
+    bet = F.struct(line_value.alias("line_value"), market.alias("market"))
+    return F.struct(bet.alias("bet"), price.alias("odds"))
+
+
+def _offers(matches: DataFrame, result_markets: Sequence[str] = ()) -> DataFrame:
+    """One row per readable, priced market cell, and per match and one of the ``result_markets``.
 
-    The prices of ``result_markets`` are put in front of the cells, so that one pass serves both.
+    Of cells that mean the same bet the last one counts, which is settled within the match's row.
     """
-    result_cells = (
-        F.expr(f"struct('{market}' AS cell_name, bet_{market} AS odds)")
-        for market in result_markets
+
+    def read(cell: Column) -> Column:
+        name = cell["cell_name"]
+        return _offer(
+            odds.cell_line(name), odds.cell_market(name), odds.offered_price(cell["odds"])
+        )
+
+    last_first = F.filter(
+        F.transform(F.reverse("market_cells"), read),
+        lambda offer: offer["bet"]["line_value"].isNotNull() & offer["odds"].isNotNull(),
     )
-    cells = F.concat(F.array(*result_cells), F.coalesce("market_cells", F.array()))
-    name, is_line = F.col("cell.cell_name"), F.col("cell_no") >= len(result_markets)
-    market = F.when(~is_line, name).when(odds.is_readable_cell(name), odds.cell_market(name))
-    last_price = F.expr("max_by(price, if(price IS NULL, NULL, cell_no))")
+    no_line = F.lit(None).cast("double")
+    results = (_offer(no_line, F.lit(market), F.col(f"bet_{market}")) for market in result_markets)
     return (
-        matches.select(*_MATCH, F.posexplode(cells).alias("cell_no", "cell"))
-        .withColumn("price", odds.offered_price(F.col("cell.odds")))
-        .groupBy(
-            *_MATCH,
-            market.alias("market"),
-            F.when(is_line, odds.cell_line(name)).alias("line_value"),
+        matches.select(
+            *_MATCH, F.concat(F.coalesce(last_first, F.array()), F.array(*results)).alias("offers")
         )
-        .agg(last_price.alias("odds"))
-        .where("if(market IS NULL, NULL, odds) IS NOT NULL")
+        .withColumn("bets", F.col("offers.bet"))
+        .select(*_MATCH, "bets", F.posexplode_outer("offers").alias("position", "offer"))
+        .where("array_position(bets, offer.bet) = position + 1")
+        .select(*_MATCH, "offer.bet.market", "offer.bet.line_value", "offer.odds")
     )
 
 
@@ -83,13 +98,13 @@ def _edge(reverse_away_line: bool = False) -> Column:
 
 def unpivot_markets(matches: DataFrame) -> DataFrame:
     """One row per match, line market and line, with its ``odds``."""
-    return _offers_in_cells(matches)
+    return _offers(matches)
 
 
 def unreadable_cells(matches: DataFrame) -> DataFrame:
     """The cell names that ``unpivot_markets`` can't read, and how often each season has them."""
     cells = matches.select("season", F.explode("market_cells.cell_name").alias("cell_name"))
-    unreadable = cells.where(~odds.is_readable_cell(F.col("cell_name")))
+    unreadable = cells.where(odds.cell_line(F.col("cell_name")).isNull())
     return unreadable.groupBy("season", "cell_name").agg(F.count("*").alias("cell_count"))
 
 
@@ -100,7 +115,7 @@ def result_bets(matches: DataFrame, markets: Sequence[str] = RESULT_MARKETS) ->
 
 def all_bets(matches: DataFrame) -> DataFrame:
     """A settled bet for every offered price, with a null ``line_value`` for the result markets."""
-    offers = _offers_in_cells(matches, RESULT_MARKETS)
+    offers = _offers(matches, RESULT_MARKETS)
     won = F.when(F.isnull("line_value"), _covers_winner()).otherwise(_edge() > 0)
     return _settled(offers, won).where("cents IS NOT NULL")
 
@@ -132,36 +147,35 @@ def odds_bin_profit(
     matches: DataFrame, bins: Mapping[str, Bins] = ODDS_BINS, excluded_leagues: Sequence[str] = ()
 ) -> DataFrame:
     """Wins, losses and mean profit per season, market and price bin. Empty bins show zeros."""
-    layouts = {market: layout._asdict() for market, layout in bins.items()}
-    layout = constant(
-        layouts, "map<string, struct<low: int, high: int, step: int>>"
-    )[F.col("market")]
-    low, high, step = layout["low"], layout["high"], layout["step"]
-    # Bets that don't count are tallied under a null bin, so that their season still gets its rows.
-    price_bin = F.when(
-        ~in_leagues(excluded_leagues), odds.odds_bin(F.col("cents"), low, high, step)
+    market = F.col("market")
+    price_bin = F.coalesce(
+        *(
+            F.when(market == name, odds.odds_bin(F.col("cents"), *layout))
+            for name, layout in bins.items()
+        )
     )
+    # Bets that don't count are tallied under a null bin, so that their season still gets its rows.
     tallies = (
         _settled(_result_offers(matches, list(bins)), _covers_winner())
-        .groupBy("season", "market", price_bin.alias("price_bin"))
+        .withColumn("price_bin", F.when(~in_leagues(excluded_leagues), price_bin))
+        .groupBy("season", "market", "price_bin")
         .agg(
             F.count_if("won").alias("wins"),
             F.count_if(~F.col("won")).alias("losses"),
             F.sum("profit_cents").alias("profit"),
         )
     )
-    bin_no = F.col("bin_no")
+    edges = constant(
+        {name: layout.edges() for name, layout in bins.items()},
+        "map<string, array<struct<bin_low: double, bin_high: double>>>",
+    )
     wins, losses, profit = (
         F.expr(f"sum(if(price_bin = bin_no, {name}, 0))") for name in ("wins", "losses", "profit")
     )
     return (
-        tallies.withColumn(
-            "bin_no", F.explode(F.sequence(F.lit(0), odds.odds_bin(high, low, high, step)))
-        )
-        .groupBy("season", "market", "bin_no")
+        tallies.select("*", F.posexplode(edges[market]).alias("bin_no", "bin"))
+        .groupBy("season", "market", "bin_no", "bin.bin_low", "bin.bin_high")
         .agg(
-            ((low + bin_no * step) / 100).alias("bin_low"),
-            (F.least(low + (bin_no + 1) * step, high) / 100).alias("bin_high"),
             wins.alias("wins"),
             losses.alias("losses"),
             ratio(profit, (wins + losses) * odds.STAKE_CENTS).alias("mean_profit"),

@@ -12,38 +12,45 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from touchline.functions.expressions import computed_once
 from touchline.operators.groups import broadcast_join, measure_groups, top
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import rereadable
 
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 16
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def _slice_number(rows: DataFrame, columns: Sequence[str], slice_rows: int) -> Column:
-    """How many cut points lie at or before a row, found by binary search.
+def _cut_points(rows: DataFrame, columns: Sequence[str], slice_rows: int) -> list[str]:
+    """Sort positions, as JSON, that lie about ``slice_rows`` apart.
 
-    The cut points come from a sample whose size depends on the number of slices alone. It is
-    drawn by hash and fixed in the plan, so a task that is run again slices its rows the same way.
+    They come from a sample, drawn by hash, whose size depends on the number of slices alone.
     """
-    position = F.struct(*columns)
     stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
     sample = rows.where(F.pmod(F.xxhash64(*columns), stride) == 0)
-    chosen = sample.agg(
-        F.filter(
-            F.sort_array(F.collect_list(position)),
-            lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0,
-        ).alias("cuts")
-    )
-    count, encoded = chosen.select(F.size("cuts"), F.to_json("cuts", _EXACT_TIMES)).first()
-    cuts = F.from_json(F.lit(encoded), chosen.schema["cuts"].dataType, _EXACT_TIMES)
+    in_order = F.sort_array(F.collect_list(F.struct(*columns)))
+    chosen = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    return sample.agg(F.transform(chosen, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-    steps = [2**power for power in range(count.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _literal(cuts: Sequence[str], schema: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(schema), _EXACT_TIMES)
+
+
+def _with_slices(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Add the number of cut points at or before each row, by a binary search in generated code.
+
+    The cut points are fixed in the plan, so a task that is run again slices its rows the same way.
+    """
+    schema = rows.select(*columns).schema
+    sliced = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoint = F.get(_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], schema), _SLICE)
+        upper_half = F.when(midpoint <= F.struct(*columns), 1).otherwise(0)
+        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) * 2 + upper_half)
+    return sliced.withColumn(_SLICE, computed_once(F.col(_SLICE)))
 
 
 @dataclass(frozen=True)
@@ -51,9 +58,10 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, to which window columns can be added."""
 
     _rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    balanced: bool
+    keys: Sequence[str]
+    order: Sequence[str]
+    # The group that each cut point lies in; None if the rows are not sliced.
+    _cut_groups: Column | None = None
 
     @classmethod
     def of(
@@ -66,10 +74,15 @@ class OrderedGroups:
         """
         sizes = None if balanced else measure_groups(rows, keys)
         if sizes is None or sizes.balanced:
-            return cls(rows, tuple(keys), tuple(order), balanced=True)
-        rows = materialize(rows)
-        sliced = rows.withColumn(_SLICE, _slice_number(rows, [*keys, *order], sizes.limit))
-        return cls(sliced, tuple(keys), tuple(order), balanced=False)
+            return cls(rows, keys, order)
+        rows, position = rereadable(rows), [*keys, *order]
+        cuts = _cut_points(rows, position, sizes.limit)
+        cut_groups = _literal(cuts, rows.select(*keys).schema)
+        return cls(_with_slices(rows, position, cuts), keys, order, cut_groups)
+
+    @property
+    def balanced(self) -> bool:
+        return self._cut_groups is None
 
     @property
     def rows(self) -> DataFrame:
@@ -112,17 +125,14 @@ class OrderedGroups:
         )
         # Only groups that were cut carry anything over: at most two rows per cut point.
         carry_over = (
-            self._rows.groupBy(*self._piece)
+            self._rows.where(self._group_is_cut(at_start=True) | self._group_is_cut(at_start=False))
+            .groupBy(*self._piece)
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-            .select(*self._piece, carried.alias("_carried"), F.count("*").over(group).alias("_n"))
-            .where("_n > 1")
-            .drop("_n")
+            .select(*self._piece, carried.alias("_carried"))
         )
-        combined = {
-            name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))
-            for name in (*sums, *totals)
-        }
-        combined |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
+        combined = {name: F.greatest(name, f"_carried.{name}") for name in maxima}
+        for name in (*sums, *totals):
+            combined[name] = F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))
         rows = broadcast_join(rows, carry_over, self._piece, "left")
         return replace(self, _rows=rows.withColumns(combined).drop("_carried"))
 
@@ -133,12 +143,12 @@ class OrderedGroups:
         if self.balanced or reach == 0:
             return replace(self, _rows=self._rows.withColumns(columns(self._window)))
 
-        # The last rows of a slice are lent to the following ones. A slice holds at least the
+        # The last rows before a cut are lent to the following slices. A slice holds at least the
         # sampled rows between its cut points, which limits how far a loan has to travel.
-        last_first = [F.desc(name) for name in (*self.keys, *self.order)]
-        slices_ahead = math.ceil(reach / _SAMPLES_PER_SLICE)
-        borrowers = F.sequence(F.col(_SLICE) + 1, F.col(_SLICE) + slices_ahead)
-        lent = top(self._rows, [_SLICE], last_first, reach).withColumn(_SLICE, F.explode(borrowers))
+        before_cut = self._rows.where(self._group_is_cut(at_start=False))
+        last_rows = top(before_cut, [_SLICE], [F.desc(name) for name in self.order], reach)
+        borrowers = (F.col(_SLICE) + 1 + n for n in range(math.ceil(reach / _SAMPLES_PER_SLICE)))
+        lent = last_rows.withColumn(_SLICE, F.explode(F.array(*borrowers)))
         rows = (
             self._rows.withColumn("_lent", F.lit(False))
             .unionByName(lent.withColumn("_lent", F.lit(True)))
@@ -146,8 +156,12 @@ class OrderedGroups:
         )
         return replace(self, _rows=rows.where("NOT _lent").drop("_lent"))
 
+    def _group_is_cut(self, at_start: bool) -> Column:
+        """Whether the cut point that starts, or else ends, a row's slice lies in its group."""
+        return F.get(self._cut_groups, F.col(_SLICE) - int(at_start)) == F.struct(*self.keys)
+
     @property
-    def _piece(self) -> tuple[str, ...]:
+    def _piece(self) -> Sequence[str]:
         return self.keys if self.balanced else (*self.keys, _SLICE)
 
     @property

@@ -98,11 +98,8 @@ def with_refetch_columns(current: DataFrame) -> DataFrame:
     return current.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
 
-def upsert_matches(store: DataFrame, fetched: DataFrame, keep_untouched: bool = True) -> DataFrame:
-    """Apply ``newest_fetched_values`` to a store, and say in ``change_kind`` what that did.
-
-    Without ``keep_untouched``, only the matches that were fetched are returned.
-    """
+def upsert_matches(store: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Apply ``newest_fetched_values`` to a store, and say in ``change_kind`` what that did."""
     new_values = fetched.select(
         "match_id", F.struct(*fetched.drop("match_id").columns).alias("_new")
     )
@@ -119,7 +116,7 @@ def upsert_matches(store: DataFrame, fetched: DataFrame, keep_untouched: bool =
     season = F.expr("if(row_id IS NULL, coalesce(_new.season, season), season)")
     return (
         store.withColumn("_stored", F.lit(True))
-        .join(new_values, "match_id", "full" if keep_untouched else "right")
+        .join(new_values, "match_id", "full")
         .withColumns({**patched, "season": season, "change_kind": change_kind})
         .drop("_stored", "_new")
     )

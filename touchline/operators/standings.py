@@ -87,6 +87,12 @@ def team_records(matches: DataFrame, weight: Column | None = None) -> DataFrame:
     )
 
 
+def add_records(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The sum of two ``team_records`` tables."""
+    sums = (F.sum(name).alias(name) for name in RECORD)
+    return first.unionByName(second).groupBy(*TEAM_SEASON).agg(*sums)
+
+
 def rank_teams(records: DataFrame) -> DataFrame:
     """Add each team's ``ranking`` by points within its league season.
 

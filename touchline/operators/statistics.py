@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import broadcast_join, hot_keys, measure_groups, top
 from touchline.operators.ordered import OrderedGroups
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, rereadable
 
 _FIXED_POINT = 1e12
 
@@ -84,7 +84,7 @@ def with_group_statistics(
     if sizes is None or sizes.balanced:
         return rows.withColumns(windowed)
 
-    rows = materialize(rows)
+    rows = rereadable(rows)
     hot = hot_keys(rows, keys, sizes)
     hot_rows = broadcast_join(rows, hot, keys, "semi")
     summaries = []

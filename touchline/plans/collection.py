@@ -7,7 +7,7 @@ from touchline import site
 from touchline.concurrency import run_together
 from touchline.functions.expressions import count_where
 from touchline.operators import crawl, extraction, season_files
-from touchline.operators.groups import lookup
+from touchline.operators.groups import lookup, repeat_rows
 from touchline.sources.scratch import materialize
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table, read_texts
@@ -43,17 +43,9 @@ def discover_match_ids(
     processed = outputs.table("processed_listings")
 
     listings = crawl.read_listings(read_texts(spark, input_dir, "listing_pages"))
-    pages = listings.groupBy(*listings.columns).agg(F.count("*").alias("copies"))
-    if processed.exists():
-        seen = processed.read().groupBy("page_key").agg(F.sum("copies").alias("seen"))
-        unseen = F.expr("copies - coalesce(seen, 0)")
-        pages = (
-            pages.join(seen, "page_key", "left").withColumn("copies", unseen).where("copies > 0")
-        )
-    pages = materialize(pages)
-    lines = crawl.extract_match_ids(pages, "copies").withColumn(
-        "copy", F.expr("explode(sequence(1, copies))")
-    )
+    seen = processed.read() if processed.exists() else None
+    pages = materialize(crawl.unseen_listings(listings, seen))
+    lines = crawl.extract_match_ids(repeat_rows(pages, "copies"))
 
     # The record is written last, under the same version. If the run stops before that, the
     # next one writes this version of the lists anew instead of adding to it.

@@ -256,10 +256,10 @@ def tune_outcome_forest(
     train = _folded_train_rows(_split_table(spark, input_dir, outputs))
     preparation = FeaturePreparation.fit(train)
     prepared = preparation.transform(train)
-    fitted = training_rows(prepared.where(_IS_FITTED), ["winner"])
-    ranking, best = outcome_forest.compare_forests(
-        fitted, prepared.where(_IS_VALIDATION), candidates
+    fitted, validation = (
+        training_rows(prepared.where(role), ["winner"]) for role in (_IS_FITTED, _IS_VALIDATION)
     )
+    ranking, best = outcome_forest.compare_forests(fitted, validation, candidates)
     MatchModel(preparation, PipelineModel([best])).save(outputs.folder("outcome_forest"))
     return ranking
 

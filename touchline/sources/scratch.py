@@ -1,6 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import threading
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SHUFFLING_STEP = re.compile(r"^\W*(?:Aggregate|Join|Repartition|Sort|Window)", re.MULTILINE)
 _choosing_folder = threading.Lock()
 
 
@@ -50,6 +52,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """``materialize`` the rows, unless they come straight from storage without a shuffle."""
+    plan = rows._jdf.queryExecution().optimizedPlan().treeString()
+    return materialize(rows) if _SHUFFLING_STEP.search(plan) else rows
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the rows' lineage but, unlike ``materialize``, keep their partitions and order."""
     context = rows.sparkSession.sparkContext

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.groups import latest
+from touchline.operators.groups import latest, lookup
 from touchline.sources import filesystem
 from touchline.sources.scratch import new_folder
 
@@ -112,8 +112,11 @@ class Table(VersionedFolder):
         self.key = list(key)
         self.file_format = file_format
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, with the column order and types they were written with."""
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table's rows, with the column order and types they were written with.
+
+        With ``keys_of``, only the keys that occur there are kept, before anything is shuffled.
+        """
         folders = self.current(before)
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
@@ -130,6 +133,8 @@ class Table(VersionedFolder):
         if not filesystem.count_files(rows):
             # Without files there are no partition columns, and the text reader would reject them.
             rows = rows.limit(0)
+        if keys_of is not None:
+            rows = lookup(rows, keys_of.select(*self.key).distinct(), self.key, "semi")
         if self.key and len(folders) > 1:
             rows = latest(rows, self.key, "commit")
         return rows.selectExpr(*columns)

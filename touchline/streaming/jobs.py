@@ -7,8 +7,8 @@ on arrival order, repeats or batch boundaries. A micro-batch writes only the row
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import cleaning, crawl, extraction, logs, quality
-from touchline.operators.standings import RECORD, TEAM_SEASON, team_records
+from touchline.operators import cleaning, crawl, extraction, logs, quality, standings
+from touchline.operators.groups import lookup
 from touchline.plans.inputs import load_current_rows
 from touchline.schema import both_sides
 from touchline.sources.scratch import materialize
@@ -24,14 +24,15 @@ def stream_new_match_ids(
 
     The queue itself is the memory of what has been passed on, so the stream keeps no state.
     """
-    queue = Outputs(spark, output_dir).table("fetch_queue")
+    queue = Outputs(spark, output_dir).table("fetch_queue", key=["season", "match_id"])
 
     def enqueue(lines: DataFrame, version: int) -> None:
-        stored = read_table(lines.sparkSession, input_dir, "raw_matches", missing_ok=True)
-        new = crawl.pending_matches(lines.distinct(), stored)
+        new = materialize(lines.distinct())
+        raw_matches = read_table(spark, input_dir, "raw_matches", missing_ok=True)
+        stored = lookup(raw_matches, new.select("match_id").distinct(), ["match_id"], "semi")
         if queue.exists(before=version):
-            new = new.join(queue.read(before=version), ["season", "match_id"], "anti")
-        queue.append(new.select("season", "match_id"), version)
+            new = new.join(queue.read(before=version, keys_of=new), queue.key, "anti")
+        queue.append(crawl.pending_matches(new, stored).select(*queue.key), version)
 
     id_lists = stream_table(spark, input_dir, "id_lists", pace.files_per_batch)
     return run_stream(crawl.season_list_lines(id_lists), queue, enqueue, pace)
@@ -61,8 +62,10 @@ def stream_refetch_upsert(
             quality.with_refetch_columns(load_current_rows(spark, input_dir)), INITIAL_VERSION
         )
 
-    def upsert(fetched: DataFrame, version: int) -> None:
-        changed = quality.upsert_matches(store.read(before=version), fetched, keep_untouched=False)
+    def upsert(batch: DataFrame, version: int) -> None:
+        fetched = materialize(batch)
+        stored = store.read(before=version, keys_of=fetched)
+        changed = quality.upsert_matches(stored, fetched)
         store.append(changed.drop("change_kind"), version)
 
     fetches = stream_table(spark, input_dir, "refetched_rows", pace.files_per_batch)
@@ -80,21 +83,16 @@ def stream_team_totals(
     """
     outputs = Outputs(spark, output_dir)
     counted = outputs.table("counted_rows", key=["match_id"])
-    totals = outputs.table("team_totals", key=TEAM_SEASON)
+    totals = outputs.table("team_totals", key=standings.TEAM_SEASON)
 
     def update(rows: DataFrame, version: int) -> None:
-        known = counted.read(before=version) if counted.exists(before=version) else rows.limit(0)
+        is_first = not counted.exists(before=version)
+        known = rows.limit(0) if is_first else counted.read(before=version, keys_of=rows)
         changes = materialize(cleaning.row_changes(known, rows))
         aliases = read_table(spark, input_dir, "league_aliases")
-        records = team_records(cleaning.valid_matches(changes, aliases), F.col("weight"))
-        if totals.exists(before=version):
-            earlier = totals.read(before=version).select(
-                *TEAM_SEASON, F.struct(*RECORD).alias("earlier")
-            )
-            sums = {name: F.expr(f"{name} + coalesce(earlier.{name}, 0)") for name in RECORD}
-            records = (
-                records.join(earlier, list(TEAM_SEASON), "left").withColumns(sums).drop("earlier")
-            )
+        records = standings.team_records(cleaning.valid_matches(changes, aliases), F.col("weight"))
+        if not is_first:
+            records = standings.add_records(records, totals.read(before=version, keys_of=records))
         counted.append(changes.where("weight > 0").drop("weight"), version)
         totals.append(records, version)
 
