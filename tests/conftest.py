@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The inputs are tiny, so compiling quickly pays more than compiling well.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC and off the full hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -16,6 +16,7 @@ from touchline.models.outcome_forest import ForestSettings
 from touchline.models.preparation import INPUTS, FeaturePreparation
 from touchline.models.training import MatchModel
 from touchline.plans import modelling
+from touchline.plans.evaluation import regression_metrics
 from touchline.plans.features import build_model_table
 from touchline.schema import SIDES, SINGLE_PRICES
 from touchline.sources.store import Outputs
@@ -136,7 +137,10 @@ def test_the_full_forest_and_the_comparison_of_saved_models(spark, run, out, tab
     errors = [(test[f"pred_{side}"] - test[f"goals_{side}"]).abs().mean() for side in SIDES]
     assert report.mae.iloc[0] == pytest.approx(statistics.fmean(errors), abs=0.005)
 
-    written = Outputs(spark, out).table("test_forecasts").read()
+    reported_again = values_of(regression_metrics(spark, out), "mae")
+    assert reported_again == pytest.approx(sorted(set(report.mae)))
+
+    written = Outputs(spark, out).table("goal_forecasts").read()
     for name in ("full", "odds_only"):
         own = written.where(F.col("model_name") == name).select("match_id", "pred_1", "pred_2")
         rescored = MatchModel.load(spark, f"{out}/goal_model_{name}").score(
@@ -252,7 +256,7 @@ def test_the_best_outcome_forest_is_saved(spark, run, out, table):
     assert {1, 2} <= set(values_of(saved.score(table), "predicted")) <= {0, 1, 2}
 
 
-def test_inputs_are_judged_against_noise_and_against_each_other():
+def test_inputs_are_weighed_against_noise_and_against_each_other():
     names = ["weak", "strong", "copy", "flat", "outcome_only"]
     importances = np.array([[0.01, 0.5, 0.3, 0, 0, 0.02], [0.01, 0.5, 0.3, 0, 0.1, 0.02]])
     correlations = np.eye(6)

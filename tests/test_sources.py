@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of, values_of
+from tests.helpers import assert_same_rows, frame, rows_of, values_of
 from touchline.plans import collection, extraction
 from touchline.sources import files, store
-from touchline.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from touchline.scratch import CHECKPOINT_DIR, materialize, shared_folder
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table
 
@@ -95,13 +95,20 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_table_keeps_column_order_and_types_even_when_empty(outputs, pairs):
     table = outputs.season_table("t")
-    written = pairs(("2020", 1), ("a/b=c", 2), (None, 3))
+    written = pairs(("2020", 1), ("ż/b=c %", 2), (None, 3), ("", 4))
     assert table.replace(written).read().dtypes == written.dtypes
-    assert values_of(table.read(), "season", "value") == [(None, 3), ("2020", 1), ("a/b=c", 2)]
+    assert_same_rows(outputs.table("t").read(), written)
     assert table.replace(pairs()).read().dtypes == written.dtypes
     assert table.read().isEmpty()
 
 
+def test_a_filter_on_the_season_skips_the_other_seasons_files(outputs, pairs):
+    table = outputs.season_table("t").replace(pairs(("2020-2021", 1), ("2021-2022", 2)))
+    for other in Path(table.current()[0]).glob("season=2020-2021/*.parquet"):
+        other.write_text("deliberately corrupted for the test")
+    assert values_of(table.read().where("season = '2021-2022'"), "value") == [2]
+
+
 def test_a_table_can_be_rewritten_from_itself(outputs, pairs):
     table = (
         outputs.season_table("t").append(pairs(("a", 1))).append(pairs()).append(pairs(("b", 2)))

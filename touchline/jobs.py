@@ -15,6 +15,7 @@ from touchline.plans import (
     imputation,
     modelling,
     quality,
+    refresh,
 )
 from touchline.streaming import jobs as streams
 
@@ -22,6 +23,7 @@ _MODULES = (
     collection,
     extraction,
     quality,
+    refresh,
     exploration,
     betting,
     imputation,

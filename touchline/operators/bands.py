@@ -10,6 +10,7 @@ from touchline.functions.expressions import constant, rounded_quotient
 from touchline.operators.groups import top
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.selection import filter_odds_range
+from touchline.scratch import rereadable
 
 Bands = Mapping[str, tuple[float, float]]
 
@@ -46,7 +47,7 @@ def best_odds_range(
     Means are compared at three decimals, and the cheapest of equally good runs wins.
     """
     profit = F.col("profit_cents")
-    narrow = bets.select(*keys, "cents", "match_id", "profit_cents")
+    narrow = rereadable(bets.select(*keys, "cents", "match_id", "profit_cents"))
     in_price_order = OrderedGroups.of(narrow, keys, ["cents", "match_id"]).running(
         {"place": F.lit(1), "prefix_sum": profit}, totals={"bets": F.lit(1)}
     )

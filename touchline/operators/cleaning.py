@@ -64,6 +64,11 @@ def _rejection_reason() -> Column:
     )
 
 
+def is_valid() -> Column:
+    """Whether a row has a league, two different teams, a consistent result and a real time."""
+    return F.isnull(_rejection_reason())
+
+
 def rejected_matches(current: DataFrame) -> DataFrame:
     """The header of each match that ``valid_matches`` leaves out, and the first ``reason`` why."""
     header = ["match_date", "league", *both_sides("team", "goals"), "winner"]
@@ -73,9 +78,9 @@ def rejected_matches(current: DataFrame) -> DataFrame:
 
 
 def valid_matches(current: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Keep matches with a league, two different teams, a consistent result and a ``kickoff``."""
+    """The valid rows, with their leagues renamed and ``kickoff`` in place of ``match_date``."""
     return (
-        alias_leagues(current.where(F.isnull(_rejection_reason())), aliases)
+        alias_leagues(current.where(is_valid()), aliases)
         .withColumn("match_date", parse_kickoff("match_date"))
         .withColumnRenamed("match_date", "kickoff")
         .drop("renamed")

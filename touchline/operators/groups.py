@@ -12,12 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import materialize, rereadable
+from touchline.scratch import materialize, rereadable
 
 # Settings: no group this small is ever split, and no larger table is ever broadcast by `lookup`.
 MIN_SLICE_ROWS = "spark.touchline.minSliceRows"
 MAX_BROADCAST_ROWS = "spark.touchline.maxBroadcastRows"
-_DEFAULTS = {MIN_SLICE_ROWS: "20000", MAX_BROADCAST_ROWS: "100000"}
+_DEFAULTS = {MIN_SLICE_ROWS: "10000", MAX_BROADCAST_ROWS: "100000"}
 
 _SLICES_PER_TASK = 4
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from touchline.functions.expressions import computed_once
 from touchline.operators.groups import broadcast_join, measure_groups, top
-from touchline.sources.scratch import rereadable
+from touchline.scratch import rereadable
 
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 16

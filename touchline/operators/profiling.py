@@ -11,7 +11,7 @@ from touchline.operators.ordered import OrderedGroups
 from touchline.operators.statistics import quantiles, value_counts
 from touchline.operators.teams import own, team_matches
 from touchline.schema import LINEUP_SLOTS, PAIR_PRICES, SINGLE_PRICES
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 PRICE_TRIPLES = {"result": SINGLE_PRICES, "double_chance": PAIR_PRICES}

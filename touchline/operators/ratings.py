@@ -18,7 +18,7 @@ from touchline.operators.statistics import (
 )
 from touchline.operators.teams import own, with_sides
 from touchline.schema import FORMATION, LINEUP_SLOTS, SIDES, both_sides, line_columns
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 
 PLAYERS = "players_team_{}"
 BASE_PLAYERS = "base_players_team_{}"

@@ -1,4 +1,4 @@
-"""Picking columns and rows of match tables, and combining seasons."""
+"""Picking columns and rows of match tables, and stacking such tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -57,6 +57,6 @@ def lookup_matches(matches: DataFrame, **values) -> DataFrame:
     return matches
 
 
-def union_seasons(seasons: Iterable[DataFrame]) -> DataFrame:
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), seasons)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

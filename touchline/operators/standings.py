@@ -8,7 +8,7 @@ from touchline.operators.groups import lookup, skew_join, top
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.teams import MATCH_ORDER, results, team_matches
 from touchline.schema import both_sides
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 
 LEAGUE_SEASON = ("season", "league")
 TEAM_SEASON = (*LEAGUE_SEASON, "team")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import broadcast_join, hot_keys, measure_groups, top
 from touchline.operators.ordered import OrderedGroups
-from touchline.sources.scratch import materialize, rereadable
+from touchline.scratch import materialize, rereadable
 
 _FIXED_POINT = 1e12
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.operators import bands, markets
 from touchline.plans.inputs import load_clean_matches
 from touchline.schema import PRICES, both_sides
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.store import Outputs
 
 

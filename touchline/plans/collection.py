@@ -8,7 +8,7 @@ from touchline.concurrency import run_together
 from touchline.functions.expressions import count_where
 from touchline.operators import crawl, extraction, season_files
 from touchline.operators.groups import lookup, repeat_rows
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table, read_texts
 

@@ -7,7 +7,7 @@ from touchline.operators import features, history, imputation, ratings, standing
 from touchline.operators.teams import own, per_match, team_matches
 from touchline.plans.inputs import load_clean_matches, load_lineups
 from touchline.schema import FORMATION
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.store import Outputs, Table
 
 _SIDE = ("match_id", "side", "team")

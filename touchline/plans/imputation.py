@@ -8,7 +8,7 @@ from touchline.operators import imputation, profiling, ratings
 from touchline.operators.teams import own, with_sides
 from touchline.plans.inputs import load_clean_matches, load_lineups
 from touchline.schema import FORMATION, KEPT_STATS, LINEUP_SLOTS, PRICES, both_sides
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.store import Outputs
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import site
-from touchline.operators import cleaning, extraction, imputation, logs, ratings
+from touchline.operators import cleaning, extraction, imputation, logs, quality, ratings
 from touchline.schema import FORMATION, HEADER, both_sides, line_columns
 from touchline.sources.tables import read_table, read_texts
 
@@ -34,6 +34,11 @@ def load_errors(spark: SparkSession, input_dir: str) -> DataFrame:
     return logs.parse_error_log(read_texts(spark, input_dir, "scrape_logs"))
 
 
+def load_approved_removals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ids that somebody has agreed to delete."""
+    return quality.approved_removals(read_table(spark, input_dir, "removal_decisions"))
+
+
 def load_lineups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The validated matches' headers with their ratings by slot, not yet filled."""
     columns = [*HEADER, *both_sides(FORMATION), *line_columns(1), *line_columns(2)]

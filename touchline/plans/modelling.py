@@ -21,7 +21,7 @@ from touchline.operators import evaluation, imputation
 from touchline.plans.features import build_model_table
 from touchline.plans.inputs import load_clean_matches
 from touchline.schema import HEADER, OUTCOMES, PRICES, SIDES, both_sides
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.store import Outputs
 
 _IS_VALIDATION = "fold = 0"
@@ -99,7 +99,8 @@ def train_and_compare_goal_models(
 ) -> DataFrame:
     """Train the odds-only and the full goal model, and compare them on the same held-out matches.
 
-    Saves ``goal_model_odds_only`` and ``goal_model_full``, and writes their ``test_forecasts``.
+    Saves ``goal_model_odds_only`` and ``goal_model_full``, and writes their test forecasts as
+    ``goal_forecasts``, so that the evaluation jobs can take the output folder as their input.
     """
     outputs = Outputs(spark, output_dir)
     table = _split_table(spark, input_dir, outputs)
@@ -118,7 +119,7 @@ def train_and_compare_goal_models(
             partial(train, "full", goals.fit_goal_model),
         ],
     )
-    forecasts = outputs.table("test_forecasts").replace(odds_only.unionByName(full)).read()
+    forecasts = outputs.table("goal_forecasts").replace(odds_only.unionByName(full)).read()
     errors = evaluation.regression_metrics(forecasts).select("model_name", "mae", "rmse", "r2")
     accuracy = evaluation.accuracy_by_confidence(forecasts).withColumnRenamed(
         "forecasts", "test_rows"

@@ -9,13 +9,14 @@ from touchline.operators import cleaning, crawl, extraction, logs, markets, qual
 from touchline.operators.groups import lookup, top
 from touchline.operators.season_files import pack_rating_lines
 from touchline.plans.inputs import (
+    load_approved_removals,
     load_clean_matches,
     load_current_rows,
     load_errors,
     load_latest_pages,
 )
 from touchline.schema import EXTRA_STATS, KEPT_STATS, PRICES, SIDES, SPARSE_STATS, both_sides
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table, read_texts
 
@@ -132,10 +133,6 @@ def error_review_queue(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _approved_removals(spark: SparkSession, input_dir: str) -> DataFrame:
-    return quality.approved_removals(read_table(spark, input_dir, "removal_decisions"))
-
-
 def _purge_store(
     spark: SparkSession, input_dir: str, ids: DataFrame, outputs: Outputs
 ) -> DataFrame:
@@ -153,7 +150,7 @@ def purge_logged_failures(
     """
     outputs = Outputs(spark, output_dir)
     errors = materialize(load_errors(spark, input_dir))
-    purged = _approved_removals(spark, input_dir).join(
+    purged = load_approved_removals(spark, input_dir).join(
         logs.errors_per_match(errors), "match_id", "semi"
     )
     remaining, open_errors = run_together(
@@ -187,7 +184,9 @@ def purge_listed_matches(
     outputs = Outputs(spark, output_dir)
     lines = crawl.review_list_lines(read_table(spark, input_dir, "id_lists"))
     listed = lines.groupBy("match_id").agg(F.count("*").alias("line_count"))
-    listed = materialize(crawl.flag_matches(listed, removed=_approved_removals(spark, input_dir)))
+    listed = materialize(
+        crawl.flag_matches(listed, removed=load_approved_removals(spark, input_dir))
+    )
     removed = listed.where("removed")
     lines_left = quality.remove_matches(lines, removed).select("file_name", "line_text")
     run_together(

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.selection import union_seasons
+from touchline.operators.selection import union_by_name
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -43,7 +43,7 @@ def read_season_csv(
 
     Columns named in ``types`` are cast, and are null where that fails. The others stay text.
     """
-    seasons = union_seasons(
+    seasons = union_by_name(
         spark.read.csv(path, header=True, escape='"').withColumn("season", F.lit(season))
         for season, path in paths.items()
     )

@@ -15,18 +15,18 @@ replayed stream batches idempotent. A table has one writer at a time.
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.groups import latest, lookup
 from touchline.sources import filesystem
-from touchline.sources.scratch import new_folder
+from touchline.scratch import new_folder
 
 COMMITS_BEFORE_COMPACTION = 32
 
 _MARKER = "_COMMITTED"
-_SCHEMA = "_schema.json"
+_LAYOUT = "_layout.json"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "text": {"lineSep": "\n"},
@@ -44,6 +44,15 @@ def _version(commit: str) -> int:
     return int(commit.removeprefix("commit=").split("-")[0])
 
 
+def _as_folder_name(column: str) -> Column:
+    """Any text in ASCII. A lone % stands for the empty text, which Spark would read as null."""
+    return F.when(F.col(column) == "", "%").otherwise(F.url_encode(column))
+
+
+def _from_folder_name(column: str) -> Column:
+    return F.when(F.col(column) == "%", "").otherwise(F.url_decode(column))
+
+
 class VersionedFolder:
     """The commits of one output, whatever their content."""
 
@@ -97,7 +106,10 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """Rows in a versioned folder. With a ``key``, the newest commit's row of each key counts."""
+    """Rows in a versioned folder. With a ``key``, the newest commit's row of each key counts.
+
+    The layout is stored with the rows, so a reader needs nothing but the path.
+    """
 
     def __init__(
         self,
@@ -120,23 +132,23 @@ class Table(VersionedFolder):
         folders = self.current(before)
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        stored_schema = filesystem.read_text(self.spark, f"{folders[-1]}/{_SCHEMA}")
-        schema = StructType.fromJson(json.loads(stored_schema))
+        layout = json.loads(filesystem.read_text(self.spark, f"{folders[-1]}/{_LAYOUT}"))
+        schema, key = StructType.fromJson(layout["schema"]), layout["key"]
         columns = [f"`{name}`" for name in schema.names]
         rows = self.spark.read.load(
             folders,
-            self.file_format,
+            layout["format"],
             schema.add("commit", "string"),
             basePath=self.path,
-            **_FORMAT_OPTIONS[self.file_format],
-        )
+            **_FORMAT_OPTIONS[layout["format"]],
+        ).withColumns({name: _from_folder_name(name) for name in layout["encoded"]})
         if not filesystem.count_files(rows):
             # Without files there are no partition columns, and the text reader would reject them.
             rows = rows.limit(0)
         if keys_of is not None:
-            rows = lookup(rows, keys_of.select(*self.key).distinct(), self.key, "semi")
-        if self.key and len(folders) > 1:
-            rows = latest(rows, self.key, "commit")
+            rows = lookup(rows, keys_of.select(*key).distinct(), key, "semi")
+        if key and len(folders) > 1:
+            rows = latest(rows, key, "commit")
         return rows.selectExpr(*columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> "Table":
@@ -153,13 +165,20 @@ class Table(VersionedFolder):
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.save(
+        encoded = [name for name in self.partition_by if (name, "string") in rows.dtypes]
+        rows.withColumns({name: _as_folder_name(name) for name in encoded}).write.save(
             folder,
             self.file_format,
             partitionBy=self.partition_by or None,
             **_FORMAT_OPTIONS[self.file_format],
         )
-        filesystem.write_text(self.spark, f"{folder}/{_SCHEMA}", rows.schema.json())
+        layout = {
+            "format": self.file_format,
+            "schema": rows.schema.jsonValue(),
+            "key": self.key,
+            "encoded": encoded,
+        }
+        filesystem.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
 
 
 class Outputs:

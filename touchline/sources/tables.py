@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schema import TABLES, table_schema
 from touchline.sources import files, filesystem
+from touchline.sources.store import Table
 
 _PLAIN_FILE_READERS = {
     "season_files": files.read_documents,
@@ -28,13 +29,15 @@ def read_table(
 ) -> DataFrame:
     """Read ``<input_dir>/<table>.parquet``, with NaN turned into null.
 
-    Tables of whole files or lines may instead be a folder of those files, ``<input_dir>/<table>``.
-    With ``missing_ok`` an absent table is an empty one.
+    The table may instead be a folder ``<input_dir>/<table>``: the output of another job or, for
+    tables of whole files or lines, those files. With ``missing_ok`` an absent table is empty.
     """
-    path = f"{input_dir}/{table}.parquet"
+    path, folder = f"{input_dir}/{table}.parquet", f"{input_dir}/{table}"
     if not filesystem.exists(spark, path):
-        if table in _PLAIN_FILE_READERS and filesystem.exists(spark, f"{input_dir}/{table}"):
-            return _PLAIN_FILE_READERS[table](spark, f"{input_dir}/{table}")
+        if (job_output := Table(spark, folder)).exists():
+            return _nan_as_null(job_output.read(), table)
+        if table in _PLAIN_FILE_READERS and filesystem.exists(spark, folder):
+            return _PLAIN_FILE_READERS[table](spark, folder)
         if missing_ok:
             return spark.createDataFrame([], table_schema(table)).limit(0)
     return _nan_as_null(spark.read.schema(table_schema(table)).parquet(path), table)

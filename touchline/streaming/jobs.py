@@ -11,7 +11,7 @@ from touchline.operators import cleaning, crawl, extraction, logs, quality, stan
 from touchline.operators.groups import lookup
 from touchline.plans.inputs import load_current_rows
 from touchline.schema import both_sides
-from touchline.sources.scratch import materialize
+from touchline.scratch import materialize
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table, stream_table
 from touchline.streaming.runner import INITIAL_VERSION, Pace, run_stream
