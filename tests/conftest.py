@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,10 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The inputs are tiny, so compiling quickly pays more than compiling well.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC and off the full hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -46,11 +44,39 @@ def small_sample(data_dir) -> str:
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def tight_spark(spark):
+    """A session in which small inputs take the routes for huge ones: slices, and no broadcast."""
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS, "16")
+    session.conf.set(MAX_BROADCAST_ROWS, "0")
+    return session
+
+
+@pytest.fixture(scope="module")
+def _background():
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def tight_limits(spark):
-    """Make small inputs take the routes meant for huge ones: sliced groups and no broadcast."""
-    spark.conf.set(MIN_SLICE_ROWS, "16")
-    spark.conf.set(MAX_BROADCAST_ROWS, "0")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS)
-    spark.conf.unset(MAX_BROADCAST_ROWS)
+def side_by_side(request, _background, job):
+    """Gives ``work(job)`` in a test that is parametrized by job.
+
+    Small jobs leave most cores idle, so the test's first case starts the work of all its selected
+    cases. Streams are left to their own cases.
+    """
+    pool, started = _background
+
+    def result(work):
+        if request.function not in started:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = (case.callspec.params["job"] for case in cases)
+            started[request.function] = {
+                name: pool.submit(work, name) for name in names if not name.startswith("stream_")
+            }
+        running = started[request.function].pop(job, None)
+        return running.result() if running else work(job)
+
+    return result

@@ -9,9 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, values_of
-from touchline.operators.groups import hot_keys, lookup, measure_groups, skew_join
+from touchline.operators.cleaning import MAX_INLINE_ALIASES, alias_leagues
+from touchline.operators.groups import hot_keys, lookup, measure_groups, repeat_rows, skew_join
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.statistics import quantiles, value_counts, with_group_statistics
+from touchline.schema import table_schema
 
 draw = random.Random(3)
 KEYS = ["hot"] * 60 + [None] * 30 + [f"small {number}" for number in range(90)]
@@ -29,19 +31,18 @@ ORDER = ["tied", "id"]
 
 
 @pytest.fixture
-def rows(spark):
-    return (
-        frame(spark, "key string, tied int, id int, value int, label string", ROWS).repartition(5)
-    )
+def rows(tight_spark):
+    schema = "key string, tied int, id int, value int, label string"
+    return frame(tight_spark, schema, ROWS).repartition(5)
 
 
-def test_only_large_groups_are_hot(rows, tight_limits):
+def test_only_large_groups_are_hot(rows):
     assert values_of(hot_keys(rows, ["key"], measure_groups(rows, ["key"])), "key") == [None, "hot"]
     assert measure_groups(rows, ["id"]).balanced
     assert measure_groups(rows.limit(0), ["key"]).balanced
 
 
-def test_a_hot_group_is_spread_over_many_small_windows(rows, tight_limits):
+def test_a_hot_group_is_spread_over_many_small_windows(rows):
     def window_size(window):
         return {
             "size": F.count("*").over(
@@ -54,7 +55,7 @@ def test_a_hot_group_is_spread_over_many_small_windows(rows, tight_limits):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_sliced_running_values_equal_a_plain_window(rows, tight_limits, keys):
+def test_sliced_running_values_equal_a_plain_window(rows, keys):
     groups = OrderedGroups.of(rows, keys, ORDER)
     assert not groups.balanced
     rare = F.when(F.col("id") % 400 == 0, F.col("id"))
@@ -74,7 +75,7 @@ def test_sliced_running_values_equal_a_plain_window(rows, tight_limits, keys):
 
 
 @pytest.mark.parametrize("reach", [1, 4, 250])
-def test_sliced_trailing_values_equal_a_plain_window(rows, tight_limits, reach):
+def test_sliced_trailing_values_equal_a_plain_window(rows, reach):
     def columns(window):
         return {
             "lag": F.lag("id", reach).over(window),
@@ -87,14 +88,14 @@ def test_sliced_trailing_values_equal_a_plain_window(rows, tight_limits, reach):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("join", [skew_join, lookup])
-def test_joins_on_hot_keys_equal_a_plain_join(spark, rows, tight_limits, join, how):
+def test_joins_on_hot_keys_equal_a_plain_join(tight_spark, rows, join, how):
     table = frame(
-        spark, "key string, extra int", [("hot", 1), ("small 1", 2), (None, 3), ("absent", 4)]
+        tight_spark, "key string, extra int", [("hot", 1), ("small 1", 2), (None, 3), ("absent", 4)]
     )
     assert_same_rows(join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-def test_group_statistics_of_hot_and_small_groups(rows, tight_limits):
+def test_group_statistics_of_hot_and_small_groups(rows):
     value = F.col("value").cast("double")
     result = with_group_statistics(
         rows, ["key"], {"mean": value}, {"median": value}, {"mode": F.col("label")}
@@ -112,10 +113,29 @@ def test_group_statistics_of_hot_and_small_groups(rows, tight_limits):
     assert_same_rows(result.select("key", "mean", "median", "mode"), expected)
 
 
-def test_quantiles_of_a_sliced_histogram(rows, tight_limits):
+def test_quantiles_of_a_sliced_histogram(rows):
     histogram = value_counts(
         rows.selectExpr("1 AS all", "double(id * id % 1001) AS value"), ["all"]
     )
     result = quantiles(histogram, ["all"], {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     exact = statistics.quantiles([row[2] ** 2 % 1001 for row in ROWS], method="inclusive")
     assert values_of(result, "q1", "q2", "q3") == [tuple(exact)]
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    counted = frame(spark, "key string, copies bigint", [("hot", 2003), ("one", 1), ("few", 3)])
+    repeated = repeat_rows(counted, "copies").withColumn("task", F.spark_partition_id())
+    assert Counter(values_of(repeated, "key")) == {"hot": 2003, "one": 1, "few": 3}
+    assert max(Counter(values_of(repeated, "task")).values()) < 700
+
+
+def test_many_aliases_are_joined_instead_of_inlined(tight_spark):
+    names = [str(number) for number in range(MAX_INLINE_ALIASES + 2)]
+    aliases = frame(tight_spark, table_schema("league_aliases"), zip(names, names[1:]))
+    leagues = ["0"] * 50 + ["1", "other", None]
+    renamed = alias_leagues(
+        frame(tight_spark, "id int, league string", enumerate(leagues)), aliases
+    )
+    expected = {("1", True): 50, ("2", True): 1, ("other", False): 1, (None, False): 1}
+    assert renamed.columns == ["id", "league", "renamed"]
+    assert Counter(values_of(renamed, "league", "renamed")) == expected

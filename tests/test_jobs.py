@@ -25,8 +25,10 @@ def empty_tables(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", UNTRAINED)
-def test_empty_tables_are_no_error_and_plans_stay_in_the_jvm(spark, empty_tables, capsys, job):
-    result = JOBS[job](spark, empty_tables)
+def test_empty_tables_are_no_error_and_plans_stay_in_the_jvm(
+    spark, empty_tables, side_by_side, capsys, job
+):
+    result = side_by_side(lambda name: JOBS[name](spark, empty_tables))
     assert len(result.collect()) == FIXED_ROWS.get(job, 0)
     plan = plan_of(result, capsys)
     assert not [

@@ -40,8 +40,8 @@ def run(spark, sample, out, table):
     return lambda job, **options: job(spark, sample, out, **options).toPandas()
 
 
-def test_the_split_is_exact_random_and_independent_of_row_order(spark, sample, tight_limits):
-    split = modelling.split_by_league(spark, sample)
+def test_the_split_is_exact_random_and_independent_of_row_order(spark, tight_spark, sample):
+    split = modelling.split_by_league(tight_spark, sample)
     rows = split.toPandas()
     for _, league in rows.groupby("league"):
         assert set(league.league_rows) == {len(league)}
