@@ -226,6 +226,12 @@ def test_the_default_search_grids():
     assert outcome_forest.CANDIDATES[6] == ForestSettings(10, 5, 100)
 
 
+def test_leaves_grow_only_when_a_tree_would_not_fit_in_memory():
+    assert ForestSettings(None, 2, 100).leaf_rows(30_000) == 1
+    assert ForestSettings(None, 5, 100).leaf_rows(30_000) == 3
+    assert 10**10 / ForestSettings(None, 2, 100).leaf_rows(10**10) <= outcome_forest.MAX_LEAVES
+
+
 def test_cross_validation_rejects_overfitting_and_feeds_the_curve(run):
     modest = BoostingSettings(max_depth=2, rounds=2)
     candidates = [replace(modest, max_depth=9), modest, modest]

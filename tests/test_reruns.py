@@ -241,7 +241,7 @@ def test_imputation_reports_gaps_and_irregular_lineups(spark, tmp_path, out, wri
     assert {
         ("team_1_formation", "before", 1),
         ("fouls_1", "before", 2),
-        ("bet_1", "after", 2),
+        ("ratings_2", "after", 2),
     } <= set(gaps)
     assert not [
         gap for gap in gaps if gap[1] == "after" and not gap[0].startswith(("bet_", "ratings_2"))

@@ -1,17 +1,20 @@
 """Reading inputs in their different forms, and writing outputs safely."""
 
 import csv
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, rows_of, values_of
+from touchline.concurrency import run_together
 from touchline.plans import collection, extraction
+from touchline.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_steps
 from touchline.sources import files, store
-from touchline.scratch import CHECKPOINT_DIR, materialize, shared_folder
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table
 
@@ -85,6 +88,18 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert stored and all(spark.conf.get(CHECKPOINT_DIR) in path for path in stored)
 
 
+def test_only_the_steps_of_a_finished_block_are_removed(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with temporary_steps(spark):
+        inside = [stored_file(), *run_together(spark, [stored_file])]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists()
+    assert not any(file.exists() for file in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -139,11 +154,14 @@ def test_writing_a_version_again_supersedes_it(outputs, pairs):
     assert values_of(table.read(), "value") == [1, 3]
 
 
-def test_upserts_are_compacted(outputs, pairs, monkeypatch):
+def test_upserts_survive_compaction_cleanup_and_replay(outputs, pairs, monkeypatch):
     monkeypatch.setattr(store, "COMMITS_BEFORE_COMPACTION", 2)
     table = outputs.table("t", key=["season"])
     for value, season in enumerate("abaca"):
-        table.append(pairs((season, value)))
+        table.append(pairs((season, -1)), version=value)
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+        table.append(pairs((season, value)), version=value)
     assert len(table.current()) <= 2
     assert values_of(table.read(), "season", "value") == [("a", 4), ("b", 1), ("c", 3)]
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,11 +18,12 @@ def run_together(
 ) -> list[T]:
     """Run the actions from several threads, so that one's idle executors serve the others.
 
-    Results come back in the given order. The threads inherit the caller's job group and tags.
+    Results come back in the given order. The threads inherit the caller's job group and context.
     """
     threads = int(spark.conf.get(CONCURRENT_ACTIONS, "8"))
     with ThreadPoolExecutor(min(threads, at_most or threads)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         try:
             return [action.result() for action in running]
         finally:

@@ -12,6 +12,7 @@ from touchline.schema import PRICES, both_sides
 
 # Up to this many league aliases are written into the plan; more are joined.
 MAX_INLINE_ALIASES = 64
+VALIDATED_COLUMNS = ("match_date", "league", *both_sides("team", "goals"), "winner")
 
 
 def current_rows(raw_matches: DataFrame) -> DataFrame:
@@ -71,9 +72,8 @@ def is_valid() -> Column:
 
 def rejected_matches(current: DataFrame) -> DataFrame:
     """The header of each match that ``valid_matches`` leaves out, and the first ``reason`` why."""
-    header = ["match_date", "league", *both_sides("team", "goals"), "winner"]
     return current.select(
-        "match_id", "row_id", "season", _rejection_reason().alias("reason"), *header
+        "match_id", "row_id", "season", _rejection_reason().alias("reason"), *VALIDATED_COLUMNS
     ).where("reason IS NOT NULL")
 
 

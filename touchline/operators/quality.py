@@ -135,6 +135,30 @@ def remove_matches(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return kept.drop("_trimmed_id")
 
 
+def with_open_errors(raw_matches: DataFrame, failed: DataFrame) -> DataFrame:
+    """Each distinct stored row's identity, and the number of errors logged for its trimmed id."""
+    rows = raw_matches.select("row_id", "match_id", "season").distinct()
+    counts = failed.selectExpr("match_id AS _trimmed_id", "error_count AS open_errors")
+    keyed = rows.withColumn("_trimmed_id", trimmed("match_id"))
+    return lookup(keyed, counts, ["_trimmed_id"]).drop("_trimmed_id").fillna({"open_errors": 0})
+
+
+def removal_report(listed: DataFrame, raw_matches: DataFrame) -> DataFrame:
+    """What becomes of the stored rows and list lines of each id, ``removed`` or not."""
+    by_id = raw_matches.groupBy(trimmed("match_id").alias("match_id"))
+    return (
+        listed.join(by_id.agg(F.count_distinct("row_id").alias("row_count")), "match_id", "left")
+        .fillna({"row_count": 0})
+        .selectExpr(
+            "match_id",
+            "removed",
+            "if(removed, row_count, 0) AS rows_deleted",
+            "if(removed, 0, row_count) AS rows_left",
+            "if(removed, 0, line_count) AS lines_left",
+        )
+    )
+
+
 def review_queue(failed: DataFrame, review_lines: DataFrame, competitions: DataFrame) -> DataFrame:
     """Each failed or hand-listed match beside its competition, which often explains the trouble."""
     listed = review_lines.select("match_id").distinct().withColumn("listed", F.lit(True))

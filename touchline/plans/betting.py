@@ -97,12 +97,10 @@ def betting_band_study(
     bets = markets.result_bets(matches)
 
     # One band per market and a handful of leagues are collected, as settings for the next step.
-    best = outputs.table("best_bands").replace(bands.best_odds_range(bets)).read()
+    best = outputs.save("best_bands", bands.best_odds_range(bets))
     best_bands = {row.market: (row.band_low, row.band_high) for row in best.collect()}
-    profits = (
-        outputs.table("league_profits").replace(bands.league_band_profit(bets, best_bands)).read()
-    )
-    votes = outputs.table("league_votes").replace(bands.worst_league_votes(profits)).read()
+    profits = outputs.save("league_profits", bands.league_band_profit(bets, best_bands))
+    votes = outputs.save("league_votes", bands.worst_league_votes(profits))
     excluded = sorted(
         row.league for row in votes.where(F.col("vote_rank") <= leagues_to_exclude).collect()
     )
@@ -123,4 +121,4 @@ def betting_band_study(
             }
         )
     )
-    return outputs.table("bin_profits", partition_by=["scope_name"]).replace(study).read()
+    return outputs.save("bin_profits", study, partition_by=["scope_name"])

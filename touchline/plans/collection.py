@@ -8,8 +8,8 @@ from touchline.concurrency import run_together
 from touchline.functions.expressions import count_where
 from touchline.operators import crawl, extraction, season_files
 from touchline.operators.groups import lookup, repeat_rows
-from touchline.scratch import materialize
-from touchline.sources.store import Outputs
+from touchline.scratch import materialize, temporary_steps
+from touchline.sources.store import Outputs, replace_together
 from touchline.sources.tables import read_table, read_texts
 
 
@@ -23,11 +23,7 @@ def plan_listing_fetches(
     outputs = Outputs(spark, output_dir)
     catalogs = read_table(spark, input_dir, "league_catalogs")
     outputs.table("unreadable_catalogs").replace(crawl.unreadable_catalogs(catalogs))
-    return (
-        outputs.table("listing_fetches")
-        .replace(crawl.listing_urls(crawl.league_links(catalogs)))
-        .read()
-    )
+    return outputs.save("listing_fetches", crawl.listing_urls(crawl.league_links(catalogs)))
 
 
 def discover_match_ids(
@@ -75,7 +71,7 @@ def plan_match_fetches(
     Writes ``match_fetches``. Before the first crawl, ``raw_matches`` may be absent.
     """
     fetches = crawl.match_urls(_pending_matches(spark, input_dir))
-    return Outputs(spark, output_dir).table("match_fetches").replace(fetches).read()
+    return Outputs(spark, output_dir).save("match_fetches", fetches)
 
 
 def _ingest(
@@ -118,7 +114,9 @@ def ingest_match_pages(
     A match without a readable header is not stored and is tried again by the next run.
     """
     pages = read_texts(spark, input_dir, "match_pages")
-    return _ingest(_pending_matches(spark, input_dir), pages, Outputs(spark, output_dir), bookmaker)
+    pending = _pending_matches(spark, input_dir)
+    with temporary_steps(spark):
+        return _ingest(pending, pages, Outputs(spark, output_dir), bookmaker)
 
 
 def collect_seasons(
@@ -142,7 +140,8 @@ def collect_seasons(
     outputs.id_lists("season_ids", "season").replace(listed.select("season", "match_id"))
 
     pending = listed.where("NOT stored_before").select("match_id", "season")
-    ingested = _ingest(pending, read_texts(spark, input_dir, "match_pages"), outputs, bookmaker)
+    with temporary_steps(spark):
+        ingested = _ingest(pending, read_texts(spark, input_dir, "match_pages"), outputs, bookmaker)
     outputs.table("match_fetches").replace(
         crawl.match_urls(crawl.pending_matches(pending, ingested))
     )
@@ -161,16 +160,12 @@ def import_season_files(
     """
     outputs = Outputs(spark, output_dir)
     records = season_files.read_records(read_texts(spark, input_dir, "season_files"))
-    imported, _ = run_together(
-        spark,
-        [
-            lambda: outputs.season_table("imported_matches").replace(
-                season_files.typed_matches(records)
-            ),
-            lambda: outputs.table("malformed_records").replace(
-                season_files.malformed_records(records)
-            ),
-        ],
+    imported = outputs.season_table("imported_matches")
+    replace_together(
+        {
+            imported: season_files.typed_matches(records),
+            outputs.table("malformed_records"): season_files.malformed_records(records),
+        }
     )
     market_summary = {
         "market_cell_count": count_where("market_cells.odds", F.isnotnull),

@@ -69,6 +69,6 @@ def parse_error_log(
     Writes them to ``logged_errors``, and their number to ``logged_error_total``.
     """
     outputs = Outputs(spark, output_dir)
-    errors = outputs.table("logged_errors").replace(load_errors(spark, input_dir)).read()
+    errors = outputs.save("logged_errors", load_errors(spark, input_dir))
     outputs.table("logged_error_total").replace(errors.agg(F.count("*").alias("error_count")))
     return errors

@@ -7,7 +7,7 @@ from touchline.operators import features, history, imputation, ratings, standing
 from touchline.operators.teams import own, per_match, team_matches
 from touchline.plans.inputs import load_clean_matches, load_lineups
 from touchline.schema import FORMATION
-from touchline.scratch import materialize
+from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs, Table
 
 _SIDE = ("match_id", "side", "team")
@@ -72,9 +72,11 @@ def transform_seasons(
 
     Writes ``transformed_seasons``, one partition per season, totals prices included.
     """
-    imputed = materialize(imputation.impute_matches(load_clean_matches(spark, input_dir)))
     table = _transformed_table(Outputs(spark, output_dir))
-    return table.replace(features.transform_matches(imputed)).read().drop("totals_cells")
+    with temporary_steps(spark):
+        imputed = materialize(imputation.impute_matches(load_clean_matches(spark, input_dir)))
+        table.replace(features.transform_matches(imputed))
+    return table.read().drop("totals_cells")
 
 
 def build_model_table(
@@ -88,4 +90,4 @@ def build_model_table(
     transformed = _transformed_table(outputs)
     if not transformed.exists():
         transform_seasons(spark, input_dir, outputs.path)
-    return outputs.table("model_table").replace(features.model_table(transformed.read())).read()
+    return outputs.save("model_table", features.model_table(transformed.read()))

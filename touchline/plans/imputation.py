@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.concurrency import run_together
 from touchline.operators import imputation, profiling, ratings
 from touchline.operators.teams import own, with_sides
 from touchline.plans.inputs import load_clean_matches, load_lineups
-from touchline.schema import FORMATION, KEPT_STATS, LINEUP_SLOTS, PRICES, both_sides
-from touchline.scratch import materialize
-from touchline.sources.store import Outputs
+from touchline.schema import FORMATION, KEPT_STATS, LINEUP_SLOTS, PRICES, SIDES, both_sides
+from touchline.scratch import materialize, temporary_steps
+from touchline.sources.store import Outputs, replace_together
 
 
 def _filled(spark: SparkSession, input_dir: str, fill, columns) -> DataFrame:
@@ -80,15 +79,16 @@ def fill_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _gap_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    columns = [
-        *both_sides("possession", *KEPT_STATS, FORMATION, "team_{}_line_0", ratings.PLAYERS),
-        *PRICES,
-    ]
-    earlier, later = (
-        profiling.null_counts(matches, columns).withColumn("stage_name", F.lit(stage_name))
-        for stage_name, matches in (("before", before), ("after", after))
-    )
-    return earlier.unionByName(later)
+    """Null counts at both stages. A side counts as lacking ``ratings_N`` if its goalkeeper does."""
+    columns = [*both_sides("possession", *KEPT_STATS, FORMATION, "ratings"), *PRICES]
+
+    def gaps(stage_name: str, matches: DataFrame, goalkeeper: str) -> DataFrame:
+        rated = {f"ratings_{side}": F.expr(goalkeeper.format(side)) for side in SIDES}
+        counts = profiling.null_counts(matches.withColumns(rated), columns)
+        return counts.withColumn("stage_name", F.lit(stage_name))
+
+    earlier = gaps("before", before, "team_{}_line_0")
+    return earlier.unionByName(gaps("after", after, ratings.PLAYERS + "[0]"))
 
 
 def impute_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,15 +98,14 @@ def impute_matches(spark: SparkSession, input_dir: str, output_dir: str | None =
     season before and after; and ``irregular_lineups``, those that didn't yield eleven ratings.
     """
     outputs = Outputs(spark, output_dir)
-    matches = materialize(load_clean_matches(spark, input_dir))
-    imputed = (
-        outputs.season_table("imputed_matches").replace(imputation.impute_matches(matches)).read()
-    )
-    run_together(
-        spark,
-        [
-            lambda: outputs.table("imputation_gaps").replace(_gap_report(matches, imputed)),
-            lambda: outputs.table("irregular_lineups").replace(ratings.irregular_lineups(imputed)),
-        ],
-    )
+    with temporary_steps(spark):
+        matches = materialize(load_clean_matches(spark, input_dir))
+        table = outputs.season_table("imputed_matches").replace(imputation.impute_matches(matches))
+        imputed = table.read()
+        replace_together(
+            {
+                outputs.table("imputation_gaps"): _gap_report(matches, imputed),
+                outputs.table("irregular_lineups"): ratings.irregular_lineups(imputed),
+            }
+        )
     return imputed.drop("totals_cells", *both_sides(ratings.FOUND_COUNT))

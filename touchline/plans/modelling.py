@@ -119,7 +119,7 @@ def train_and_compare_goal_models(
             partial(train, "full", goals.fit_goal_model),
         ],
     )
-    forecasts = outputs.table("goal_forecasts").replace(odds_only.unionByName(full)).read()
+    forecasts = outputs.save("goal_forecasts", odds_only.unionByName(full))
     errors = evaluation.regression_metrics(forecasts).select("model_name", "mae", "rmse", "r2")
     accuracy = evaluation.accuracy_by_confidence(forecasts).withColumnRenamed(
         "forecasts", "test_rows"
@@ -204,11 +204,7 @@ def tune_boosting(
         + ((True, test_accuracy) if number == best else (False, None))
         for number, (settings, score) in enumerate(zip(candidates, scores))
     ]
-    return (
-        outputs.table("boosting_candidates")
-        .replace(spark.createDataFrame(results, _TUNING_RESULTS))
-        .read()
-    )
+    return outputs.save("boosting_candidates", spark.createDataFrame(results, _TUNING_RESULTS))
 
 
 def _tuned_settings(outputs: Outputs) -> BoostingSettings:
@@ -298,4 +294,4 @@ def select_features(
         for inputs, row in (("all", with_all), ("kept", with_kept))
     }
     report = spark.createDataFrame(verdicts, selection.VERDICTS).withColumns(scores)
-    return outputs.table("feature_verdicts").replace(report).read()
+    return outputs.save("feature_verdicts", report)

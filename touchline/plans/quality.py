@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.concurrency import run_together
-from touchline.functions.text import trimmed
 from touchline.operators import cleaning, crawl, extraction, logs, markets, quality
-from touchline.operators.groups import lookup, top
+from touchline.operators.groups import top
 from touchline.operators.season_files import pack_rating_lines
 from touchline.plans.inputs import (
     load_approved_removals,
@@ -17,7 +15,7 @@ from touchline.plans.inputs import (
 )
 from touchline.schema import EXTRA_STATS, KEPT_STATS, PRICES, SIDES, SPARSE_STATS, both_sides
 from touchline.scratch import materialize
-from touchline.sources.store import Outputs
+from touchline.sources.store import Outputs, replace_together
 from touchline.sources.tables import read_table, read_texts
 
 
@@ -33,14 +31,12 @@ def clean_matches(spark: SparkSession, input_dir: str, output_dir: str | None =
     ``rejected_matches``.
     """
     outputs = Outputs(spark, output_dir)
-    kept, _ = run_together(
-        spark,
-        [
-            lambda: outputs.season_table("clean_matches").replace(
-                load_clean_matches(spark, input_dir)
-            ),
-            lambda: outputs.table("rejected_matches").replace(rejected_matches(spark, input_dir)),
-        ],
+    kept = outputs.season_table("clean_matches")
+    replace_together(
+        {
+            kept: load_clean_matches(spark, input_dir),
+            outputs.table("rejected_matches"): rejected_matches(spark, input_dir),
+        }
     )
     return kept.read().drop("market_cells")
 
@@ -70,7 +66,7 @@ def merge_refetched(
     """
     refetched = read_table(spark, input_dir, "refetched_rows")
     merged = quality.merge_refetched(load_current_rows(spark, input_dir), refetched)
-    written = Outputs(spark, output_dir).table("merged_matches").replace(merged).read()
+    written = Outputs(spark, output_dir).save("merged_matches", merged)
     shared = ["season", *both_sides("possession"), *PRICES]
     return pack_rating_lines(written).select(
         *("fetch_id", "match_id", "row_id", "fetched_at", "match_date", "league", "turn"),
@@ -133,13 +129,6 @@ def error_review_queue(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _purge_store(
-    spark: SparkSession, input_dir: str, ids: DataFrame, outputs: Outputs
-) -> DataFrame:
-    remaining = quality.remove_matches(read_table(spark, input_dir, "raw_matches"), ids)
-    return outputs.season_table("purged_matches").replace(remaining).read()
-
-
 def purge_logged_failures(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -150,27 +139,16 @@ def purge_logged_failures(
     """
     outputs = Outputs(spark, output_dir)
     errors = materialize(load_errors(spark, input_dir))
-    purged = load_approved_removals(spark, input_dir).join(
-        logs.errors_per_match(errors), "match_id", "semi"
-    )
-    remaining, open_errors = run_together(
-        spark,
-        [
-            lambda: _purge_store(spark, input_dir, purged, outputs),
-            lambda: outputs.table("open_errors").replace(
-                quality.remove_matches(errors, purged)
-            ).read(),
-        ],
-    )
-    rows = (
-        remaining.select("row_id", "match_id", "season")
-        .distinct()
-        .withColumn("id", trimmed("match_id"))
+    failed = logs.errors_per_match(errors)
+    purged = load_approved_removals(spark, input_dir).join(failed, "match_id", "semi")
+    remaining, open_errors = outputs.season_table("purged_matches"), outputs.table("open_errors")
+    replace_together(
+        {
+            remaining: quality.remove_matches(read_table(spark, input_dir, "raw_matches"), purged),
+            open_errors: quality.remove_matches(errors, purged),
+        }
     )
-    counts = logs.errors_per_match(open_errors).selectExpr(
-        "match_id AS id", "error_count AS open_errors"
-    )
-    return lookup(rows, counts, ["id"]).drop("id").fillna({"open_errors": 0})
+    return quality.with_open_errors(remaining.read(), logs.errors_per_match(open_errors.read()))
 
 
 def purge_listed_matches(
@@ -184,30 +162,17 @@ def purge_listed_matches(
     outputs = Outputs(spark, output_dir)
     lines = crawl.review_list_lines(read_table(spark, input_dir, "id_lists"))
     listed = lines.groupBy("match_id").agg(F.count("*").alias("line_count"))
-    listed = materialize(
-        crawl.flag_matches(listed, removed=load_approved_removals(spark, input_dir))
-    )
-    removed = listed.where("removed")
+    approved = load_approved_removals(spark, input_dir)
+    listed = materialize(crawl.flag_matches(listed, removed=approved))
+    raw_matches, removed = read_table(spark, input_dir, "raw_matches"), listed.where("removed")
     lines_left = quality.remove_matches(lines, removed).select("file_name", "line_text")
-    run_together(
-        spark,
-        [
-            lambda: _purge_store(spark, input_dir, removed, outputs),
-            lambda: outputs.id_lists("review_lists", "file_name").replace(lines_left),
-        ],
-    )
-    stored = (
-        read_table(spark, input_dir, "raw_matches")
-        .groupBy(trimmed("match_id").alias("match_id"))
-        .agg(F.count_distinct("row_id").alias("row_count"))
-    )
-    return listed.join(stored, "match_id", "left").fillna({"row_count": 0}).selectExpr(
-        "match_id",
-        "removed",
-        "if(removed, row_count, 0) AS rows_deleted",
-        "if(removed, 0, row_count) AS rows_left",
-        "if(removed, 0, line_count) AS lines_left",
+    replace_together(
+        {
+            outputs.season_table("purged_matches"): quality.remove_matches(raw_matches, removed),
+            outputs.id_lists("review_lists", "file_name"): lines_left,
+        }
     )
+    return quality.removal_report(listed, raw_matches)
 
 
 def reconcile_line_odds(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from touchline.concurrency import run_together
 from touchline.operators import cleaning, crawl, match_store, quality
 from touchline.plans.collection import import_season_files, ingest_match_pages
 from touchline.plans.inputs import load_approved_removals, load_current_rows, load_errors
+from touchline.scratch import temporary_steps
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table
 
@@ -38,18 +39,19 @@ def refresh_match_store(
             lambda: import_season_files(spark, input_dir, outputs.path),
         ],
     )
-    combined = match_store.combine_sources(
-        load_current_rows(spark, input_dir),
-        match_store.as_raw_matches(ingested, outputs.table("ingested_line_odds").read()),
-        outputs.table("imported_matches").read(),
-    )
-    fetched = quality.newest_fetched_values(read_table(spark, input_dir, "refetched_rows"))
-    # A re-fetch alone doesn't make a match; its values wait until some source has the rest.
-    repaired = quality.upsert_matches(combined, fetched).where("origin IS NOT NULL")
-    kept = quality.remove_matches(repaired, _ids_to_remove(spark, input_dir))
-
-    outputs.table("league_aliases").replace(read_table(spark, input_dir, "league_aliases"))
-    store = outputs.season_table("raw_matches").replace(kept).read()
+    with temporary_steps(spark):
+        combined = match_store.combine_sources(
+            load_current_rows(spark, input_dir),
+            match_store.as_raw_matches(ingested, outputs.table("ingested_line_odds").read()),
+            outputs.table("imported_matches").read(),
+        )
+        fetched = quality.newest_fetched_values(read_table(spark, input_dir, "refetched_rows"))
+        # A re-fetch alone doesn't make a match; its values wait until some source has the rest.
+        repaired = quality.upsert_matches(combined, fetched).where("origin IS NOT NULL")
+        kept = quality.remove_matches(repaired, _ids_to_remove(spark, input_dir))
+
+        outputs.table("league_aliases").replace(read_table(spark, input_dir, "league_aliases"))
+        store = outputs.season_table("raw_matches").replace(kept).read()
     return store.groupBy("season", "origin").agg(
         F.count("*").alias("match_count"),
         F.count_if(F.col("change_kind") == "updated").alias("repaired_count"),

@@ -6,13 +6,19 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SHUFFLING_STEP = re.compile(r"^\W*(?:Aggregate|Join|Repartition|Sort|Window)", re.MULTILINE)
 _choosing_folder = threading.Lock()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +46,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/touchline-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block materializes in a new folder, and remove that folder when the block ends.
+
+    The block must write its results elsewhere: no DataFrame built on its steps can be used later.
+    """
+    own_folder = new_folder(spark, "steps")
+    outer = _temporary_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        file_system, location = filesystem.locate(spark, own_folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for plans that read them several times.
 
@@ -47,7 +69,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns they need and the planner knows their size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    temporary = _temporary_folder.get()
+    folder = f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -13,14 +13,16 @@ replayed stream batches idempotent. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline import filesystem
+from touchline.concurrency import run_together
 from touchline.operators.groups import latest, lookup
-from touchline.sources import filesystem
 from touchline.scratch import new_folder
 
 COMMITS_BEFORE_COMPACTION = 32
@@ -44,6 +46,10 @@ def _version(commit: str) -> int:
     return int(commit.removeprefix("commit=").split("-")[0])
 
 
+def _attempt(commit: str) -> int:
+    return int(commit.split("-")[1])
+
+
 def _as_folder_name(column: str) -> Column:
     """Any text in ASCII. A lone % stands for the empty text, which Spark would read as null."""
     return F.when(F.col(column) == "", "%").otherwise(F.url_encode(column))
@@ -65,7 +71,8 @@ class VersionedFolder:
     ) -> str:
         """Let ``write`` fill a new commit folder, mark it as finished and return its path."""
         version = self.next_version() if version is None else version
-        attempt = sum(_version(name) == version for name in self._commits())
+        earlier = (_attempt(name) for name in self._commits() if _version(name) == version)
+        attempt = max(earlier, default=-1) + 1
         kind = "full" if replaces else "more"
         folder = f"{self.path}/commit={version:08d}-{attempt:04d}-{kind}"
         write(folder)
@@ -159,9 +166,11 @@ class Table(VersionedFolder):
     def append(self, rows: DataFrame, version: int | None = None) -> "Table":
         """Add rows; in a keyed table this is an upsert. Many small commits are folded into one."""
         version = self.next_version() if version is None else version
+        # This version may yet be written again, so only the earlier ones are folded.
+        settled = self._current(before=version)
+        if len(settled) >= COMMITS_BEFORE_COMPACTION:
+            self.replace(self.read(before=version), _version(settled[-1]))
         self.commit(lambda folder: self._write(rows, folder), version, replaces=False)
-        if len(self._current()) > COMMITS_BEFORE_COMPACTION:
-            self.replace(self.read(), version)
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -181,6 +190,12 @@ class Table(VersionedFolder):
         filesystem.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
 
 
+def replace_together(contents: Mapping[Table, DataFrame]) -> None:
+    """Replace the contents of independent tables side by side."""
+    writes = [partial(table.replace, rows) for table, rows in contents.items()]
+    run_together(next(iter(contents)).spark, writes)
+
+
 class Outputs:
     """A job's output folder. Without a path, a new folder under ``spark.checkpoint.dir``."""
 
@@ -201,6 +216,10 @@ class Outputs:
     def folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
+    def save(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+        """Replace a table's content, and read it back."""
+        return self.table(name, **layout).replace(rows).read()
+
     def export(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         """Write rows for other tools and return their folder. In CSV, arrays become JSON text."""
         if file_format == "csv":

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline import filesystem
 from touchline.schema import TABLES, table_schema
-from touchline.sources import files, filesystem
+from touchline.sources import files
 from touchline.sources.store import Table
 
 _PLAIN_FILE_READERS = {

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from touchline.operators import cleaning, crawl, extraction, logs, quality, standings
 from touchline.operators.groups import lookup
 from touchline.plans.inputs import load_current_rows
-from touchline.schema import both_sides
 from touchline.scratch import materialize
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table, stream_table
@@ -96,15 +95,7 @@ def stream_team_totals(
         counted.append(changes.where("weight > 0").drop("weight"), version)
         totals.append(records, version)
 
-    header = [
-        "row_id",
-        "match_id",
-        "season",
-        "match_date",
-        "league",
-        *both_sides("team", "goals"),
-        "winner",
-    ]
+    header = ["row_id", "match_id", "season", *cleaning.VALIDATED_COLUMNS]
     raw_matches = stream_table(spark, input_dir, "raw_matches", pace.files_per_batch)
     return run_stream(raw_matches.select(*header), totals, update, pace).where("played > 0")
 

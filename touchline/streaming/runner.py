@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from touchline.scratch import temporary_steps
 from touchline.sources.store import Table
 
 # What a table holds before the first micro-batch.
@@ -34,10 +35,15 @@ def run_stream(
 
     Progress is kept beside the table, so the next run carries on where this one stopped.
     """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(batch.sparkSession):
+            apply(batch, INITIAL_VERSION + 1 + batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: apply(batch, INITIAL_VERSION + 1 + batch_id))
+        .foreachBatch(process)
         .option("checkpointLocation", f"{table.path}_progress")
         .trigger(**trigger)
         .start()
