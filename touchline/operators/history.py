@@ -81,7 +81,7 @@ def season_so_far(sides: DataFrame) -> DataFrame:
     Form has the coarser grouping. It goes first, so that the other two can reuse its shuffle.
     """
     form = _with_form(OrderedGroups.of(sides, _TEAM, MATCH_ORDER), [RECENT_MATCHES])
-    in_league = OrderedGroups.of(form.rows, _TEAM_IN_LEAGUE, MATCH_ORDER, form.balanced)
+    in_league = form.subdivide(form.rows, "league", MATCH_ORDER)
     return _with_totals(_with_mean_ratings(in_league, RECENT_MATCHES))
 
 

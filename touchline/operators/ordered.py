@@ -64,22 +64,29 @@ class OrderedGroups:
     _cut_groups: Column | None = None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], balanced: bool = False
-    ) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Measure the groups, and slice them if one is hot.
 
-        ``order`` is ascending with nulls first and must be unique within a group. Pass
-        ``balanced`` to skip measuring when a coarser grouping is known to have no hot group.
+        ``order`` is ascending with nulls first and must be unique within a group.
         """
-        sizes = None if balanced else measure_groups(rows, keys)
-        if sizes is None or sizes.balanced:
+        sizes = measure_groups(rows, keys)
+        if sizes.balanced:
             return cls(rows, keys, order)
         rows, position = rereadable(rows), [*keys, *order]
         cuts = _cut_points(rows, position, sizes.limit)
         cut_groups = _literal(cuts, rows.select(*keys).schema)
         return cls(_with_slices(rows, position, cuts), keys, order, cut_groups)
 
+    def subdivide(self, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedGroups":
+        """These groups split by one more key, for ``rows`` that were derived from this one's.
+
+        If no group is hot, no part of one is. Then nothing is measured or shuffled again.
+        """
+        keys = (*self.keys, key)
+        if self.balanced:
+            return OrderedGroups(rows, keys, order)
+        return OrderedGroups.of(rereadable(rows), keys, order)
+
     @property
     def balanced(self) -> bool:
         return self._cut_groups is None

@@ -15,6 +15,11 @@ TEAM_SEASON = (*LEAGUE_SEASON, "team")
 RECORD = ("played", "wins", "draws", "losses", "goals_scored", "goals_conceded", "points")
 
 
+def _points_earned() -> Column:
+    result = results()
+    return league_points(result["wins"], result["draws"])
+
+
 def _numbered_blocks(matches: DataFrame) -> OrderedGroups:
     def starts_block(window: WindowSpec) -> dict[str, Column]:
         same_round = F.col("turn") == F.lag("turn").over(window)
@@ -41,31 +46,24 @@ def league_rankings(matches: DataFrame) -> DataFrame:
     per match. Each side of a match also asks one *question*, sorted behind its block's events,
     which first picks up the team's points and then the count at that level.
     """
-    narrow = matches.select(
-        "match_id", *LEAGUE_SEASON, "kickoff", "turn", *both_sides("team", "goals")
-    )
-    blocks = _numbered_blocks(narrow)
+    columns = ["match_id", *LEAGUE_SEASON, "kickoff", "turn", *both_sides("team", "goals")]
+    blocks = _numbered_blocks(matches.select(*columns))
     by_block = ("block_no", "is_question", "match_id", "side")
     is_question, level, gain = F.col("is_question"), F.col("level"), F.col("gain")
 
-    result = results()
     entries = (
         team_matches(blocks.rows, block_no=F.col("block_no"))
         .withColumn("is_question", F.explode(F.lit([False, True])))
-        .withColumn(
-            "gain", F.when(is_question, 0).otherwise(league_points(result["wins"], result["draws"]))
-        )
+        .withColumn("gain", F.when(is_question, 0).otherwise(_points_earned()))
         .where(is_question | (gain > 0))
         .select(*TEAM_SEASON, *by_block, "gain")
     )
-    points = OrderedGroups.of(
-        entries, TEAM_SEASON, by_block, blocks.balanced
-    ).running({"level": gain})
+    points = blocks.subdivide(entries, "team", by_block).running({"level": gain})
 
     levels = F.when(is_question, F.array(level)).otherwise(F.sequence(level - gain, level - 1))
     events = points.rows.select(*LEAGUE_SEASON, *by_block, F.explode(levels).alias("level"))
-    per_level = OrderedGroups.of(events, (*LEAGUE_SEASON, "level"), by_block, blocks.balanced)
-    counted = per_level.running({"teams_ahead": F.when(is_question, 0).otherwise(1)})
+    is_departure = F.when(is_question, 0).otherwise(1)
+    counted = blocks.subdivide(events, "level", by_block).running({"teams_ahead": is_departure})
     return counted.rows.where(is_question).selectExpr(
         "match_id", "side", *LEAGUE_SEASON, "block_no", "int(teams_ahead + 1) AS ranking"
     )
@@ -73,14 +71,7 @@ def league_rankings(matches: DataFrame) -> DataFrame:
 
 def team_records(matches: DataFrame, weight: Column | None = None) -> DataFrame:
     """Each team's ``RECORD`` per league season. A match of ``weight`` -1 is taken back."""
-    result = results()
-    values = (
-        F.lit(1),
-        *result.values(),
-        F.col("scored"),
-        F.col("conceded"),
-        league_points(result["wins"], result["draws"]),
-    )
+    values = (F.lit(1), *results().values(), F.col("scored"), F.col("conceded"), _points_earned())
     sides = team_matches(matches, weight=F.lit(1) if weight is None else weight)
     return sides.groupBy(*TEAM_SEASON).agg(
         *(F.sum(value * F.col("weight")).alias(name) for name, value in zip(RECORD, values))

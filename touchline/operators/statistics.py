@@ -1,6 +1,6 @@
 """Exact means, quantiles and modes of groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -59,6 +59,25 @@ def _side_by_side(values: DataFrame, keys: Sequence[str], names: Sequence[str])
     )
 
 
+def _summaries(
+    rows: DataFrame,
+    keys: Sequence[str],
+    means: Mapping[str, Column],
+    medians: Mapping[str, Column],
+    modes: Mapping[str, Column],
+) -> Iterator[DataFrame]:
+    """For each kind of statistic, a table with one row per group."""
+    if means:
+        yield rows.groupBy(*keys).agg(*(_mean(value).alias(name) for name, value in means.items()))
+    if medians:
+        histograms = materialize(_histograms(rows, keys, medians))
+        middle = quantiles(histograms, [*keys, "name"], {"value": 0.5})
+        yield _side_by_side(middle, keys, list(medians))
+    if modes:
+        usual = most_frequent(_histograms(rows, keys, modes), [*keys, "name"])
+        yield _side_by_side(usual, keys, list(modes))
+
+
 def with_group_statistics(
     rows: DataFrame,
     keys: Sequence[str],
@@ -85,19 +104,8 @@ def with_group_statistics(
         return rows.withColumns(windowed)
 
     rows = rereadable(rows)
-    hot = hot_keys(rows, keys, sizes)
-    hot_rows = broadcast_join(rows, hot, keys, "semi")
-    summaries = []
-    if means:
-        averages = (_mean(value).alias(name) for name, value in means.items())
-        summaries.append(hot_rows.groupBy(*keys).agg(*averages))
-    if medians:
-        histograms = materialize(_histograms(hot_rows, keys, medians))
-        middle = quantiles(histograms, [*keys, "name"], {"value": 0.5})
-        summaries.append(_side_by_side(middle, keys, list(medians)))
-    if modes:
-        usual = most_frequent(_histograms(hot_rows, keys, modes), [*keys, "name"])
-        summaries.append(_side_by_side(usual, keys, list(modes)))
-    for summary in summaries:
-        hot_rows = broadcast_join(hot_rows, summary, keys, "left")
-    return broadcast_join(rows, hot, keys, "anti").withColumns(windowed).unionByName(hot_rows)
+    hot = statistics = hot_keys(rows, keys, sizes)
+    for summary in _summaries(broadcast_join(rows, hot, keys, "semi"), keys, means, medians, modes):
+        statistics = broadcast_join(statistics, summary, keys, "left")
+    ordinary = broadcast_join(rows, hot, keys, "anti").withColumns(windowed)
+    return ordinary.unionByName(broadcast_join(rows, materialize(statistics), keys, "inner"))
