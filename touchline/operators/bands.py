@@ -14,7 +14,7 @@ from touchline.scratch import rereadable
 
 Bands = Mapping[str, tuple[float, float]]
 
-# The lowest and highest price worth playing in each market, as found by an earlier study.
+# Each market's default band: the lowest and the highest price that is played.
 STANDARD_BANDS: Bands = {
     "1": (1.02, 1.66),
     "x": (3.45, 3.70),
@@ -55,10 +55,9 @@ def best_odds_range(
         F.expr("struct(place AS run_start, profit_cents - prefix_sum AS term)"),
         F.expr("struct(place - run_length + 1 AS run_start, prefix_sum AS term)"),
     )
+    run_length = F.expr(f"bets * {share.numerator} div {share.denominator}")
     runs = (
-        in_price_order.rows.withColumn(
-            "run_length", F.expr(f"bets * {share.numerator} div {share.denominator}")
-        )
+        in_price_order.rows.withColumn("run_length", run_length)
         .where(F.col("run_length") >= MIN_BETS)
         .select(*keys, "bets", "run_length", "cents", F.inline(run_ends))
         .where("run_start BETWEEN 1 AND bets - run_length + 1")
@@ -90,10 +89,9 @@ def league_band_profit(bets: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFr
 
 def rank_leagues(league_profits: DataFrame) -> DataFrame:
     """Add ``worst_rank``, which numbers each market's leagues from the least profitable."""
-    ranked = OrderedGroups.of(
-        league_profits, ["market"], ["mean_profit", "league"]
-    ).numbered("worst_rank")
-    return ranked.rows.withColumn("worst_rank", F.col("worst_rank").cast("int"))
+    worst_first = OrderedGroups.of(league_profits, ["market"], ["mean_profit", "league"])
+    ranked = worst_first.numbered("worst_rank").rows
+    return ranked.withColumn("worst_rank", F.col("worst_rank").cast("int"))
 
 
 def worst_leagues(league_profits: DataFrame, per_market: int = 3) -> DataFrame:

@@ -72,9 +72,8 @@ def is_valid() -> Column:
 
 def rejected_matches(current: DataFrame) -> DataFrame:
     """The header of each match that ``valid_matches`` leaves out, and the first ``reason`` why."""
-    return current.select(
-        "match_id", "row_id", "season", _rejection_reason().alias("reason"), *VALIDATED_COLUMNS
-    ).where("reason IS NOT NULL")
+    rejected = current.withColumn("reason", _rejection_reason()).where("reason IS NOT NULL")
+    return rejected.select("match_id", "row_id", "season", "reason", *VALIDATED_COLUMNS)
 
 
 def valid_matches(current: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -118,10 +118,8 @@ def extend_season_lists(id_lists: DataFrame, discovered: DataFrame) -> DataFrame
     new_lines = discovered.select(
         season_list_name("season").alias("file_name"), F.col("match_id").alias("line_text")
     )
-    old, new = (
-        season_list_lines(lines).withColumn("is_new", F.lit(lines is new_lines))
-        for lines in (id_lists, new_lines)
-    )
+    old = season_list_lines(id_lists).withColumn("is_new", F.lit(False))
+    new = season_list_lines(new_lines).withColumn("is_new", F.lit(True))
     return (
         old.unionByName(new)
         .groupBy("match_id")

@@ -16,9 +16,8 @@ def extract_headers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def extract_stat_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the label and the two values of every statistic, as the page writes them."""
-    return extraction.extract_stats(
-        load_latest_pages(spark, input_dir, "stat_rows")
-    ).drop("fetched_at")
+    pages = load_latest_pages(spark, input_dir, "stat_rows")
+    return extraction.extract_stats(pages).drop("fetched_at")
 
 
 def pivot_match_stats(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Filling missing values: each repair on its own, and all of them together."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,15 @@ from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs, replace_together
 
 
-def _filled(spark: SparkSession, input_dir: str, fill, columns) -> DataFrame:
+def _filled(
+    spark: SparkSession,
+    input_dir: str,
+    fill: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+) -> DataFrame:
     teams = both_sides("team")
-    return fill(
-        load_clean_matches(spark, input_dir, "match_id", "season", *teams, *columns)
-    ).drop(*teams)
+    matches = load_clean_matches(spark, input_dir, "match_id", "season", *teams, *columns)
+    return fill(matches).drop(*teams)
 
 
 def fill_possession(spark: SparkSession, input_dir: str) -> DataFrame:

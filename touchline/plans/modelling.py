@@ -3,7 +3,7 @@
 The jobs that need the model table reuse the one in their output folder, and build it if absent.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -105,7 +105,7 @@ def train_and_compare_goal_models(
     outputs = Outputs(spark, output_dir)
     table = _split_table(spark, input_dir, outputs)
 
-    def train(model_name: str, fit) -> DataFrame:
+    def train(model_name: str, fit: Callable[[DataFrame], MatchModel]) -> DataFrame:
         model = fit(table.where(IS_TRAIN))
         model.save(outputs.folder(f"goal_model_{model_name}"))
         return model.score(table.where(IS_TEST)).select(
