@@ -55,10 +55,11 @@ def transform_matches(imputed: DataFrame) -> DataFrame:
     )
     form = per_match(sides, ["players_last_5_avg", "totals", "avg_goals_last_5", "results_last_5"])
     rankings = per_match(league_rankings(imputed), ["ranking"])
+    # Both are as long as the matches and already sorted by id, whatever Spark's size estimates say.
     return (
         rename_side_columns(imputed)
-        .join(form, "match_id")
-        .join(rankings, "match_id")
+        .join(form.hint("merge"), "match_id")
+        .join(rankings.hint("merge"), "match_id")
         .select(
             *(name for name in HEADER if not name.startswith("goals")),
             *PRICES,

@@ -22,6 +22,7 @@ from touchline.plans.features import build_model_table
 from touchline.plans.inputs import load_clean_matches
 from touchline.schema import HEADER, OUTCOMES, PRICES, SIDES, both_sides
 from touchline.scratch import materialize
+from touchline.sources.literals import small_table
 from touchline.sources.store import Outputs
 
 _IS_VALIDATION = "fold = 0"
@@ -139,7 +140,7 @@ def score_with_saved_model(
     table = _labelled_table(spark, input_dir, outputs)
     seasons = goals.seasons_of(table)
     if len(seasons) < 2:
-        return spark.createDataFrame([], _SEASON_FORECASTS)
+        return small_table(spark, [], _SEASON_FORECASTS)
     is_newest = F.col("season") == seasons[-1]
     model = goals.fit_goal_model(table.where(~is_newest))
     saved = outputs.folder("goal_model")
@@ -204,7 +205,7 @@ def tune_boosting(
         + ((True, test_accuracy) if number == best else (False, None))
         for number, (settings, score) in enumerate(zip(candidates, scores))
     ]
-    return outputs.save("boosting_candidates", spark.createDataFrame(results, _TUNING_RESULTS))
+    return outputs.save("boosting_candidates", small_table(spark, results, _TUNING_RESULTS))
 
 
 def _tuned_settings(outputs: Outputs) -> BoostingSettings:
@@ -293,5 +294,5 @@ def select_features(
         for metric in ("mae", "accuracy")
         for inputs, row in (("all", with_all), ("kept", with_kept))
     }
-    report = spark.createDataFrame(verdicts, selection.VERDICTS).withColumns(scores)
+    report = small_table(spark, verdicts, selection.VERDICTS).withColumns(scores)
     return outputs.save("feature_verdicts", report)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import filesystem
 from touchline.schema import TABLES, table_schema
 from touchline.sources import files
+from touchline.sources.literals import small_table
 from touchline.sources.store import Table
 
 _PLAIN_FILE_READERS = {
@@ -40,7 +41,7 @@ def read_table(
         if table in _PLAIN_FILE_READERS and filesystem.exists(spark, folder):
             return _PLAIN_FILE_READERS[table](spark, folder)
         if missing_ok:
-            return spark.createDataFrame([], table_schema(table)).limit(0)
+            return small_table(spark, [], table_schema(table))
     return _nan_as_null(spark.read.schema(table_schema(table)).parquet(path), table)
 
 
