@@ -26,7 +26,8 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, _DEFAULTS[name]))
 
 
-def _tasks(spark: SparkSession) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffled stage should have to keep the cluster busy."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
@@ -38,6 +39,12 @@ class GroupSizes:
     largest: int
     limit: int
 
+    @classmethod
+    def of(cls, spark: SparkSession, total: int | None, largest: int | None) -> "GroupSizes":
+        """From the number of all rows and of the largest group's, which are null without rows."""
+        fair_share = math.ceil((total or 0) / (shuffle_tasks(spark) * _SLICES_PER_TASK))
+        return cls(largest or 0, max(fair_share, _setting(spark, MIN_SLICE_ROWS)))
+
     @property
     def balanced(self) -> bool:
         return self.largest <= self.limit
@@ -45,10 +52,8 @@ class GroupSizes:
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count the groups' rows in one pre-aggregated pass over the key columns."""
-    spark = rows.sparkSession
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    fair_share = math.ceil((total or 0) / (_tasks(spark) * _SLICES_PER_TASK))
-    return GroupSizes(largest or 0, max(fair_share, _setting(spark, MIN_SLICE_ROWS)))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return GroupSizes.of(rows.sparkSession, *sizes.agg(F.sum("_rows"), F.max("_rows")).first())
 
 
 def broadcast_join(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -66,15 +71,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], sizes: GroupSizes) -> DataFra
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, however unevenly ``rows`` uses the keys.
 
     Rows with a hot key stay where they are and get their partners by broadcast. ``how`` is
-    ``inner``, ``left``, ``semi`` or ``anti``.
+    ``inner``, ``left``, ``semi`` or ``anti``. The groups of ``rows`` are measured, unless ``sizes``
+    gives them or a bound on them.
     """
     keys = list(keys)
-    sizes = measure_groups(rows, keys)
+    sizes = sizes or measure_groups(rows, keys)
     if sizes.balanced:
         return rows.join(table, keys, how)
     rows, table = rereadable(rows), rereadable(table)
@@ -113,7 +123,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     batch = f"bigint(sqrt({times}))"
     batches = rows.withColumn("_made", F.expr(f"explode(sequence(0, {times} - 1, {batch}))"))
     copies = F.expr(f"explode(array_repeat(0, int(least({batch}, {times} - _made))))")
-    spread = batches.repartition(_tasks(rows.sparkSession), *batches.columns)
+    spread = batches.repartition(shuffle_tasks(rows.sparkSession), *batches.columns)
     return spread.withColumn("_copy", copies).drop("_made", "_copy")
 
 

@@ -45,15 +45,19 @@ def read_table(
     return _nan_as_null(spark.read.schema(table_schema(table)).parquet(path), table)
 
 
-def read_texts(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read a table of pages or files that are about to be parsed.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores.
 
-    Text compresses so well that a few small files can hold a lot of parsing. Such a table is
-    spread over the cores first; one with enough files is parsed where it is read, unshuffled.
+    Text compresses so well that a few splits can hold a lot of parsing. At most one split per core
+    is ever shuffled; a larger table is parsed where it is read, even if it is a single file.
     """
-    texts = read_table(spark, input_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    return texts.repartition(cores) if filesystem.count_files(texts) < cores else texts
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def read_texts(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    """Read a table of pages or files that are about to be parsed."""
+    return spread(read_table(spark, input_dir, table))
 
 
 def stream_table(
