@@ -74,7 +74,7 @@ def _cutoffs(sized: DataFrame, sources: DataFrame, n_sources: int) -> DataFrame:
 
     The draw is found digit by digit from word counts per digit, rather than by sorting documents.
     """
-    search = sources.select("key", "missing", F.lit(0).cast("bigint").alias("prefix"))
+    search = sources.where("missing > 0").selectExpr("key", "missing", "0L AS prefix")
     earlier = Window.partitionBy("key").orderBy("prefix")
     for shift in range((_DIGITS - 1) * _DIGIT_BITS, -1, -_DIGIT_BITS):
         search = materialize(
