@@ -111,8 +111,9 @@ class _Page:
         """Whether an element is neither furniture nor a box of links below the threshold."""
         if element not in self.density:
             return False
-        mostly_links = element.tag in CONTAINERS and 3 * element.link_chars > 2 * element.chars
-        return not (mostly_links and self.density[element] < self.threshold)
+        if element.tag not in CONTAINERS or 3 * element.link_chars <= 2 * element.chars:
+            return True
+        return element.link_chars < element.chars and self.density[element] >= self.threshold
 
     def blocks(self, selected: set[Element]) -> Iterator[str]:
         """The text of the selected subtrees, cut wherever a block starts or ends."""
@@ -135,8 +136,6 @@ class _Page:
 def page_text(html: str, min_share: float = 0.3) -> str:
     """The main text of one page; see ``extract_main_text``."""
     page = _Page(html)
-    if not page.sum[page.best[page.body]]:
-        return ""
     return "\n\n".join(filter(None, page.blocks(page.selected(min_share))))
 
 
