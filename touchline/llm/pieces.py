@@ -177,6 +177,15 @@ def _encode_by_scan(docs: DataFrame, model: bytes, chunk_chars: int, fan_in: int
     ).drop("count")
 
 
+def _merge_unknown(model: bytes) -> Column:
+    """``ids`` with one unknown piece for each run of them; with byte fallback there are none."""
+    processor, ids = sentencepiece.SentencePieceProcessor(model_proto=model), F.col("ids")
+    if processor.is_byte(processor.piece_to_id("<0x00>")):
+        return ids
+    unknown = processor.unk_id()
+    return F.filter(ids, lambda one, at: (one != unknown) | ~F.get(ids, at - 1).eqNullSafe(unknown))
+
+
 def encode(
     docs: DataFrame,
     model: bytes,
@@ -201,7 +210,8 @@ def encode(
     giant = F.octet_length("text") > giant_bytes
     result = f"doc_id {texts.dtypes[0][1]}, ids array<int>, round_trip boolean"
     whole = texts.where(~giant).mapInArrow(partial(_encode_whole, model), result)
-    encoded = whole.unionByName(_encode_by_scan(texts.where(giant), model, chunk_chars, fan_in))
+    scanned = _encode_by_scan(texts.where(giant), model, chunk_chars, fan_in)
+    encoded = whole.unionByName(scanned).withColumn("ids", _merge_unknown(model))
     return encoded.select(
         "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip"
     )
