@@ -1,3 +1,3 @@
-"""Football match and betting-odds analytics on Apache Spark."""
+"""Spark jobs that turn a crawl of soccer results into audited tables and forecasts."""
 
 __version__ = "0.1.0"
