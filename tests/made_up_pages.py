@@ -1,5 +1,7 @@
 """Match pages made up for the tests, some with deliberately unusual or broken markup."""
 
+import re
+
 from tests.helpers import NOON
 
 _FORMATION_CLASSES = "wcl-cell_LDXJM extra wcl-overline_rOFfd wcl-scores-overline-02_n9EXm"
@@ -64,6 +66,22 @@ def odds_row(title: str | None, *prices: str, line: str | None = None) -> str:
     return f'<div class="ui-table__row">{bookmaker}{"".join(cells)}</div>'
 
 
+def deep_pages(depth: int) -> list[tuple]:
+    """A match whose values all stand behind a block of this depth, inside their marked elements."""
+    block = "<div><span>" * depth + "</span></div>" * depth
+    offer = odds_row("Zentobet", "1.5", "2.5", "3.5", line="2.5")
+    pages = {
+        "stats": stats_page(rows=[stat_row("Faule", "1", "2")]),
+        "lineups": lineups_page(pitch([["7"], ["6", "5"]])),
+        **dict.fromkeys(("result", "double_chance", "totals", "handicap"), offer),
+    }
+    opening = r"""(?:__home|row_OFViZ|lf__formation|lf__player|ui-table__row)["']>"""
+    return [
+        (f"deep_{depth}", tab, re.sub(opening, lambda tag: tag[0] + block, html))
+        for tab, html in pages.items()
+    ]
+
+
 def unusual_fetches() -> list[dict]:
     hidden = stat_row("Ataki", "9", "9")
     rows = [
@@ -130,6 +148,8 @@ def unusual_fetches() -> list[dict]:
         ("spoiled", "stats", "<html><body><h1>503"),
         ("null_page", "stats", None),
         ("no_stats", "result", "<p>nothing</p>"),
+        *deep_pages(25),
+        *deep_pages(200),
     ]
     fetches = [fetch(page_id, *page) for page_id, page in enumerate(pages)]
     return fetches + fetches[:1] * 30

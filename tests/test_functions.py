@@ -101,15 +101,32 @@ def test_entities_are_decoded_once(check):
     )
 
 
-def test_an_element_ends_at_its_own_end_tag_however_long_it_is(check):
+def test_an_element_ends_at_its_own_end_tag_however_long_and_deep_it_is(check):
     marker = markup.Marker(("div",), ("x",))
-    deep = '<div class="x">' + "<div>a" * 20 + "</div>" * 20 + "b</div>c"
+    deep = '<div class="x">' + "<div>a" * 3000 + "</div>" * 3000 + "b</div>c"
     long = '<div class="x">' + "<div>a</div>" * 50_000 + "</div>c"
     check(
-        lambda html: F.length(markup.text(markup.element(html, marker))),
+        lambda html: F.length(markup.text(markup.element(markup.tidy(html), marker))),
         "string",
-        (deep, 21),
+        (deep, 3001),
         (long, 50_000),
+        ('<div class="x">a</span><i title="<div>">b<br></DIV>c', 2),
+        ('<section><div class="x">a<div>b</section>c', 2),
+        ('<div class="x">&;&:', 4),
+        ("", None),
+        (None, None),
+    )
+
+
+def test_formations_fall_into_three_groups(check):
+    check(
+        lineups.formation_group,
+        "string",
+        ("5-2-3", "defensive"),
+        (" 4 - 3 - 3", "offensive"),
+        ("3-5-2", "offensive"),
+        ("4-2-3-1", "balanced"),
+        *((unreadable, None) for unreadable in ("10", "4-4-3", "4 - 4 -", "?", None)),
     )
 
 

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import bind
 from touchline.functions.text import BLANKS, DIGITS, UNSIGNED_NUMBER, parse_number
 from touchline.schema import LINEUP_SLOTS
 
+FORMATION_GROUPS = ("offensive", "defensive", "balanced")
+
 _FORMATION = rf"\A{BLANKS}{DIGITS}{BLANKS}(?:-{BLANKS}{DIGITS}{BLANKS})*+\z"
 _RATING = rf"(?<![^-]){BLANKS}(\+?{UNSIGNED_NUMBER}){BLANKS}(?![^-])"
 
@@ -22,6 +25,21 @@ def parse_formation(formation: Column) -> Column:
     return F.when(is_formation(formation), counts)
 
 
+def formation_group(formation: Column) -> Column:
+    """One of the ``FORMATION_GROUPS``; null unless ten players stand in two or more lines."""
+    offensive, defensive, balanced = FORMATION_GROUPS
+
+    def group(counts: Column) -> Column:
+        players = F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+        backs, forwards = F.element_at(counts, 1), F.element_at(counts, -1)
+        kind = F.when(backs >= 5, defensive).when((backs <= 3) | (forwards >= 3), offensive)
+        return F.when(
+            (F.size(counts) > 1) & (players == LINEUP_SLOTS - 1), kind.otherwise(balanced)
+        )
+
+    return bind(parse_formation(formation), group)
+
+
 def parse_ratings(line: Column) -> Column:
     """The numbers in a line such as ``6.1-b/o-7``."""
     return F.regexp_extract_all(line, F.lit(_RATING), 1).cast("array<double>")

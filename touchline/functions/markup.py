@@ -1,8 +1,8 @@
-"""Finding elements and their text in HTML with Spark's regular expressions.
+"""Finding elements and their text in HTML with Spark's own functions, at any depth.
 
-Pass a page through ``tidy`` once. ``elements`` then cuts it into *fragments*, which can be
-searched in turn. A fragment is an element's markup without the very first ``<``, so that a search
-inside it finds only its descendants.
+Pass a page through ``tidy`` once, which pairs its start and end tags. ``elements`` then cuts it
+into *fragments*, which can be searched in turn. A fragment is an element's markup without the very
+first ``<``, so that a search inside it finds only its descendants.
 """
 
 import re
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import bind, constant
 from touchline.functions.text import first_capture, trimmed
 
-# How deeply the content of a found element may nest.
-NESTING_DEPTH = 24
-
 _NAME_END = r"(?=[\s/>])"
 _ATTRIBUTE_VALUE = r"""=\s*(?:"[^"]*"|'[^']*')?"""
 _TAG_REST = rf"(?:[^>=]+|{_ATTRIBUTE_VALUE})*+>"
@@ -26,6 +23,29 @@ _ENTITY = r"\A(?:#[0-9]{1,8}|#[xX]\p{XDigit}{1,7}|\p{Alnum}+);?"
 # Characters with a meaning in markup. They stay escaped until tags have been removed.
 _ESCAPES = {"<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;", "&": "&amp;"}
 
+# The name and the rest of any tag, except those of elements that can't have content.
+_VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+_PAIRED_TAG = rf"<(?!(?i:{_VOID}){_NAME_END})(/?[A-Za-z][^\s/>]*+)({_TAG_REST})"
+# A page is cut into pieces at "&;", and a piece's tag name ends at "&:". Neither can occur once
+# entities are decoded, because every ampersand then starts one of the escapes.
+_NUMBER_TAG = """(piece, place) -> named_struct(
+    'is_end', startswith(piece, '/'),
+    'end_tag', if(startswith(piece, '/'), '<', '</e' || place || '></')
+        || lower(substring_index(piece, '&:', 1)) || '>',
+    'markup', '<' || replace(piece, '&:', if(startswith(piece, '/'), '', ' e' || place)))"""
+# `unclosed` is a stack of the end tags that are still due, the innermost first. An end tag closes
+# its element and all that are open inside it. A stray one closes nothing.
+_PASS_TAG = """(walk, tag) -> CASE
+    WHEN NOT tag.is_end THEN named_struct(
+        'unclosed', tag.end_tag || walk.unclosed, 'page', walk.page || tag.markup)
+    WHEN contains(walk.unclosed, tag.end_tag) THEN named_struct(
+        'unclosed', substr(walk.unclosed, instr(walk.unclosed, tag.end_tag) + length(tag.end_tag)),
+        'page', walk.page || substring_index(walk.unclosed, tag.end_tag, 1) || tag.markup)
+    ELSE named_struct('unclosed', walk.unclosed, 'page', walk.page || tag.markup)
+    END"""
+# Appending to a text copies it, so a page is put together from runs of this many tags.
+_TAGS_PER_RUN = 64
+
 
 def _any_of(words: tuple[str, ...]) -> str:
     return "(?:" + "|".join(map(re.escape, words)) + ")"
@@ -41,16 +61,6 @@ def _attribute_lists(attribute_name: str, words: tuple[str, ...]) -> str:
     return rf"""{_up_to_value_of(attribute_name)}{earlier_words}{_any_of(words)}[\s"'>]"""
 
 
-def _content(tags: tuple[str, ...]) -> str:
-    """Everything up to the first end tag, among ``tags``, that closes nothing opened on the way."""
-    names = f"(?i:{'|'.join(tags)})"
-    content = rf"(?:[^<]+|<(?!/{names}{_NAME_END}))*+"
-    for group in range(NESTING_DEPTH + 1, 1, -1):
-        nested = rf"<({names}){content}(?:</(?i:\{group}))?+"
-        content = rf"(?:[^<]+|<(?!/?{names}{_NAME_END})|{nested})*+"
-    return content
-
-
 @dataclass(frozen=True)
 class Marker:
     """What identifies an element: its tag, and optionally its classes or ``data-testid``."""
@@ -63,7 +73,7 @@ class Marker:
 
     @property
     def pattern(self) -> str:
-        """Captures the element as group 1. If it is left open, it ends with the enclosing div."""
+        """Captures the element, up to the end tag that has its number, as group 1."""
         checks = [f"(?={_attribute_lists('class', (name,))})" for name in self.classes]
         if self.one_of_classes:
             checks.append(f"(?={_attribute_lists('class', self.one_of_classes)})")
@@ -71,8 +81,8 @@ class Marker:
             checks.append(f"(?!{_attribute_lists('class', self.none_of_classes)})")
         if self.one_of_test_ids:
             checks.append(f"(?={_attribute_lists('data-testid', self.one_of_test_ids)})")
-        opening = f"(?i:{'|'.join(self.tags)}){_NAME_END}{''.join(checks)}{_TAG_REST}"
-        return f"<(?=({opening}{_content(tuple(sorted({'div', *self.tags})))}))"
+        opening = rf"(?i:{'|'.join(self.tags)}) (e\d++){''.join(checks)}{_TAG_REST}"
+        return rf"<(?=({opening}(?:[^<]+|<(?!/\2>))*+))"
 
 
 def _numbered_character(entity: Column) -> Column:
@@ -97,14 +107,37 @@ def _decode_after_ampersand(piece: Column) -> Column:
     )
 
 
+def _pair_tags(page: Column) -> Column:
+    """Number the elements: ``<p>a<b>c</p>`` becomes ``<p e1>a<b e2>c</e2></b></e1></p>``."""
+
+    def walk(unclosed: Column, so_far: Column) -> Column:
+        return F.struct(unclosed.alias("unclosed"), so_far.alias("page"))
+
+    def pass_all(tags: Column) -> Column:
+        def pass_run(before: Column, first: Column) -> Column:
+            run, start = F.slice(tags, first, _TAGS_PER_RUN), walk(before["unclosed"], F.lit(""))
+            passed = F.call_function("aggregate", run, start, F.expr(_PASS_TAG))
+            return bind(
+                passed,
+                lambda after: walk(after["unclosed"], F.concat(before["page"], after["page"])),
+            )
+
+        firsts = F.sequence(F.lit(1), F.array_size(tags), F.lit(_TAGS_PER_RUN))
+        return F.aggregate(firsts, walk(F.lit(""), F.lit("")), pass_run)["page"]
+
+    rooted = F.concat(F.lit("<page>"), page)
+    pieces = F.split(F.substr(F.regexp_replace(rooted, _PAIRED_TAG, "&;$1&:$2"), F.lit(3)), "&;")
+    return bind(F.call_function("transform", pieces, F.expr(_NUMBER_TAG)), pass_all)
+
+
 def tidy(html: Column | str) -> Column:
-    """A page without comments, scripts and styles, and with its entities decoded."""
+    """A page without comments, scripts and styles, with entities decoded and tags paired."""
     pieces = F.split(F.regexp_replace(html, _INVISIBLE, ""), "&")
     decoded = F.transform(
         pieces,
         lambda piece, index: F.when(index > 0, _decode_after_ampersand(piece)).otherwise(piece),
     )
-    return F.array_join(decoded, "")
+    return _pair_tags(F.array_join(decoded, ""))
 
 
 def elements(fragment: Column, marker: Marker) -> Column:
