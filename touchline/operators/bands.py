@@ -10,7 +10,7 @@ from touchline.functions.expressions import constant, rounded_quotient
 from touchline.operators.groups import top
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.selection import filter_odds_range
-from touchline.scratch import rereadable
+from touchline.scratch import materialize
 
 Bands = Mapping[str, tuple[float, float]]
 
@@ -25,6 +25,8 @@ STANDARD_BANDS: Bands = {
 }
 # A mean profit needs at least this many bets.
 MIN_BETS = 2
+# The share of a market's bets that a searched band holds by default.
+RUN_SHARE = Fraction(1, 5)
 
 
 def _mean_profit(profit_cents: Column, bets: Column) -> Column:
@@ -37,17 +39,15 @@ def band_of(market: Column, bands: Bands) -> Column:
     return F.try_element_at(constant(dict(bands), "map<string, array<double>>"), market)
 
 
-def best_odds_range(
-    bets: DataFrame, keys: Sequence[str] = ("market",), share: Fraction = Fraction(1, 5)
-) -> DataFrame:
-    """Per group, the most profitable run of bets in price order that holds ``share`` of them.
+def best_odds_ranges(bets: DataFrame, keys: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
+    """Per group and ``share_no``, the most profitable run of that share of bets in price order.
 
     A run's profit is the difference of two prefix sums. Every bet reports its prefix sum to the
     run that it starts and to the run that it ends, so the work is linear however long runs are.
     Means are compared at three decimals, and the cheapest of equally good runs wins.
     """
     profit = F.col("profit_cents")
-    narrow = rereadable(bets.select(*keys, "cents", "match_id", "profit_cents"))
+    narrow = materialize(bets.select(*keys, "cents", "match_id", "profit_cents"))
     in_price_order = OrderedGroups.of(narrow, keys, ["cents", "match_id"]).running(
         {"place": F.lit(1), "prefix_sum": profit}, totals={"bets": F.lit(1)}
     )
@@ -55,9 +55,12 @@ def best_odds_range(
         F.expr("struct(place AS run_start, profit_cents - prefix_sum AS term)"),
         F.expr("struct(place - run_length + 1 AS run_start, prefix_sum AS term)"),
     )
-    run_length = F.expr(f"bets * {share.numerator} div {share.denominator}")
+    lengths = (F.expr(f"bets * {share.numerator} div {share.denominator}") for share in shares)
+    keys = [*keys, "share_no"]
     runs = (
-        in_price_order.rows.withColumn("run_length", run_length)
+        in_price_order.rows.select(
+            "*", F.posexplode(F.array(*lengths)).alias("share_no", "run_length")
+        )
         .where(F.col("run_length") >= MIN_BETS)
         .select(*keys, "bets", "run_length", "cents", F.inline(run_ends))
         .where("run_start BETWEEN 1 AND bets - run_length + 1")
@@ -71,12 +74,17 @@ def best_odds_range(
     return top(runs, keys, [F.desc("mean_profit"), "run_start"], 1).drop("run_start")
 
 
-def league_band_profit(bets: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
-    """Each league's mean profit and extreme prices inside each market's band."""
-    band = band_of(F.col("market"), bands)
+def best_odds_range(
+    bets: DataFrame, keys: Sequence[str] = ("market",), share: Fraction = RUN_SHARE
+) -> DataFrame:
+    """``best_odds_ranges`` for a single share."""
+    return best_odds_ranges(bets, keys, [share]).drop("share_no")
+
+
+def profit_by(bets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mean profit and extreme prices of each group that has enough bets."""
     return (
-        filter_odds_range(bets, "odds", band[0], band[1])
-        .groupBy("league", "market")
+        bets.groupBy(*keys)
         .agg(
             F.count("*").alias("bets"),
             _mean_profit(F.sum("profit_cents"), F.count("*")).alias("mean_profit"),
@@ -87,6 +95,12 @@ def league_band_profit(bets: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFr
     )
 
 
+def league_band_profit(bets: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
+    """Each league's ``profit_by`` inside each market's band."""
+    band = band_of(F.col("market"), bands)
+    return profit_by(filter_odds_range(bets, "odds", band[0], band[1]), ["league", "market"])
+
+
 def rank_leagues(league_profits: DataFrame) -> DataFrame:
     """Add ``worst_rank``, which numbers each market's leagues from the least profitable."""
     worst_first = OrderedGroups.of(league_profits, ["market"], ["mean_profit", "league"])
@@ -94,16 +108,20 @@ def rank_leagues(league_profits: DataFrame) -> DataFrame:
     return ranked.withColumn("worst_rank", F.col("worst_rank").cast("int"))
 
 
-def worst_leagues(league_profits: DataFrame, per_market: int = 3) -> DataFrame:
-    """Each market's least profitable leagues."""
-    return top(league_profits, ["market"], ["mean_profit", "league"], per_market)
+def worst_leagues(
+    league_profits: DataFrame, per_market: int = 3, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each market's least profitable leagues, separately for any further ``keys``."""
+    return top(league_profits, [*keys, "market"], ["mean_profit", "league"], per_market)
 
 
-def worst_league_votes(league_profits: DataFrame, per_market: int = 3) -> DataFrame:
+def worst_league_votes(
+    league_profits: DataFrame, per_market: int = 3, keys: Sequence[str] = ()
+) -> DataFrame:
     """The leagues that some market counts among its worst, ranked by the number of such markets."""
     votes = (
-        worst_leagues(league_profits, per_market)
-        .groupBy("league")
+        worst_leagues(league_profits, per_market, keys)
+        .groupBy(*keys, "league")
         .agg(
             F.count("*").alias("votes"),
             F.array_join(F.sort_array(F.collect_list("market")), ",").alias("markets"),
@@ -112,7 +130,8 @@ def worst_league_votes(league_profits: DataFrame, per_market: int = 3) -> DataFr
     # There are at most `per_market` leagues for each of the few markets, so they fit in one row.
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "league", "votes", "markets")))
     return (
-        votes.agg(ranking.alias("ranking"))
-        .select(F.posexplode("ranking"))
-        .selectExpr("col.league", "col.votes", "col.markets", "pos + 1 AS vote_rank")
+        votes.groupBy(*keys)
+        .agg(ranking.alias("ranking"))
+        .select(*keys, F.posexplode("ranking"))
+        .selectExpr(*keys, "col.league", "col.votes", "col.markets", "pos + 1 AS vote_rank")
     )

@@ -86,13 +86,25 @@ def valid_matches(current: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def clean_matches(raw_matches: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The valid current rows, with numeric possession and only real prices.
-
-    A rejected row is not replaced by an earlier one: the scraper stored it as a correction.
-    """
+def clean_rows(current: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The ``valid_matches``, with numeric possession and only real prices."""
     typed = {
         **{name: parse_percent(name) for name in both_sides("possession")},
         **{name: offered_price(F.col(name)) for name in PRICES},
     }
-    return valid_matches(current_rows(raw_matches), aliases).withColumns(typed).drop("row_id")
+    return valid_matches(current, aliases).withColumns(typed).drop("row_id")
+
+
+def clean_matches(raw_matches: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The ``clean_rows`` among the current ones.
+
+    A rejected row is not replaced by an earlier one: the scraper stored it as a correction.
+    """
+    return clean_rows(current_rows(raw_matches), aliases)
+
+
+def fixtures(current: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The rows without any goals that would be ``clean_rows`` once they had a result."""
+    result = dict.fromkeys([*both_sides("goals"), "winner"], F.lit(0))
+    unplayed = current.where("goals_1 IS NULL AND goals_2 IS NULL")
+    return clean_rows(unplayed.withColumns(result), aliases).drop(*result)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.lineups import FORMATION_GROUPS, formation_group
 from touchline.operators import history
 from touchline.operators.imputation import POSSESSION
 from touchline.operators.ratings import PLAYERS
@@ -32,6 +33,8 @@ SIDE_FIGURES: dict[str, tuple[str, ...]] = {
     "results_last_5": ("wins_last_5", "draws_last_5", "losses_last_5"),
     "ranking": (),
 }
+# What a team's recent form is averaged over.
+FORM_STATS = ("goals", "possession", *KEPT_STATS)
 
 
 def rename_side_columns(matches: DataFrame) -> DataFrame:
@@ -48,18 +51,19 @@ def rename_side_columns(matches: DataFrame) -> DataFrame:
     return matches.withColumns(stats).drop(*both_sides(*KEPT_STATS)).withColumnsRenamed(names)
 
 
-def transform_matches(imputed: DataFrame) -> DataFrame:
+def transform_matches(imputed: DataFrame, balanced: bool = False) -> DataFrame:
     """Give both sides of each match their ``SIDE_FIGURES``, which include the match itself."""
-    sides = history.season_so_far(team_matches(imputed, players=own(PLAYERS))).withColumns(
+    form = history.season_so_far(team_matches(imputed, players=own(PLAYERS)), balanced).withColumns(
         {name: F.array(*SIDE_FIGURES[name]) for name in ("totals", "results_last_5")}
     )
-    form = per_match(sides, ["players_last_5_avg", "totals", "avg_goals_last_5", "results_last_5"])
-    rankings = per_match(league_rankings(imputed), ["ranking"])
-    # Both are as long as the matches and already sorted by id, whatever Spark's size estimates say.
+    derived = per_match(
+        form.unionByName(league_rankings(imputed), allowMissingColumns=True),
+        ["players_last_5_avg", "totals", "avg_goals_last_5", "results_last_5", "ranking"],
+    )
+    # It is as long as the matches and already sorted by id, whatever Spark's size estimate says.
     return (
         rename_side_columns(imputed)
-        .join(form.hint("merge"), "match_id")
-        .join(rankings.hint("merge"), "match_id")
+        .join(derived.hint("merge"), "match_id")
         .select(
             *(name for name in HEADER if not name.startswith("goals")),
             *PRICES,
@@ -69,8 +73,13 @@ def transform_matches(imputed: DataFrame) -> DataFrame:
     )
 
 
-def model_table(transformed: DataFrame) -> DataFrame:
-    """Each match's single prices and score beside the figures of both teams' previous matches."""
+def model_table(
+    transformed: DataFrame, balanced: bool = False, fixtures: DataFrame | None = None
+) -> DataFrame:
+    """Each match's single prices and score beside the figures of both teams' previous matches.
+
+    ``fixtures``, which have a header and prices only, get such rows too, with a null score.
+    """
     keep = [
         "season",
         "kickoff",
@@ -80,4 +89,30 @@ def model_table(transformed: DataFrame) -> DataFrame:
         *both_sides("goals_team"),
     ]
     figures = {figure: figure + "_team_{}" for figure in SIDE_FIGURES}
-    return history.with_previous_match(transformed, figures, keep).drop(*both_sides("previous_id"))
+    if fixtures is None:
+        return history.with_previous_match(transformed, figures, keep, balanced)
+    everything = transformed.unionByName(fixtures, allowMissingColumns=True)
+    return history.with_previous_match(
+        everything, figures, keep, balanced, F.isnull("goals_team_1")
+    )
+
+
+def with_formation_groups(table: DataFrame) -> DataFrame:
+    """Add the groups of a model table's four formations, and their twelve ``indicators``."""
+    groups = {
+        f"{prefix}_group": formation_group(F.col(f"{prefix}_formation"))
+        for prefix in history.PREVIOUS_PREFIXES
+    }
+    flags = (
+        F.col(name).eqNullSafe(group).cast("int") for name in groups for group in FORMATION_GROUPS
+    )
+    return table.withColumns(groups).withColumn("indicators", F.array(*flags))
+
+
+def with_recent_averages(table: DataFrame, transformed: DataFrame) -> DataFrame:
+    """Add both sides' ``previous_averages`` of the ``FORM_STATS`` to a model table."""
+    templates = ["goals_team_{}", "possession_team_{}"]
+    templates += [f"stats_team_{{}}[{at}]" for at in range(len(KEPT_STATS))]
+    averages = history.previous_averages(transformed, templates)
+    names = [f"avg_previous_{length}" for length in history.FORM_LENGTHS]
+    return table.join(per_match(averages, names).hint("merge"), "match_id")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.scratch import materialize, rereadable
+from touchline.scratch import materialize
 
 # Settings: no group this small is ever split, and no larger table is ever broadcast by `lookup`.
 MIN_SLICE_ROWS = "spark.touchline.minSliceRows"
@@ -81,14 +81,13 @@ def skew_join(
 
     Rows with a hot key stay where they are and get their partners by broadcast. ``how`` is
     ``inner``, ``left``, ``semi`` or ``anti``. The groups of ``rows`` are measured, unless ``sizes``
-    gives them or a bound on them.
+    gives them or a bound on them. ``rows`` is read more than once; materialize it if it is costly.
     """
     keys = list(keys)
     sizes = sizes or measure_groups(rows, keys)
     if sizes.balanced:
         return rows.join(table, keys, how)
-    rows, table = rereadable(rows), rereadable(table)
-    hot = hot_keys(rows, keys, sizes)
+    table, hot = materialize(table), hot_keys(rows, keys, sizes)
     hot_partners = F.broadcast(broadcast_join(table, hot, keys, "semi"))
     shuffled = broadcast_join(rows, hot, keys, "anti").join(table, keys, how)
     return shuffled.unionByName(

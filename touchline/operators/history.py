@@ -1,7 +1,8 @@
 """What a team has done so far: running totals, recent form and its previous match.
 
 Totals and form start afresh each season and include the current match. Only
-``with_previous_match`` turns them into something that is known before kick-off.
+``with_previous_match`` turns them into something that is known before kick-off. Where no team
+is hot, passing ``balanced`` saves the pass that would find that out.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +16,7 @@ from touchline.operators.teams import MATCH_ORDER, opponents, own, per_match, re
 from touchline.schema import LINEUP_SLOTS, SIDES
 
 RECENT_MATCHES = 5
+FORM_LENGTHS = (1, 3, 5)
 TOTALS = tuple(
     f"total_{name}"
     for name in ("goals_scored", "goals_conceded", "wins", "draws", "losses", "points")
@@ -60,33 +62,74 @@ def _with_form(seasons: OrderedGroups, lengths: Sequence[int]) -> OrderedGroups:
     return seasons.trailing(max(lengths) - 1, form)
 
 
-def cumulative_totals(sides: DataFrame) -> DataFrame:
+def cumulative_totals(sides: DataFrame, balanced: bool = False) -> DataFrame:
     """Add the ``TOTALS`` of each team's league season to ``team_matches`` rows."""
-    return _with_totals(OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER))
+    return _with_totals(OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER, balanced))
 
 
-def rolling_ratings(sides: DataFrame, length: int = RECENT_MATCHES) -> DataFrame:
+def rolling_ratings(
+    sides: DataFrame, length: int = RECENT_MATCHES, balanced: bool = False
+) -> DataFrame:
     """Add the mean of each slot of ``players`` over a team's last matches in the league."""
-    return _with_mean_ratings(OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER), length).rows
+    seasons = OrderedGroups.of(sides, _TEAM_IN_LEAGUE, MATCH_ORDER, balanced)
+    return _with_mean_ratings(seasons, length).rows
 
 
-def rolling_form(sides: DataFrame, lengths: Sequence[int] = (RECENT_MATCHES,)) -> DataFrame:
+def rolling_form(
+    sides: DataFrame, lengths: Sequence[int] = (RECENT_MATCHES,), balanced: bool = False
+) -> DataFrame:
     """Add mean goals, wins, draws and losses over a team's last matches, in whichever league."""
-    return _with_form(OrderedGroups.of(sides, _TEAM, MATCH_ORDER), lengths).rows
+    return _with_form(OrderedGroups.of(sides, _TEAM, MATCH_ORDER, balanced), lengths).rows
 
 
-def season_so_far(sides: DataFrame) -> DataFrame:
+def season_so_far(sides: DataFrame, balanced: bool = False) -> DataFrame:
     """``rolling_form``, ``rolling_ratings`` and ``cumulative_totals`` together.
 
     Form has the coarser grouping. It goes first, so that the other two can reuse its shuffle.
     """
-    form = _with_form(OrderedGroups.of(sides, _TEAM, MATCH_ORDER), [RECENT_MATCHES])
+    form = _with_form(OrderedGroups.of(sides, _TEAM, MATCH_ORDER, balanced), [RECENT_MATCHES])
     in_league = form.subdivide(form.rows, "league", MATCH_ORDER)
     return _with_totals(_with_mean_ratings(in_league, RECENT_MATCHES))
 
 
+def previous_averages(
+    matches: DataFrame,
+    templates: Sequence[str],
+    lengths: Sequence[int] = FORM_LENGTHS,
+    balanced: bool = False,
+) -> DataFrame:
+    """Per match and side, the team's means over its last matches before that kick-off.
+
+    ``avg_previous_<length>`` lists one mean per template, in any league and season, and is null if
+    ``history_count`` is 0. Each match first looks at the rows before it. Of a team's matches at one
+    time only the first has seen none of the others, so its view is handed on to them.
+    """
+    values = F.array(*(own(name).cast("double") for name in templates)).alias("own")
+    sides = with_sides(matches).select(*MATCH_ORDER, "side", own("team_{}").alias("team"), values)
+
+    def look_back(window: WindowSpec) -> dict[str, Column]:
+        def means(length: int) -> Column:
+            earlier = window.rowsBetween(-length, -1)
+            averages = (F.avg(F.get("own", at)).over(earlier) for at in range(len(templates)))
+            return F.array(*averages).alias(f"avg_previous_{length}")
+
+        is_first = F.lag("kickoff").over(window) < F.col("kickoff")
+        return {"means": F.when(is_first, F.struct(*map(means, lengths)))}
+
+    timelines = OrderedGroups.of(sides, ["team"], MATCH_ORDER, balanced)
+    view = F.when(F.isnotnull("means"), F.struct("place", "means"))
+    viewed = timelines.trailing(max(lengths), look_back).numbered("place")
+    return viewed.running(maxima={"view": view}).rows.selectExpr(
+        "match_id", "side", "team", "coalesce(view.place - 1, 0) AS history_count", "view.means.*"
+    )
+
+
 def with_previous_match(
-    matches: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()
+    matches: DataFrame,
+    values: Mapping[str, str],
+    keep: Sequence[str] = (),
+    balanced: bool = False,
+    is_fixture: Column | None = None,
 ) -> DataFrame:
     """An as-of join of every match to both teams' previous matches, in any league and season.
 
@@ -96,6 +139,7 @@ def with_previous_match(
 
     Each side of a match enters its team's timeline twice: first to look at the latest match
     played, and then, behind everything else that starts at that time, as a played match itself.
+    A row that ``is_fixture`` only looks.
     """
 
     def figures(view: Callable[[str], Column]) -> Column:
@@ -103,6 +147,8 @@ def with_previous_match(
 
     played = F.struct(*MATCH_ORDER, figures(own).alias("own"), figures(opponents).alias("opponent"))
     entries = with_sides(matches).withColumn("is_played", F.explode(F.lit([False, True])))
+    if is_fixture is not None:
+        entries = entries.where(~(is_fixture & F.col("is_played")))
     timelines = entries.select(
         *dict.fromkeys([*MATCH_ORDER, *keep]),
         "side",
@@ -110,7 +156,7 @@ def with_previous_match(
         own("team_{}").alias("team"),
         F.when(F.col("is_played"), played).alias("played"),
     )
-    in_order = OrderedGroups.of(timelines, ["team"], ["kickoff", "is_played", "match_id"])
+    in_order = OrderedGroups.of(timelines, ["team"], ["kickoff", "is_played", "match_id"], balanced)
     sides = in_order.running(maxima={"previous": F.col("played")}).rows.where("NOT is_played")
     return per_match(sides, ["previous"], keep).selectExpr(
         "match_id",

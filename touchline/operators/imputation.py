@@ -16,11 +16,16 @@ POSSESSION = "possession_{}"
 # Red cards are left empty when there were none, so no median stands in for them.
 MEDIAN_STATS = tuple(name + "_{}" for name in KEPT_STATS if name != "red_cards")
 
+_TOTALS_CELL = r"\Abet_(?:above|below)_"
+
 
 def teams_are_balanced(matches: DataFrame) -> bool:
-    """Whether no team is hot within a season, which spares the finer groupings their own check."""
-    appearances = matches.select("season", F.explode(F.array("team_1", "team_2")).alias("team"))
-    return measure_groups(appearances, ["season", "team"]).balanced
+    """Whether no team is hot, which spares all groupings by team and more their own check.
+
+    It holds for any subset of the rows too, so it can be found out on the raw ones.
+    """
+    appearances = matches.select(F.explode(F.array("team_1", "team_2")).alias("team"))
+    return measure_groups(appearances.dropna(), ["team"]).balanced
 
 
 def fill_from_team(
@@ -65,24 +70,24 @@ def zero_missing_stats(matches: DataFrame) -> DataFrame:
     return matches.fillna(0.0, both_sides(*KEPT_STATS))
 
 
-def fill_possession(matches: DataFrame) -> DataFrame:
+def fill_possession(matches: DataFrame, balanced: bool | None = None) -> DataFrame:
     """Fill possession with the team's mean on that side, and scale each match to 100."""
-    return normalize_possession(fill_from_team(matches, means=[POSSESSION]))
+    return normalize_possession(fill_from_team(matches, means=[POSSESSION], balanced=balanced))
 
 
-def fill_match_stats(matches: DataFrame) -> DataFrame:
+def fill_match_stats(matches: DataFrame, balanced: bool | None = None) -> DataFrame:
     """Fill statistics with the team's median on that side, and with 0 where there is none."""
-    return zero_missing_stats(fill_from_team(matches, medians=MEDIAN_STATS))
+    return zero_missing_stats(fill_from_team(matches, medians=MEDIAN_STATS, balanced=balanced))
 
 
-def fill_formations(matches: DataFrame) -> DataFrame:
+def fill_formations(matches: DataFrame, balanced: bool | None = None) -> DataFrame:
     """Fill formations with the one that the team uses most on that side."""
-    return fill_from_team(matches, modes=[FORMATION])
+    return fill_from_team(matches, modes=[FORMATION], balanced=balanced)
 
 
-def fill_odds_team_mean(matches: DataFrame) -> DataFrame:
+def fill_odds_team_mean(matches: DataFrame, balanced: bool | None = None) -> DataFrame:
     """Fill prices with the home team's mean price, and what is left with the away team's."""
-    return fill_from_team(matches, means=PRICES)
+    return fill_from_team(matches, means=PRICES, balanced=balanced)
 
 
 def derive_missing_odds(matches: DataFrame) -> DataFrame:
@@ -110,18 +115,18 @@ def derive_missing_odds(matches: DataFrame) -> DataFrame:
     return matches.withColumn("derived_count", known - F.col("_known_before")).drop("_known_before")
 
 
-def impute_matches(matches: DataFrame, seed: int = ratings.NOISE_SEED) -> DataFrame:
+def impute_matches(
+    matches: DataFrame, seed: int = ratings.NOISE_SEED, balanced: bool | None = None
+) -> DataFrame:
     """Apply every repair, and keep only the columns that are complete enough to build on.
 
     The sparse statistics, the raw rating lines and the handicap prices are dropped. Totals prices
     stay in ``totals_cells``, unfilled.
     """
-    balanced = teams_are_balanced(matches)
+    balanced = teams_are_balanced(matches) if balanced is None else balanced
     totals_cells = F.filter(
         "market_cells",
-        lambda cell: cell["cell_name"].rlike(
-            r"\Abet_(?:above|below)_"
-        ) & odds.is_offered(cell["odds"]),
+        lambda cell: cell["cell_name"].rlike(_TOTALS_CELL) & odds.is_offered(cell["odds"]),
     )
     filled = (
         with_market_counts(matches)

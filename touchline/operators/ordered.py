@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from touchline.functions.expressions import computed_once
 from touchline.operators.groups import broadcast_join, measure_groups, top
-from touchline.scratch import rereadable
+from touchline.scratch import materialize
 
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 16
@@ -64,15 +64,16 @@ class OrderedGroups:
     _cut_groups: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Measure the groups, and slice them if one is hot.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], balanced: bool = False
+    ) -> "OrderedGroups":
+        """Measure the groups, unless they are known to be ``balanced``, and slice them if not.
 
         ``order`` is ascending with nulls first and must be unique within a group.
         """
-        sizes = measure_groups(rows, keys)
-        if sizes.balanced:
+        if balanced or (sizes := measure_groups(rows, keys)).balanced:
             return cls(rows, keys, order)
-        rows, position = rereadable(rows), [*keys, *order]
+        rows, position = materialize(rows), [*keys, *order]
         cuts = _cut_points(rows, position, sizes.limit)
         cut_groups = _literal(cuts, rows.select(*keys).schema)
         return cls(_with_slices(rows, position, cuts), keys, order, cut_groups)
@@ -85,7 +86,7 @@ class OrderedGroups:
         keys = (*self.keys, key)
         if self.balanced:
             return OrderedGroups(rows, keys, order)
-        return OrderedGroups.of(rereadable(rows), keys, order)
+        return OrderedGroups.of(materialize(rows), keys, order)
 
     @property
     def balanced(self) -> bool:

@@ -204,19 +204,15 @@ def first_matches(matches: DataFrame, count: int) -> DataFrame:
 
 def approx_quartiles(matches: DataFrame, columns: Sequence[str], accuracy: int = 5000) -> DataFrame:
     """Each season's quartiles from mergeable sketches, off by at most 1/``accuracy`` in rank."""
-    shares = ", ".join(map(str, QUARTILES.values()))
-    sketches = (
-        F.expr(
-            f"struct('{name}' AS column_name, count({name}) AS value_count,"
-            f" percentile_approx(double({name}), array({shares}), {accuracy}) AS estimates)"
-        )
-        for name in columns
+    doubles = [F.col(name).cast("double") for name in columns]
+    values = matches.select("season", *doubles).unpivot(
+        "season", list(columns), "column_name", "value"
     )
+    sketch = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
     return (
-        matches.groupBy("season")
-        .agg(F.array(*sketches).alias("columns"))
-        .select("season", F.inline("columns"))
-        .where("value_count > 0")
+        values.where("value IS NOT NULL")
+        .groupBy("season", "column_name")
+        .agg(F.count("*").alias("value_count"), sketch.alias("estimates"))
         .withColumns(
             {name: F.get("estimates", position) for position, name in enumerate(QUARTILES)}
         )

@@ -7,6 +7,7 @@ from touchline.functions.odds import count_filled_cells
 from touchline.functions.text import trimmed
 from touchline.operators.groups import latest, lookup, skew_join
 from touchline.schema import EXTRA_STATS, FORMATION, PAIR_PRICES, PRICES, SINGLE_PRICES, both_sides
+from touchline.scratch import materialize
 
 # Completeness rules 1 to 6: the columns that must all be filled.
 REQUIRED_COLUMNS = (
@@ -69,7 +70,7 @@ def compare_audits(before: DataFrame, after: DataFrame) -> DataFrame:
 def merge_refetched(current: DataFrame, refetched: DataFrame) -> DataFrame:
     """Pair each fetch with its stored match. Shared columns end in _x (stored) and _y (fetched)."""
     shared = [name for name in current.columns if name in refetched.columns and name != "match_id"]
-    fetches = latest(refetched, ["fetch_id"], "fetched_at")
+    fetches = materialize(latest(refetched, ["fetch_id"], "fetched_at"))
     return skew_join(
         fetches.withColumnsRenamed({name: f"{name}_y" for name in shared}),
         current.withColumnsRenamed({name: f"{name}_x" for name in shared}),
@@ -93,9 +94,10 @@ def newest_fetched_values(refetched: DataFrame) -> DataFrame:
 
 
 def with_refetch_columns(current: DataFrame) -> DataFrame:
-    """Add the columns, still empty, that only later fetches supply."""
+    """Add, still empty, those of the columns that only later fetches supply which a store lacks."""
     types = {**dict.fromkeys(both_sides(*EXTRA_STATS), "double"), "last_fetch_id": "bigint"}
-    return current.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
+    missing = {name: kind for name, kind in types.items() if name not in current.columns}
+    return current.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
 
 
 def upsert_matches(store: DataFrame, fetched: DataFrame) -> DataFrame:

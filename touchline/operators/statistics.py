@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators.groups import broadcast_join, hot_keys, measure_groups, top
 from touchline.operators.ordered import OrderedGroups
-from touchline.scratch import materialize, rereadable
+from touchline.scratch import materialize
 
-_FIXED_POINT = 1e12
+_MILLION = 1e6
 
 
 def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,9 +43,19 @@ def most_frequent(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _mean(value: Column, window: WindowSpec | None = None) -> Column:
-    """Whole numbers add up exactly, so the order in which rows arrive doesn't blur this mean."""
-    mean = F.avg(F.rint(value * _FIXED_POINT))
-    return (mean.over(window) if window else mean) / _FIXED_POINT
+    """The mean of the values at twelve decimals, whatever the order in which rows arrive.
+
+    Each value is split into whole millionths and whole trillionths. Doubles add such numbers
+    exactly until a group's values total nine billion; beyond that the last bits may vary.
+    """
+
+    def over_group(aggregate: Column) -> Column:
+        return aggregate.over(window) if window else aggregate
+
+    coarse = F.rint(value * _MILLION)
+    fine = F.nanvl(F.rint(value * _MILLION**2) - coarse * _MILLION, F.lit(0.0))
+    total = over_group(F.sum(coarse)) * _MILLION + over_group(F.sum(fine))
+    return total / over_group(F.count(value)) / _MILLION**2
 
 
 def _histograms(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
@@ -103,7 +113,7 @@ def with_group_statistics(
     if sizes is None or sizes.balanced:
         return rows.withColumns(windowed)
 
-    rows = rereadable(rows)
+    rows = materialize(rows)
     hot = statistics = hot_keys(rows, keys, sizes)
     for summary in _summaries(broadcast_join(rows, hot, keys, "semi"), keys, means, medians, modes):
         statistics = broadcast_join(statistics, summary, keys, "left")

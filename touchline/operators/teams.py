@@ -53,13 +53,15 @@ def results() -> dict[str, Column]:
 
 
 def per_match(sides: DataFrame, columns: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
-    """Back to one row per match: ``<column>_team_N`` for both sides, and the ``shared`` columns."""
-    sides = sides.select("match_id", "side", *shared, F.struct(*columns).alias("values"))
-    both = (F.expr(f"first(values) FILTER (WHERE side = {side}) AS side_{side}") for side in SIDES)
-    # A match's two rows rarely share a partition, so merging before the shuffle would be futile.
-    paired = sides.repartition("match_id").groupBy("match_id", *shared).agg(*both)
-    return paired.selectExpr(
-        "match_id",
-        *shared,
-        *(f"side_{side}.{name} AS {name}_team_{side}" for side in SIDES for name in columns),
+    """Back to one row per match: ``<column>_team_N`` for both sides, and the ``shared`` columns.
+
+    A side may come in several rows, of which each fills some of the columns.
+    """
+    both = (
+        F.expr(f"first({name}, true) FILTER (WHERE side = {side}) AS {name}_team_{side}")
+        for side in SIDES
+        for name in columns
     )
+    # A match's rows rarely share a partition, so merging before the shuffle would be futile.
+    sides = sides.select("match_id", "side", *shared, *columns).repartition("match_id")
+    return sides.groupBy("match_id", *shared).agg(*both)

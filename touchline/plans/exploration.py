@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from touchline.functions.odds import is_offered
 from touchline.functions.text import parse_kickoff
-from touchline.operators import cleaning, history, imputation, profiling, ratings
+from touchline.operators import cleaning, imputation, profiling, ratings
 from touchline.operators.selection import column_group, lookup_matches
-from touchline.plans.inputs import load_clean_matches, load_current_rows, load_lineups
+from touchline.plans.inputs import (
+    load_clean_matches,
+    load_current_rows,
+    load_lineups,
+    load_previous_formations,
+    load_team_matches,
+)
 from touchline.schema import (
     FORMATION,
     HEADER,
@@ -49,11 +55,8 @@ def distinct_values(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the values of the model table's text columns, to see what encoding each would cost."""
-    matches = imputation.fill_formations(
-        load_clean_matches(spark, input_dir, *HEADER, *both_sides(FORMATION))
-    )
     names = ["league", *both_sides("team")]
-    table = history.with_previous_match(matches, {"formation": FORMATION}, keep=names)
+    table = load_previous_formations(spark, input_dir, *names)
     return profiling.cardinalities(table, [*names, *column_group(table, suffixes=["_formation"])])
 
 
@@ -71,19 +74,18 @@ def null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def missing_ratings_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which leagues still lack player ratings after filling from each team's own matches."""
-    return profiling.missing_ratings_report(
-        ratings.fill_ratings_by_outcome(load_lineups(spark, input_dir))
-    )
+    lineups, balanced = load_lineups(spark, input_dir)
+    return profiling.missing_ratings_report(ratings.fill_ratings_by_outcome(lineups, balanced))
 
 
 def market_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track per season how many prices are missing before and after each repair."""
+    matches, balanced = load_team_matches(spark, input_dir, *HEADER, *PRICES)
     tracked = (
-        load_clean_matches(spark, input_dir, *HEADER, *PRICES)
-        .withColumn("clean", profiling.price_gaps("clean"))
+        matches.withColumn("clean", profiling.price_gaps("clean"))
         .transform(imputation.derive_missing_odds)
         .withColumn("derived", profiling.price_gaps("derived"))
-        .transform(imputation.fill_odds_team_mean)
+        .transform(imputation.fill_odds_team_mean, balanced)
         .withColumn("filled", profiling.price_gaps("filled"))
     )
     return profiling.market_null_profile(tracked, ["clean", "derived", "filled"])

@@ -3,20 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import filesystem
 from touchline.operators import features, history, imputation, ratings, standings
 from touchline.operators.teams import own, per_match, team_matches
-from touchline.plans.inputs import load_clean_matches, load_lineups
-from touchline.schema import FORMATION
+from touchline.plans.inputs import (
+    load_clean_matches,
+    load_lineups,
+    load_previous_formations,
+    load_team_matches,
+)
+from touchline.schema import FORMATION, HEADER, KEPT_STATS, both_sides
 from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs, Table
 
 _SIDE = ("match_id", "side", "team")
+# A file beside the model table that names the version of `transformed_seasons` it was built from.
+_SOURCE = "_source_version"
 
 
 def rolling_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Average each line-up slot's rating, without noise, over a team's last five matches."""
-    filled = ratings.fill_ratings(load_lineups(spark, input_dir))
-    averaged = history.rolling_ratings(team_matches(filled, players=own(ratings.BASE_PLAYERS)))
+    lineups, balanced = load_lineups(spark, input_dir)
+    filled = ratings.fill_ratings(lineups, balanced=balanced)
+    sides = team_matches(filled, players=own(ratings.BASE_PLAYERS))
+    averaged = history.rolling_ratings(sides, balanced=balanced)
     slots = enumerate(features.SIDE_FIGURES["players_last_5_avg"])
     return averaged.select(
         *_SIDE, *(F.get("players_last_5_avg", slot).alias(name) for slot, name in slots)
@@ -25,14 +35,16 @@ def rolling_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cumulative_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each team's running goals, wins, draws, losses and points through a league season."""
-    sides = team_matches(load_clean_matches(spark, input_dir))
-    return history.cumulative_totals(sides).select(*_SIDE, *history.TOTALS)
+    matches, balanced = load_team_matches(spark, input_dir, *HEADER)
+    totals = history.cumulative_totals(team_matches(matches), balanced)
+    return totals.select(*_SIDE, *history.TOTALS)
 
 
 def rolling_form(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each team's mean goals, wins, draws and losses over its last 1, 3 and 5 matches."""
-    sides = team_matches(load_clean_matches(spark, input_dir))
-    form = history.rolling_form(sides, lengths=(1, 3, 5))
+    matches, balanced = load_team_matches(spark, input_dir, *HEADER)
+    sides = team_matches(matches)
+    form = history.rolling_form(sides, history.FORM_LENGTHS, balanced)
     return form.select(*_SIDE, *form.drop(*sides.columns).columns)
 
 
@@ -41,19 +53,43 @@ def round_blocks(spark: SparkSession, input_dir: str) -> DataFrame:
     matches = load_clean_matches(
         spark, input_dir, "match_id", "season", "league", "turn", "kickoff"
     )
-    return standings.round_blocks(matches).drop("kickoff")
+    return standings.round_blocks(materialize(matches)).drop("kickoff")
 
 
 def league_rankings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give both teams' league positions at the end of each match's round block."""
-    rankings = standings.league_rankings(load_clean_matches(spark, input_dir))
+    rankings = standings.league_rankings(materialize(load_clean_matches(spark, input_dir, *HEADER)))
     return per_match(rankings, ["ranking"], shared=["season", "league", "block_no"])
 
 
 def previous_match_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attach to every match what each team and its opponent did in that team's previous match."""
     values = {"goals": "goals_{}", "possession": "possession_{}", "formation": FORMATION}
-    return history.with_previous_match(load_clean_matches(spark, input_dir), values)
+    columns = [*HEADER, *both_sides("possession", FORMATION)]
+    matches, balanced = load_team_matches(spark, input_dir, *columns)
+    return history.with_previous_match(matches, values, balanced=balanced)
+
+
+def previous_stat_averages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give both teams' mean goals and statistics over their previous 1, 3 and 5 matches."""
+    columns = [*HEADER, *both_sides("possession", *KEPT_STATS)]
+    matches, balanced = load_team_matches(spark, input_dir, *columns)
+    filled = (
+        imputation.fill_from_team(
+            matches, [imputation.POSSESSION], imputation.MEDIAN_STATS, (), balanced
+        )
+        .transform(imputation.normalize_possession)
+        .transform(imputation.zero_missing_stats)
+    )
+    templates = [name + "_{}" for name in features.FORM_STATS]
+    return history.previous_averages(filled, templates, balanced=balanced)
+
+
+def formation_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn the model table's four formations into offensive, defensive and balanced indicators."""
+    grouped = features.with_formation_groups(load_previous_formations(spark, input_dir))
+    groups = (f"{prefix}_group" for prefix in history.PREVIOUS_PREFIXES)
+    return grouped.select("match_id", *groups, "indicators")
 
 
 def final_standings(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,6 +101,15 @@ def _transformed_table(outputs: Outputs) -> Table:
     return outputs.season_table("transformed_seasons")
 
 
+def _transform(spark: SparkSession, input_dir: str, table: Table) -> bool:
+    """Write the transformed matches, and say whether they are balanced by team."""
+    with temporary_steps(spark):
+        matches, balanced = load_team_matches(spark, input_dir)
+        imputed = imputation.impute_matches(matches, balanced=balanced)
+        table.replace(features.transform_matches(imputed, balanced))
+    return balanced
+
+
 def transform_seasons(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -73,9 +118,7 @@ def transform_seasons(
     Writes ``transformed_seasons``, one partition per season, totals prices included.
     """
     table = _transformed_table(Outputs(spark, output_dir))
-    with temporary_steps(spark):
-        imputed = materialize(imputation.impute_matches(load_clean_matches(spark, input_dir)))
-        table.replace(features.transform_matches(imputed))
+    _transform(spark, input_dir, table)
     return table.read().drop("totals_cells")
 
 
@@ -84,10 +127,15 @@ def build_model_table(
 ) -> DataFrame:
     """Put each match's prices and score beside both teams' figures from their previous matches.
 
-    Starts from the saved ``transformed_seasons``, making them if absent. Writes ``model_table``.
+    Starts from the saved ``transformed_seasons``, making them if absent. Writes ``model_table``,
+    unless the saved one was built from the same version of them.
     """
     outputs = Outputs(spark, output_dir)
-    transformed = _transformed_table(outputs)
-    if not transformed.exists():
-        transform_seasons(spark, input_dir, outputs.path)
-    return outputs.save("model_table", features.model_table(transformed.read()))
+    transformed, table = _transformed_table(outputs), outputs.table("model_table")
+    balanced = False if transformed.exists() else _transform(spark, input_dir, transformed)
+    stamp = f"{_SOURCE}_{transformed.next_version() - 1}"
+    if not any(filesystem.exists(spark, f"{folder}/{stamp}") for folder in table.current()):
+        rows = features.model_table(transformed.read(), balanced)
+        (folder,) = table.replace(rows.drop(*both_sides("previous_id"))).current()
+        filesystem.write_text(spark, f"{folder}/{stamp}", "")
+    return table.read()

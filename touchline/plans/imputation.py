@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import imputation, profiling, ratings
 from touchline.operators.teams import own, with_sides
-from touchline.plans.inputs import load_clean_matches, load_lineups
+from touchline.plans.inputs import load_clean_matches, load_lineups, load_team_matches
 from touchline.schema import FORMATION, KEPT_STATS, LINEUP_SLOTS, PRICES, SIDES, both_sides
 from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs, replace_together
@@ -16,12 +16,12 @@ from touchline.sources.store import Outputs, replace_together
 def _filled(
     spark: SparkSession,
     input_dir: str,
-    fill: Callable[[DataFrame], DataFrame],
+    fill: Callable[[DataFrame, bool], DataFrame],
     columns: Sequence[str],
 ) -> DataFrame:
     teams = both_sides("team")
-    matches = load_clean_matches(spark, input_dir, "match_id", "season", *teams, *columns)
-    return fill(matches).drop(*teams)
+    matches, balanced = load_team_matches(spark, input_dir, "match_id", "season", *teams, *columns)
+    return fill(matches, balanced).drop(*teams)
 
 
 def fill_possession(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,15 +47,16 @@ def derive_missing_odds(spark: SparkSession, input_dir: str) -> DataFrame:
 def fill_odds_team_mean(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill the prices that can't be derived with the home team's mean, then the away team's."""
 
-    def fill(matches: DataFrame) -> DataFrame:
-        return imputation.fill_odds_team_mean(imputation.derive_missing_odds(matches))
+    def fill(matches: DataFrame, balanced: bool) -> DataFrame:
+        return imputation.fill_odds_team_mean(imputation.derive_missing_odds(matches), balanced)
 
     return _filled(spark, input_dir, fill, PRICES).drop("derived_count")
 
 
 def expand_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spread each side's rating lines over eleven line-up slots, guided by its formation."""
-    sides = with_sides(load_lineups(spark, input_dir)).withColumn("players", own(ratings.PLAYERS))
+    lineups, _ = load_lineups(spark, input_dir)
+    sides = with_sides(lineups).withColumn("players", own(ratings.PLAYERS))
     return sides.select(
         "match_id",
         "side",
@@ -71,9 +72,8 @@ def fill_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     with noise.
     """
     slot = F.explode(F.sequence(F.lit(0), F.lit(LINEUP_SLOTS - 1)))
-    cells = (
-        with_sides(ratings.fill_ratings(load_lineups(spark, input_dir))).withColumn("slot", slot)
-    )
+    lineups, balanced = load_lineups(spark, input_dir)
+    cells = with_sides(ratings.fill_ratings(lineups, balanced=balanced)).withColumn("slot", slot)
     return cells.select(
         "match_id",
         "side",

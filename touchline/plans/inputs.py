@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import site
-from touchline.operators import cleaning, extraction, imputation, logs, quality, ratings
+from touchline.operators import cleaning, extraction, history, imputation, logs, quality, ratings
 from touchline.schema import FORMATION, HEADER, both_sides, line_columns
+from touchline.scratch import materialize
 from touchline.sources.tables import read_table, read_texts
 
 
@@ -39,9 +40,26 @@ def load_approved_removals(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.approved_removals(read_table(spark, input_dir, "removal_decisions"))
 
 
-def load_lineups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The validated matches' headers with their ratings by slot, not yet filled."""
+def load_team_matches(spark: SparkSession, input_dir: str, *columns: str) -> tuple[DataFrame, bool]:
+    """These columns of the validated matches, and whether they are ``balanced`` by team.
+
+    That is measured on the raw team columns. If a team is hot the matches are materialized, because
+    they will be read again. Either way the shuffle that finds the current rows runs only once.
+    """
+    matches = load_clean_matches(spark, input_dir, *columns)
+    balanced = imputation.teams_are_balanced(read_table(spark, input_dir, "raw_matches"))
+    return matches if balanced else materialize(matches), balanced
+
+
+def load_lineups(spark: SparkSession, input_dir: str) -> tuple[DataFrame, bool]:
+    """``load_team_matches`` for the headers and the ratings by slot, not yet filled."""
     columns = [*HEADER, *both_sides(FORMATION), *line_columns(1), *line_columns(2)]
-    return ratings.expand_ratings(
-        imputation.fill_formations(load_clean_matches(spark, input_dir, *columns))
-    )
+    matches, balanced = load_team_matches(spark, input_dir, *columns)
+    return ratings.expand_ratings(imputation.fill_formations(matches, balanced)), balanced
+
+
+def load_previous_formations(spark: SparkSession, input_dir: str, *keep: str) -> DataFrame:
+    """The model table's four formations and the ``keep`` columns, without building the rest."""
+    matches, balanced = load_team_matches(spark, input_dir, *HEADER, *both_sides(FORMATION))
+    filled = imputation.fill_formations(matches, balanced)
+    return history.with_previous_match(filled, {"formation": FORMATION}, keep, balanced)

@@ -1,7 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -9,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from touchline import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_SHUFFLING_STEP = re.compile(r"^\W*(?:Aggregate|Join|Repartition|Sort|Window)", re.MULTILINE)
+_materialized: WeakSet[DataFrame] = WeakSet()
 _choosing_folder = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -66,19 +66,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for plans that read them several times.
 
     They are written as Parquet rather than checkpointed, so that later steps read only the
-    columns they need and the planner knows their size.
+    columns they need and the planner knows their size. A result of this function is not written
+    a second time.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     temporary = _temporary_folder.get()
     folder = f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized.add(stored)
+    return stored
 
 
-def rereadable(rows: DataFrame) -> DataFrame:
-    """``materialize`` the rows, unless they come straight from storage without a shuffle."""
-    plan = rows._jdf.queryExecution().optimizedPlan().treeString()
-    return materialize(rows) if _SHUFFLING_STEP.search(plan) else rows
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while a block writes several outputs from them.
+
+    Their lineage stays, so what a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
