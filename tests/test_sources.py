@@ -10,11 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, rows_of, values_of
+from tests.helpers import assert_same_rows, frame, values_of
 from touchline.concurrency import run_together
 from touchline.plans import collection, extraction
 from touchline.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_steps
-from touchline.sources import files, store
+from touchline.sources import store
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table
 
@@ -69,20 +69,6 @@ def test_a_missing_table_is_an_error_unless_allowed(spark, tmp_path):
         read_table(spark, tmp_path, "raw_matches")
 
 
-def test_season_csv_files_are_combined_by_column_name(spark, tmp_path):
-    paths = {
-        "2020-2021": put(tmp_path / "a.csv", 'match_id,goals_1,bet_above_2.5\n"a,""1""",2.0,1.9\n'),
-        "2021-2022": put(tmp_path / "b.csv", "goals_1,match_id\n-,b\n"),
-    }
-    seasons = files.read_season_csv(
-        spark, paths, {"goals_1": "int", "bet_above_2.5": "double", "absent": "int"}
-    )
-    assert rows_of(seasons.orderBy("season")) == [
-        {"match_id": 'a,"1"', "goals_1": 2, "bet_above_2.5": 1.9, "season": "2020-2021"},
-        {"match_id": "b", "goals_1": None, "bet_above_2.5": None, "season": "2021-2022"},
-    ]
-
-
 def test_intermediate_results_go_to_the_configured_folder(spark):
     stored = materialize(spark.range(3)).inputFiles()
     assert stored and all(spark.conf.get(CHECKPOINT_DIR) in path for path in stored)
@@ -166,6 +152,30 @@ def test_upserts_survive_compaction_cleanup_and_replay(outputs, pairs, monkeypat
     assert values_of(table.read(), "season", "value") == [("a", 4), ("b", 1), ("c", 3)]
 
 
+def test_a_few_keys_are_read_from_their_buckets_alone(outputs, pairs):
+    table = outputs.table("t", key=["season"]).append(pairs(*((str(n), n) for n in range(100))))
+    (touched,) = Path(table.append(pairs(("7", -7))).current()[-1]).glob("key_bucket=*")
+    others = [
+        file for file in Path(table.path).rglob("*.parquet") if file.parent.name != touched.name
+    ]
+    for file in others:
+        file.write_text("deliberately corrupted for the test")
+    assert len(others) == 7
+    assert values_of(table.read(keys_of=pairs(("7", 0))), "value") == [-7]
+
+
+def test_small_commits_are_folded_without_rewriting_a_large_one(outputs, pairs, monkeypatch):
+    monkeypatch.setattr(store, "COMMITS_BEFORE_COMPACTION", 3)
+    table = outputs.table("t", key=["season"]).append(pairs(*((str(n), 0) for n in range(500))))
+    (large,) = table.current()
+    for value in range(1, 6):
+        table.append(pairs((str(value % 2), value)))
+    assert table.current()[0] == large and len(table.current()) == 3
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert values_of(table.read(), "value") == [0] * 498 + [4, 5]
+
+
 def test_csv_export_writes_arrays_as_json(spark, outputs):
     rows = frame(spark, "team string, players array<double>", [(' A, "B" ', [6.5, None])])
     (written,) = Path(outputs.export("lineups", rows, "csv")).glob("*.csv")

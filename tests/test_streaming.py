@@ -8,14 +8,15 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import (
     add_file,
     assert_same_rows,
+    frame,
     raw_match,
     stated_rows,
     table_rows,
     values_of,
     write_tables,
 )
-from touchline.schema import TABLES
-from touchline.sources.store import Table
+from touchline.schema import TABLES, table_schema
+from touchline.sources.store import Outputs, Table
 from touchline.streaming import jobs
 from touchline.streaming.runner import Pace
 
@@ -90,3 +91,33 @@ def test_a_late_old_fetch_fills_only_what_newer_ones_left_open(spark, tmp_path):
     store = jobs.stream_refetch_upsert(spark, tables, pace=ONE_BY_ONE)
     assert values_of(store, "season", "bet_1", "bet_x", "bet_2") == [("season 3", 2.0, 9.0, 3.0)]
     assert_same_rows(store, stated_rows(tables, "stream_refetch_upsert"))
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.stream_new_match_ids, jobs.stream_error_counts], ids=lambda job: job.__name__
+)
+def test_streams_read_folders_of_plain_files(spark, small_sample, tmp_path, job):
+    folder = tmp_path / STREAMS[job]
+    folder.mkdir()
+    for row in table_rows(small_sample, STREAMS[job]):
+        with open(folder / row["file_name"], "a", encoding="utf-8", newline="") as file:
+            file.write(row["body"] if "body" in row else row["line_text"] + "\n")
+    add_file(tmp_path, "raw_matches", table_rows(small_sample, "raw_matches"))
+    expected = stated_rows(small_sample, job.__name__)
+    assert expected
+    assert_same_rows(job(spark, tmp_path), expected)
+
+
+def test_a_stream_refuses_a_table_that_is_replaced_as_a_whole(spark, tmp_path):
+    Outputs(spark, tmp_path).save("raw_matches", frame(spark, table_schema("raw_matches"), []))
+    with pytest.raises(ValueError, match="can't be read as a stream"):
+        jobs.stream_team_totals(spark, tmp_path)
+
+
+def test_state_is_kept_off_the_heap(spark, tmp_path):
+    tables = write_tables(
+        tmp_path, refetched_rows=[{"fetch_id": 1, "match_id": "m", "season": "s"}]
+    )
+    jobs.stream_refetch_upsert(spark, tables, tmp_path / "out")
+    assert "RocksDB" in (tmp_path / "out/live_matches_progress/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

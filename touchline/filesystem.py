@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder and below it."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def count_files(rows: DataFrame) -> int:
     """How many files a DataFrame reads, without fetching their names one by one."""
     return len(rows._jdf.inputFiles())

@@ -28,7 +28,7 @@ STORED_STATS = (
 # Reported for too few matches to be filled or used as features.
 SPARSE_STATS = ("expected_goals", "blocked_shots", "free_kicks", "throw_ins")
 KEPT_STATS = tuple(name for name in STORED_STATS if name not in (*SPARSE_STATS, "possession"))
-# Found on match pages and in re-fetched rows, but not in the raw match table.
+# Found on match pages and in re-fetched rows, but not in the scraper's own match table.
 EXTRA_STATS = ("corner_kicks", "yellow_cards")
 PAGE_STATS = STORED_STATS + EXTRA_STATS
 
@@ -116,6 +116,8 @@ TABLES: dict[str, dict[str, str]] = {
     "league_catalogs": _DOCUMENTS,
     "scrape_logs": _DOCUMENTS,
 }
+# Further columns that a table keeps if the job that wrote it has supplied them.
+OPTIONAL = {"raw_matches": _typed(both_sides(*EXTRA_STATS), "double")}
 
 
 def table_schema(table: str) -> str:

@@ -1,17 +1,16 @@
-"""Readers for the plain files that a crawl leaves behind."""
+"""The plain files that a crawl leaves behind, through ``spark.read`` or ``spark.readStream``."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from touchline.operators.selection import union_by_name
+Reader = DataFrameReader | DataStreamReader
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    return spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True).select(
+def _read_text(reader: Reader, path: str, whole_files: bool) -> DataFrame:
+    return reader.text(path, wholetext=whole_files, recursiveFileLookup=True).select(
         "_metadata.file_name",
         F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -19,39 +18,18 @@ def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
     )
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(reader: Reader, path: str) -> DataFrame:
     """One row per UTF-8 file, such as a log, a JSON catalog or a small CSV file."""
-    return _read_text(spark, path, whole_files=True).selectExpr("file_name", "text AS body")
+    return _read_text(reader, path, whole_files=True).selectExpr("file_name", "text AS body")
 
 
-def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_listing_pages(reader: Reader, path: str) -> DataFrame:
     """One row per saved result page. The file's location and time stand in for the fetch's."""
-    files = _read_text(spark, path, whole_files=True)
+    files = _read_text(reader, path, whole_files=True)
     return files.selectExpr("file_name", "url", "modified_at AS fetched_at", "text AS html")
 
 
-def read_id_lists(spark: SparkSession, path: str) -> DataFrame:
+def read_id_lists(reader: Reader, path: str) -> DataFrame:
     """One row per line of the headerless id lists in a folder."""
-    lines = _read_text(spark, path, whole_files=False)
+    lines = _read_text(reader, path, whole_files=False)
     return lines.selectExpr("file_name", "text AS line_text", "modified_at AS appended_at")
-
-
-def read_season_csv(
-    spark: SparkSession, paths: Mapping[str, str], types: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read one headed CSV file, of any size, per season and combine them by column name.
-
-    Columns named in ``types`` are cast, and are null where that fails. The others stay text.
-    """
-    seasons = union_by_name(
-        spark.read.csv(path, header=True, escape='"').withColumn("season", F.lit(season))
-        for season, path in paths.items()
-    )
-    casts = {}
-    for name, data_type in (types or {}).items():
-        if name in seasons.columns:
-            text = F.col(f"`{name}`")
-            # Whole numbers are often written as 2.0, which only the cast to double accepts.
-            value = text.try_cast("double") if data_type in ("int", "bigint") else text
-            casts[name] = value.try_cast(data_type)
-    return seasons.withColumns(casts)

@@ -4,7 +4,8 @@ Nothing is overwritten or deleted. Each write goes to a new subfolder, a *commit
 only once its marker file exists::
 
     clean_matches/commit=00000000-0000-full/season=2020-2021/part-00000.parquet
-                         |        |    `- "full" replaces the table, "more" adds to it
+                         |        |    `- "full" replaces the table, "more" adds to it, and
+                         |        |       "since5" replaces the versions from 5 on
                          |        `- attempt; the last finished one of a version counts
                          `- version
 
@@ -23,12 +24,13 @@ from pyspark.sql.types import StructType
 from touchline import filesystem
 from touchline.concurrency import run_together
 from touchline.operators.groups import latest, lookup
-from touchline.scratch import new_folder
+from touchline.scratch import materialize, new_folder
 
 COMMITS_BEFORE_COMPACTION = 32
 
 _MARKER = "_COMMITTED"
 _LAYOUT = "_layout.json"
+_BUCKET = "key_bucket"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "text": {"lineSep": "\n"},
@@ -50,6 +52,18 @@ def _attempt(commit: str) -> int:
     return int(commit.split("-")[1])
 
 
+def _oldest_replaced(commit: str) -> int:
+    """The first version that a commit stands for."""
+    kind = commit.split("-")[2]
+    return 0 if kind == "full" else _version(commit) if kind == "more" else int(
+        kind[len("since") :]
+    )
+
+
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.hash(*key), buckets)
+
+
 def _as_folder_name(column: str) -> Column:
     """Any text in ASCII. A lone % stands for the empty text, which Spark would read as null."""
     return F.when(F.col(column) == "", "%").otherwise(F.url_encode(column))
@@ -67,13 +81,12 @@ class VersionedFolder:
         self.path = path
 
     def commit(
-        self, write: Callable[[str], None], version: int | None = None, replaces: bool = True
+        self, write: Callable[[str], None], version: int | None = None, kind: str = "full"
     ) -> str:
         """Let ``write`` fill a new commit folder, mark it as finished and return its path."""
         version = self.next_version() if version is None else version
         earlier = (_attempt(name) for name in self._commits() if _version(name) == version)
         attempt = max(earlier, default=-1) + 1
-        kind = "full" if replaces else "more"
         folder = f"{self.path}/commit={version:08d}-{attempt:04d}-{kind}"
         write(folder)
         filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
@@ -106,16 +119,15 @@ class VersionedFolder:
                 continue
             if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 current.insert(0, name)
-                before = _version(name)
-                if name.endswith("full"):
-                    break
+                before = _oldest_replaced(name)
         return current
 
 
 class Table(VersionedFolder):
     """Rows in a versioned folder. With a ``key``, the newest commit's row of each key counts.
 
-    The layout is stored with the rows, so a reader needs nothing but the path.
+    Keyed rows are spread over as many hash buckets as the session had shuffle partitions at the
+    first write. The layout is stored with the rows, so a reader needs nothing but the path.
     """
 
     def __init__(
@@ -134,16 +146,52 @@ class Table(VersionedFolder):
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The table's rows, with the column order and types they were written with.
 
-        With ``keys_of``, only the keys that occur there are kept, before anything is shuffled.
+        With ``keys_of``, only the buckets of the keys that occur there are read, and only those
+        keys are kept, before anything is shuffled.
         """
-        folders = self.current(before)
-        if not folders:
+        commits = self._current(before)
+        if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        layout = json.loads(filesystem.read_text(self.spark, f"{folders[-1]}/{_LAYOUT}"))
+        return self._read(commits, keys_of)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> "Table":
+        """Make ``rows``, which may be derived from this table, its whole content."""
+        self.commit(partial(self._write, rows), version)
+        return self
+
+    def append(self, rows: DataFrame, version: int | None = None) -> "Table":
+        """Add rows; in a keyed table this is an upsert. Many small commits are folded into one."""
+        version = self.next_version() if version is None else version
+        # This version may yet be written again, so only the earlier ones are folded.
+        settled = self._current(before=version)
+        if len(settled) >= COMMITS_BEFORE_COMPACTION:
+            self._fold(settled)
+        self.commit(partial(self._write, rows), version, "more")
+        return self
+
+    def _fold(self, commits: list[str]) -> None:
+        """Fold the commits, but leave the old ones alone that outweigh all that followed them.
+
+        The work thus follows the changes, not the size of the table.
+        """
+        sizes = [filesystem.size(self.spark, f"{self.path}/{name}") for name in commits]
+        first = 0
+        while first < len(commits) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        write = partial(self._write, self._read(commits[first:]))
+        self.commit(write, _version(commits[-1]), f"since{_oldest_replaced(commits[first])}")
+
+    def _layout(self, commit: str) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{commit}/{_LAYOUT}"))
+
+    def _read(self, commits: list[str], keys_of: DataFrame | None = None) -> DataFrame:
+        layout = self._layout(commits[-1])
         schema, key = StructType.fromJson(layout["schema"]), layout["key"]
-        columns = [f"`{name}`" for name in schema.names]
+        columns, buckets = [f"`{name}`" for name in schema.names], layout.get("buckets")
+        if buckets:
+            schema.add(_BUCKET, "integer")
         rows = self.spark.read.load(
-            folders,
+            [f"{self.path}/{name}" for name in commits],
             layout["format"],
             schema.add("commit", "string"),
             basePath=self.path,
@@ -153,38 +201,41 @@ class Table(VersionedFolder):
             # Without files there are no partition columns, and the text reader would reject them.
             rows = rows.limit(0)
         if keys_of is not None:
-            rows = lookup(rows, keys_of.select(*key).distinct(), key, "semi")
-        if key and len(folders) > 1:
+            wanted = materialize(keys_of.select(*key).distinct())
+            count, touched = wanted.agg(
+                F.count("*"), F.collect_set(_bucket(key, buckets or 1))
+            ).first()
+            rows = rows.where(F.col(_BUCKET).isin(touched)) if buckets else rows
+            rows = lookup(rows, wanted, key, "semi", count)
+        if key and len(commits) > 1:
             rows = latest(rows, key, "commit")
         return rows.selectExpr(*columns)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> "Table":
-        """Make ``rows``, which may be derived from this table, its whole content."""
-        self.commit(lambda folder: self._write(rows, folder), version)
-        return self
-
-    def append(self, rows: DataFrame, version: int | None = None) -> "Table":
-        """Add rows; in a keyed table this is an upsert. Many small commits are folded into one."""
-        version = self.next_version() if version is None else version
-        # This version may yet be written again, so only the earlier ones are folded.
-        settled = self._current(before=version)
-        if len(settled) >= COMMITS_BEFORE_COMPACTION:
-            self.replace(self.read(before=version), _version(settled[-1]))
-        self.commit(lambda folder: self._write(rows, folder), version, replaces=False)
-        return self
+    def _buckets(self) -> int | None:
+        if not self.key:
+            return None
+        if commits := self._current():
+            return self._layout(commits[-1]).get("buckets")
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         encoded = [name for name in self.partition_by if (name, "string") in rows.dtypes]
-        rows.withColumns({name: _as_folder_name(name) for name in encoded}).write.save(
+        stored = rows.withColumns({name: _as_folder_name(name) for name in encoded})
+        partition_by = self.partition_by
+        if buckets := self._buckets():
+            stored = stored.withColumn(_BUCKET, _bucket(self.key, buckets))
+            stored, partition_by = stored.repartition(buckets, *self.key), [*partition_by, _BUCKET]
+        stored.write.save(
             folder,
             self.file_format,
-            partitionBy=self.partition_by or None,
+            partitionBy=partition_by or None,
             **_FORMAT_OPTIONS[self.file_format],
         )
         layout = {
             "format": self.file_format,
             "schema": rows.schema.jsonValue(),
             "key": self.key,
+            "buckets": buckets,
             "encoded": encoded,
         }
         filesystem.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))

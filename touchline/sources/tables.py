@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import filesystem
-from touchline.schema import TABLES, table_schema
+from touchline.schema import OPTIONAL, TABLES, table_schema
 from touchline.sources import files
 from touchline.sources.literals import small_table
 from touchline.sources.store import Table
@@ -18,10 +18,11 @@ _PLAIN_FILE_READERS = {
 
 
 def _nan_as_null(rows: DataFrame, table: str) -> DataFrame:
+    present = {name: kind for name, kind in OPTIONAL.get(table, {}).items() if name in rows.columns}
     return rows.selectExpr(
         *(
             f"nanvl({name}, NULL) AS {name}" if data_type == "double" else name
-            for name, data_type in TABLES[table].items()
+            for name, data_type in (TABLES[table] | present).items()
         )
     )
 
@@ -39,7 +40,7 @@ def read_table(
         if (job_output := Table(spark, folder)).exists():
             return _nan_as_null(job_output.read(), table)
         if table in _PLAIN_FILE_READERS and filesystem.exists(spark, folder):
-            return _PLAIN_FILE_READERS[table](spark, folder)
+            return _PLAIN_FILE_READERS[table](spark.read, folder)
         if missing_ok:
             return small_table(spark, [], table_schema(table))
     return _nan_as_null(spark.read.schema(table_schema(table)).parquet(path), table)
@@ -63,9 +64,18 @@ def read_texts(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of the Parquet files that are added to it."""
-    reader = spark.readStream.schema(table_schema(table))
+    """Read a table as a stream of the Parquet files, or plain files, that are added to it.
+
+    A folder of plain files must exist when the stream starts. Another job's output is refused: it
+    is replaced as a whole, and a stream of files can't take back the rows that were replaced.
+    """
+    reader, folder = spark.readStream, f"{input_dir}/{table}"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not filesystem.exists(spark, f"{folder}.parquet") and filesystem.exists(spark, folder):
+        if table not in _PLAIN_FILE_READERS or Table(spark, folder).exists():
+            raise ValueError(f"{folder} can't be read as a stream; add files to {folder}.parquet")
+        return _PLAIN_FILE_READERS[table](reader, folder)
     # A file stream wants a folder or a pattern; as a pattern, the name may also be a single file.
-    return _nan_as_null(reader.parquet(f"{input_dir}/{{{table}.parquet}}"), table)
+    files_or_file = f"{input_dir}/{{{table}.parquet}}"
+    return _nan_as_null(reader.schema(table_schema(table)).parquet(files_or_file), table)

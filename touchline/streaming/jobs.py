@@ -1,14 +1,14 @@
 """The streaming jobs.
 
 None of them uses a watermark: a row counts however late it is, and the final tables don't depend
-on arrival order, repeats or batch boundaries. A micro-batch writes only the rows that it changes.
+on arrival order, repeats or batch boundaries. A micro-batch reads only the buckets of its own
+keys, and writes only the rows that it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import cleaning, crawl, extraction, logs, quality, standings
-from touchline.operators.groups import lookup
 from touchline.plans.inputs import load_current_rows
 from touchline.scratch import materialize
 from touchline.sources.store import Outputs
@@ -21,17 +21,23 @@ def stream_new_match_ids(
 ) -> DataFrame:
     """Feed ``fetch_queue`` as the id lists grow, queueing each unstored match once per season.
 
-    The queue itself is the memory of what has been passed on, so the stream keeps no state.
+    The queue itself is the memory of what has been passed on, so the stream keeps no state. The
+    store is read once, when the stream first starts, and its ids are kept in ``stored_ids``.
     """
-    queue = Outputs(spark, output_dir).table("fetch_queue", key=["season", "match_id"])
+    outputs = Outputs(spark, output_dir)
+    queue = outputs.table("fetch_queue", key=["season", "match_id"])
+    stored = outputs.table("stored_ids", key=["match_id"])
+    if not stored.exists():
+        stored.replace(
+            crawl.stored_ids(read_table(spark, input_dir, "raw_matches", missing_ok=True))
+        )
 
     def enqueue(lines: DataFrame, version: int) -> None:
-        new = materialize(lines.distinct())
-        raw_matches = read_table(spark, input_dir, "raw_matches", missing_ok=True)
-        stored = lookup(raw_matches, new.select("match_id").distinct(), ["match_id"], "semi")
+        listed = materialize(lines.distinct())
+        new = listed.join(stored.read(keys_of=listed), stored.key, "anti")
         if queue.exists(before=version):
-            new = new.join(queue.read(before=version, keys_of=new), queue.key, "anti")
-        queue.append(crawl.pending_matches(new, stored).select(*queue.key), version)
+            new = new.join(queue.read(before=version, keys_of=listed), queue.key, "anti")
+        queue.append(new.select(*queue.key), version)
 
     id_lists = stream_table(spark, input_dir, "id_lists", pace.files_per_batch)
     return run_stream(crawl.season_list_lines(id_lists), queue, enqueue, pace)

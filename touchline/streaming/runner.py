@@ -4,10 +4,11 @@ A micro-batch writes under a version derived from its id. When Spark replays the
 stop, the new write supersedes the old one instead of adding to it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.scratch import temporary_steps
 from touchline.sources.store import Table
@@ -15,6 +16,14 @@ from touchline.sources.store import Table
 # What a table holds before the first micro-batch.
 INITIAL_VERSION = 0
 
+# State grows with the matches, so it is kept on disk, and a batch checkpoints only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,6 +37,19 @@ class Pace:
     interval: str | None = None
 
 
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """Apply those of the state settings that the user hasn't made, while a query copies them."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_stream(
     stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], object], pace: Pace
 ) -> DataFrame:
@@ -41,13 +63,14 @@ def run_stream(
             apply(batch, INITIAL_VERSION + 1 + batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", f"{table.path}_progress")
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_off_the_heap(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(process)
+            .option("checkpointLocation", f"{table.path}_progress")
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
