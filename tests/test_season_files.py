@@ -2,15 +2,25 @@
 
 import csv
 import io
+import math
+import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of, table_rows, values_of, write_tables
+from tests.helpers import assert_same_rows, raw_match, rows_of, table_rows, values_of, write_tables
 from tests.plain_pages import number
-from touchline.plans.collection import import_season_files, season_file_columns
+from touchline.operators.groups import MIN_SLICE_ROWS
+from touchline.plans.collection import (
+    export_and_load_seasons,
+    import_season_files,
+    load_seasons,
+    season_file_columns,
+)
 from touchline.schema import SIDES, TABLES, line_columns
+from touchline.sources import season_csv
 from touchline.sources.store import Outputs
 
 # Made up for the test, and deliberately malformed in places.
@@ -149,3 +159,90 @@ def test_import_keeps_market_cells_quarantines_and_replaces(spark, unusual, tmp_
         {"cell_name": "bet_handicap-0.5, -1_1", "odds": 1.9},
         {"cell_name": "bet_handicap-_1", "odds": -1.0},
     ]
+
+
+def test_large_files_are_read_in_splits_just_as_small_ones_are_read_whole(spark, tmp_path):
+    # Made-up records with line breaks, stray quotes and wrong field counts.
+    rng = random.Random(1)
+    names = ['"a\n\n,b\r\n"', '5" nail', '"""\n"""', '",\n",x', '"q""",', "plain", '"ż,"', '"\n"']
+    records = [f"m{n},{rng.choice(names)},{n % 5 / 2},{rng.choice(names)}" for n in range(3000)]
+    files = [
+        *UNUSUAL_FILES,
+        ("football_2022_2023.csv", "\n".join(["match_id,team_1,goals_1,team_2", *records])),
+    ]
+    for name, body in files:
+        (tmp_path / name).write_bytes(body.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    session.conf.set(MIN_SLICE_ROWS, "16")
+    assert season_csv.read_lines(session, str(tmp_path)).rdd.getNumPartitions() > 15
+
+    load_seasons(session, tmp_path, tmp_path / "split")
+    tables = write_tables(tmp_path / "tables", season_files=files)
+    import_season_files(spark, tables, tmp_path / "whole")
+    for name in ("imported_matches", "malformed_records"):
+        split, whole = (
+            Outputs(spark, tmp_path / way).table(name).read().drop("record_no")
+            for way in ("split", "whole")
+        )
+        assert whole.count() > 1000
+        assert_same_rows(split, whole)
+
+
+def test_what_follows_an_unclosed_quote_is_quarantined(spark, tmp_path):
+    (tmp_path / "2020_2021.csv").write_text('\ufeffmatch_id,goals_1\na,2.5\nb,2.0\nc,"1\nd,1\n')
+    loaded = load_seasons(spark, tmp_path, tmp_path / "out")
+    assert values_of(loaded, "match_id", "season", "goals_1") == [
+        ("a", "2020-2021", None), ("b", "2020-2021", 2)
+    ]
+    malformed = Outputs(spark, tmp_path / "out").table("malformed_records").read()
+    assert values_of(malformed, "file_name", "defect") == [("2020_2021.csv", "unclosed_quote")] * 2
+
+
+def as_loaded(row: dict) -> dict:
+    def kept(value):
+        return None if value == "" or isinstance(value, float) and not math.isfinite(
+            value
+        ) else value
+
+    last = {cell["cell_name"]: kept(cell["odds"]) for cell in row["market_cells"] or [] if cell}
+    names = sorted(
+        name
+        for name in last
+        if last[name] is not None and re.match("bet_(above_|below_|handicap)", name or "")
+    )
+    loaded = {name: kept(row[name]) for name in row.keys() - {"row_id", "market_cells"}}
+    for side in SIDES:
+        loaded[f"team_{side}_lines"] = [loaded.pop(name) for name in line_columns(side)]
+    return loaded | {"cell_names": names, "cell_odds": [last[name] for name in names]}
+
+
+def test_the_store_survives_export_and_load(spark, small_sample, tmp_path):
+    cells = [
+        ("bet_above_1", 2.0),
+        ('bet_handicap"1,\n2', 1e-9),
+        ("bet_above_1", None),
+        ("other", 1.0),
+        (None, 1.0),
+    ]
+    odd = {"season": "spring/ż", "fouls_1": 1e22, "fouls_2": math.inf, "bet_1": -1.0, "league": ""}
+    rows = table_rows(small_sample, "raw_matches") + [
+        raw_match(
+            10**9,
+            ' a,"b"\r\n\n',
+            "\r",
+            market_cells=[None, *({"cell_name": name, "odds": odds} for name, odds in cells)],
+            **odd,
+        ),
+        {"row_id": -1, "match_id": "\ufeffstub ", "season": ""},
+    ]
+    tables = write_tables(tmp_path, raw_matches=rows)
+    loaded = export_and_load_seasons(spark, tables, tmp_path / "out")
+    stored = sorted(table_rows(tables, "raw_matches"), key=lambda row: row["row_id"])
+    current = {row["match_id"]: row for row in stored}
+    assert_same_rows(loaded, map(as_loaded, current.values()))
+    (folder,) = Outputs(spark, tmp_path / "out").folder("season_csv").current()
+    files = [file.name for file in Path(folder).glob("*.csv")]
+    assert len(files) == len(
+        {row["season"] for row in rows}
+    ) and "football_2020_2021_data.csv" in files

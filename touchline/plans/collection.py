@@ -1,14 +1,19 @@
 """Collecting matches: planning fetches, ingesting fetched pages and importing season files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import site
 from touchline.concurrency import run_together
 from touchline.functions.expressions import count_where
-from touchline.operators import crawl, extraction, season_files
-from touchline.operators.groups import lookup, repeat_rows
+from touchline.operators import crawl, extraction, season_export, season_files
+from touchline.operators.groups import repeat_rows
+from touchline.operators.screening import screen
+from touchline.plans.inputs import load_current_rows
 from touchline.scratch import materialize, temporary_steps
+from touchline.sources import season_csv
 from touchline.sources.store import Outputs, replace_together
 from touchline.sources.tables import read_table, read_texts
 
@@ -83,8 +88,12 @@ def _ingest(
     error_table = outputs.table("ingest_errors")
     if store.exists():
         pending = crawl.pending_matches(pending, store.read())
-    wanted_pages = lookup(fetched_pages.drop("season"), pending, ["match_id"], "inner")
-    pages = materialize(extraction.read_latest_pages(wanted_pages, bookmaker=bookmaker))
+    # Pages are thinned and parsed where they are read. The exact join moves only parsed values,
+    # of at most one page per match and tab.
+    pending = materialize(pending)
+    likely, _ = screen(fetched_pages.drop("season"), pending, "match_id")
+    parsed = extraction.read_latest_pages(likely, bookmaker=bookmaker)
+    pages = materialize(parsed.join(pending, "match_id"))
 
     accepted = extraction.accepted_pages(pages).select("match_id", "season")
     new_odds = extraction.extract_line_odds(pages).join(accepted, "match_id")
@@ -150,6 +159,17 @@ def collect_seasons(
     return crawl.collection_progress(crawl.flag_matches(listed, stored_now=ingested, fetched=pages))
 
 
+def _import_records(records: DataFrame, outputs: Outputs) -> DataFrame:
+    imported = outputs.season_table("imported_matches")
+    replace_together(
+        {
+            imported: season_files.typed_matches(records),
+            outputs.table("malformed_records"): season_files.malformed_records(records),
+        }
+    )
+    return season_files.pack_rating_lines(imported.read())
+
+
 def import_season_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -158,26 +178,50 @@ def import_season_files(
     Writes ``imported_matches`` with every market cell, and ``malformed_records``. The returned
     rows show the number and the maximum of a match's market prices instead of the cells.
     """
-    outputs = Outputs(spark, output_dir)
     records = season_files.read_records(read_texts(spark, input_dir, "season_files"))
-    imported = outputs.season_table("imported_matches")
-    replace_together(
-        {
-            imported: season_files.typed_matches(records),
-            outputs.table("malformed_records"): season_files.malformed_records(records),
-        }
-    )
+    imported = _import_records(records, Outputs(spark, output_dir))
     market_summary = {
         "market_cell_count": count_where("market_cells.odds", F.isnotnull),
         "market_odds_max": F.array_max("market_cells.odds"),
     }
-    return (
-        season_files.pack_rating_lines(imported.read())
-        .withColumns(market_summary)
-        .drop("market_cells")
+    return imported.withColumns(market_summary).drop("market_cells")
+
+
+def load_seasons(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the season CSV files that lie in the input folder, however large, into one match table.
+
+    Each file is read by its own header, in many tasks. Writes the same tables as
+    ``import_season_files``. The returned rows list the names and prices of their market cells.
+    """
+    with temporary_steps(spark):
+        records = season_files.read_line_records(season_csv.read_lines(spark, str(input_dir)))
+        imported = _import_records(records, Outputs(spark, output_dir))
+    cells = F.sort_array(F.filter("market_cells", lambda cell: cell["odds"].isNotNull()))
+    columns = imported.drop("file_name", "record_no", "season", "match_id", "market_cells").columns
+    return imported.select(
+        "match_id",
+        "season",
+        *columns,
+        cells["cell_name"].alias("cell_names"),
+        cells["odds"].alias("cell_odds"),
     )
 
 
+def export_and_load_seasons(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the match store as one wide CSV file per season, and load those files again.
+
+    The files go to ``season_csv``, and ``load_seasons`` gives the rest.
+    """
+    outputs = Outputs(spark, output_dir)
+    with temporary_steps(spark):
+        lines = season_export.csv_lines(materialize(load_current_rows(spark, input_dir)))
+        named = lines.withColumn("file_name", season_csv.file_name_of("season"))
+        folder = outputs.folder("season_csv").commit(partial(season_csv.write_files, named))
+    return load_seasons(spark, folder, outputs.path)
+
+
 def season_file_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which columns the season CSV files have, how often they are filled, and with what."""
     return season_files.column_profile(
