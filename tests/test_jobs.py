@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import write_tables
+from tests.helpers import values_of, write_tables
 from touchline.cli import main
 from touchline.jobs import JOBS
 from touchline.plans import modelling
+from touchline.sources.store import Outputs
 
 # Models can't be trained on nothing. These jobs return a fixed number of rows even without input.
 UNTRAINED = [name for name, job in JOBS.items() if job.__module__ != modelling.__name__]
@@ -65,6 +66,19 @@ def test_the_command_line_prints_or_writes_a_result(spark, small_sample, tmp_pat
     assert (tmp_path / "refetch_ids").is_dir()
 
 
+def test_the_command_line_passes_study_settings_on(spark, small_sample, tmp_path):
+    def result(job: str, *settings: str):
+        main([job, small_sample, str(tmp_path), *settings])
+        return Outputs(spark, tmp_path).table(f"results/{job}").read()
+
+    search = ("--run-share", "0.5", "--price-bounds", "2:3", "--market-names", "1")
+    (best,) = result("best_odds_range", *search).collect()
+    assert best.run_length == best.bets // 2 and 2 <= best.band_low <= best.band_high <= 3
+    bins = result("odds_bin_profit", "--bins", "x=3:4:0.5")
+    assert set(values_of(bins, "market", "bin_high")) == {("x", 3.5), ("x", 4)}
+    assert set(values_of(result("league_band_profit", "--price-bands", "2=1:9"), "market")) == {"2"}
+
+
 def test_the_command_line_rejects_a_setting_that_the_job_lacks(capsys):
     with pytest.raises(SystemExit):
         main(["outcome_counts", "anywhere", "--bookmaker", "Quillbet"])

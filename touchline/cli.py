@@ -3,13 +3,52 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from fractions import Fraction
 
 from touchline.jobs import JOBS
+from touchline.operators.markets import Bins
+from touchline.schema import RESULT_MARKETS
 from touchline.session import build_session
 from touchline.sources.store import Outputs
 from touchline.streaming.runner import Pace
 
 
+def _price_bounds(text: str) -> tuple[float | None, ...]:
+    low, high = (float(bound) if bound else None for bound in text.split(":"))
+    return low, high
+
+
+def _per_market(text: str) -> dict[str, tuple[float, ...]]:
+    entries = (entry.split("=") for entry in text.split(","))
+    return {market: tuple(map(float, prices.split(":"))) for market, prices in entries}
+
+
+def _bins(text: str) -> dict[str, Bins]:
+    return {
+        market: Bins(*(round(price * 100) for price in prices))
+        for market, prices in _per_market(text).items()
+    }
+
+
+# The settings that some jobs take, and how each is written on the command line.
+_SETTINGS = {
+    "bookmaker": {"help": "whose prices the page jobs read"},
+    "league": {"help": "the league that preview_league_lineups shows"},
+    "run_share": {"type": Fraction, "help": "the share of bets in a searched band, e.g. 0.25"},
+    "run_percents": {"type": int, "nargs": "+", "help": "the same for a backtest, in percent"},
+    "market_names": {"nargs": "+", "choices": RESULT_MARKETS, "help": "the markets to study"},
+    "price_bounds": {"type": _price_bounds, "help": "the prices to study, e.g. 1.2:3 or :3"},
+    "price_bands": {"type": _per_market, "help": "bands by market, e.g. 1=1.1:1.7,x=3:4"},
+    "bins": {"type": _bins, "help": "low, high and step by market, e.g. 1=1:3:0.25"},
+    "excluded_leagues": {"nargs": "+", "help": "leagues to leave out"},
+    "leagues_to_exclude": {"type": int, "help": "how many of the worst leagues to vote out"},
+    "threshold": {"type": float, "help": "the forecast lead that a bet on a slip needs"},
+    "slip_sizes": {"type": int, "nargs": "+", "help": "the numbers of bets on a slip"},
+    "tax_rate": {"type": Fraction, "help": "the tax on a slip's stake, e.g. 0.12"},
+    "max_fit_rows": {"type": int, "help": "the most matches that a tuning job fits a candidate on"},
+}
+
+
 def _job_list() -> str:
     summaries = (f"  {name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
     return "\n".join(["jobs:", *summaries])
@@ -30,8 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--format", choices=["parquet", "csv"], default="parquet", help="of the result"
     )
-    parser.add_argument("--bookmaker", help="whose prices the page jobs read")
-    parser.add_argument("--league", help="the league that preview_league_lineups shows")
+    for name, how in _SETTINGS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", **how)
     parser.add_argument(
         "--interval", help='keep a stream running, with a batch every e.g. "1 minute"'
     )
@@ -47,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[given.job]
     accepted = inspect.signature(job).parameters
 
-    options = {name: value for name in ("bookmaker", "league") if (value := getattr(given, name))}
+    options = {name: value for name in _SETTINGS if (value := getattr(given, name)) is not None}
     if given.interval or given.files_per_batch:
         options["pace"] = Pace(given.files_per_batch, given.interval)
     if unknown := options.keys() - accepted.keys():

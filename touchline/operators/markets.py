@@ -58,7 +58,9 @@ def _offer(line_value: Column, market: Column, price: Column) -> Column:
     return F.struct(bet.alias("bet"), price.alias("odds"))
 
 
-def _offers(matches: DataFrame, result_markets: Sequence[str] = ()) -> DataFrame:
+def _offers(
+    matches: DataFrame, result_markets: Sequence[str] = (), keep: Sequence[str] = _MATCH
+) -> DataFrame:
     """One row per readable, priced market cell, and per match and one of the ``result_markets``.
 
     Of cells that mean the same bet the last one counts, which is settled within the match's row.
@@ -78,12 +80,12 @@ def _offers(matches: DataFrame, result_markets: Sequence[str] = ()) -> DataFrame
     results = (_offer(no_line, F.lit(market), F.col(f"bet_{market}")) for market in result_markets)
     return (
         matches.select(
-            *_MATCH, F.concat(F.coalesce(last_first, F.array()), F.array(*results)).alias("offers")
+            *keep, F.concat(F.coalesce(last_first, F.array()), F.array(*results)).alias("offers")
         )
         .withColumn("bets", F.col("offers.bet"))
-        .select(*_MATCH, "bets", F.posexplode_outer("offers").alias("position", "offer"))
+        .select(*keep, "bets", F.posexplode_outer("offers").alias("position", "offer"))
         .where("array_position(bets, offer.bet) = position + 1")
-        .select(*_MATCH, "offer.bet.market", "offer.bet.line_value", "offer.odds")
+        .select(*keep, "offer.bet.market", "offer.bet.line_value", "offer.odds")
     )
 
 
@@ -143,10 +145,10 @@ def line_profit(
     )
 
 
-def odds_bin_profit(
-    matches: DataFrame, bins: Mapping[str, Bins] = ODDS_BINS, excluded_leagues: Sequence[str] = ()
+def scoped_bin_profit(
+    matches: DataFrame, bins: Mapping[str, Bins], scopes: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Wins, losses and mean profit per season, market and price bin. Empty bins show zeros."""
+    """``odds_bin_profit`` in one pass for each ``scope_name`` and the leagues that it excludes."""
     market = F.col("market")
     price_bin = F.coalesce(
         *(
@@ -154,11 +156,13 @@ def odds_bin_profit(
             for name, layout in bins.items()
         )
     )
-    # Bets that don't count are tallied under a null bin, so that their season still gets its rows.
+    counted_in = F.array(
+        *(F.when(~in_leagues(left_out), name) for name, left_out in scopes.items())
+    )
+    # Bets that don't count are tallied too, so that their season still gets its rows.
     tallies = (
         _settled(_result_offers(matches, list(bins)), _covers_winner())
-        .withColumn("price_bin", F.when(~in_leagues(excluded_leagues), price_bin))
-        .groupBy("season", "market", "price_bin")
+        .groupBy("season", "market", price_bin.alias("price_bin"), counted_in.alias("scopes"))
         .agg(
             F.count_if("won").alias("wins"),
             F.count_if(~F.col("won")).alias("losses"),
@@ -169,12 +173,14 @@ def odds_bin_profit(
         {name: layout.edges() for name, layout in bins.items()},
         "map<string, array<struct<bin_low: double, bin_high: double>>>",
     )
+    counts = "price_bin = bin_no AND array_contains(scopes, scope_name)"
     wins, losses, profit = (
-        F.expr(f"sum(if(price_bin = bin_no, {name}, 0))") for name in ("wins", "losses", "profit")
+        F.expr(f"sum(if({counts}, {name}, 0))") for name in ("wins", "losses", "profit")
     )
     return (
         tallies.select("*", F.posexplode(edges[market]).alias("bin_no", "bin"))
-        .groupBy("season", "market", "bin_no", "bin.bin_low", "bin.bin_high")
+        .withColumn("scope_name", F.explode(F.lit(list(scopes))))
+        .groupBy("scope_name", "season", "market", "bin_no", "bin.bin_low", "bin.bin_high")
         .agg(
             wins.alias("wins"),
             losses.alias("losses"),
@@ -183,6 +189,44 @@ def odds_bin_profit(
     )
 
 
+def odds_bin_profit(
+    matches: DataFrame, bins: Mapping[str, Bins] = ODDS_BINS, excluded_leagues: Sequence[str] = ()
+) -> DataFrame:
+    """Wins, losses and mean profit per season, market and price bin. Empty bins show zeros."""
+    return scoped_bin_profit(matches, bins, {"only": excluded_leagues}).drop("scope_name")
+
+
+def contradicting_prices(matches: DataFrame) -> DataFrame:
+    """Per match and line market, how often a harder bet pays less than an easier one.
+
+    ``order_breaks`` compares neighbouring lines. ``result_breaks`` compares handicaps with the
+    price of that side's win, which is a handicap of half a goal. Markets without either are left
+    out.
+    """
+    offers = _offers(matches, keep=["match_id", "season", *both_sides("bet")])
+    market, cents = F.col("market"), odds.to_cents(F.col("odds"))
+    harder_upwards = F.when(market.isin("above", "handicap_2"), 1).otherwise(-1)
+    # A match's lines come from one stored row, so this window stays small.
+    rise = cents - F.lag(cents).over(Window.partitionBy("match_id", "market").orderBy("line_value"))
+    rise_from_win = F.coalesce(
+        *(
+            F.when(market == f"handicap_{side}", F.sign(F.col("line_value") - line))
+            * (cents - odds.to_cents(F.col(f"bet_{side}")))
+            for side, line in ((1, -0.5), (2, 0.5))
+        )
+    )
+    return (
+        offers.withColumn("rise", rise)
+        .groupBy("match_id", "market", "season")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("rise") * harder_upwards < 0).alias("order_breaks"),
+            F.count_if(rise_from_win * harder_upwards < 0).alias("result_breaks"),
+        )
+        .where("order_breaks + result_breaks > 0")
+    )
+
+
 def price_calibration(bets: DataFrame) -> DataFrame:
     """Per market and tenth of implied probability: what the prices promised, and what happened."""
     tenth = F.expr("int(least(1000 div cents, 9))").alias("tenth")

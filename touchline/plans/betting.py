@@ -1,13 +1,31 @@
 """What flat betting would have earned, by price, line and league."""
 
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import bands, markets
+from touchline.operators import backtests, bands, evaluation, markets, selection
+from touchline.operators.bands import RUN_SHARE, STANDARD_BANDS, Bands
+from touchline.operators.markets import ODDS_BINS, Bins
 from touchline.plans.inputs import load_clean_matches
-from touchline.schema import PRICES, both_sides
-from touchline.scratch import materialize
+from touchline.schema import PRICES, RESULT_MARKETS, both_sides
+from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs
+from touchline.sources.tables import read_table
+
+# The lowest and the highest price that is looked at; None for no bound.
+PriceBounds = tuple[float | None, float | None]
+
+_RESULT = ("match_id", "season", "league", *both_sides("goals"), "winner")
+
+
+def _bets_within(
+    matches: DataFrame, price_bounds: PriceBounds, market_names: Sequence[str] = RESULT_MARKETS
+) -> DataFrame:
+    bets = markets.result_bets(matches, market_names)
+    return selection.filter_odds_range(bets, "odds", *price_bounds)
 
 
 def _result_bets(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,7 +44,7 @@ def unpivot_markets(
 
     The names that can't be read are written to ``unreadable_cells``.
     """
-    matches = load_clean_matches(spark, input_dir)
+    matches = materialize(load_clean_matches(spark, input_dir, *_RESULT, "market_cells"))
     Outputs(spark, output_dir).table("unreadable_cells").replace(markets.unreadable_cells(matches))
     return markets.unpivot_markets(matches).select(
         "match_id", "market", "line_value", "season", "odds"
@@ -40,9 +58,14 @@ def settle_bets(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def odds_bin_profit(spark: SparkSession, input_dir: str) -> DataFrame:
+def odds_bin_profit(
+    spark: SparkSession,
+    input_dir: str,
+    bins: Mapping[str, Bins] = ODDS_BINS,
+    excluded_leagues: Sequence[str] = (),
+) -> DataFrame:
     """Show which price bins made money in each season, for the six result markets."""
-    return markets.odds_bin_profit(load_clean_matches(spark, input_dir))
+    return markets.odds_bin_profit(load_clean_matches(spark, input_dir), bins, excluded_leagues)
 
 
 def line_profit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,24 +82,45 @@ def line_profit_with_refunds(spark: SparkSession, input_dir: str) -> DataFrame:
     return markets.line_profit(matches, refund_on_line=True, reverse_away_line=True)
 
 
-def best_odds_range(spark: SparkSession, input_dir: str) -> DataFrame:
+def best_odds_range(
+    spark: SparkSession,
+    input_dir: str,
+    run_share: Fraction = RUN_SHARE,
+    price_bounds: PriceBounds = (None, None),
+    market_names: Sequence[str] = RESULT_MARKETS,
+    excluded_leagues: Sequence[str] = (),
+) -> DataFrame:
     """Find, per result market, the most profitable price band that holds a fifth of all bets."""
-    return bands.best_odds_range(_result_bets(spark, input_dir))
+    matches = selection.exclude_leagues(load_clean_matches(spark, input_dir), excluded_leagues)
+    return bands.best_odds_range(_bets_within(matches, price_bounds, market_names), share=run_share)
 
 
-def best_odds_range_by_league(spark: SparkSession, input_dir: str) -> DataFrame:
+def best_odds_range_by_league(
+    spark: SparkSession,
+    input_dir: str,
+    run_share: Fraction = RUN_SHARE,
+    price_bounds: PriceBounds = (None, None),
+    market_names: Sequence[str] = RESULT_MARKETS,
+) -> DataFrame:
     """Search for the most profitable price band separately in every league."""
-    return bands.best_odds_range(_result_bets(spark, input_dir), keys=["league", "market"])
+    bets = _bets_within(load_clean_matches(spark, input_dir), price_bounds, market_names)
+    return bands.best_odds_range(bets, ["league", "market"], run_share)
 
 
-def league_band_profit(spark: SparkSession, input_dir: str) -> DataFrame:
+def league_band_profit(
+    spark: SparkSession, input_dir: str, price_bands: Bands = STANDARD_BANDS
+) -> DataFrame:
     """Measure and rank each league's profit inside the standard price band of each market."""
-    return bands.rank_leagues(materialize(bands.league_band_profit(_result_bets(spark, input_dir))))
+    profits = bands.league_band_profit(_result_bets(spark, input_dir), price_bands)
+    return bands.rank_leagues(materialize(profits))
 
 
-def worst_league_votes(spark: SparkSession, input_dir: str) -> DataFrame:
+def worst_league_votes(
+    spark: SparkSession, input_dir: str, price_bands: Bands = STANDARD_BANDS
+) -> DataFrame:
     """Find the leagues that are among the three least profitable in the most markets."""
-    return bands.worst_league_votes(bands.league_band_profit(_result_bets(spark, input_dir)))
+    profits = bands.league_band_profit(_result_bets(spark, input_dir), price_bands)
+    return bands.worst_league_votes(profits)
 
 
 def implied_probability_check(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,40 +129,89 @@ def implied_probability_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def betting_band_study(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, leagues_to_exclude: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    leagues_to_exclude: int = 3,
+    run_share: Fraction = RUN_SHARE,
+    price_bounds: PriceBounds = (None, None),
+    bins: Mapping[str, Bins] = ODDS_BINS,
 ) -> DataFrame:
     """Find the best price bands, vote out the worst leagues, and compare profit without them.
 
     Writes ``best_bands``, ``league_profits``, ``league_votes`` and the returned ``bin_profits``.
     """
     outputs = Outputs(spark, output_dir)
-    columns = ["match_id", "season", "league", *both_sides("goals"), "winner", *PRICES]
-    matches = materialize(load_clean_matches(spark, input_dir, *columns))
-    bets = markets.result_bets(matches)
-
-    # One band per market and a handful of leagues are collected, as settings for the next step.
-    best = outputs.save("best_bands", bands.best_odds_range(bets))
-    best_bands = {row.market: (row.band_low, row.band_high) for row in best.collect()}
-    profits = outputs.save("league_profits", bands.league_band_profit(bets, best_bands))
-    votes = outputs.save("league_votes", bands.worst_league_votes(profits))
-    excluded = sorted(
-        row.league for row in votes.where(F.col("vote_rank") <= leagues_to_exclude).collect()
-    )
+    with temporary_steps(spark):
+        matches = materialize(load_clean_matches(spark, input_dir, *_RESULT, *PRICES))
+        bets = _bets_within(matches, price_bounds)
+
+        # One band per market and a handful of leagues are collected, as settings for the next step.
+        best = outputs.save("best_bands", bands.best_odds_range(bets, share=run_share))
+        best_bands = {row.market: (row.band_low, row.band_high) for row in best.collect()}
+        profits = outputs.save("league_profits", bands.league_band_profit(bets, best_bands))
+        votes = outputs.save("league_votes", bands.worst_league_votes(profits))
+        worst = votes.where(F.col("vote_rank") <= leagues_to_exclude)
+        excluded = sorted(row.league for row in worst.collect())
+
+        band = bands.band_of(F.col("market"), best_bands)
+        settings = {
+            "band_low": band[0],
+            "band_high": band[1],
+            "excluded_leagues": F.lit("|".join(excluded)),
+        }
+        study = markets.scoped_bin_profit(matches, bins, {"all": [], "filtered": excluded})
+        return outputs.save("bin_profits", study.withColumns(settings), partition_by=["scope_name"])
+
+
+def backtest_odds_bands(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_percents: Sequence[int] = (20, 100),
+    market_names: Sequence[str] = RESULT_MARKETS,
+    price_bounds: PriceBounds = (None, None),
+    price_bands: Bands | None = None,
+    leagues_to_exclude: int = 3,
+) -> DataFrame:
+    """Choose price bands and leagues to avoid from past seasons, and bet them in the next one.
 
-    def scope(name: str, left_out: list[str]) -> DataFrame:
-        bins = markets.odds_bin_profit(matches, excluded_leagues=left_out)
-        return bins.select(F.lit(name).alias("scope_name"), "*")
-
-    band = bands.band_of(F.col("market"), best_bands)
-    study = (
-        scope("all", [])
-        .unionByName(scope("filtered", excluded))
-        .withColumns(
-            {
-                "band_low": band[0],
-                "band_high": band[1],
-                "excluded_leagues": F.lit("|".join(excluded)),
-            }
+    Given ``price_bands`` replace the searched ones. Writes ``chosen_bands`` and the returned
+    ``band_backtest``.
+    """
+    outputs = Outputs(spark, output_dir)
+    with temporary_steps(spark):
+        matches = materialize(load_clean_matches(spark, input_dir, *_RESULT, *PRICES))
+        bets, seasons = _bets_within(
+            matches, price_bounds, market_names
+        ), selection.seasons_of(matches)
+        chosen = backtests.choose_bands(
+            bets, seasons[1:], market_names, run_percents, leagues_to_exclude, price_bands
         )
-    )
-    return outputs.save("bin_profits", study, partition_by=["scope_name"])
+        chosen = outputs.save("chosen_bands", chosen)
+        return outputs.save("band_backtest", backtests.bet_bands(bets, chosen))
+
+
+def backtest_betting_slips(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    threshold: float = 0.7,
+    slip_sizes: Sequence[int] = (1, 2, 3),
+    tax_rate: Fraction = Fraction(12, 100),
+) -> DataFrame:
+    """Combine each day's confident picks into slips, and follow profit after tax through a season.
+
+    A pick needs a forecast lead of ``threshold`` goals. Writes every slip to ``betting_slips``, the
+    returned ``slip_days``, and each season's total profit and greatest drawdown to
+    ``slip_seasons``.
+    """
+    outputs = Outputs(spark, output_dir)
+    with temporary_steps(spark):
+        forecasts = read_table(spark, input_dir, "goal_forecasts")
+        picks = evaluation.priced_picks(forecasts, load_clean_matches(spark, input_dir))
+        slips = backtests.betting_slips(picks, threshold, slip_sizes, Fraction(str(tax_rate)))
+        slips = outputs.save("betting_slips", slips)
+    days = outputs.save("slip_days", backtests.daily_balances(slips))
+    outputs.table("slip_seasons").replace(backtests.season_balances(days))
+    return days
