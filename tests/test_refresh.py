@@ -36,7 +36,9 @@ def test_every_source_is_accounted_for(spark, sample):
 
 def test_the_refreshed_store_is_the_input_of_the_analyses(spark, tmp_path):
     pages = {
-        "stats": stats_page(rows=[stat_row("Posiadanie piłki", "60%", "40%")]),
+        "stats": stats_page(
+            rows=[stat_row("Posiadanie piłki", "60%", "40%"), stat_row("Rzuty rożne", "7", "2")]
+        ),
         "lineups": lineups_page(pitch([["7"], ["6", "5"]])),
         "totals": odds_row("Zentobet", "1.5", "2.5", line="2.5"),
         "handicap": odds_row("Zentobet", "1.8", line="-"),
@@ -76,6 +78,9 @@ def test_the_refreshed_store_is_the_input_of_the_analyses(spark, tmp_path):
     assert values_of(clean, "league") == ["League"] * 3
     (from_pages,) = rows_of(clean.where("match_id = 'stub'"))
     assert (from_pages["possession_1"], from_pages["team_1_line_1"]) == (60, "6-5")
+    statistics = quality.team_season_statistics(spark, out)
+    corners = statistics.where("team = 'Home' AND stat_name = 'corner_kicks'")
+    assert values_of(corners, "mean_for", "mean_against") == [(7, 2)]
     assert values_of(betting.unpivot_markets(spark, out), "market", "line_value", "odds") == [
         ("above", 2.5, 1.5),
         ("below", 2.5, 2.5),

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from touchline.functions.outcomes import league_points
 from touchline.operators.groups import lookup, skew_join, top
 from touchline.operators.ordered import OrderedGroups
-from touchline.operators.teams import MATCH_ORDER, results, team_matches
-from touchline.schema import both_sides
+from touchline.operators.teams import MATCH_ORDER, opponents, own, results, team_matches
+from touchline.schema import PAGE_STATS, both_sides
 from touchline.scratch import materialize
 
 LEAGUE_SEASON = ("season", "league")
@@ -78,6 +78,28 @@ def team_records(matches: DataFrame, weight: Column | None = None) -> DataFrame:
     )
 
 
+def team_statistics(matches: DataFrame) -> DataFrame:
+    """Per team, league season and statistic, the means of its own and its opponents' known values.
+
+    Red cards are left empty when there were none, so they are always known.
+    """
+    values = {
+        f"{name}_{whose}": view(name + "_{}")
+        for name in PAGE_STATS
+        for whose, view in (("for", own), ("against", opponents))
+    }
+    summaries = (
+        F.expr(
+            f"struct('{name}' AS stat_name, count(*) AS played, count({name}_for) AS known_count,"
+            f" avg({name}_for) AS mean_for, avg({name}_against) AS mean_against)"
+        )
+        for name in PAGE_STATS
+    )
+    sides = team_matches(matches.fillna(0.0, both_sides("red_cards")), **values)
+    teams = sides.groupBy(*TEAM_SEASON).agg(F.array(*summaries).alias("summaries"))
+    return teams.select(*TEAM_SEASON, F.inline("summaries"))
+
+
 def add_records(first: DataFrame, second: DataFrame) -> DataFrame:
     """The sum of two ``team_records`` tables."""
     sums = (F.sum(name).alias(name) for name in RECORD)

@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import cleaning, crawl, extraction, logs, markets, quality
-from touchline.operators.groups import top
+from touchline.operators import (
+    cleaning,
+    crawl,
+    extraction,
+    leagues,
+    logs,
+    markets,
+    quality,
+    standings,
+)
+from touchline.operators.groups import skew_join, top
 from touchline.operators.season_files import pack_rating_lines
 from touchline.plans.inputs import (
     load_approved_removals,
@@ -14,7 +23,7 @@ from touchline.plans.inputs import (
     load_latest_pages,
 )
 from touchline.schema import EXTRA_STATS, KEPT_STATS, PRICES, SIDES, SPARSE_STATS, both_sides
-from touchline.scratch import materialize
+from touchline.scratch import cached, materialize, temporary_steps
 from touchline.sources.store import Outputs, replace_together
 from touchline.sources.tables import read_table, read_texts
 
@@ -32,12 +41,9 @@ def clean_matches(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     outputs = Outputs(spark, output_dir)
     kept = outputs.season_table("clean_matches")
-    replace_together(
-        {
-            kept: load_clean_matches(spark, input_dir),
-            outputs.table("rejected_matches"): rejected_matches(spark, input_dir),
-        }
-    )
+    with cached(load_current_rows(spark, input_dir)) as current:
+        kept.replace(cleaning.clean_rows(current, read_table(spark, input_dir, "league_aliases")))
+        outputs.table("rejected_matches").replace(cleaning.rejected_matches(current))
     return kept.read().drop("market_cells")
 
 
@@ -120,6 +126,55 @@ def repair_and_reaudit(
     return quality.compare_audits(load_current_rows(spark, input_dir), repaired)
 
 
+def team_season_statistics(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Average all sixteen statistics for and against each team, from the repaired store.
+
+    Writes ``repaired_matches``, and works from that table, which has corners and yellow cards.
+    """
+    repaired = _repair_store(spark, input_dir, Outputs(spark, output_dir))
+    matches = cleaning.clean_rows(repaired, read_table(spark, input_dir, "league_aliases"))
+    return standings.team_statistics(matches)
+
+
+def audit_line_prices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find the totals and handicap prices that contradict their match's other prices.
+
+    Writes the ids to fetch again to ``mispriced_ids``, one list per season.
+    """
+    findings = materialize(markets.contradicting_prices(load_clean_matches(spark, input_dir)))
+    ids = findings.select("season", "match_id").distinct()
+    Outputs(spark, output_dir).id_lists("mispriced_ids", "season").replace(ids)
+    return findings
+
+
+def audit_competitions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Separate the competitions that share a league name, and check each one's schedule.
+
+    Writes each match's competition to ``match_competitions``, the ids of matches whose pairing is
+    repeated to ``repeated_pairing_ids``, one list per season, and the returned ``competitions``.
+    """
+    outputs = Outputs(spark, output_dir)
+    with temporary_steps(spark):
+        matches = materialize(load_clean_matches(spark, input_dir, "match_id", *leagues.PAIRING))
+        paired = materialize(leagues.pairings(matches))
+        placed = outputs.save("match_competitions", skew_join(matches, paired, leagues.PAIRING))
+        repeated = placed.where("meetings > 1").select("season", "match_id")
+        outputs.id_lists("repeated_pairing_ids", "season").replace(repeated)
+        return outputs.save("competitions", leagues.audit_schedules(paired))
+
+
+def detect_league_renames(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spot leagues that changed their name, by the teams they kept, and check the alias table."""
+    matches = load_current_rows(spark, input_dir).where(cleaning.is_valid())
+    return leagues.league_renames(matches, read_table(spark, input_dir, "league_aliases"))
+
+
 def error_review_queue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each failed or doubtful match beside its competition, for a person to decide on."""
     return quality.review_queue(
