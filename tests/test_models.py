@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, raw_match, rows_of, values_of, write_tables
-from touchline.models import boosting, outcome_forest, preparation, selection, splits
+from touchline.models import boosting, goals, outcome_forest, selection, splits
 from touchline.models.boosting import BoostingSettings, OutcomeBooster
 from touchline.models.outcome_forest import ForestSettings
 from touchline.models.preparation import INPUTS, FeaturePreparation
@@ -81,7 +81,7 @@ def test_prepared_features_are_standard_on_train_rows(run):
     )
 
 
-def test_preparation_of_null_constant_and_unseen_values(spark, monkeypatch):
+def test_preparation_of_null_constant_and_unseen_values(spark):
     train = frame(
         spark,
         PRICED,
@@ -100,12 +100,28 @@ def test_preparation_of_null_constant_and_unseen_values(spark, monkeypatch):
     assert (seen.league_index, list(seen.features)) == (2, [0, 0, 0, 0, 0, 1])
     assert (unseen.league_index, list(unseen.features)) == (None, pytest.approx([1, 1, 0, 0, 0, 0]))
 
-    monkeypatch.setattr(preparation, "MAX_LEAGUE_INDICATORS", 2)
-    assert list(fitted.transform(new).orderBy("league").first().features) == [0, 0, 0, 1, 0]
     with pytest.raises(ValueError, match="no rows"):
         FeaturePreparation.fit(train.limit(0), SINGLE_PRICES)
 
 
+def test_each_of_many_leagues_has_its_own_sparse_indicator(spark, tmp_path):
+    rows = [(str(n), int(n % 300 == 256) * 9, 0, f"{n % 300:03d}", 1, 1, 1) for n in range(6000)]
+    schema = f"match_id string, goals_1 int, goals_2 int, {PRICED}"
+    model = goals.fit_goal_model(frame(spark, schema, rows), SINGLE_PRICES, inputs_per_split="all")
+    new = frame(spark, schema, [*rows[:300], ("x", 0, 0, "unseen", 1, 1, 1)])
+    *seen, unseen = model.preparation.transform(new).orderBy("league").collect()
+    assert [
+        (row.league_index, *row.features.indices) for row in seen
+    ] == [(n, 3 + n) for n in range(300)]
+    assert (unseen.league_index, unseen.features.size, *unseen.features.indices) == (None, 303)
+
+    model.save(Outputs(spark, tmp_path).folder("model"))
+    forecasts = values_of(model.score(new), "league", "pred_1")
+    assert [league for league, goals_1 in forecasts if goals_1 > 1] == ["256"]
+    loaded = MatchModel.load(spark, f"{tmp_path}/model")
+    assert values_of(loaded.score(new), "league", "pred_1") == forecasts
+
+
 def assert_useful_goal_forecasts(rows):
     train, test = rows[rows.split_name == "train"], rows[rows.split_name == "test"]
     assert len(test) > 1000
@@ -149,6 +165,50 @@ def test_the_full_forest_and_the_comparison_of_saved_models(spark, run, out, tab
         assert_same_rows(rescored.select(*own.columns), own)
 
 
+def test_feature_sets_are_compared_on_one_split(spark, run, out, table):
+    rows = run(modelling.compare_feature_sets)
+    counts = rows.groupby(["feature_set", "input_count"]).size().to_dict()
+    expected = [("base", 179), ("form", 245), ("form_formations", 257)]
+    assert counts == dict.fromkeys(expected, table.count())
+    assert set(rows.groupby("match_id").split_name.nunique()) == {1}
+    assert rows.groupby("feature_set").pred_1.sum().nunique() == 3
+    for _, own in rows.groupby("feature_set"):
+        assert_useful_goal_forecasts(own)
+
+    outputs = Outputs(spark, out)
+    assert outputs.table("feature_set_scores").read().count() == 3 * 7
+    extended = outputs.table("extended_model_table").read()
+    last_match = "array(p2_goals, p2_possession) || p2_stats"
+    assert extended.where(f"NOT avg_previous_1_team_2 <=> ({last_match})").isEmpty()
+    rescored = MatchModel.load(spark, f"{out}/goal_model_form").score(extended)
+    assert values_of(rescored, "pred_1") == sorted(rows.pred_1[rows.feature_set == "form"])
+
+
+def test_fixtures_are_forecast_from_played_matches_only(spark, tmp_path):
+    def priced(row_id: int, favourite: int, **columns) -> dict:
+        prices = {f"bet_{favourite}": 1.3, "bet_x": 4.0, f"bet_{3 - favourite}": 8.0}
+        return raw_match(row_id, score=(3, 0) if favourite == 1 else (0, 3), **prices) | columns
+
+    unplayed = {"goals_1": None, "goals_2": None}
+    fixtures = [priced(100, 1, match_date="01.03.2021 15:00", **unplayed)]
+    fixtures.append(priced(101, 2, match_date="02.03.2021 15:00", team_2="New", **unplayed))
+    others = [priced(102, 1, match_date="soon", **unplayed), priced(103, 1, goals_1=None)]
+    played = [priced(n, 1 + (n % 3 == 0)) for n in range(1, 94)]
+    tables = write_tables(tmp_path / "all", raw_matches=played + fixtures + others)
+    forecasts = modelling.forecast_unplayed_matches(spark, tables)
+    shown = (
+        "previous_id_1", "previous_id_2", "previous_points_1", "previous_ranking_2", "predicted"
+    )
+    assert values_of(forecasts, "match_id", *shown) == [
+        ("m100", "m93", "m93", 62 * 3, 2, 1),
+        ("m101", "m93", None, 62 * 3, None, 2),
+    ]
+
+    untrained = write_tables(tmp_path / "fixtures", raw_matches=fixtures)
+    forecasts = modelling.forecast_unplayed_matches(spark, untrained)
+    assert values_of(forecasts, "pred_1", "predicted") == [(None, None)] * 2
+
+
 def test_scoring_the_newest_season(run, table):
     truth = table.select("match_id", "season", "goals_team_1").toPandas()
     rows = run(modelling.score_with_saved_model).merge(truth)
@@ -198,7 +258,9 @@ def test_the_first_rounds_of_a_booster_equal_a_shorter_booster(spark):
         OutcomeBooster.fit(boosting.as_questions(prepared), BoostingSettings(rounds=n))
         for n in (5, 3)
     )
-    third_round = long.by_round(prepared).where("round_no = 3").select("match_id", "probabilities")
+    third_round = long.by_round(prepared, "match_id").where("round_no = 3").select(
+        "match_id", "probabilities"
+    )
     assert_same_rows(third_round, short.transform(prepared).select("match_id", "probabilities"))
 
 
@@ -226,10 +288,24 @@ def test_the_default_search_grids():
     assert outcome_forest.CANDIDATES[6] == ForestSettings(10, 5, 100)
 
 
-def test_leaves_grow_only_when_a_tree_would_not_fit_in_memory():
-    assert ForestSettings(None, 2, 100).leaf_rows(30_000) == 1
-    assert ForestSettings(None, 5, 100).leaf_rows(30_000) == 3
-    assert 10**10 / ForestSettings(None, 2, 100).leaf_rows(10**10) <= outcome_forest.MAX_LEAVES
+def test_a_search_bounds_the_fitted_rows_and_never_its_settings(spark, run, out, table):
+    candidates = [ForestSettings(None, split, 1) for split in (2, 5)]
+    classifiers = [settings.classifier() for settings in candidates]
+    assert [
+        (one.getMinInstancesPerNode(), one.getMaxBins()) for one in classifiers
+    ] == [(1, 32), (3, 32)]
+
+    rows = run(modelling.tune_outcome_forest, candidates=candidates, max_fit_rows=40)
+    assert set(rows.train_rows) == {splits.split_by_league(table).where(splits.IS_TRAIN).count()}
+    assert rows.picks.min() > 200
+    assert MatchModel.load(spark, f"{out}/outcome_forest").trees.stages[0].totalNumNodes < 2 * 40
+
+
+def test_a_draw_has_an_exact_size_and_is_repeatable(spark, tight_spark):
+    ids = [(str(n),) for n in range(200)]
+    drawn = values_of(splits.draw_at_most(frame(spark, "match_id string", ids), 30), "match_id")
+    again = splits.draw_at_most(frame(tight_spark, "match_id string", ids[::-1]), 30)
+    assert len(drawn) == 30 and values_of(again, "match_id") == drawn
 
 
 def test_cross_validation_rejects_overfitting_and_feeds_the_curve(run):
@@ -281,10 +357,17 @@ def test_inputs_are_weighed_against_noise_and_against_each_other():
     ]
 
 
+def test_the_league_is_assessed_as_one_input(table):
+    decisive = F.crc32("league") % 2
+    labels = {"goals_1": decisive * 3, "goals_2": F.lit(1), "winner": 2 - decisive}
+    best, *_ = selection.assess_inputs(table.withColumns(labels))
+    assert (best.feature, best.verdict) == ("league", "kept")
+
+
 def test_feature_selection_keeps_the_prices_and_loses_no_accuracy(spark, run, out):
     rows = run(modelling.select_features)
     kept = set(rows.feature[rows.verdict == "kept"])
-    assert sorted(rows.feature) == sorted(INPUTS)
+    assert sorted(rows.feature) == sorted([*INPUTS, "league"])
     assert {"bet_1", "bet_2"} & kept and len(kept) < len(INPUTS) / 2
     assert rows.mae_kept[0] < rows.mae_all[0] + 0.01
     assert rows.accuracy_kept[0] > rows.accuracy_all[0] - 0.03

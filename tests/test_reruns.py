@@ -15,7 +15,15 @@ from tests.helpers import (
     write_tables,
 )
 from tests.made_up_pages import fetch, odds_row, stats_page
-from touchline.plans import betting, collection, extraction, features, imputation, quality
+from touchline.plans import (
+    betting,
+    collection,
+    extraction,
+    features,
+    imputation,
+    modelling,
+    quality,
+)
 from touchline.sources.store import Outputs, Table
 
 # A made-up log entry.
@@ -258,3 +266,24 @@ def test_the_model_table_starts_from_the_saved_seasons(spark, tmp_path, out):
         ("m1", None, None),
         ("m2", 1, 0),
     ]
+
+
+def test_model_jobs_follow_newly_transformed_seasons(spark, tmp_path, out):
+    tables = write_tables(tmp_path, raw_matches=[raw_match(1), raw_match(2)])
+    for _ in range(2):
+        assert features.build_model_table(spark, tables, out).count() == 2
+    assert not Outputs(spark, out).table("model_table").superseded()
+    add_file(tmp_path, "raw_matches", [raw_match(3)])
+    features.transform_seasons(spark, tables, out)
+    assert modelling.prepare_features(spark, tables, out).count() == 3
+
+
+def test_merged_matches_keep_their_market_cells(spark, tmp_path, out, written):
+    cells = [{"cell_name": "bet_above_2.5", "odds": 1.9}]
+    tables = write_tables(
+        tmp_path,
+        raw_matches=[raw_match(1, market_cells=cells)],
+        refetched_rows=[{"fetch_id": 1, "match_id": "m1", "season": "s"}],
+    )
+    quality.merge_refetched(spark, tables, out)
+    assert written("merged_matches", "market_cells") == [cells]

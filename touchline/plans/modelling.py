@@ -1,6 +1,6 @@
 """Training, tuning and using the goal and outcome models.
 
-The jobs that need the model table reuse the one in their output folder, and build it if absent.
+The jobs that need the model table reuse the one in their output folder, unless it is stale.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,16 +14,24 @@ from touchline.concurrency import run_together
 from touchline.functions.outcomes import margin_label, match_outcome
 from touchline.models import boosting, goals, outcome_forest, selection, splits
 from touchline.models.boosting import BoostingSettings, OutcomeBooster
-from touchline.models.preparation import INPUTS, FeaturePreparation
-from touchline.models.splits import IS_TEST, IS_TRAIN
+from touchline.models.preparation import FORM_INPUTS, FORMATION_INPUTS, INPUTS, FeaturePreparation
+from touchline.models.splits import IS_TEST, IS_TRAIN, MAX_FIT_ROWS
 from touchline.models.training import MatchModel, training_rows
-from touchline.operators import evaluation, imputation
-from touchline.plans.features import build_model_table
-from touchline.plans.inputs import load_clean_matches
-from touchline.schema import HEADER, OUTCOMES, PRICES, SIDES, both_sides
+from touchline.operators import cleaning, evaluation, features, history, imputation
+from touchline.operators.selection import seasons_of, union_by_name
+from touchline.plans.features import build_model_table, transform_seasons
+from touchline.plans.inputs import load_clean_matches, load_current_rows
+from touchline.schema import HEADER, OUTCOMES, PRICES, SIDES, SINGLE_PRICES, both_sides
 from touchline.scratch import materialize
 from touchline.sources.literals import small_table
 from touchline.sources.store import Outputs
+from touchline.sources.tables import read_table
+
+FEATURE_SETS = {
+    "base": (*INPUTS,),
+    "form": (*INPUTS, *FORM_INPUTS),
+    "form_formations": (*INPUTS, *FORM_INPUTS, *FORMATION_INPUTS),
+}
 
 _IS_VALIDATION = "fold = 0"
 _IS_FITTED = "fold != 0"
@@ -36,14 +44,16 @@ _SEASON_FORECASTS = (
 )
 
 
-def _labelled_table(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataFrame:
-    """The model table with the labels ``goals_1``, ``goals_2`` and ``winner``."""
-    saved = outputs.table("model_table")
-    table = saved.read() if saved.exists() else build_model_table(spark, input_dir, outputs.path)
+def _with_labels(table: DataFrame) -> DataFrame:
+    """A model table with the labels ``goals_1``, ``goals_2`` and ``winner``."""
     labelled = table.withColumnsRenamed({f"goals_team_{side}": f"goals_{side}" for side in SIDES})
     return labelled.withColumn("winner", match_outcome(F.col("goals_1"), F.col("goals_2")))
 
 
+def _labelled_table(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataFrame:
+    return _with_labels(build_model_table(spark, input_dir, outputs.path))
+
+
 def _split_table(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataFrame:
     return materialize(splits.split_by_league(_labelled_table(spark, input_dir, outputs)))
 
@@ -59,7 +69,8 @@ def _folded_train_rows(table: DataFrame) -> DataFrame:
 
 def split_by_league(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the matches of every league at random, but repeatably, into 70% train and 30% test."""
-    return splits.split_by_league(load_clean_matches(spark, input_dir, "match_id", "league"))
+    matches = load_clean_matches(spark, input_dir, "match_id", "league")
+    return splits.split_by_league(materialize(matches))
 
 
 def prepare_features(
@@ -76,10 +87,17 @@ def _goal_forecasts(model: MatchModel, table: DataFrame) -> DataFrame:
     )
 
 
+def _comparison(test_forecasts: DataFrame) -> DataFrame:
+    """Each model's winner accuracy by confidence, beside its goal errors."""
+    errors = evaluation.regression_metrics(test_forecasts).select("model_name", "mae", "rmse", "r2")
+    accuracy = evaluation.accuracy_by_confidence(test_forecasts)
+    return accuracy.withColumnRenamed("forecasts", "test_rows").join(errors, "model_name")
+
+
 def goals_forest_odds_only(spark: SparkSession, input_dir: str) -> DataFrame:
     """Train the baseline, which forecasts both sides' goals from the three single prices alone."""
     table = materialize(
-        load_clean_matches(spark, input_dir, *HEADER, *PRICES)
+        materialize(load_clean_matches(spark, input_dir, *HEADER, *PRICES))
         .transform(imputation.derive_missing_odds)
         .transform(imputation.fill_odds_team_mean)
         .transform(splits.split_by_league)
@@ -120,12 +138,70 @@ def train_and_compare_goal_models(
             partial(train, "full", goals.fit_goal_model),
         ],
     )
-    forecasts = outputs.save("goal_forecasts", odds_only.unionByName(full))
-    errors = evaluation.regression_metrics(forecasts).select("model_name", "mae", "rmse", "r2")
-    accuracy = evaluation.accuracy_by_confidence(forecasts).withColumnRenamed(
-        "forecasts", "test_rows"
+    return _comparison(outputs.save("goal_forecasts", odds_only.unionByName(full)))
+
+
+def compare_feature_sets(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """See on the same held-out matches whether recent form and formations improve the goal model.
+
+    Writes ``extended_model_table``, a ``goal_model_<set>`` for each of the ``FEATURE_SETS``, their
+    test scores to ``feature_set_scores``, and the returned ``feature_set_forecasts``.
+    """
+    outputs = Outputs(spark, output_dir)
+    split = features.with_formation_groups(_split_table(spark, input_dir, outputs))
+    extended = features.with_recent_averages(split, outputs.table("transformed_seasons").read())
+    table = outputs.save("extended_model_table", extended)
+
+    def train(feature_set: str, inputs: Sequence[str]) -> DataFrame:
+        model = goals.fit_goal_model(table.where(IS_TRAIN), inputs)
+        model.save(outputs.folder(f"goal_model_{feature_set}"))
+        own = _goal_forecasts(model, table)
+        name, count = F.lit(feature_set).alias("feature_set"), F.lit(len(inputs)).alias(
+            "input_count"
+        )
+        return own.select(name, "match_id", count, *own.columns[1:])
+
+    trained = run_together(spark, [partial(train, *named) for named in FEATURE_SETS.items()])
+    forecasts = outputs.save("feature_set_forecasts", union_by_name(trained))
+    test = forecasts.where(IS_TEST).withColumnRenamed("feature_set", "model_name")
+    outputs.table("feature_set_scores").replace(_comparison(test))
+    return forecasts
+
+
+def forecast_unplayed_matches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast the stored matches that have no score yet, with a model of all played ones.
+
+    Writes ``transformed_seasons`` anew, and ``fixture_forecasts``. Without any played match the
+    forecasts are null.
+    """
+    outputs = Outputs(spark, output_dir)
+    header = ["match_id", "season", "kickoff", "league", *both_sides("team"), *SINGLE_PRICES]
+    aliases = read_table(spark, input_dir, "league_aliases")
+    fixtures = cleaning.fixtures(load_current_rows(spark, input_dir), aliases).select(*header)
+    transformed = transform_seasons(spark, input_dir, outputs.path)
+    table = materialize(
+        _with_labels(features.model_table(transformed, fixtures=materialize(fixtures)))
+    )
+
+    played, unplayed = table.where("winner IS NOT NULL"), table.where("winner IS NULL")
+    if played.isEmpty():
+        scored = unplayed.withColumns(dict.fromkeys(both_sides("pred"), F.lit(None).cast("double")))
+    else:
+        scored = goals.fit_goal_model(played).score(unplayed)
+    points = history.TOTALS.index("total_points")
+    forecasts = scored.selectExpr(
+        *header,
+        *both_sides("previous_id"),
+        *(f"p{side}_totals[{points}] AS previous_points_{side}" for side in SIDES),
+        *(f"p{side}_ranking AS previous_ranking_{side}" for side in SIDES),
+        *both_sides("pred"),
     )
-    return accuracy.join(errors, "model_name")
+    predicted = F.when(F.isnotnull("pred_1"), margin_label(F.col("pred_1"), F.col("pred_2")))
+    return outputs.save("fixture_forecasts", forecasts.withColumn("predicted", predicted))
 
 
 def score_with_saved_model(
@@ -138,7 +214,7 @@ def score_with_saved_model(
     """
     outputs = Outputs(spark, output_dir)
     table = _labelled_table(spark, input_dir, outputs)
-    seasons = goals.seasons_of(table)
+    seasons = seasons_of(table)
     if len(seasons) < 2:
         return small_table(spark, [], _SEASON_FORECASTS)
     is_newest = F.col("season") == seasons[-1]
@@ -185,17 +261,20 @@ def tune_boosting(
     input_dir: str,
     output_dir: str | None = None,
     candidates: Sequence[BoostingSettings] = boosting.CANDIDATES,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Choose the boosting settings by five-fold cross-validation, and test the winner.
 
-    Writes the results to ``boosting_candidates``, where ``boosting_curve`` finds them.
+    The search fits on a seeded draw of at most ``max_fit_rows`` train rows and validates on all of
+    them; the winner is refitted on all. Writes the results to ``boosting_candidates``, where
+    ``boosting_curve`` finds them.
     """
     outputs = Outputs(spark, output_dir)
     table = _split_table(spark, input_dir, outputs)
     train = _folded_train_rows(table)
     preparation = FeaturePreparation.fit(train)
     prepared = preparation.transform(train)
-    scores = boosting.cross_validate(prepared, candidates)
+    scores = boosting.cross_validate(prepared, candidates, max_fit_rows)
     best = scores.index(max(scores))
     winner = OutcomeBooster.fit(boosting.as_questions(prepared), candidates[best])
     train_rows = train.count()
@@ -245,19 +324,23 @@ def tune_outcome_forest(
     input_dir: str,
     output_dir: str | None = None,
     candidates: Sequence[outcome_forest.ForestSettings] = outcome_forest.CANDIDATES,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Rank outcome forests by their accuracy on winner picks, on a fifth of the train rows.
 
-    Saves the best one, with its feature preparation, as ``outcome_forest``.
+    A deep forest grows with its rows and is held by one process, so the forests are fitted on a
+    seeded draw of at most ``max_fit_rows`` of the other four fifths. Saves the best one, with its
+    feature preparation, as ``outcome_forest``.
     """
     outputs = Outputs(spark, output_dir)
     train = _folded_train_rows(_split_table(spark, input_dir, outputs))
     preparation = FeaturePreparation.fit(train)
-    prepared = preparation.transform(train)
+    drawn = splits.draw_at_most(train.where(_IS_FITTED), max_fit_rows)
     fitted, validation = (
-        training_rows(prepared.where(role), ["winner"]) for role in (_IS_FITTED, _IS_VALIDATION)
+        training_rows(preparation.transform(rows), ["winner"])
+        for rows in (drawn, train.where(_IS_VALIDATION))
     )
-    ranking, best = outcome_forest.compare_forests(fitted, validation, candidates)
+    ranking, best = outcome_forest.compare_forests(fitted, validation, train.count(), candidates)
     MatchModel(preparation, PipelineModel([best])).save(outputs.folder("outcome_forest"))
     return ranking
 
@@ -267,8 +350,8 @@ def select_features(
 ) -> DataFrame:
     """Sort the model table's inputs into useful, noisy, redundant and constant ones.
 
-    Returns one row per input. Every row also shows the validation scores of forests with all
-    inputs and with the kept ones; test rows are not used. Writes the verdicts to
+    Returns one row per input, the league being one. Every row also shows the validation scores of
+    forests with all inputs and with the kept ones; test rows are not used. Writes the verdicts to
     ``feature_verdicts``, and the table with only the kept inputs to ``selected_model_table``.
     """
     outputs = Outputs(spark, output_dir)
@@ -279,7 +362,7 @@ def select_features(
         spark,
         [
             partial(selection.assess_inputs, fitted),
-            partial(selection.validation_scores, fitted, validation, list(INPUTS)),
+            partial(selection.validation_scores, fitted, validation, selection.ALL_INPUTS),
         ],
     )
     kept = [row.feature for row in verdicts if row.verdict == "kept"]
@@ -287,7 +370,9 @@ def select_features(
 
     identity = ["match_id", "season", "league", "split_name", *both_sides("goals"), "winner"]
     outputs.table("selected_model_table").replace(
-        table.selectExpr(*identity, *(f"{INPUTS[name]} AS {name}" for name in kept))
+        table.selectExpr(
+            *identity, *(f"{INPUTS[name]} AS {name}" for name in kept if name in INPUTS)
+        )
     )
     scores = {
         f"{metric}_{inputs}": F.lit(row[metric]).cast("double")
