@@ -47,6 +47,14 @@ def test_the_article_and_nothing_else(layout):
     assert page_text(page).split("\n\n") == BLOCKS
 
 
+def test_the_lead_and_a_short_last_part_join_the_densest_part():
+    lead, *middle, last = (prose(n, 30) for n in range(10))
+    page = f"""<div><h1><a href="/">Site</a></h1>{LINKS}</div><div>{HEADLINE}<p>{lead}</p>
+        <div class="k7"><p>{"<p>".join(middle)}</div><div class="z2">{prose(11, 30)}</div>
+        <div class="k7"><p>{last}</div></div>"""
+    assert page_text(page).split("\n\n") == [BLOCKS[0], lead, *middle, last]
+
+
 def test_densities_worked_out_by_hand():
     body = html_tree.parse(f'<div><p>{"x" * 80}</p><p><a href="/">{"y" * 20}</a></p></div>')
     (box,) = body.elements

@@ -67,6 +67,14 @@ def _is_furniture(element: Element, body: Element) -> bool:
     return suspect and (element.tag == "header" or not wraps_page)
 
 
+def _are_twins(one: Element, other: Element) -> bool:
+    """Whether two containers are marked up as parts of the same kind."""
+    kind, other_kind = ((part.tag, part.attributes.get("class")) for part in (one, other))
+    return kind == other_kind and one.parent is other.parent and bool(
+        kind[1] or one.tag == "section"
+    )
+
+
 def _walk(root: Element, enter: Callable[[Element], bool]) -> Iterator[Element]:
     """The root and what is reached through elements that ``enter`` accepts, in page order."""
     waiting = [root]
@@ -103,9 +111,17 @@ class _Page:
         scope = next((element for element in main.lineage() if element.tag == "main"), self.body)
         dense = _walk(scope, lambda element: self.density.get(element, -1) >= self.threshold)
         parts = {self.best[element] for element in dense if element in self.best}
-        parts = {part for part in parts if self.sum[part] >= min_share * self.sum[main]}
+        large = min_share * self.sum[main]
+        parts = {part for part in parts if self.sum[part] >= large or _are_twins(part, main)}
+        return parts | self._opening(main)
+
+    def _opening(self, main: Element) -> set[Element]:
+        """The headline nearest to the main subtree, and the paragraphs that stand beside it."""
         story = next((element for element in main.lineage() if element.holds_headline), main)
-        return parts | {element for element in _walk(story, self.is_shown) if element.tag == "h1"}
+        shown = _walk(story, self.is_shown)
+        headlines = {one for one in shown if one.tag == "h1" and one.link_chars < one.chars}
+        beside = () if story is self.body else story.elements
+        return headlines | {element for element in beside if element.tag == "p"}
 
     def is_shown(self, element: Element) -> bool:
         """Whether an element is neither furniture nor a box of links below the threshold."""
@@ -133,17 +149,18 @@ class _Page:
             waiting += [*edge, *((child, wanted or node in selected) for child in children), *edge]
 
 
-def page_text(html: str, min_share: float = 0.3) -> str:
+def page_text(html: str, min_share: float = 0.4) -> str:
     """The main text of one page; see ``extract_main_text``."""
     page = _Page(html)
     return "\n\n".join(filter(None, page.blocks(page.selected(min_share))))
 
 
-def extract_main_text(pages: DataFrame, min_share: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_share: float = 0.4) -> DataFrame:
     """Add ``text``, the main text of the whole ``html``, and ``n_chars``, without a shuffle.
 
     If the maximum-sum subtree lies in an ``article`` element, that element is the text. Otherwise
-    its headline is added, and so are the other dense parts with at least ``min_share`` of its sum.
+    its headline is added, and so are the other dense parts that are siblings of the same class or
+    have at least ``min_share`` of its sum.
     Character references are decoded, white space and single ``br`` within a block become one space,
     and blocks are joined in page order by a blank line.
 
