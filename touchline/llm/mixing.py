@@ -41,7 +41,7 @@ def _draw(seed: int) -> Column:
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: by code point with null last, they take ``cycle`` in turn."""
     sources = materialize(docs.select(_source_key().alias("key")).distinct())
-    numbered = OrderedGroups.of(sources.withColumn("all", F.lit(0)), ["all"], ["key"])
+    numbered = OrderedGroups.of(sources, [], ["key"])
     weight = F.get(
         constant(list(cycle), "array<double>"), ((F.col("place") - 1) % len(cycle)).cast("int")
     )
