@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.selection import unused_name
 from touchline.scratch import materialize
 
 # Settings: no group this small is ever split, and no larger table is ever broadcast by `lookup`.
@@ -133,7 +134,8 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n:
     only ``n`` rows per input partition.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
+    name = unused_name(rows, "_place")
+    return rows.withColumn(name, place).where(f"{name} <= {n}").drop(name)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

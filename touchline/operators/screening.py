@@ -8,6 +8,8 @@ number of keys. Too many keys only let more rows through to the exact join that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.selection import unused_name
+
 # Setting: the words of a filter. At four keys per word, under 1% of the other rows get through.
 FILTER_WORDS = "spark.touchline.filterWords"
 _DEFAULT_WORDS = str(2**20)
@@ -25,7 +27,7 @@ def screen(rows: DataFrame, partners: DataFrame, key: str) -> tuple[DataFrame, D
     ``key`` must have the same type on both sides.
     """
     word = F.pmod(F.xxhash64(key), int(rows.sparkSession.conf.get(FILTER_WORDS, _DEFAULT_WORDS)))
-    index, bits = f"_{key}_word", f"_{key}_bits"
+    index, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
     bloom = partners.groupBy(word.alias(index)).agg(F.bit_or(_bits(key)).alias(bits))
     probed = rows.join(F.broadcast(bloom), word == F.col(index), "left")
     possible = F.col(bits).bitwiseAND(_bits(key)).eqNullSafe(_bits(key))

@@ -26,6 +26,13 @@ def column_group(
     ]
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """A name for a working column that is no part of any column's name, in any case."""
+    while any(name in column.lower() for column in table.columns):
+        name += "_"
+    return name
+
+
 def filter_odds_range(
     rows: DataFrame,
     column: str,
