@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import per_slice, text_slices
-from touchline.llm.columns import identity, text_bytes, unused_name, with_fields
+from touchline.llm.columns import identity, text_bytes, with_fields
 from touchline.operators.groups import GroupSizes, measure_groups, skew_join
 from touchline.operators.screening import screen
+from touchline.operators.selection import unused_name
 from touchline.scratch import materialize
 
 _CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.int64()}))

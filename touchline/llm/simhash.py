@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import constant
 from touchline.llm.batches import per_slice
-from touchline.llm.columns import identity, text_bytes, unused_name
+from touchline.llm.columns import identity, text_bytes
 from touchline.llm.components import LINKS, connected_components, spanning_links, stars
 from touchline.llm.tiles import read_tiles, tiled
 from touchline.operators.groups import measure_groups, skew_join, top
 from touchline.operators.screening import screen
+from touchline.operators.selection import unused_name
 from touchline.scratch import materialize
 
 _SEED = 42
