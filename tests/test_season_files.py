@@ -214,6 +214,7 @@ def as_loaded(row: dict) -> dict:
     loaded = {name: kept(row[name]) for name in row.keys() - {"row_id", "market_cells"}}
     for side in SIDES:
         loaded[f"team_{side}_lines"] = [loaded.pop(name) for name in line_columns(side)]
+    loaded["season"] = row["season"]
     return loaded | {"cell_names": names, "cell_odds": [last[name] for name in names]}
 
 

@@ -89,7 +89,9 @@ def merge_refetched(
     )
 
 
-def _repair_store(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataFrame:
+def _repair_store(
+    spark: SparkSession, input_dir: str, outputs: Outputs, missing_ok: bool = False
+) -> DataFrame:
     table = outputs.season_table("repaired_matches")
     store = quality.with_refetch_columns(load_current_rows(spark, input_dir))
     if table.exists():
@@ -98,7 +100,8 @@ def _repair_store(spark: SparkSession, input_dir: str, outputs: Outputs) -> Data
         store = top(
             store.unionByName(table.read().drop("change_kind")), ["match_id"], newest_first, 1
         )
-    fetched = quality.newest_fetched_values(read_table(spark, input_dir, "refetched_rows"))
+    refetched = read_table(spark, input_dir, "refetched_rows", missing_ok)
+    fetched = quality.newest_fetched_values(refetched)
     return table.replace(quality.upsert_matches(store, fetched)).read()
 
 
@@ -131,9 +134,10 @@ def team_season_statistics(
 ) -> DataFrame:
     """Average all sixteen statistics for and against each team, from the repaired store.
 
-    Writes ``repaired_matches``, and works from that table, which has corners and yellow cards.
+    Writes ``repaired_matches``, and works from that table, which has corners and yellow cards. A
+    store that has been refreshed already needs no ``refetched_rows``.
     """
-    repaired = _repair_store(spark, input_dir, Outputs(spark, output_dir))
+    repaired = _repair_store(spark, input_dir, Outputs(spark, output_dir), missing_ok=True)
     matches = cleaning.clean_rows(repaired, read_table(spark, input_dir, "league_aliases"))
     return standings.team_statistics(matches)
 
