@@ -181,7 +181,8 @@ def test_feature_sets_are_compared_on_one_split(spark, run, out, table):
     last_match = "array(p2_goals, p2_possession) || p2_stats"
     assert extended.where(f"NOT avg_previous_1_team_2 <=> ({last_match})").isEmpty()
     rescored = MatchModel.load(spark, f"{out}/goal_model_form").score(extended)
-    assert values_of(rescored, "pred_1") == sorted(rows.pred_1[rows.feature_set == "form"])
+    form = rows[rows.feature_set == "form"]
+    assert values_of(rescored, "match_id", "pred_1") == sorted(zip(form.match_id, form.pred_1))
 
 
 def test_fixtures_are_forecast_from_played_matches_only(spark, tmp_path):

@@ -46,11 +46,8 @@ def test_the_current_rows_are_found_once(spark, small_sample, job):
 
 def test_clean_and_rejected_matches_come_from_one_pass(spark, small_sample):
     plans = executed_plans(spark, lambda: JOBS["clean_matches"](spark, small_sample))
-    assert [
-        "InMemoryTableScan" in plan or "Scan In-memory" in plan
-        for plan in plans
-        if "row_id#" in plan
-    ] == [True] * 2
+    writes = [plan for plan in plans if "row_id#" in plan]
+    assert len(writes) == 2 and all("InMemoryTableScan" in plan for plan in writes)
 
 
 def test_ingestion_shuffles_no_html(spark, small_sample):

@@ -17,9 +17,8 @@ def _merge_roots(links: DataFrame) -> DataFrame:
     """Point each node, and all of its other roots, at its smallest root."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     joined = skew_join(links, smallest, ["node"], "inner")
-    return joined.selectExpr(
-        "if(root = smallest, node, root) AS node", "smallest AS root"
-    ).distinct()
+    pointed = joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return pointed.distinct()
 
 
 def _inspect(links: DataFrame) -> tuple[bool, GroupSizes]:

@@ -182,9 +182,8 @@ def backtest_odds_bands(
     outputs = Outputs(spark, output_dir)
     with temporary_steps(spark):
         matches = materialize(load_clean_matches(spark, input_dir, *_RESULT, *PRICES))
-        bets, seasons = _bets_within(
-            matches, price_bounds, market_names
-        ), selection.seasons_of(matches)
+        bets = _bets_within(matches, price_bounds, market_names)
+        seasons = selection.seasons_of(matches)
         chosen = backtests.choose_bands(
             bets, seasons[1:], market_names, run_percents, leagues_to_exclude, price_bands
         )

@@ -202,9 +202,8 @@ class Table(VersionedFolder):
             rows = rows.limit(0)
         if keys_of is not None:
             wanted = materialize(keys_of.select(*key).distinct())
-            count, touched = wanted.agg(
-                F.count("*"), F.collect_set(_bucket(key, buckets or 1))
-            ).first()
+            distinct_buckets = F.collect_set(_bucket(key, buckets or 1))
+            count, touched = wanted.agg(F.count("*"), distinct_buckets).first()
             rows = rows.where(F.col(_BUCKET).isin(touched)) if buckets else rows
             rows = lookup(rows, wanted, key, "semi", count)
         if key and len(commits) > 1:
