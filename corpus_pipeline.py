@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input> <output>
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder.
-All but the last return the columns that they were given; nulls, repeated rows and empty tables are
-handled as the operator that a stage calls describes.
+All but the last return the columns that they were given, whatever their names. Texts of any length
+are read whole, nulls in other columns are passed on, and no rows give no rows.
 """
 
 import argparse
@@ -23,7 +23,9 @@ from touchline.sources.tables import spread
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents and drop those that the model rejects.
 
-    Null and empty texts are scored like any other; without labels nothing is dropped.
+    Only the text counts, so repeated rows stay or go together and a null id doesn't matter. Null
+    and empty texts get the model's bias. A score of exactly 0.5 is rejected. Without usable labels
+    nothing is dropped.
     """
     model = toxicity.fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
@@ -32,8 +34,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated chunks of lines out of the texts, and bring ``n_chars`` up to date.
 
-    Every row stays, and a null text stays null. Texts that end up empty are near duplicates of each
-    other, and go in the next stage.
+    Every row stays, and null and empty texts stay as they are. A chunk stays in the document with
+    the smallest id, null last; rows with the same id and text are treated alike. Texts that end up
+    empty are near duplicates of each other, and go in the next stage.
     """
     cut = line_chunks.remove_repeated_chunks(
         docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -45,20 +48,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group; texts without a word form one group."""
+    """Keep exactly one row of each SimHash group, also if its rows are equal.
+
+    It is the one with the smallest id, null last. Null, empty and blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat, up to three times, each source's documents to reach its target weight.
 
-    Null is a source like any other.
+    Null is a source like any other, and null and empty texts weigh nothing. Rows with the same id
+    and text are taken equally often. A source without words is left out.
     """
     return mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the SentencePiece ids of every row, repeats included; null and empty texts have none."""
+    """Give ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` of every row, repeats included.
+
+    Null and empty texts have no ids, and a null id is passed on.
+    """
     return pieces.encode(docs, pieces.load_piece_model())
 
 

@@ -62,9 +62,8 @@ def test_without_usable_labels_nothing_is_toxic(spark):
 def test_held_out_documents_of_the_sample(spark, data_dir):
     tables = str(data_dir / "sf0.1")
     labels = queries.read_corpus_table(spark, tables, "labels")
-    rows = queries.toxicity_scores(spark, tables).where("held_out").join(
-        labels, "doc_id"
-    ).toPandas()
+    held_out = queries.toxicity_scores(spark, tables).where("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     assert rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= 0.5)).all()
     assert rows.predicted[rows.toxic == 1].mean() > 0.85
     assert rows.predicted[rows.toxic == 0].mean() < 0.01

@@ -137,9 +137,9 @@ def remove_repeated_chunks(
     spans_of = partial(chunk_spans, window=window, min_lines=min_lines, passage_words=passage_words)
     texts = docs.select(identity().alias("key"), text_bytes().alias("text"))
     cut = per_slice(
-        partial(_chunks, spans_of), F.col(
-            "text"
-        ), "array<struct<start int, end int, digest bigint>>"
+        partial(_chunks, spans_of),
+        F.col("text"),
+        "array<struct<start int, end int, digest bigint>>",
     )
     chunks = materialize(texts.select("key", F.inline(cut)).distinct())
 

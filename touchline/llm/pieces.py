@@ -172,9 +172,7 @@ def _encode_by_scan(docs: DataFrame, model: bytes, chunk_chars: int, fan_in: int
         .withColumn("doc_id", F.col("key.doc_id"))
     )
     checked = decode(encoded, model).withColumn("round_trip", identity() == F.col("key"))
-    return repeat_rows(
-        checked.select("doc_id", "ids", "round_trip", "count"), "count"
-    ).drop("count")
+    return repeat_rows(checked.drop("key", "text"), "count").drop("count")
 
 
 def _merge_unknown(model: bytes) -> Column:
