@@ -7,8 +7,6 @@ between other neighbours score minus infinity, so the same max-plus recursion se
 """
 
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +21,8 @@ _NO_PIECE = -1
 # A noncharacter: no piece contains it.
 _BARRIER = "\U0010ffff"
 _PAIR_SLOTS = 4_194_301
-_CHARS_AT_ONCE = 2**19
+_CHARS_AT_ONCE = 2**18
+_MEMORY_BYTES = 2**24
 
 
 class State(NamedTuple):
@@ -68,10 +67,13 @@ class Lattice:
         self._bytes = [piece for piece in np.flatnonzero(special).tolist() if model.is_byte(piece)]
         self._scores = np.array(model.get_score(everything))
         self._scores[self._unknown] = self._scores.min() - 10
-        self._merge_order = dict(zip(self._ids, self._scores[~special].tolist()))
         self._lengths = np.where(special, 1, list(map(len, self._pieces)))
         self.longest = int(self._lengths.max())
-        self._may_follow = lru_cache(2**19)(self._survives_merging)
+        # Bounded memories: pairs of pieces with a bit for their verdict, and solved stretches.
+        self._verdicts = np.full(_PAIR_SLOTS, np.iinfo(np.int64).max)
+        self._solved, self._paths = pa.array([], pa.large_binary()), pa.array(
+            [], pa.list_(pa.int32())
+        )
 
         # A trie, as an index of (parent, character) keys. A node is its key's position plus one.
         nodes = {"": 0}
@@ -84,67 +86,72 @@ class Lattice:
         pairs, _ = code_points([path[-2:] for path in nodes if len(path) > 1])
         self._inside_piece[_pair_slots(pairs)[::2]] = True
 
-    def _survives_merging(self, pair: int) -> bool:
-        previous, piece = divmod(pair, len(self._pieces))
-        if piece == self._unknown:
-            return True
-        wanted = [
-            self._pieces[one] for one in (previous, piece) if one not in (_NO_PIECE, self._unknown)
+    def _survive_merging(self, pairs: np.ndarray) -> list[bool]:
+        """Whether each pair of pieces, encoded between two barriers, comes out as itself."""
+        ids = np.stack(np.divmod(pairs, len(self._pieces)), axis=1).tolist()
+        wanted = [[one for one in pair if one not in (_NO_PIECE, self._unknown)] for pair in ids]
+        texts = [
+            "".join([_BARRIER, *map(self._pieces.__getitem__, pair), _BARRIER]) for pair in wanted
         ]
-        parts, order = list("".join(wanted)), self._merge_order
-        while merges := [
-            (order[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in order
-        ]:
-            at = -max(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == wanted
+        head, tail = len(self.model.encode(_BARRIER)), len(_BARRIER.encode()) if self._bytes else 1
+        encoded = self.model.encode(texts, num_threads=1)
+        return [found[head:-tail] == pair for found, pair in zip(encoded, wanted)]
 
     def _steps(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What it adds to a path's score to go on from each previous piece to each piece."""
         if self._unigram:
             return self._scores[pieces]
-        places, pairs = pd.factorize(previous.astype(np.int64) * len(self._pieces) + pieces)
-        return np.where(list(map(self._may_follow, pairs.tolist())), -1.0, -np.inf)[places]
+        pairs = previous * len(self._pieces) + pieces
+        remembered = self._verdicts[pairs % _PAIR_SLOTS]
+        if (missed := remembered >> 1 != pairs).any():
+            new, places = np.unique(pairs[missed], return_inverse=True)
+            verdicts = self._verdicts[new % _PAIR_SLOTS] = new << 1 | self._survive_merging(new)
+            remembered[missed] = verdicts[places]
+        return np.where(remembered & 1, -1.0, -np.inf)
 
     def _cuts(self, points: np.ndarray) -> np.ndarray:
         """Positions that every path passes, because no piece has their two neighbours in a row."""
         return np.flatnonzero(~self._inside_piece[_pair_slots(points)]) + 1
 
-    def _matches(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Row i, column k: the piece of k + 1 characters that ends with character i."""
-        matches = np.full((len(points), self.longest), _NO_PIECE, np.int32)
-        matches[:, 0] = self._unknown
-        at, limit = np.arange(len(points)), np.repeat(bounds[1:], np.diff(bounds))
-        nodes = np.zeros_like(at)
-        for column in range(self.longest):
+    def _matches(self, points: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last character and the id of every piece that occurs, the shorter pieces first."""
+        at, nodes, ends, found = np.arange(len(points)), np.zeros(len(points), np.int64), [], []
+        while len(at):
             nodes = self._edges.get_indexer(nodes << 21 | points[at]) + 1
             pieces = self._piece_at[nodes]
-            matches[at[pieces >= 0], column] = pieces[pieces >= 0]
-            going = (nodes > 0) & (at + 1 < limit)
-            at, limit, nodes = at[going] + 1, limit[going], nodes[going]
-        return matches
+            if not found:
+                pieces[pieces < 0] = self._unknown
+            ends.append(at[pieces >= 0])
+            found.append(pieces[pieces >= 0])
+            going = (nodes > 0) & (at + 1 < limits[at])
+            at, nodes = at[going] + 1, nodes[going]
+        return np.concatenate(ends), np.concatenate(found)
 
     def _forward(
         self, points: np.ndarray, bounds: np.ndarray, entered_from: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For every character of every stretch: the score and last piece of the best path to it."""
-        matches = self._matches(points, bounds)
-        best, last = np.zeros(len(points)), np.zeros(len(points), np.int32)
-        at, ends = bounds[:-1], bounds[1:]
-        for done in range(np.diff(bounds).max(initial=0)):
-            at, ends, entered_from = (values[at < ends] for values in (at, ends, entered_from))
-            options = matches[at, : done + 1]
-            rows, columns = np.nonzero(options >= 0)
-            origins, first = at[rows] - columns - 1, columns == done
-            previous = np.where(first, entered_from[rows], last[origins])
-            steps = self._steps(previous, options[rows, columns])
-            scores = np.full(options.shape, -np.inf)
-            scores[rows, columns] = np.where(first, 0, best[origins]) + steps
-            # Of equally good pieces, the longest wins.
-            chosen = np.arange(len(at)), options.shape[1] - 1 - scores[:, ::-1].argmax(axis=1)
-            best[at], last[at] = scores[chosen], options[chosen]
-            at = at + 1
-        return best, last
+        """For every character of every stretch: the score and last piece of the best path to it.
+
+        All stretches advance together, one character at a time.
+        """
+        size, stretches = len(points), np.repeat(np.arange(len(entered_from)), np.diff(bounds))
+        ends, pieces = self._matches(points, bounds[stretches + 1])
+        done = (np.arange(size) - bounds[stretches])[ends]
+        # The stretches' starting points are kept behind the characters.
+        lengths = self._lengths[pieces]
+        origins = np.where(lengths > done, size + stretches[ends], ends - lengths)
+        best = np.concatenate([np.full(size, -np.inf), np.zeros(len(entered_from))])
+        last = np.concatenate([np.full(size, _NO_PIECE), entered_from])
+
+        in_order = np.argsort(done.astype(np.min_scalar_type(done.max())), kind="stable")
+        for edges in np.split(in_order, np.cumsum(np.bincount(done))[:-1]):
+            origin, piece, end = origins[edges], pieces[edges], ends[edges]
+            scores = best[origin] + self._steps(last[origin], piece)
+            np.maximum.at(best, end, scores)
+            # Of equally good pieces the longest is assigned last, and wins.
+            wins = scores == best[end]
+            last[end[wins]] = piece[wins]
+        return best[:size], last[:size]
 
     def _trace_back(self, stretches: pa.Array) -> pa.Array:
         """The pieces on the best path through each UTF-32 stretch between two cuts."""
@@ -159,11 +166,24 @@ class Lattice:
 
         unknown = (last == self._unknown) & (counts > 0) & bool(self._bytes)
         counts[unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], points[unknown], "right")
-        ids = np.repeat(last, counts)
+        ids = np.repeat(last, counts).astype(np.int32)
         spelled = points[unknown].tobytes().decode("utf-32-le").encode()
         ids[np.repeat(unknown, counts)] = [self._bytes[byte] for byte in spelled]
         return pa.ListArray.from_arrays(bounds_of(counts)[bounds], ids)
 
+    def _solve(self, distinct: pa.Array) -> pa.Array:
+        """``_trace_back`` for the stretches that aren't remembered yet."""
+        places = pc.index_in(self._solved, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._solved) + np.arange(len(new))
+        parts = slices(pc.binary_length(new).to_numpy() // 4, _CHARS_AT_ONCE)
+        paths = pa.concat_arrays([self._paths, *(self._trace_back(new[part]) for part in parts)])
+        if self._solved.nbytes < _MEMORY_BYTES:
+            self._solved, self._paths = pa.concat_arrays([self._solved, new]), paths
+        return paths.take(rows)
+
     def best_paths(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each normalised text. A stretch between two cuts is solved only once."""
         points, bounds = code_points(texts)
@@ -173,15 +193,9 @@ class Lattice:
         buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(points)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         numbered = stretches.dictionary_encode()
-        distinct = numbered.dictionary
-        parts = slices(pc.binary_length(distinct).to_numpy() // 4, _CHARS_AT_ONCE)
-        solved = pa.chunked_array(
-            [self._trace_back(distinct[part]) for part in parts], pa.list_(pa.int32())
-        )
-        paths = solved.combine_chunks().take(numbered.indices)
-        return pa.ListArray.from_arrays(
-            paths.offsets.take(np.searchsorted(cuts, bounds)), paths.values
-        )
+        paths = self._solve(numbered.dictionary).take(numbered.indices)
+        firsts = paths.offsets.take(np.searchsorted(cuts, bounds))
+        return pa.ListArray.from_arrays(firsts, paths.values)
 
     def states(self, before: str, after: str) -> list[State]:
         """The ways in which a path can meet the boundary between two texts, in a fixed order."""
