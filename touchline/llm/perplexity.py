@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import bounds_of, slices, text_slices
 from touchline.llm.columns import text_bytes
-from touchline.operators.groups import lookup, shuffle_tasks
+from touchline.operators.groups import lookup
 from touchline.scratch import materialize
 
 # Bytes that UTF-8 never uses stand before and after every text.
@@ -161,7 +161,9 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
     sizes = materialize(texts.groupBy("language").agg(F.sum(F.length("text") + 100).alias("bytes")))
     languages, total = sizes.agg(F.count("*"), F.sum("bytes")).first()
-    even_share = max((total or 0) // shuffle_tasks(docs.sparkSession), _MIN_BLOCK_BYTES)
+    # Small blocks repeat fewer n-grams, so they are shrunk only as far as idle cores call for.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    even_share = max((total or 0) // cores, _MIN_BLOCK_BYTES)
     block = F.pmod(
         F.xxhash64("doc_id", "text"), F.ceil(F.col("bytes") / min(block_bytes, even_share))
     )
