@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import bounds_of, slices, text_slices
@@ -244,29 +244,17 @@ def judge_by_perplexity(
     a language like any other. Repeated rows and null ids count and are returned. Other columns are
     ignored, and no rows give no rows.
     """
-    scored = _bits_per_byte(docs, model, block_bytes)
-    scored = materialize(scored.withColumn("bits", F.when(F.col("n_bytes") > 0, F.col("bits"))))
-
-    language = Window.partitionBy("language")
-    reached = F.sum("copies").over(language.orderBy("bits")) / F.sum("copies").over(language)
-    cutoffs = (
-        scored.where("bits IS NOT NULL")
-        .groupBy("language", "bits")
-        .agg(F.sum("copies").alias("copies"))
-        .withColumn("reached", reached)
-        .where(F.col("reached") >= quantile)
-        .groupBy("language")
-        .agg(F.min("bits").alias("most_bits"))
+    scored = materialize(
+        _bits_per_byte(docs, model, block_bytes)
+        .withColumn("bits", F.when(F.col("n_bytes") > 0, F.col("bits")))
+        .withColumn("copies", F.expr("explode(sequence(1, copies))"))
     )
-    return (
-        lookup(scored, cutoffs, ["language"])
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        .selectExpr(
-            "doc_id",
-            "lang",
-            "bigint(n_bytes)",
-            "power(2, bits) AS perplexity",
-            "power(2, most_bits) AS cutoff",
-            "coalesce(bits <= most_bits, false) AS kept",
-        )
+    most_bits = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY bits) AS most_bits")
+    return lookup(scored, scored.groupBy("language").agg(most_bits), ["language"]).selectExpr(
+        "doc_id",
+        "lang",
+        "bigint(n_bytes)",
+        "power(2, bits) AS perplexity",
+        "power(2, most_bits) AS cutoff",
+        "coalesce(bits <= most_bits, false) AS kept",
     )
