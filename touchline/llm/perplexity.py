@@ -148,9 +148,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.table(batch[part])
             packed = pa.array(map(compressor.compress, rows["text"].to_pylist()), pa.binary())
             rows = rows.drop_columns("text").append_column("packed", packed)
-            merged = rows.group_by(
-                rows.column_names, use_threads=False
-            ).aggregate([([], "count_all")])
+            equal_rows = rows.group_by(rows.column_names, use_threads=False)
+            merged = equal_rows.aggregate([([], "count_all")])
             yield from merged.rename_columns({"count_all": "copies"}).to_batches()
 
 
@@ -167,10 +166,9 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     block = F.pmod(
         F.xxhash64("doc_id", "text"), F.ceil(F.col("bytes") / min(block_bytes, even_share))
     )
+    n_bytes = F.length("text").alias("n_bytes")
     dealt = lookup(texts, sizes, ["language"], table_rows=languages).select(
-        "language", block.alias("block"), "doc_id", "lang", F.length("text").alias(
-            "n_bytes"
-        ), "text"
+        "language", block.alias("block"), "doc_id", "lang", n_bytes, "text"
     )
     return dealt.mapInArrow(
         _pack, f"{dealt.drop('text').schema.toDDL()}, packed binary, copies bigint"
