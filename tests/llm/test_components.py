@@ -31,7 +31,7 @@ def test_chains_stars_and_cycles(scattered_spark):
     links = [*pairwise(range(100)), *pairwise([*range(100, 300), 100])]
     links += [(300, leaf) for leaf in range(301, 590)] + [(598, 599)] * 2
     given = [(max(ids[a], ids[b]), min(ids[a], ids[b])) for a, b in links]
-    found = components.connected_components(frame(scattered_spark, components.LINKS, given))
+    found = components.linked_groups(frame(scattered_spark, components.LINKS, given))
     expected = [pair for pair in zip(ids, smallest_ids(ids, links)) if pair[0] != pair[1]]
     assert values_of(found, "node", "root") == sorted(expected)
 

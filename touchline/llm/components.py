@@ -1,22 +1,18 @@
-"""Connected components of a graph of any size.
-
-Links are kept as rows ``(node, root)`` of bigints with ``root < node``. The goal is a forest of
-stars, in which every node but a component's smallest has one row, pointing at that smallest node.
-"""
+"""Reducing many links to few that connect the same nodes, inside tasks and across them."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.llm.batches import whole_groups
-from touchline.operators.groups import GroupSizes, skew_join
-from touchline.scratch import materialize
+from touchline.operators.components import connected_components
 
 LINKS = "node bigint, root bigint"
 
+_LINKS_AT_ONCE = 10**6
+
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Apply links between positions to ``labels``, each position's smallest known relative."""
@@ -51,57 +47,31 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([left, more_left]), np.concatenate([right, more_right])
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Bring each node's links together, and turn each task's links into stars."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _ in whole_groups(_large_batches(batches), ["node"]):
-            found = stars(batch["node"].to_numpy(), batch["root"].to_numpy())
-            yield pa.record_batch(list(found), names=["node", "root"])
-
-    return materialize(
-        links.repartition("node").sortWithinPartitions("node").mapInArrow(contract, LINKS)
-    )
-
-
-def _large_batches(
-    batches: Iterator[pa.RecordBatch], rows: int = 10**6
-) -> Iterator[pa.RecordBatch]:
+def _large_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= rows:
+        if sum(map(len, held)) >= _LINKS_AT_ONCE:
             yield pa.concat_batches(held)
             held = []
     if held:
         yield pa.concat_batches(held)
 
 
-def _inspect(links: DataFrame) -> tuple[bool, GroupSizes]:
-    """Whether the links are a forest of stars, and how many nodes share a root."""
-    ends = links.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (node, roots, followers)")
-    nodes = ends.groupBy("node").agg(
-        F.sum("roots").alias("roots"), F.sum("followers").alias("followers")
-    )
-    unsettled, total, largest = nodes.selectExpr(
-        "count_if(roots > 1 OR roots = 1 AND followers > 0)", "sum(followers)", "max(followers)"
-    ).first()
-    return not unsettled, GroupSizes.of(links.sparkSession, total, largest)
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, _ in whole_groups(_large_batches(batches), ["node"]):
+        found = stars(batch["node"].to_numpy(), batch["root"].to_numpy())
+        yield pa.record_batch(list(found), names=["node", "root"])
+
+
+def _merge_within_tasks(links: DataFrame) -> DataFrame:
+    together = links.distinct().repartition("node").sortWithinPartitions("node")
+    return together.mapInArrow(_contract, LINKS)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it can reach, for every linked node but the roots.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """The ``connected_components`` of bigint nodes, with every task merging all that it can see.
 
-    Every pass merges the roots that share a node and lets links skip to their root's root, so even
-    long chains need few passes. Links are shuffled by their larger end, never by a popular root,
-    and each pass is written to shared storage. Callers should reduce each task's links to
-    ``stars`` first, which leaves a node only a few links per task.
+    Callers reduce each task's links to ``stars`` first, which leaves a node only a few per task.
     """
-    links = _contract(links.select("node", "root"))
-    while True:
-        settled, sizes = _inspect(links)
-        if settled:
-            return links
-        onward = links.groupBy("node").agg(F.min("root").alias("next")).toDF("root", "next")
-        joined = skew_join(links, onward, ["root"], sizes=sizes)
-        links = _contract(joined.select("node", F.coalesce("next", "root").alias("root")))
+    return connected_components(links, _merge_within_tasks)

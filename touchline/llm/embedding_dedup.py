@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import bounds_of, slices
-from touchline.llm.components import connected_components, spanning_links, stars
+from touchline.llm.components import linked_groups, spanning_links, stars
 from touchline.llm.sampling import fetch_sample
 from touchline.llm.tiles import read_tiles, tiled
 from touchline.operators.groups import skew_join
@@ -184,7 +184,7 @@ def near_duplicate_vectors(
     )
 
     rooted = materialize(
-        nodes.join(connected_components(found.where("node != root")), "node", "left")
+        nodes.join(linked_groups(found.where("node != root")), "node", "left")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr(
             "digest",

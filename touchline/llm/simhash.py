@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import constant
 from touchline.llm.batches import per_slice
 from touchline.llm.columns import identity, text_bytes
-from touchline.llm.components import LINKS, connected_components, spanning_links, stars
+from touchline.llm.components import LINKS, linked_groups, spanning_links, stars
 from touchline.llm.tiles import read_tiles, tiled
 from touchline.operators.groups import measure_groups, skew_join, top
 from touchline.operators.screening import screen
@@ -150,7 +150,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_side:
 
     members = reduce(DataFrame.unionByName, (code.replicate(nodes) for code in codes))
     links = tiled(members, tile_side).mapInArrow(partial(_link_tiles, max_distance), LINKS)
-    rooted = nodes.join(connected_components(links), "node", "left")
+    rooted = nodes.join(linked_groups(links), "node", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
 
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
