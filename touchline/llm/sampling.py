@@ -28,7 +28,8 @@ def seeded_sample(rows: DataFrame, size: int, digest: Column, by: Sequence[str]
     share = (1.25 * size + 100) / F.col(count)
     likely = lookup(rows, sizes, groups, "inner").where(F.col(draw) < share * _DRAWS)
     distinct = likely.dropDuplicates([*groups, draw])
-    return top(distinct, groups, [draw], size).drop(draw, count, everything)
+    lowest = top(distinct, groups, [draw], size) if by else distinct.orderBy(draw).limit(size)
+    return lowest.drop(draw, count, everything)
 
 
 def fetch_sample(rows: DataFrame, size: int, digest: str) -> pa.Table:
