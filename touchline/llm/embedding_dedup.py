@@ -176,6 +176,7 @@ def near_duplicate_vectors(
         materialize(placed.select("node", "vector", "copies", "place.*"))
         .withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
         .withColumn("at_home", F.col("cell") == F.col("home"))
+        .withColumn("visits", F.when(F.col("at_home"), F.col("visits")))
     )
     found = materialize(
         tiled(members, tile_side).mapInArrow(
