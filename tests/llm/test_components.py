@@ -57,8 +57,9 @@ def test_recut_batches_hold_whole_groups(keys, batch_rows):
 
 
 def test_in_a_crowded_cell_every_host_meets_every_guest_once_in_a_small_tile(spark):
-    members = [(7, node, node < 150) for node in range(400)] + [(8, 1, False), (8, 200, True)]
-    dealt = tiles.tiled(frame(spark, "cell bigint, node bigint, at_home boolean", members), 50)
+    members = [(7, node, True) for node in range(400)] + [(7, node, False) for node in range(150)]
+    members += [(8, 1, True), (8, 200, True), (8, 200, False), (9, 1, True), (9, 2, True)]
+    dealt = tiles.tiled(frame(spark, "cell bigint, node bigint, guest boolean", members), 50)
     meetings = Counter()
     for batch, found in tiles.read_tiles(dealt.toArrow().to_batches()):
         nodes = batch["node"].to_pylist()

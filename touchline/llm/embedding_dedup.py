@@ -2,6 +2,10 @@
 
 This follows Abbas et al., "SemDeDup", 2023, but keeps the pairs that a cell border separates: a
 vector that lies near the border also visits the cell beyond it.
+
+The *core* of a cell are the vectors within half the threshold's angle of its centroid. They are all
+linked to each other, so they are compared only with the rest. A huge group of near copies is such a
+core, and costs no more than its size.
 """
 
 import math
@@ -14,15 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import bounds_of, slices
+from touchline.llm.columns import with_fields
 from touchline.llm.components import linked_groups, spanning_links, stars
 from touchline.llm.sampling import fetch_sample
 from touchline.llm.tiles import read_tiles, tiled
-from touchline.operators.groups import skew_join
+from touchline.operators.groups import lookup, skew_join
 from touchline.scratch import materialize
 
 _PRODUCTS_AT_ONCE = 2**22
 _FIT_ROWS_PER_CELL = 16
 _ITERATIONS = 10
+# Vectors are placed in single precision; this is the allowance for its rounding.
+_ROUNDING = 1e-4
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -44,9 +51,18 @@ def _blocks(n_vectors: int, centroids: np.ndarray) -> Iterator[slice]:
     return slices(np.full(n_vectors, sum(centroids.shape)), _PRODUCTS_AT_ONCE)
 
 
-def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
-    """Unit centroids for unit ``points`` in random order. An emptied cell keeps its centroid."""
-    centroids = points[:cells].copy()
+def spherical_kmeans(points: np.ndarray, cells: int, threshold: float) -> np.ndarray:
+    """Up to ``cells`` unit centroids for unit ``points`` in random order.
+
+    Of starting points whose cosine reaches ``threshold`` only the first is used, so that a group of
+    near copies is not shared out among many cells. An emptied cell keeps its centroid.
+    """
+    starts = points[:cells]
+    earliest = [
+        (starts[block] @ starts.T >= threshold - _ROUNDING).argmax(axis=1)
+        for block in _blocks(len(starts), starts)
+    ]
+    centroids = starts[np.concatenate(earliest) == np.arange(len(starts))]
     for _ in range(_ITERATIONS):
         sums = np.zeros_like(centroids)
         for block in _blocks(len(points), centroids):
@@ -56,27 +72,34 @@ def spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
-def _places(vectors: pa.ListArray, centroids: np.ndarray, reach: float) -> pa.StructArray:
-    """Each vector's nearest cell, and the others whose border is at most ``reach`` away."""
+def _places(
+    vectors: pa.ListArray, centroids: np.ndarray, threshold: float, deviations: float
+) -> pa.StructArray:
+    """Each vector's nearest cell, whether it is in its core, and the other cells that it visits."""
+    half_distance = math.sqrt(2 - 2 * threshold) / 2
+    reach = half_distance * min(1.0, deviations / math.sqrt(centroids.shape[1]))
     similarity = _unit(_matrix(vectors, centroids.shape[1])) @ centroids.T
     homes = similarity.argmax(axis=1)
     lead = similarity.max(axis=1, keepdims=True) - similarity
     spacing = np.sqrt(np.maximum(2 - 2 * centroids[homes] @ centroids.T, 0))
-    near = lead <= reach * spacing + 1e-6
+    near = lead <= reach * spacing + _ROUNDING
     near[np.arange(len(homes)), homes] = False
     rows, cells = np.nonzero(near)
     # Vectors of different lengths have no cosine, so every length gets cells of its own.
     first_cell = vectors.value_lengths().to_numpy().astype(np.int64) * len(centroids)
     visits = pa.ListArray.from_arrays(bounds_of(near.sum(axis=1)), first_cell[rows] + cells)
-    return pa.StructArray.from_arrays([pa.array(first_cell + homes), visits], ["home", "visits"])
+    core = similarity.max(axis=1) >= math.sqrt((1 + threshold) / 2) + _ROUNDING
+    return pa.StructArray.from_arrays(
+        [first_cell + homes, core, visits], ["home", "core", "visits"]
+    )
 
 
-def _place(centroids: np.ndarray, reach: float) -> Column:
-    @F.arrow_udf("home bigint, visits array<bigint>")
+def _place(centroids: np.ndarray, threshold: float, deviations: float) -> Column:
+    @F.arrow_udf("home bigint, core boolean, visits array<bigint>")
     def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             for block in _blocks(len(vectors), centroids):
-                yield _places(vectors[block], centroids, reach)
+                yield _places(vectors[block], centroids, threshold, deviations)
 
     return place("vector")
 
@@ -89,7 +112,11 @@ def _linked(hosts: pa.RecordBatch, guests: pa.RecordBatch, threshold: float) ->
     linked = left @ right.T / lengths >= threshold
 
     cell, homes = hosts["cell"][0].as_py(), guests["home"].to_numpy()
-    linked &= (homes != cell) | (hosts["node"].to_numpy()[:, None] < guests["node"].to_numpy())
+    # Outside the core, two vectors of this cell meet in both roles.
+    core = hosts["core"].to_numpy(zero_copy_only=False)[:, None]
+    linked &= core | (homes != cell) | (
+        hosts["node"].to_numpy()[:, None] < guests["node"].to_numpy()
+    )
     if linked.any():
         # Two vectors that visit each other's homes meet twice, and count in the lower cell.
         lower = np.unique(homes[(homes < cell) & linked.any(axis=0)])
@@ -117,7 +144,9 @@ def _link_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(list(np.concatenate(found, axis=1)), names=names)
 
 
-def _fit_centroids(nodes: DataFrame, cells: int | None, max_fit_rows: int, seed: int) -> np.ndarray:
+def _fit_centroids(
+    nodes: DataFrame, threshold: float, cells: int | None, max_fit_rows: int, seed: int
+) -> np.ndarray:
     count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return np.ones((1, 1), np.float32)
@@ -125,7 +154,24 @@ def _fit_centroids(nodes: DataFrame, cells: int | None, max_fit_rows: int, seed:
     sample = fetch_sample(drawn, max_fit_rows, "order")
     points = _unit(_matrix(sample["vector"].combine_chunks(), width))
     balanced = min(2 * math.isqrt(count), math.ceil(len(points) / _FIT_ROWS_PER_CELL))
-    return spherical_kmeans(points, cells or balanced)
+    return spherical_kmeans(points, cells or balanced, threshold)
+
+
+def _links(placed: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``links`` that add up to each node's group and link count."""
+    at_home = "if(core, array(false), array(false, true))"
+    members = (
+        placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
+        .withColumn("guest", F.expr(f"explode(if(cell = home, {at_home}, array(true)))"))
+        .withColumn("visits", F.when(~F.col("guest"), F.col("visits")))
+    )
+    compared = tiled(members, tile_side).mapInArrow(
+        partial(_link_tiles, threshold), "node bigint, root bigint, links bigint"
+    )
+    in_core = placed.where("core").select("node", "home", "copies")
+    cores = in_core.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    implied = lookup(in_core, cores, ["home"]).selectExpr("node", "root", "total - copies AS links")
+    return compared.unionByName(implied)
 
 
 def near_duplicate_vectors(
@@ -168,21 +214,11 @@ def near_duplicate_vectors(
         .withColumns({"digest": digest, "node": F.monotonically_increasing_id()})
     )
 
-    centroids = _fit_centroids(nodes, cells, max_fit_rows, seed)
-    half_distance = math.sqrt(2 - 2 * threshold) / 2
-    reach = half_distance * min(1.0, deviations / math.sqrt(centroids.shape[1]))
-    placed = nodes.select("node", "vector", "copies", _place(centroids, reach).alias("place"))
-    members = (
-        materialize(placed.select("node", "vector", "copies", "place.*"))
-        .withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
-        .withColumn("at_home", F.col("cell") == F.col("home"))
-        .withColumn("visits", F.when(F.col("at_home"), F.col("visits")))
-    )
-    found = materialize(
-        tiled(members, tile_side).mapInArrow(
-            partial(_link_tiles, threshold), "node bigint, root bigint, links bigint"
-        )
+    place = _place(
+        _fit_centroids(nodes, threshold, cells, max_fit_rows, seed), threshold, deviations
     )
+    placed = materialize(with_fields(nodes.select("node", "vector", "copies"), place))
+    found = materialize(_links(placed, threshold, tile_side))
 
     rooted = materialize(
         nodes.join(linked_groups(found.where("node != root")), "node", "left")

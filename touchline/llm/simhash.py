@@ -148,7 +148,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_side:
     )
     nodes = materialize(rows.groupBy("node").agg(F.min("key").alias("first")))
 
-    members = reduce(DataFrame.unionByName, (code.replicate(nodes) for code in codes))
+    copies = reduce(DataFrame.unionByName, (code.replicate(nodes) for code in codes))
+    roles = "explode(if(at_home, array(false, true), array(true))) AS guest"
+    members = copies.selectExpr("node", "cell", roles)
     links = tiled(members, tile_side).mapInArrow(partial(_link_tiles, max_distance), LINKS)
     rooted = nodes.join(linked_groups(links), "node", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))

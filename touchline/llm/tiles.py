@@ -1,8 +1,7 @@
 """Comparing items cell by cell, in tiles of bounded size.
 
-Every item is at home in a cell and may visit others. In each cell, the *hosts* (the items at home)
-meet the *guests* (all its items). A crowded cell is cut into a grid of tiles that go to different
-tasks, and every host still meets every guest exactly once.
+In each cell, the *hosts* meet the *guests*; an item may be both. A crowded cell is cut into a grid
+of tiles that go to different tasks, and every host still meets every guest exactly once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,24 +18,23 @@ _TILE = ("cell", "tile")
 
 
 def tiled(members: DataFrame, tile_side: int) -> DataFrame:
-    """Deal rows with ``cell``, ``node`` and ``at_home`` out to tiles, for ``read_tiles``.
+    """Deal rows with ``cell``, ``node`` and ``guest`` out to tiles, for ``read_tiles``.
 
     A tile has about ``tile_side`` hosts and as many guests at most. Other columns are carried
     along.
     """
     grids = members.groupBy("cell").agg(
-        F.ceil(F.count_if("at_home") / tile_side).alias("height"),
-        F.ceil(F.count("*") / tile_side).alias("width"),
+        F.ceil(F.count_if(~F.col("guest")) / tile_side).alias("height"),
+        F.ceil(F.count_if("guest") / tile_side).alias("width"),
     )
-    height, width = F.greatest("height", F.lit(1)), F.coalesce("width", F.lit(1))
+    height, width = F.greatest("height", F.lit(1)), F.greatest("width", F.lit(1))
     row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
     along_row = F.sequence(row * width, (row + 1) * width - 1)
     down_column = F.sequence(column, height * width - 1, width)
     return (
-        lookup(members, grids.where("width > 1"), ["cell"])
-        .withColumn("guest", F.expr("explode(if(at_home, array(false, true), array(true)))"))
+        lookup(members, grids.where("height > 1 OR width > 1"), ["cell"])
         .withColumn("tile", F.explode(F.when(F.col("guest"), down_column).otherwise(along_row)))
-        .drop("at_home", "height", "width")
+        .drop("height", "width")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "guest")
     )
