@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import line_chunks, mixing, pieces, simhash, toxicity
+from touchline.llm.batches import use_small_batches
 from touchline.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from touchline.scratch import temporary_steps
 from touchline.session import build_session
@@ -27,6 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     and empty texts get the model's bias. A score of exactly 0.5 is rejected. Without usable labels
     nothing is dropped.
     """
+    use_small_batches(spark)
     model = toxicity.fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
@@ -38,6 +40,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     the smallest id, null last; rows with the same id and text are treated alike. Texts that end up
     empty are near duplicates of each other, and go in the next stage.
     """
+    use_small_batches(spark)
     cut = line_chunks.remove_repeated_chunks(
         docs.select("doc_id", "text", F.struct("*").alias("row"))
     )
@@ -52,6 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     It is the one with the smallest id, null last. Null, empty and blank texts form one group.
     """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -69,6 +73,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no ids, and a null id is passed on.
     """
+    use_small_batches(spark)
     return pieces.encode(docs, pieces.load_piece_model())
 
 

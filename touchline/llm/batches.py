@@ -6,14 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SLICE_SIZE = 2**21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICE_SIZE = 2**20
 # Charged to every text, so that a slice of very short ones has a bounded number of rows too.
 _ROW_COST = 512
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless the user has chosen a size.
+
+    Spark's default batch of documents is tens of megabytes, and both sides hold copies of it
+    outside the heap. Plans run lazily, so the setting stays; no result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4000000")
+
+
 def slices(sizes: Sequence[int] | np.ndarray, budget: int = _SLICE_SIZE) -> Iterator[slice]:
     """Runs of items that, their first item aside, add up to less than ``budget``."""
     run = np.cumsum(sizes, dtype=np.int64) // budget
@@ -22,7 +33,7 @@ def slices(sizes: Sequence[int] | np.ndarray, budget: int = _SLICE_SIZE) -> Iter
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of about two megabytes of texts, none of which is null. No text is cut."""
+    """Runs of about a megabyte of texts, none of which is null. No text is cut."""
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_COST)
 
 
