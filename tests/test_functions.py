@@ -1,5 +1,6 @@
 """Hand-worked cases for the column expressions."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -118,6 +119,33 @@ def test_an_element_ends_at_its_own_end_tag_however_long_and_deep_it_is(check):
     )
 
 
+def test_patterns_pair_tags_exactly_as_the_walk_does(spark, monkeypatch):
+    # Broken markup that is made up for this test: stray, unclosed, crossed and quoted tags.
+    flaws = ["<div>", "</div>", "</DIV >", "<p>", "</b>", "<br>", "<div/>", "&", "&;", "<", "1 > 0"]
+    flaws += ['<i title="<b>x</b>">', "<!-- </div> -->", "<a&b>", "</a&b>"]
+    draw = random.Random(7)
+
+    def soup(depth: int) -> str:
+        if draw.random() < 0.12:
+            return draw.choice(flaws)
+        if depth == 0:
+            return f"w{draw.randrange(1000)}"
+        tag = draw.choice(["div", "div", "p", "b"])
+        inside = "".join(soup(draw.randrange(depth // 2, depth)) for _ in range(draw.randrange(4)))
+        return f'<{tag} class="c{depth}">{inside}</{tag}>'
+
+    pages = frame(spark, "id int, html string", [(n, soup(9) + soup(9)) for n in range(300)])
+
+    def texts() -> list:
+        found = markup.elements(markup.tidy("html"), markup.Marker(("div", "p", "b", "i")))
+        return sorted(pages.select("id", F.transform(found, markup.text)).collect())
+
+    by_patterns = texts()
+    monkeypatch.setattr(markup, "_PATTERN_PASSES", 0)
+    assert by_patterns == texts()
+    assert sum(len(found) for _, found in by_patterns) > 3000
+
+
 def test_formations_fall_into_three_groups(check):
     check(
         lineups.formation_group,

@@ -8,6 +8,7 @@ first ``<``, so that a search inside it finds only its descendants.
 import re
 from dataclasses import dataclass
 from html.entities import html5
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,10 +29,15 @@ _VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _PAIRED_TAG = rf"<(?!(?i:{_VOID}){_NAME_END})(/?[A-Za-z][^\s/>]*+)({_TAG_REST})"
 # A page is cut into pieces at "&;", and a piece's tag name ends at "&:". Neither can occur once
 # entities are decoded, because every ampersand then starts one of the escapes.
-_NUMBER_TAG = """(piece, place) -> named_struct(
+_INNERMOST_PAIR = r"&;([^/&][^&]*+)&:([^&]*+(?:&(?!;)[^&]*+)*+)&;/\1&:"
+# Most elements are shallow and well formed, and a pattern pairs them faster than the walk does.
+# It takes this many levels from the inside; the walk then pairs the rest, however deep.
+_PATTERN_PASSES = 4
+_NUMBER_TAG = f"""(piece, place) -> named_struct(
     'is_end', startswith(piece, '/'),
     'end_tag', if(startswith(piece, '/'), '<', '</e' || place || '></')
-        || lower(substring_index(piece, '&:', 1)) || '>',
+        || translate(substring_index(piece, '&:', 1), '{ascii_uppercase}', '{ascii_lowercase}')
+        || '>',
     'markup', '<' || replace(piece, '&:', if(startswith(piece, '/'), '', ' e' || place)))"""
 # `unclosed` is a stack of the end tags that are still due, the innermost first. An end tag closes
 # its element and all that are open inside it. A stray one closes nothing.
@@ -108,7 +114,10 @@ def _decode_after_ampersand(piece: Column) -> Column:
 
 
 def _pair_tags(page: Column) -> Column:
-    """Number the elements: ``<p>a<b>c</p>`` becomes ``<p e1>a<b e2>c</e2></b></e1></p>``."""
+    """Number the elements: ``<p>a<b>c</p>`` becomes ``<p e1>a<b e2>c</e2></b></e1></p>``.
+
+    An element's number differs from those of all elements inside it.
+    """
 
     def walk(unclosed: Column, so_far: Column) -> Column:
         return F.struct(unclosed.alias("unclosed"), so_far.alias("page"))
@@ -125,8 +134,10 @@ def _pair_tags(page: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.array_size(tags), F.lit(_TAGS_PER_RUN))
         return F.aggregate(firsts, walk(F.lit(""), F.lit("")), pass_run)["page"]
 
-    rooted = F.concat(F.lit("<page>"), page)
-    pieces = F.split(F.substr(F.regexp_replace(rooted, _PAIRED_TAG, "&;$1&:$2"), F.lit(3)), "&;")
+    marked = F.regexp_replace(page, _PAIRED_TAG, "&;$1&:$2")
+    for height in range(_PATTERN_PASSES):
+        marked = F.regexp_replace(marked, _INNERMOST_PAIR, f"<$1 e0{height}$2</e0{height}></$1")
+    pieces = F.split(F.concat(F.lit("page&:>"), marked), "&;")
     return bind(F.call_function("transform", pieces, F.expr(_NUMBER_TAG)), pass_all)
 
 
@@ -148,7 +159,8 @@ def elements(fragment: Column, marker: Marker) -> Column:
 def element(fragment: Column, *path: Marker) -> Column:
     """The first element with the first marker, in it the first with the next, and so on."""
     for marker in path:
-        fragment = F.get(elements(fragment, marker), 0)
+        first = F.regexp_extract(fragment, marker.pattern, 1)
+        fragment = bind(first, lambda found: F.when(found != "", found))
     return fragment
 
 
