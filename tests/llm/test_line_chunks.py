@@ -1,5 +1,7 @@
 """Repeated chunks of lines go, wherever they stand, and nothing else does."""
 
+from itertools import pairwise
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -28,14 +30,16 @@ def test_chunks_cover_the_text_and_survive_a_shift(seed, shift, min_lines):
 
 
 def brute_force(rows: list[tuple]) -> list[dict]:
-    """Goes through the documents in order, remembering the bytes of every chunk."""
+    """Goes through the documents in order, remembering every two lines that follow each other."""
     seen, result = set(), []
     for doc_id, text in sorted(rows):
-        kept = []
-        for chunk in chunks(text.split("\n")):
-            kept += [chunk] * (chunk not in seen)
-            seen.add(chunk)
-        result.append({"doc_id": doc_id, "text": b"\n".join(kept).decode()})
+        own, repeated = text.split("\n"), set()
+        for number, pair in enumerate(pairwise(own)):
+            if pair in seen:
+                repeated |= {number, number + 1}
+            seen.add(pair)
+        kept = (line for number, line in enumerate(own) if number not in repeated)
+        result.append({"doc_id": doc_id, "text": "\n".join(kept)})
     return result
 
 
@@ -46,7 +50,41 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(tight_spa
     assert_same_rows(result.select(["doc_id", "text"]).to_pylist(), brute_force(rows))
     first, *later = result.sort_by("doc_id").to_pylist()[:30]
     assert (first["text"], first["removed_chunks"]) == (rows[0][1], 0)
-    assert all(30 <= row["removed_lines"] <= 40 for row in later)
+    assert all(row["removed_lines"] == 40 for row in later)
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_passages_go_whole_whatever_surrounds_them(spark, min_lines):
+    passages = [lines(f"short {length}", length) for length in range(1, 9)]
+    passages.append([prose(f"wrapped {n}", 25) for n in range(3)])
+    rows, expected = [], []
+    for passage in passages:
+        for copy in range(21):
+            n = len(rows)
+            above, below = lines(f"above {n}", copy % 5), lines(f"below {n}", copy % 4)
+            goes = copy > 0 and len(passage) >= min_lines
+            rows.append((n, "\n".join(above + passage + below)))
+            text = "\n".join(above + below) if goes else rows[-1][1]
+            expected.append((n, text, int(goes), len(passage) * goes))
+    result = remove_repeated_chunks(documents(spark, rows), min_lines=min_lines)
+    assert values_of(result, "doc_id", "text", "removed_chunks", "removed_lines") == expected
+
+
+def test_overlapping_repeats_go_together_and_spare_their_own_original(spark):
+    longer = prose("longer", 51)
+    cases = [
+        (1, "a\nb", "a\nb", 0),
+        (2, "b\n\nc", "b\n\nc", 0),
+        (3, "x\na\nb\n\nc\ny", "x\ny", 4),
+        (4, f"d\n{longer}\ne", f"d\n{longer}\ne", 0),
+        (5, f"z\nd\n{longer}\ne", "z", 3),
+        (6, "f\nf\nf", "f\nf\nf", 0),
+        (7, "g\ng\ng\ng\ng", "g\ng", 3),
+        (8, "f\nf\nf", "", 3),
+    ]
+    result = remove_repeated_chunks(documents(spark, [case[:2] for case in cases]))
+    expected = [(doc_id, text, removed) for doc_id, _, text, removed in cases]
+    assert values_of(result, "doc_id", "text", "removed_lines") == expected
 
 
 def test_single_lines_blank_lines_and_odd_rows(spark):

@@ -1,8 +1,10 @@
 """Removing runs of lines that occur more than once in a corpus.
 
 Texts are cut into chunks of lines where a rolling hash over the line hashes has a local minimum. A
-boundary depends only on the lines around it, so a passage is cut alike wherever it stands. Only
-the chunks' hashes are counted; texts are shuffled only if they hold a repeated one.
+boundary depends only on the lines around it, so a passage is cut alike wherever it stands. Short
+passages and the ends of long ones don't lie between boundaries of their own, so every run of a
+chunk's least length counts as a chunk too. Only the chunks' hashes are counted; texts are shuffled
+only if they hold a repeated one.
 """
 
 from collections.abc import Iterator
@@ -37,13 +39,18 @@ def _rolling(hashes: list[int], window: int) -> Iterator[int]:
         yield state
 
 
+def _line_spans(text: bytes) -> list[tuple[int, int]]:
+    """The byte ranges of the lines that aren't blank."""
+    lines = text.split(b"\n")
+    starts = accumulate((len(line) + 1 for line in lines), initial=0)
+    return [(start, start + len(line)) for start, line in zip(starts, lines) if line.strip()]
+
+
 def chunk_spans(
     text: bytes, window: int, min_lines: int, passage_words: int | None
 ) -> list[tuple[int, int]]:
     """The byte ranges of a text's chunks. Blank lines neither start, end nor shape a chunk."""
-    lines = text.split(b"\n")
-    starts = accumulate((len(line) + 1 for line in lines), initial=0)
-    spans = [(start, start + len(line)) for start, line in zip(starts, lines) if line.strip()]
+    spans = _line_spans(text)
     rolled = list(_rolling([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in spans], window))
 
     reach = min_lines - 1
@@ -63,6 +70,15 @@ def chunk_spans(
     return chunks
 
 
+def candidate_spans(
+    text: bytes, window: int, min_lines: int, passage_words: int | None
+) -> list[tuple[int, int]]:
+    """The byte ranges of a text's chunks and of all its runs of ``min_lines`` lines, each once."""
+    spans = _line_spans(text)
+    runs = ((first[0], last[1]) for first, last in zip(spans, spans[min_lines - 1 :]))
+    return sorted({*runs, *chunk_spans(text, window, min_lines, passage_words)})
+
+
 def _chunks(spans_of, texts: pa.Array) -> pa.Array:
     def digested(text: bytes) -> list[tuple[int, int, int]]:
         return [(a, b, xxhash.xxh3_64_intdigest(text[a:b]) - 2**63) for a, b in spans_of(text)]
@@ -71,13 +87,17 @@ def _chunks(spans_of, texts: pa.Array) -> pa.Array:
 
 
 def _without(text: bytes, repeats: list[dict] | None) -> tuple[bytes, int, int]:
-    """The text without the repeats that equal their originals, and the chunks and lines it lost."""
+    """The text without the repeats that equal their originals, and the chunks and lines it lost.
+
+    Repeats that overlap go together, as one chunk.
+    """
     kept, position, lines = [], 0, 0
     for repeat in sorted(repeats or (), key=lambda repeat: (repeat["start"], -repeat["end"])):
         start, end = repeat["start"], repeat["end"]
-        if start >= position and text[start:end] == repeat["original"]:
-            kept.append(text[position:start])
-            lines += text.count(b"\n", start, end) + 1
+        if end > position and text[start:end] == repeat["original"]:
+            if start >= position:
+                kept.append(text[position:start])
+            lines += text.count(b"\n", max(start, position), end) + 1
             position = end + 1
     rest = b"".join(kept) + text[position:]
     return rest.removesuffix(b"\n") if position > len(text) else rest, len(kept), lines
@@ -91,7 +111,10 @@ def _rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 
 def _repeats(texts: DataFrame, chunks: DataFrame, sizes: GroupSizes) -> DataFrame:
-    """Per ``key``: the chunks whose hash came earlier, each with the bytes that it had there."""
+    """Per ``key``: the chunks whose hash came earlier, each with the bytes that it had there.
+
+    A chunk that overlaps its own first occurrence is left out, so that this one stays whole.
+    """
     place = F.struct("key", "start", "end")
     firsts = materialize(
         chunks.groupBy("digest")
@@ -110,7 +133,7 @@ def _repeats(texts: DataFrame, chunks: DataFrame, sizes: GroupSizes) -> DataFram
     )
     return (
         skew_join(chunks, originals, ["digest"], "inner")
-        .where(place != F.col("first"))
+        .where("key != first.key OR start > first.end")
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "end", "original")).alias("repeats"))
     )
@@ -122,11 +145,15 @@ def remove_repeated_chunks(
     """Remove from ``text`` every chunk of lines that is, byte for byte, a copy of an earlier one.
 
     The rolling hash covers ``window`` lines. Chunks have at least ``min_lines`` lines, and one less
-    than twice that on average; the lines of a passage outside its outermost boundaries stay. A line
-    of over ``passage_words`` words is an unwrapped paragraph and also counts as a chunk by itself,
-    unless that is None. Shorter lines are never removed alone. The first occurrence, by ``doc_id``
-    and then by position, always stays. Adds ``removed_chunks`` and ``removed_lines``, replacing
-    columns of those names; other columns and all rows are kept, though a text may become empty.
+    than twice that on average. Every run of ``min_lines`` lines is compared as well, so a repeated
+    passage of that many lines or more goes whole, whatever surrounds it. A line of over
+    ``passage_words`` words is an unwrapped paragraph and also counts as a chunk by itself, unless
+    that is None. Shorter lines are never removed alone. The first occurrence, by ``doc_id`` and
+    then by position, stays, but for parts of it that repeat something earlier still.
+
+    Adds ``removed_chunks``, in which overlapping chunks count as one, and ``removed_lines``,
+    replacing columns of those names; other columns and all rows are kept, though a text may become
+    empty.
 
     Null and empty texts stay as they are, and long ones are read whole. Null ids come last, and a
     hash of the text orders equal ids. Rows with the same id and text are one document listed twice,
@@ -134,7 +161,9 @@ def remove_repeated_chunks(
     """
     if window < 1 or min_lines < 2:
         raise ValueError("window must be at least 1 and min_lines at least 2")
-    spans_of = partial(chunk_spans, window=window, min_lines=min_lines, passage_words=passage_words)
+    spans_of = partial(
+        candidate_spans, window=window, min_lines=min_lines, passage_words=passage_words
+    )
     texts = docs.select(identity().alias("key"), text_bytes().alias("text"))
     cut = per_slice(
         partial(_chunks, spans_of),
