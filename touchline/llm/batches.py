@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_SIZE = 2**20
@@ -37,7 +38,9 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_COST)
 
 
-def per_slice(compute: Callable[[pa.Array], pa.Array], texts: Column, data_type: str) -> Column:
+def per_slice(
+    compute: Callable[[pa.Array], pa.Array], texts: Column, data_type: DataType | str
+) -> Column:
     """One value per text, computed for a slice of texts at a time."""
 
     @F.arrow_udf(data_type)
@@ -54,6 +57,13 @@ def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def byte_strings(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two bounds, without a copy."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' code points laid end to end, and the texts' bounds."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)

@@ -21,15 +21,17 @@ def seeded_sample(rows: DataFrame, size: int, digest: Column, by: Sequence[str]
     neither partitioning nor order. A count sets a filter that passes about as many rows as are
     wanted, so only those are shuffled. Rows with a null in ``by`` are left out.
     """
-    draw, count, everything = (unused_name(rows, name) for name in ("draw", "count", "everything"))
-    groups = list(by) or [everything]
-    rows = rows.withColumns({draw: F.pmod(digest, _DRAWS), everything: F.lit(0)})
-    sizes = rows.groupBy(*groups).agg(F.approx_count_distinct(draw, 0.02).alias(count))
-    share = (1.25 * size + 100) / F.col(count)
-    likely = lookup(rows, sizes, groups, "inner").where(F.col(draw) < share * _DRAWS)
-    distinct = likely.dropDuplicates([*groups, draw])
-    lowest = top(distinct, groups, [draw], size) if by else distinct.orderBy(draw).limit(size)
-    return lowest.drop(draw, count, everything)
+    draw, count = (unused_name(rows, name) for name in ("draw", "count"))
+    rows = rows.withColumn(draw, F.pmod(digest, _DRAWS))
+    sizes = rows.groupBy(*by).agg(F.approx_count_distinct(draw, 0.02).alias(count))
+    if by:
+        counted = lookup(rows, sizes, by, "inner")
+    else:
+        counted = rows.withColumn(count, F.lit(max(sizes.first()[count], 1)))
+    likely = counted.where(F.col(draw) < (1.25 * size + 100) / F.col(count) * _DRAWS)
+    distinct = likely.dropDuplicates([*by, draw])
+    lowest = top(distinct, by, [draw], size) if by else distinct.orderBy(draw).limit(size)
+    return lowest.drop(draw, count)
 
 
 def fetch_sample(rows: DataFrame, size: int, digest: str) -> pa.Table:
