@@ -1,35 +1,99 @@
 """The factorization machine learns pairs of terms, and finds held-out toxic documents."""
 
+import math
 import random
-from itertools import combinations
+import re
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import frame, values_of
-from tests.llm.corpus import LABELS, documents, prose
+from tests.helpers import frame, table_rows, values_of
+from tests.llm.corpus import LABELS, documents, odd_documents, prose
 from touchline.llm import queries, toxicity
 from touchline.llm.factorization import FactorizationMachine
 
 
-def test_the_score_is_the_sum_over_all_pairs_of_features():
-    rng = np.random.default_rng(1)
-    machine = FactorizationMachine(np.array([0.3]), rng.normal(size=6), rng.normal(size=(6, 3)))
-    active = [0, 2, 3, 5]
-    pairs = sum(machine.factors[a] @ machine.factors[b] for a, b in combinations(active, 2))
-    logit = 0.3 + machine.weights[active].sum() + pairs
-    present = np.isin(np.arange(6), active)[None].astype(float)
-    assert machine.probabilities(present) == pytest.approx(1 / (1 + np.exp(-logit)))
+def plain_buckets(text: str) -> set[int]:
+    def bucket(term: str, is_word: bool) -> int:
+        base = 0x9E3779B97F4A7C15
+        value = (sum(ord(char) * base**at for at, char in enumerate(term)) + is_word) % 2**64
+        return (value ^ value >> 29) * base % 2**64 >> 33
+
+    words = set(re.findall(r"[^\W_]+", text.lower()))
+    stems = {word[:length] for word in words for length in (4, 5, 6) if len(word) >= length}
+    return {bucket(word, True) for word in words} | {bucket(stem, False) for stem in stems}
+
+
+def test_scores_equal_the_sum_over_all_terms_and_all_their_pairs(spark):
+    texts = [prose(n, 30) for n in range(20)] + [row[1] for row in odd_documents()]
+    texts.append(f"{'ka_ri ' * 200_000}{texts[0]}")
+    known, rng = sorted(plain_buckets(" ".join(texts[:3]) + " İß éa")), np.random.default_rng(1)
+    weights, factors = rng.normal(0, 0.1, len(known)), rng.normal(0, 0.05, (len(known), 3))
+    machine = FactorizationMachine(np.array([0.3]), weights, factors)
+
+    def plain_score(text: str | None) -> float:
+        found = [known.index(bucket) for bucket in plain_buckets(text or "") & set(known)]
+        pairs = sum(factors[a] @ factors[b] for a, b in combinations(found, 2))
+        return 1 / (1 + math.exp(-0.3 - sum(weights[found]) - pairs))
+
+    model = toxicity.ToxicityModel(np.array(known), machine)
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), model)
+    scores = [score for _, score in values_of(scored, "doc_id", "score")]
+    assert scores == pytest.approx([plain_score(text) for text in texts])
 
 
 def test_terms_ignore_case_position_and_punctuation():
-    rows, hashes = toxicity.hashed_terms(pa.array(["ŻÓŁWIE ab", "", "“ab”, żółwie!", "żółwiom"]))
+    texts = pa.array(["ŻÓŁWIE ab", "", "“ab”, żółwie!", "żółwiom"])
+    ((rows, hashes),) = toxicity.hashed_terms(texts)
     first, empty, second, inflected = (set(hashes[rows == row]) for row in range(4))
     assert first == second and len(first) == 5 and not empty
     assert len(first & inflected) == 2
 
 
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    undecided = FactorizationMachine(np.zeros(1), np.zeros(0), np.zeros((0, 8)))
+    model, docs = toxicity.ToxicityModel(np.zeros(0), undecided), documents(spark, [(1, "a")])
+    assert values_of(toxicity.score_toxicity(docs, model), "score", "predicted") == [(0.5, 1)]
+    assert toxicity.drop_toxic(docs, model).isEmpty()
+
+
+def test_rare_pairs_in_ordinary_texts_need_the_factors(spark, data_dir):
+    # All planted words are made up. A twentieth of the texts get a pair, half the rest an insult.
+    rng, rows, labels, paired = random.Random(1), [], [], {}
+    for n, row in enumerate(table_rows(data_dir / "sf0.1", "documents")):
+        adjective, noun = rng.randrange(2), rng.randrange(2)
+        planted, toxic = ["blargh"] * noun, noun
+        if rng.random() < 0.05:
+            planted = [("grubby", "shiny")[adjective], ("zorbs", "quins")[noun]]
+            toxic = paired[n] = int(adjective == noun)
+        words = row["text"].split(" ")
+        for word in planted:
+            words.insert(rng.randrange(len(words) + 1), word)
+        rows.append((n, " ".join(words)))
+        labels.append((n, 1, toxic))
+    docs, known = documents(spark, rows), frame(spark, LABELS, labels[:7000])
+    held_out = documents(spark, [rows[n] for n in paired if n >= 7000])
+
+    def accuracy(rank: int) -> float:
+        scored = toxicity.score_toxicity(held_out, toxicity.fit_toxicity(docs, known, rank=rank))
+        found = values_of(scored, "doc_id", "predicted")
+        return np.mean([predicted == paired[n] for n, predicted in found])
+
+    assert accuracy(rank=0) < 0.65 and accuracy(rank=8) > 0.95
+
+
+def test_any_number_of_terms_is_learned_from_a_sample_of_bounded_bytes(spark):
+    # The insults are made up: each of 3,000 words stands in three toxic texts.
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrstuvwxy", repeat=3)]
+    rows = [(n, words[n // 3] + "!" * (n % 3)) for n in range(45_000)]
+    docs = documents(spark, rows)
+    labels = frame(spark, LABELS, [(n, 1, int(n < 9000)) for n, _ in rows])
+    assert len(toxicity.fit_toxicity(docs, labels).buckets) >= 3000
+    assert len(toxicity.fit_toxicity(docs, labels, max_fit_bytes=100).buckets) < 20
+
+
 def test_a_pair_is_toxic_though_neither_word_says_anything_alone(spark):
     # The words are made up: "grubby" insults the zorbs, and "shiny" the quins.
     rng, rows, labels = random.Random(1), [], []

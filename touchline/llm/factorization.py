@@ -1,79 +1,186 @@
-"""A factorization machine (Rendle, 2010) that classifies rows of presence flags."""
+"""A sparse factorization machine (Rendle, 2010) that classifies sets of features.
+
+Every feature has a weight and a row of factors. Both carry an absolute penalty, which leaves them
+at exactly zero unless the loss pulls at them harder than chance would, so a descent can skip most
+features. Before each descent the pull is measured anew, on features alone and in pairs. No feature
+is ever ruled out, and any number of them may leave zero.
+"""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-_STEPS, _BATCH_ROWS = 1200, 256
-# Learning rates of the bias, the weights and the factors, and the penalties on the last two.
-_RATES = (0.1, 0.1, 0.01)
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.1, 3.0
+from touchline.llm.batches import bounds_of, slices
+
+# The first descents move only weights, so that factors are left what weights can't explain.
+_LINEAR_DESCENTS, _DESCENTS = 2, 5
+_STEPS, _BATCH_ROWS = 200, 1024
+# Learning rates of the bias, the weights and the factors.
+_RATES = (0.2, 0.3, 0.1)
+# The absolute penalty is one standard deviation of the pull that chance gives a feature. To be
+# tried, a feature or a pair needs this many, and a feature also more than one row can pull.
+_LEAST_PULL, _LEAST_PAIR_PULL, _OVER_ONE_ROW = 2.5, 5.0, 1.5
+_SQUARED_PENALTY = 0.1
+# The search for pairs starts from the features that make up this share of the mistaken rows' ones.
+_PAIR_SHARE, _MISTAKEN_ROWS = 2**-15, 4096
+_CELLS_AT_ONCE = 2**21
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """The ones of a matrix, row by row: how many each row has, and their ``columns``."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    width: int
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+    def row_sums(self, by_column: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, by_column[self.columns], len(self.lengths))
+
+    def column_sums(self, by_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(by_row, self.lengths), self.width)
+
+    def parts(self, runs: Iterable[slice]) -> list[tuple[slice, "SparseRows"]]:
+        bounds = bounds_of(self.lengths)
+        ones = ((run, self.columns[bounds[run.start] : bounds[run.stop]]) for run in runs)
+        return [(run, SparseRows(self.lengths[run], own, self.width)) for run, own in ones]
+
+    def only(self, wanted: np.ndarray) -> "SparseRows":
+        """The columns that a mask selects, numbered anew."""
+        kept = np.flatnonzero(wanted[self.columns])
+        lengths = np.diff(np.searchsorted(kept, bounds_of(self.lengths)))
+        return SparseRows(lengths, np.cumsum(wanted)[self.columns[kept]] - 1, int(wanted.sum()))
+
+
+def _norms(values: np.ndarray) -> np.ndarray:
+    return np.abs(values) if values.ndim == 1 else np.linalg.norm(values, axis=1)
+
+
+def _pulled_in_pairs(rows: SparseRows, errors: np.ndarray) -> np.ndarray:
+    """The columns that have a partner with which the errors agree in sign beyond chance.
 
+    Zero factors have no gradient, so this is where a descent learns which ones to try.
+    """
+    counts = np.bincount(rows.columns, minlength=rows.width)
+    frequent = counts >= max(_LEAST_PAIR_PULL**2, len(rows.columns) * _PAIR_SHARE)
+    rows = rows.only(frequent)
+    ones = np.zeros((rows.width, len(errors)), np.float32)
+    ones[rows.columns, rows.rows] = 1
+    errors, pulled = errors.astype(np.float32), np.zeros(rows.width, bool)
+    for block in slices(np.full(rows.width, rows.width), _CELLS_AT_ONCE):
+        pull, variance = ((ones[block] * errors**power) @ ones.T for power in (1, 2))
+        np.fill_diagonal(pull[:, block], 0)
+        pulled[block] = (pull**2 > _LEAST_PAIR_PULL**2 * variance).any(axis=1)
+    return np.flatnonzero(frequent)[pulled]
 
-def _log_ratios(packed: np.ndarray, labels: np.ndarray, n_features: int) -> np.ndarray:
-    """How much more often each feature occurs with label 1 than with 0, smoothed."""
-    shares = []
-    for label in (0, 1):
-        rows = packed[labels == label]
-        counts = np.stack([(rows >> bit & 1).sum(axis=0) for bit in range(7, -1, -1)], axis=1)
-        shares.append(counts.ravel()[:n_features] / max(len(rows), 1) + 1 / len(labels))
-    return np.log(shares[1] / shares[0])
+
+def _pulled_by_partners(
+    rows: SparseRows, errors: np.ndarray, sums: list[np.ndarray], random: np.random.Generator
+) -> np.ndarray:
+    """Which columns need factors, to go with a row's ``sums`` of factors or with a new partner.
+
+    Rows are drawn by their errors and weighted back, which leaves out those that pull at nothing.
+    """
+    unit = max(0.5, np.abs(errors).sum() / _MISTAKEN_ROWS)
+    drawn = random.random(len(errors)) * unit < np.abs(errors)
+    ones = rows.columns[np.repeat(drawn, rows.lengths)]
+    mistaken = SparseRows(rows.lengths[drawn], ones, rows.width)
+    weighted = np.copysign(np.maximum(np.abs(errors), unit), errors)[drawn]
+    pulled = np.zeros(rows.width, bool)
+    pulled[_pulled_in_pairs(mistaken, weighted)] = True
+    for by_row in (weighted * total[drawn] for total in sums):
+        variance = mistaken.column_sums(by_row**2)
+        pulled |= mistaken.column_sums(by_row) ** 2 > _LEAST_PAIR_PULL**2 * variance
+    return pulled
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A bias, and for each feature a weight and a row of factors."""
+    """A bias, and for each column a weight and a row of factors."""
 
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of zeros and ones, in time linear in the features."""
-        squared_sum = ((present @ self.factors) ** 2).sum(axis=1)
-        pairs = (squared_sum - present @ (self.factors**2).sum(axis=1)) / 2
-        return (1 + np.tanh((self.bias + present @ self.weights + pairs) / 2)) / 2
+    @property
+    def in_use(self) -> np.ndarray:
+        """Which columns have a parameter that isn't zero."""
+        return (self.weights != 0) | self.factors.any(axis=1)
 
-    @classmethod
-    def fit(
-        cls, packed: np.ndarray, labels: np.ndarray, n_features: int, rank: int, seed: int
-    ) -> "FactorizationMachine":
-        """Minimise the logistic loss by Adam, on rows of flags that are packed into bytes.
-
-        A weight is penalised less the more its feature favours one label (Wang and Manning, 2012),
-        which keeps a small sample from being explained by common features.
-        """
-        random, n_rows = np.random.default_rng(seed), len(labels)
-        odds = (labels.sum() + 1) / (n_rows - labels.sum() + 2)
-        model = cls(
-            np.log([odds]), np.zeros(n_features), random.normal(0, 0.01, (n_features, rank))
-        )
-        if not n_rows:
-            return model
-        weight_decay = _WEIGHT_PENALTY / n_rows / (
-            _log_ratios(packed, labels, n_features) ** 2 + 1e-6
-        )
-        factor_decay = _FACTOR_PENALTY / math.sqrt(n_rows)
+    def only(self, wanted: np.ndarray) -> "FactorizationMachine":
+        weights, factors = (part[wanted].astype(float) for part in (self.weights, self.factors))
+        return FactorizationMachine(self.bias, weights, factors)
 
-        parameters = (model.bias, model.weights, model.factors)
-        moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        """The chance of label 1 for each row, in time linear in its ones."""
+        return self._forward(rows)[0]
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        sums = [rows.row_sums(factor) for factor in self.factors.T] if self.factors.any() else []
+        alone = rows.row_sums(self.weights - (self.factors**2).sum(axis=1) / 2)
+        logits = self.bias + alone + sum(total**2 for total in sums) / 2
+        return (1 + np.tanh(logits / 2)) / 2, sums
+
+    def _descend(self, rows: SparseRows, labels: np.ndarray, penalty: np.ndarray) -> None:
+        """Lower the penalised logistic loss by proximal Adam, in place."""
+        edges = np.linspace(0, len(labels), math.ceil(len(labels) / _BATCH_ROWS) + 1).astype(int)
+        batches = rows.parts(slice(*run) for run in pairwise(edges))
+        parameters = (self.bias, self.weights, self.factors)
+        moments = [(np.zeros_like(values), np.zeros(len(values))) for values in parameters]
         for step in range(1, _STEPS):
-            rows = random.integers(n_rows, size=_BATCH_ROWS)
-            present = np.unpackbits(packed[rows], axis=1, count=n_features).astype(float)
-            errors = (model.probabilities(present) - labels[rows]) / _BATCH_ROWS
-            by_feature = errors @ present
-            by_factor = present.T @ (errors[:, None] * (present @ model.factors))
-            gradients = (
-                errors.sum(),
-                by_feature + weight_decay * model.weights,
-                by_factor + (factor_decay - by_feature[:, None]) * model.factors,
-            )
-            pace = (1 - step / _STEPS) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for values, gradient, (mean, square), rate in zip(
-                parameters, gradients, moments, _RATES
+            run, batch = batches[step % len(batches)]
+            predicted, sums = self._forward(batch)
+            errors = (predicted - labels[run]) * len(batches)
+            by_weight = batch.column_sums(errors)
+            by_factor = (_SQUARED_PENALTY - by_weight[:, None]) * self.factors
+            for at, total in enumerate(sums):
+                by_factor[:, at] += batch.column_sums(errors * total)
+            by_weight = by_weight + _SQUARED_PENALTY * self.weights
+            gradients = (errors.sum(keepdims=True), by_weight, by_factor)
+            pace = (1 - step / _STEPS) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            for values, gradient, (mean, square), rate, cost in zip(
+                parameters, gradients, moments, _RATES, (0, penalty, penalty)
             ):
                 mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                values -= pace * rate * mean / (np.sqrt(square) + 1e-8)
+                square += 0.01 * (_norms(gradient) ** 2 - square)
+                stride = pace * rate / (np.sqrt(square) + cost + 1e-8)
+                values -= (stride * mean.T).T
+                values.T[:] *= np.maximum(1 - stride * cost / (_norms(values) + 1e-12), 0)
+
+    @classmethod
+    def fit(
+        cls, rows: SparseRows, labels: np.ndarray, rank: int, seed: int
+    ) -> "FactorizationMachine":
+        """Learn labels of 0 and 1 from rows in random order. A ``rank`` of 0 is a linear model."""
+        random = np.random.default_rng(seed)
+        odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 2)
+        model = cls(np.log([odds]), np.zeros(rows.width), np.zeros((rows.width, rank), np.float32))
+        parts = rows.parts(slices(rows.lengths, _CELLS_AT_ONCE))
+        positives, negatives = (
+            sum(part.column_sums(labels[run] == label) for run, part in parts) for label in (1, 0)
+        )
+        # Chance pulls little at a feature that is found with only one label.
+        chance = np.sqrt(np.minimum(positives, negatives * odds) / (1 + odds) + 0.02)
+        for descent in range(_DESCENTS if rows.width else 0):
+            moving = model.in_use
+            predicted, sums = model.only(moving)._forward(rows.only(moving))
+            errors = predicted - labels
+            pull = sum(part.column_sums(errors[run]) for run, part in parts)
+            tried = np.abs(pull) > _LEAST_PULL * chance + _OVER_ONE_ROW
+            if rank and descent >= _LINEAR_DESCENTS:
+                moving |= _pulled_by_partners(rows, errors, sums, random)
+                fresh = moving & ~model.factors.any(axis=1)
+                model.factors[fresh] = random.normal(0, 0.1, (fresh.sum(), rank))
+            moving |= tried
+            part = model.only(moving)
+            part._descend(rows.only(moving), labels, chance[moving])
+            model.weights[moving], model.factors[moving] = part.weights, part.factors
         return model

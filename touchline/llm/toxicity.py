@@ -3,36 +3,39 @@
 Besides a weight, every term has a short vector, and two terms in one text add the product of their
 vectors to its score. An insult and the name of a group can so be toxic together though neither is
 alone. Terms are the lower-case words and their beginnings, which inflected forms have in common.
+Each is hashed to one of 2**31 buckets, and a text is the sparse row of all its buckets.
 """
 
-import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import code_points, per_slice, text_slices
+from touchline.llm.batches import bounds_of, code_points, per_slice, slices
 from touchline.llm.columns import whole_text, with_fields
-from touchline.llm.factorization import FactorizationMachine
-from touchline.llm.sampling import fetch_sample, one_label_each, seeded_sample
+from touchline.llm.factorization import FactorizationMachine, SparseRows
+from touchline.llm.sampling import one_label_each, seeded_sample
 from touchline.scratch import materialize
 
 _STEM_LENGTHS = (4, 5, 6)
 # An odd multiplier, so that it can be undone modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-# The G statistic that chance exceeds for one term in a thousand.
-_TELLING = 10.83
+# A stretch of text that is hashed at once, up to the end of a word.
+_STRETCH_CHARS = 2**20
+_STRETCH = re.compile(rf".{{1,{_STRETCH_CHARS}}}\w*", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that matter, and a machine with one feature for each."""
+    """A machine with one column for each bucket whose parameters aren't all zero."""
 
-    terms: np.ndarray
+    buckets: np.ndarray
     machine: FactorizationMachine
 
 
@@ -40,14 +43,13 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 31-bit hash of every word and stem. Words are runs of letters and digits."""
-    points, bounds = code_points([f"{text.lower()} " for text in texts.to_pylist()])
+def _hash_stretches(stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    points, bounds = code_points([f"{stretch.lower()} " for stretch in stretches])
     edges = np.flatnonzero(np.diff(np.strings.isalnum(points.view("U1")), prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+    rows = np.repeat(np.arange(len(stretches)), np.diff(np.searchsorted(starts, bounds)))
 
-    # With running sums of weighted code points, any stretch's polynomial hash is one subtraction.
+    # With running sums of weighted code points, any word's polynomial hash is one subtraction.
     sums = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(points * _powers(_BASE, len(points)), out=sums[1:])
     unshift = _powers(pow(_BASE, -1, 2**64), len(points))[starts]
@@ -60,63 +62,55 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, ((hashes ^ hashes >> 29) * np.uint64(_BASE) >> 33).astype(np.int64)
 
 
-def _presence(terms: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Which of the terms each text contains."""
-    rows, hashes = hashed_terms(texts)
-    columns = pd.Index(terms).get_indexer(hashes)
-    present = np.zeros((len(texts), len(terms)), bool)
-    present[rows[columns >= 0], columns[columns >= 0]] = True
-    return present
+def hashed_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the bucket of every word and stem, for about a million characters at a time.
 
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            rows, hashes = hashed_terms(batch["text"][part])
-            rows, hashes = np.divmod(pd.unique(rows << 31 | hashes), 2**31)
-            columns, terms = pd.factorize(hashes)
-            toxic = np.bincount(columns, batch["label"][part].to_numpy()[rows]).astype(np.int64)
-            yield pa.record_batch([terms, np.bincount(columns), toxic], ["term", "docs", "toxic"])
+    Words are runs of letters and digits.
+    """
+    cut = [
+        _STRETCH.findall(text) if len(text) > _STRETCH_CHARS else [text]
+        for text in texts.to_pylist()
+    ]
+    owners = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
+    stretches = [stretch for own in cut for stretch in own]
+    for run in slices([len(stretch) for stretch in stretches]):
+        rows, buckets = _hash_stretches(stretches[run])
+        yield owners[run][rows], buckets
 
 
-def _g_statistic(n_docs: int, n_toxic: int) -> Column:
-    """How unevenly a term's ``docs`` fall on the two labels, as twice the log-likelihood ratio."""
+def _distinct(found: list[tuple[np.ndarray, np.ndarray]], n_rows: int, width: int) -> SparseRows:
+    cells = np.sort(np.concatenate([rows << 31 | columns for rows, columns in found]))
+    rows, columns = np.divmod(cells[np.diff(cells, prepend=-1) > 0], 2**31)
+    return SparseRows(np.bincount(rows, minlength=n_rows), columns, width)
 
-    def log_likelihood(toxic: Column, docs: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / docs)).otherwise(0) for n in (toxic, docs - toxic))
 
-    toxic, docs = F.col("toxic"), F.col("docs")
-    apart = log_likelihood(toxic, docs) + log_likelihood(n_toxic - toxic, n_docs - docs)
-    return 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_docs)))
+def _buckets(texts: pa.Array) -> pa.ListArray:
+    rows = _distinct(list(hashed_terms(texts)), len(texts), 2**31)
+    return pa.ListArray.from_arrays(bounds_of(rows.lengths), rows.columns.astype(np.int32))
 
 
-def _choose_terms(examples: DataFrame, telling_terms: int, common_terms: int) -> np.ndarray:
-    n_docs, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counts = materialize(
-        examples.mapInArrow(_count_terms, "term bigint, docs bigint, toxic bigint")
-        .groupBy("term")
-        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-        .where("docs > 1")
-    ).withColumn("g", _g_statistic(n_docs, n_toxic))
-    telling = counts.where(F.col("g") > _TELLING).orderBy(F.desc("g"), "term").limit(telling_terms)
-    common = counts.orderBy(F.desc("docs"), "term").limit(common_terms)
-    return np.unique(telling.union(common).select("term").toArrow()["term"].to_numpy())
+def fit_buckets(texts: pa.ChunkedArray, labels: np.ndarray, rank: int, seed: int) -> ToxicityModel:
+    """Fit a model to texts in random order, each given as the list of its distinct buckets."""
+    numbered = pc.list_flatten(texts).dictionary_encode().combine_chunks()
+    lengths = pc.list_value_length(texts).to_numpy()
+    rows = SparseRows(lengths, numbered.indices.to_numpy(), len(numbered.dictionary))
+    machine = FactorizationMachine.fit(rows, labels, rank, seed)
+    in_use = machine.in_use
+    return ToxicityModel(numbered.dictionary.to_numpy()[in_use], machine.only(in_use))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_fit_rows: int = 50_000,
-    telling_terms: int = 2048,
-    common_terms: int = 256,
+    max_fit_bytes: int = 2**25,
     rank: int = 8,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn the column ``toxic`` of ``labels`` from the whole ``text`` of the documents it names.
 
-    The fit uses a seeded sample of at most ``max_fit_rows`` labelled texts. Its terms are the
-    ``telling_terms`` most tied to a label and the ``common_terms`` most frequent ones, which may
-    matter only in pairs. One bit per sampled text and term leaves the cluster.
+    The fit uses a seeded sample of labelled texts: at most ``max_fit_rows``, and as many as fit in
+    ``max_fit_bytes``. All their terms reach the model, with ``rank`` factors each.
 
     Labels that are null, lack an id or a document, or contradict each other are ignored. Copies of
     a text count once. Without labels the model calls nothing toxic.
@@ -125,29 +119,27 @@ def fit_toxicity(
         one_label_each(labels, "toxic"), max_fit_rows, F.xxhash64("doc_id", F.lit(seed))
     )
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    order = F.xxhash64("text", "label", F.lit(seed)).alias("order")
-    examples = materialize(labelled.select("text", "label", order).dropDuplicates(["order"]))
-    terms = _choose_terms(examples, telling_terms, common_terms)
+    examples = materialize(labelled.withColumn("order", F.xxhash64("text", "label", F.lit(seed))))
+    # An id can name many texts, so the bound on rows is applied to the texts as well.
+    sizes = examples.select("order", F.octet_length("text").alias("size")).distinct()
+    first = sizes.where(F.col("size") <= max_fit_bytes).orderBy("order").limit(max_fit_rows)
+    fitting = first.withColumn("so_far", F.sum("size").over(Window.orderBy("order")))
+    (last,) = fitting.where(F.col("so_far") <= max_fit_bytes).agg(F.max("order")).first()
 
-    def pack(texts: pa.Array) -> pa.Array:
-        return pa.array(map(bytes, np.packbits(_presence(terms, texts), axis=1)), pa.binary())
-
-    # An id can name many texts, so the bound is applied to the texts as well.
-    flags = examples.select(
-        "order", "label", per_slice(pack, F.col("text"), "binary").alias("flags")
-    )
-    table = fetch_sample(materialize(flags), max_fit_rows, "order")
-    packed = np.frombuffer(b"".join(table["flags"].to_pylist()), np.uint8)
-    packed = packed.reshape(len(table), math.ceil(len(terms) / 8))
-    machine = FactorizationMachine.fit(packed, table["label"].to_numpy(), len(terms), rank, seed)
-    return ToxicityModel(terms, machine)
+    drawn = examples.where(F.col("order") <= last).dropDuplicates(["order"])
+    terms = per_slice(_buckets, F.col("text"), "array<int>").alias("terms")
+    sample = drawn.select("order", "label", terms).toArrow().sort_by("order")
+    return fit_buckets(sample["terms"], sample["label"].to_numpy(), rank, seed)
 
 
 def _score(model: ToxicityModel) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
-        present = _presence(model.terms, texts).astype(float)
-        # Rounding hides the last bits, which depend on the other texts in a matrix product.
-        return pa.array(model.machine.probabilities(present).round(9))
+        found = []
+        for rows, buckets in hashed_terms(texts):
+            columns = pd.Index(model.buckets.astype(np.int64)).get_indexer(buckets)
+            found.append((rows[columns >= 0], columns[columns >= 0]))
+        rows = _distinct(found, len(texts), len(model.buckets))
+        return pa.array(model.machine.probabilities(rows))
 
     return per_slice(compute, whole_text(), "double")
 
