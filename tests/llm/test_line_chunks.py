@@ -2,14 +2,13 @@
 
 from itertools import pairwise
 
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same_rows, values_of
+from tests.helpers import assert_same_rows, table_rows, values_of
 from tests.llm.corpus import documents, lines, odd_documents, prose
-from touchline.llm import line_chunks
+from touchline.llm import line_chunks, queries
 from touchline.llm.line_chunks import chunk_spans, remove_repeated_chunks
 
 PASSAGE = lines("shared", 40)
@@ -17,7 +16,7 @@ PASSAGE = lines("shared", 40)
 
 def chunks(text_lines: list[str], min_lines: int = 2) -> list[bytes]:
     text = "\n".join(text_lines).encode()
-    return [text[start:end] for start, end in chunk_spans(text, 2, min_lines, None)]
+    return [text[start:end] for start, end, _ in chunk_spans(text, 2, min_lines, None)]
 
 
 @given(st.integers(), st.integers(0, 9), st.integers(2, 4))
@@ -31,13 +30,12 @@ def test_chunks_cover_the_text_and_survive_a_shift(seed, shift, min_lines):
 
 def brute_force(rows: list[tuple]) -> list[dict]:
     """Goes through the documents in order, remembering every two lines that follow each other."""
-    seen, result = set(), []
+    firsts, result = {}, []
     for doc_id, text in sorted(rows):
         own, repeated = text.split("\n"), set()
         for number, pair in enumerate(pairwise(own)):
-            if pair in seen:
+            if firsts.setdefault(pair, (doc_id, number)) < (doc_id, number - 1):
                 repeated |= {number, number + 1}
-            seen.add(pair)
         kept = (line for number, line in enumerate(own) if number not in repeated)
         result.append({"doc_id": doc_id, "text": "\n".join(kept)})
     return result
@@ -53,6 +51,26 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(tight_spa
     assert all(row["removed_lines"] == 40 for row in later)
 
 
+def test_chunks_remove_most_of_a_passage_and_windows_only_its_ends(spark):
+    long_line = prose("a single line", 80)
+    texts = [[*lines(n, 2 + n), *PASSAGE, *lines(-n - 1, 3), long_line] for n in range(6)]
+    result = remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts))))
+    seen, expected = set(chunks(texts[0])), [(0, 0, 0)]
+    for n, text in enumerate(texts[1:], 1):
+        by_chunks = sum(chunk.count(b"\n") + 1 for chunk in chunks(text) if chunk in seen)
+        assert by_chunks >= 30
+        expected.append((n, by_chunks, 40 - by_chunks))
+        seen |= set(chunks(text))
+    assert values_of(result, "doc_id", "lines_by_chunks", "lines_by_windows") == expected
+
+
+def test_the_sample(spark, sample):
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(sample, "documents")]
+    assert all(line.strip() for _, text in rows for line in text.split("\n"))
+    found = queries.deduplicated_lines(spark, sample)
+    assert_same_rows(found.select("doc_id", "text"), brute_force(rows))
+
+
 @pytest.mark.parametrize("min_lines", [2, 3])
 def test_short_passages_go_whole_whatever_surrounds_them(spark, min_lines):
     passages = [lines(f"short {length}", length) for length in range(1, 9)]
@@ -100,18 +118,14 @@ def test_single_lines_blank_lines_and_odd_rows(spark):
         (7, "Menu", "Menu"),
         *((doc_id, text, text) for doc_id, text, *_ in odd_documents()),
     ]
-    result = remove_repeated_chunks(documents(spark, [case[:2] for case in cases]))
+    docs = documents(spark, [case[:2] for case in cases])
+    result = remove_repeated_chunks(docs, passage_words=50)
     expected = [{"doc_id": doc_id, "text": text} for doc_id, _, text in cases]
     assert_same_rows(result.select("doc_id", "text"), expected)
 
 
 def test_equal_hashes_of_different_bytes_remove_nothing(spark, monkeypatch):
-    def colliding(spans_of, texts):
-        spans = [[(*span, 0) for span in spans_of(text)] for text in texts.to_pylist()]
-        return pa.array(spans, chunk_type)
-
-    chunk_type = line_chunks._CHUNKS
-    monkeypatch.setattr(line_chunks, "_chunks", colliding)
+    monkeypatch.setattr(line_chunks, "_digest", lambda _: 0)
     result = remove_repeated_chunks(documents(spark, [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")]))
     assert values_of(result, "doc_id", "text") == [(1, "a\nb"), (2, "c\nd"), (3, "")]
 

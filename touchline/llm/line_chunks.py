@@ -1,10 +1,10 @@
 """Removing runs of lines that occur more than once in a corpus.
 
 Texts are cut into chunks of lines where a rolling hash over the line hashes has a local minimum. A
-boundary depends only on the lines around it, so a passage is cut alike wherever it stands. Short
-passages and the ends of long ones don't lie between boundaries of their own, so every run of a
-chunk's least length counts as a chunk too. Only the chunks' hashes are counted; texts are shuffled
-only if they hold a repeated one.
+boundary depends only on the lines around it, so a passage is cut alike wherever it stands. Chunks
+are matched first. Short passages and the ends of long ones don't lie between boundaries of their
+own, so what no repeated chunk covers is then matched in rolling *windows* of a chunk's least
+length. Only hashes are counted; texts are shuffled only if they hold a repeated one.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from touchline.llm.batches import per_slice, text_slices
 from touchline.llm.columns import identity, text_bytes, with_fields
@@ -23,10 +24,11 @@ from touchline.operators.screening import screen
 from touchline.operators.selection import unused_name
 from touchline.scratch import materialize
 
-_CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.int64()}))
-_REWRITTEN = pa.struct(
-    {"text": pa.binary(), "removed_chunks": pa.int64(), "removed_lines": pa.int64()}
-)
+_SPAN = {"start": pa.int32(), "end": pa.int32(), "digest": pa.int64()}
+_CHUNKS = pa.list_(pa.struct({**_SPAN, "windows": pa.list_(pa.struct(_SPAN))}))
+_REPEATS = "array<struct<start int, end int, is_chunk boolean, original binary>>"
+_COUNTS = ("removed_chunks", "removed_lines", "lines_by_chunks", "lines_by_windows")
+_REWRITTEN = pa.struct({"text": pa.binary(), **dict.fromkeys(_COUNTS, pa.int64())})
 # The modulus and base of the rolling hash.
 _PRIME, _BASE = 2**61 - 1, 0x1B873593CC9E2D51
 
@@ -46,55 +48,57 @@ def _line_spans(text: bytes) -> list[tuple[int, int]]:
     return [(start, start + len(line)) for start, line in zip(starts, lines) if line.strip()]
 
 
-def chunk_spans(
-    text: bytes, window: int, min_lines: int, passage_words: int | None
-) -> list[tuple[int, int]]:
-    """The byte ranges of a text's chunks. Blank lines neither start, end nor shape a chunk."""
-    spans = _line_spans(text)
+def _cuts(text: bytes, spans: list[tuple[int, int]], window: int, min_lines: int) -> list[int]:
+    """The lines that start a chunk, apart from the first."""
     rolled = list(_rolling([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in spans], window))
-
     reach = min_lines - 1
-    cuts = [
+    return [
         line + 1
         for line in range(reach, len(spans) - min_lines)
         if min(rolled[line - reach : line]) > rolled[line] <= min(rolled[line : line + min_lines])
     ]
+
+
+def chunk_spans(
+    text: bytes, window: int, min_lines: int, passage_words: int | None
+) -> list[tuple[int, int, list[tuple[int, int]]]]:
+    """The byte range of each chunk of a text, with those of the windows that start in it.
+
+    Blank lines neither start, end nor shape a chunk.
+    """
+    spans = _line_spans(text)
+    windows = [(first[0], last[1]) for first, last in zip(spans, spans[min_lines - 1 :])]
     chunks = [
-        (spans[first][0], spans[after - 1][1])
-        for first, after in pairwise([0, *cuts, len(spans)])
+        (spans[first][0], spans[after - 1][1], windows[first:after])
+        for first, after in pairwise([0, *_cuts(text, spans, window, min_lines), len(spans)])
         if after - first >= min_lines
     ]
     if passage_words is not None:
         words = (len(text[start:end].split(None, passage_words)) for start, end in spans)
-        chunks += [span for span, count in zip(spans, words) if count > passage_words]
+        chunks += [(*span, []) for span, count in zip(spans, words) if count > passage_words]
     return chunks
 
 
-def candidate_spans(
-    text: bytes, window: int, min_lines: int, passage_words: int | None
-) -> list[tuple[int, int]]:
-    """The byte ranges of a text's chunks and of all its runs of ``min_lines`` lines, each once."""
-    spans = _line_spans(text)
-    runs = ((first[0], last[1]) for first, last in zip(spans, spans[min_lines - 1 :]))
-    return sorted({*runs, *chunk_spans(text, window, min_lines, passage_words)})
+def _digest(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - 2**63
 
 
 def _chunks(spans_of, texts: pa.Array) -> pa.Array:
-    def digested(text: bytes) -> list[tuple[int, int, int]]:
-        return [(a, b, xxhash.xxh3_64_intdigest(text[a:b]) - 2**63) for a, b in spans_of(text)]
+    def digested(text: bytes) -> list[tuple]:
+        return [
+            (start, end, _digest(text[start:end]), [(a, b, _digest(text[a:b])) for a, b in windows])
+            for start, end, windows in spans_of(text)
+        ]
 
     return pa.array([digested(text) for text in texts.to_pylist()], _CHUNKS)
 
 
-def _without(text: bytes, repeats: list[dict] | None) -> tuple[bytes, int, int]:
-    """The text without the repeats that equal their originals, and the chunks and lines it lost.
-
-    Repeats that overlap go together, as one chunk.
-    """
+def _cut_out(text: bytes, repeats: list[dict]) -> tuple[bytes, int, int]:
+    """The text without sorted repeats, the runs that they form, and the lines of those."""
     kept, position, lines = [], 0, 0
-    for repeat in sorted(repeats or (), key=lambda repeat: (repeat["start"], -repeat["end"])):
+    for repeat in repeats:
         start, end = repeat["start"], repeat["end"]
-        if end > position and text[start:end] == repeat["original"]:
+        if end > position:
             if start >= position:
                 kept.append(text[position:start])
             lines += text.count(b"\n", max(start, position), end) + 1
@@ -103,6 +107,15 @@ def _without(text: bytes, repeats: list[dict] | None) -> tuple[bytes, int, int]:
     return rest.removesuffix(b"\n") if position > len(text) else rest, len(kept), lines
 
 
+def _without(text: bytes, repeats: list[dict] | None) -> tuple[bytes, int, int, int, int]:
+    """The text without the repeats that equal their originals, and the ``_COUNTS``."""
+    equal = [one for one in repeats or () if text[one["start"] : one["end"]] == one["original"]]
+    equal.sort(key=lambda repeat: (repeat["start"], -repeat["end"]))
+    rest, runs, lines = _cut_out(text, equal)
+    *_, by_chunks = _cut_out(text, [repeat for repeat in equal if repeat["is_chunk"]])
+    return rest, runs, lines, by_chunks, lines - by_chunks
+
+
 def _rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, repeats in batches:
         for part in text_slices(texts):
@@ -110,50 +123,66 @@ def _rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
             yield pa.array(list(rows), _REWRITTEN)
 
 
-def _repeats(texts: DataFrame, chunks: DataFrame, sizes: GroupSizes) -> DataFrame:
-    """Per ``key``: the chunks whose hash came earlier, each with the bytes that it had there.
+def _with_first(spans: DataFrame, how: str) -> DataFrame:
+    """Add ``first``, the earliest place with the same hash, to the spans that repeat it.
 
-    A chunk that overlaps its own first occurrence is left out, so that this one stays whole.
+    A span that overlaps its own first occurrence doesn't, so that this one stays whole.
     """
     place = F.struct("key", "start", "end")
     firsts = materialize(
-        chunks.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last")
-        .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list(F.struct("digest", "first")).alias("firsts"))
+        spans.groupBy("digest")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    sizes = GroupSizes.of(spans.sparkSession, spans.count(), firsts.agg(F.max("copies")).first()[0])
+    joined = skew_join(spans, firsts.drop("copies"), ["digest"], how, sizes)
+    repeats = F.expr("key != first.key OR start > first.end")
+    return joined.withColumn("first", F.when(repeats, F.col("first")))
+
+
+def _repeats(texts: DataFrame, chunks: DataFrame, sizes: GroupSizes) -> DataFrame:
+    """Per ``key``: the chunks and windows whose hash came earlier, with the bytes found there."""
+    chunks = materialize(_with_first(chunks, "left"))
+    uncovered = F.expr("filter(windows, window -> first IS NULL OR window.end > end)")
+    windows = _with_first(chunks.select("key", F.inline(uncovered)), "inner")
+    by_chunks, by_windows = (
+        spans.select("key", "start", "end", "first", F.lit(spans is chunks).alias("is_chunk"))
+        for spans in (chunks, windows)
     )
+    later = materialize(by_chunks.union(by_windows).where("first IS NOT NULL"))
+
+    firsts = materialize(later.groupBy("first.key").agg(F.collect_set("first").alias("firsts")))
     holders, _ = screen(texts, firsts, "key")
     original = F.expr("substring(text, first.start + 1, first.end - first.start) AS original")
-    originals = materialize(
+    originals = (
         skew_join(holders, firsts, ["key"], "inner", sizes)
-        .select("text", F.inline("firsts"))
-        .select("digest", "first", original)
+        .select("text", F.explode("firsts").alias("first"))
+        .select("first", original)
         .distinct()
     )
     return (
-        skew_join(chunks, originals, ["digest"], "inner")
-        .where("key != first.key OR start > first.end")
+        skew_join(later, originals, ["first"], "inner")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end", "original")).alias("repeats"))
+        .agg(F.collect_set(F.expr("struct(start, end, is_chunk, string(original))")).alias("all"))
+        .select("key", F.col("all").cast(_REPEATS))
     )
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, min_lines: int = 2, passage_words: int | None = 50
+    docs: DataFrame, window: int = 2, min_lines: int = 2, passage_words: int | None = None
 ) -> DataFrame:
     """Remove from ``text`` every chunk of lines that is, byte for byte, a copy of an earlier one.
 
     The rolling hash covers ``window`` lines. Chunks have at least ``min_lines`` lines, and one less
-    than twice that on average. Every run of ``min_lines`` lines is compared as well, so a repeated
-    passage of that many lines or more goes whole, whatever surrounds it. A line of over
-    ``passage_words`` words is an unwrapped paragraph and also counts as a chunk by itself, unless
-    that is None. Shorter lines are never removed alone. The first occurrence, by ``doc_id`` and
-    then by position, stays, but for parts of it that repeat something earlier still.
+    than twice that on average. The runs of ``min_lines`` lines that lie in no repeated chunk are
+    compared next, so a repeated passage of that many lines or more goes whole, whatever surrounds
+    it. A single line is never removed alone, unless it has over ``passage_words`` words. The first
+    occurrence, by ``doc_id`` and then by position, stays, but for parts of it that repeat
+    something earlier still.
 
-    Adds ``removed_chunks``, in which overlapping chunks count as one, and ``removed_lines``,
-    replacing columns of those names; other columns and all rows are kept, though a text may become
-    empty.
+    Adds ``removed_chunks``, in which overlapping ones count as one, and ``removed_lines``, the sum
+    of ``lines_by_chunks`` and ``lines_by_windows``. Columns of those names are replaced; other
+    columns and all rows are kept, though a text may become empty.
 
     Null and empty texts stay as they are, and long ones are read whole. Null ids come last, and a
     hash of the text orders equal ids. Rows with the same id and text are one document listed twice,
@@ -161,27 +190,20 @@ def remove_repeated_chunks(
     """
     if window < 1 or min_lines < 2:
         raise ValueError("window must be at least 1 and min_lines at least 2")
-    spans_of = partial(
-        candidate_spans, window=window, min_lines=min_lines, passage_words=passage_words
-    )
+    spans_of = partial(chunk_spans, window=window, min_lines=min_lines, passage_words=passage_words)
     texts = docs.select(identity().alias("key"), text_bytes().alias("text"))
-    cut = per_slice(
-        partial(_chunks, spans_of),
-        F.col("text"),
-        "array<struct<start int, end int, digest bigint>>",
-    )
-    chunks = materialize(texts.select("key", F.inline(cut)).distinct())
+    cut = per_slice(partial(_chunks, spans_of), F.col("text"), from_arrow_type(_CHUNKS))
+    chunks = materialize(texts.select("key", F.inline(cut)))
 
     sizes = measure_groups(docs, ["doc_id"])
     key, repeats, fields = (unused_name(docs, name) for name in ("key", "repeats", "rewritten"))
     found = materialize(_repeats(texts, chunks, sizes).toDF(key, repeats))
     suspects, others = screen(docs.withColumn(key, identity()), found, key)
 
-    rewrite = F.arrow_udf(_rewrite, "text binary, removed_chunks bigint, removed_lines bigint")
+    rewrite = F.arrow_udf(_rewrite, from_arrow_type(_REWRITTEN))
     joined = skew_join(suspects, found, [key], sizes=sizes)
     compared = joined.withColumn(fields, rewrite(text_bytes(), repeats))
     text = F.when(F.isnotnull("text"), F.col(fields).text.cast("string"))
     rewritten = with_fields(compared, F.col(fields).withField("text", text)).drop(repeats, fields)
-    nothing = F.lit(0).cast("bigint")
-    untouched = others.withColumns({"removed_chunks": nothing, "removed_lines": nothing})
+    untouched = others.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("bigint")))
     return untouched.unionByName(rewritten).drop(key)
