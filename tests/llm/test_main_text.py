@@ -15,7 +15,7 @@ from touchline.llm.main_text import page_text
 
 BLOCKS = ["The headline", prose(1, 60), "Short.", prose(2, 90), prose(3, 40)]
 HEADLINE, PARAGRAPHS = f"<h1>{BLOCKS[0]}</h1>", [f"<p>{block}</p>" for block in BLOCKS[1:]]
-BODY = "".join(PARAGRAPHS)
+TITLE, BODY = f"<h2>{BLOCKS[0]}</h2>", "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(8)) + "</ul>"
 CHATTER = "".join(f"<article><p>{prose(n, 150)}</p></article>" for n in range(10, 14))
 
@@ -37,6 +37,22 @@ LAYOUTS = {
         {"<br> <br>".join(BLOCKS[1:])}<tr><td><a href="/">Home</a></table></FORM>""",
     "bare": f"{HEADLINE}{BODY.replace('</p>', '')}",
     "deep": f"<div>{LINKS}</div>{'<div>' * 5000}{HEADLINE}{BODY}{'</span>' * 5000}",
+    "open comments": f'{LINKS}<article class="post comments-open">{TITLE}{BODY}</article>',
+    "all in a form": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div><div>{LINKS}</div></form>",
+    "sidebar wrapper": f"""{LINKS}{HEADLINE}<div class="content-sidebar-wrap"><div>{BODY}</div>
+        <div class="sidebar">{prose(5, 60)}</div></div>""",
+    "widget": f'{LINKS}<div class="widget">{TITLE}<div class="widget-content">{BODY}</div></div>',
+    "telling ids": f"""{LINKS}<article>{HEADLINE}<section id="related-work">{PARAGRAPHS[0]}
+        </section><section id="social-history">{PARAGRAPHS[1]}</section><section>{PARAGRAPHS[2]}
+        </section><section id="cookie-recipes">{PARAGRAPHS[3]}</section></article>""",
+    "classed heading": f"""{LINKS}<div>{HEADLINE}{PARAGRAPHS[0]}
+        <h2 class="section-header">{BLOCKS[2]}</h2>{"".join(PARAGRAPHS[2:])}</div>""",
+    "small parts": f"""{LINKS}<div>{HEADLINE}<blockquote>{BLOCKS[1]}</blockquote><h2>{BLOCKS[2]}
+        </h2><div class="a">{PARAGRAPHS[2]}</div><div class="b">{PARAGRAPHS[3]}</div></div>""",
+    "linked advert": f"""<article>{HEADLINE}{PARAGRAPHS[0]}<div class="x9">Try <a href="/buy">the
+        best soap in town</a></div>{"".join(PARAGRAPHS[1:])}</article>""",
+    "neutral comments": f"""{LINKS}<article>{HEADLINE}{BODY}<div class="c1">{CHATTER}</div>
+        </article><article class="c2"><p>{prose(8, 600)}</p></article>""",
 }
 
 
@@ -47,12 +63,57 @@ def test_the_article_and_nothing_else(layout):
     assert page_text(page).split("\n\n") == BLOCKS
 
 
-def test_the_lead_and_a_short_last_part_join_the_densest_part():
-    lead, *middle, last = (prose(n, 30) for n in range(10))
+def test_the_lead_a_short_last_part_and_all_between_join_the_densest_part():
+    lead, *middle, between, last = (prose(n, 30) for n in range(11))
     page = f"""<div><h1><a href="/">Site</a></h1>{LINKS}</div><div>{HEADLINE}<p>{lead}</p>
-        <div class="k7"><p>{"<p>".join(middle)}</div><div class="z2">{prose(11, 30)}</div>
-        <div class="k7"><p>{last}</div></div>"""
-    assert page_text(page).split("\n\n") == [BLOCKS[0], lead, *middle, last]
+        <div class="k7"><p>{"<p>".join(middle)}</div><div class="z2">{between}</div>
+        <div class="q4"><p>{last}</div></div>"""
+    assert page_text(page).split("\n\n") == [BLOCKS[0], lead, *middle, between, last]
+
+
+def test_density_alone_finds_an_article_that_nothing_declares(monkeypatch):
+    assert page_text(LAYOUTS["no hints"]).split("\n\n") == BLOCKS
+    monkeypatch.setattr(main_text, "composite_density", lambda element, body: 1.0)
+    assert page_text(LAYOUTS["no hints"]).split("\n\n") != BLOCKS
+
+
+# A tree is a list of subtrees, or a paragraph with so many plain and so many linked characters.
+TREES = st.recursive(
+    st.tuples(st.integers(1, 400), st.sampled_from([0, 0, 9, 300])),
+    lambda subtrees: st.lists(subtrees, min_size=1, max_size=4),
+)
+
+
+@given(st.lists(TREES, min_size=1, max_size=4))
+def test_the_main_subtree_and_the_threshold_against_a_search_of_all_subtrees(page):
+    def markup(tree) -> str:
+        if isinstance(tree, list):
+            return f"<div>{''.join(map(markup, tree))}</div>"
+        link = f"<a href=/>{'y' * tree[1]}</a>" if tree[1] else ""
+        return f"<p>{'x' * tree[0]}{link}</p>"
+
+    def density(tree) -> float:
+        own, whole = markup(tree), markup(page)
+        chars, links, tags = own.count("x") + own.count("y"), own.count("y"), own.count("</") - 1
+        page_share = max(whole.count("y"), 1) / (whole.count("x") + whole.count("y"))
+        base = math.log(chars / (chars - links) * links + page_share * chars + math.e)
+        rarity = chars / max(links, 1) * max(tags, 1) / max(own.count("<a"), 1)
+        return chars / max(tags, 1) * math.log(rarity) / math.log(base)
+
+    def sums(tree, lowest: float):
+        lowest = min(lowest, density(tree))
+        yield sum(map(density, tree)), lowest
+        for subtree in tree:
+            yield from sums(subtree, lowest) if isinstance(subtree, list) else ()
+
+    found, every = main_text.Page("".join(map(markup, page))), list(sums(page, math.inf))
+    assert found.sum[found.main] == pytest.approx(max(every)[0])
+    assert pytest.approx((found.sum[found.main], found.threshold)) in every
+
+
+def test_of_subtrees_with_equal_sums_the_earlier_wins():
+    page = "".join(f"<article><p>{word * 50}<p>{word * 50}</article>" for word in "ab")
+    assert page_text(page) == f"{'a' * 50}\n\n{'a' * 50}"
 
 
 def test_densities_worked_out_by_hand():

@@ -2,15 +2,18 @@
 
 An element's density is its characters per tag, scaled down by how much of it is links. Running
 text is a row of dense elements, so the element whose children's densities have the greatest sum
-holds the article. The lowest density between it and the body is the threshold for other parts.
+holds the article. The lowest density on its path to the body is the threshold. It decides which
+parts beside that path continue the text, and which boxes of links within the text go.
 
-Density can't tell an article from a long notice or comment. Parts that the markup itself declares
-as something else, by tag, role, class or id, therefore add nothing to a sum and are never output.
+Density alone tells text from menus, but not an article from a long notice or comment. The markup's
+own names for those therefore discount a sum, and keep a part out of the text. They never rule out
+the subtree that wins, or anything on its path.
 """
 
 import math
 import re
 from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,19 +23,30 @@ from touchline.llm.batches import per_slice
 from touchline.llm.columns import whole_text, with_fields
 from touchline.llm.html_tree import BLOCKS, CONTAINERS, Element, parse
 
-# Tags, ARIA roles, and words in a class or id that declare something other than the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
+# Tags, ARIA roles, and words in a class or id that declare prose other than the article.
+_ASIDE_KINDS = frozenset(
+    "alert alertdialog aside banner complementary contentinfo dialog footer header".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe widget""".split()
+_ASIDE_WORDS = frozenset(
+    """ad ads advert advertisement advertising adverts banner comment comments consent cookie
+    cookies footer gdpr header masthead modal newsletter notice popup promo replies reply sidebar
+    signup sponsor sponsored subscribe widget""".split()
+)
+# The same for controls, which density recognises unless they have few links.
+_CONTROL_KINDS = frozenset("button form menu nav navigation search".split())
+_CONTROL_WORDS = frozenset(
+    """breadcrumb breadcrumbs menu nav navbar navigation pagination related share sharing
+    social""".split()
+)
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# What remains of a sum inside an element that is declared as other prose beyond doubt.
+_DISCOUNT = 1 / 50
+# The doubt from which an element is no part of the text around it.
+_DOUBTED = 0.5
+# Classes such as "has-sidebar" or "comments-open" describe an element without saying what it is.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?:has|no|with|tag|category)[-_].+|.+[-_](?:open|closed|enabled|disabled)"
 )
-# Classes such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -48,31 +62,34 @@ def composite_density(element: Element, body: Element) -> float:
     return chars / tags * math.log(rarity, math.log(link_weight + page_links + math.e))
 
 
-def _is_furniture(element: Element, body: Element) -> bool:
+def _declared(element: Element, kinds: frozenset[str], vocabulary: frozenset[str]) -> float:
+    """How surely markup declares an element: 1 by tag or role, else the share of a name's words."""
+    attributes, share = element.attributes, 0.0
+    if not kinds.isdisjoint((element.tag, attributes.get("role"))):
+        return 1.0
+    for attribute in ("class", "id") if element.tag not in _HEADINGS else ():
+        for name in attributes.get(attribute, "").split():
+            known = [word.lower() in vocabulary for word in _NAME_WORD.findall(name)] or [False]
+            # A section's id tends to be its title, which only the last word classifies.
+            is_title = (element.tag, attribute) == ("section", "id") and not known[-1]
+            if not is_title and not _DESCRIPTIVE_NAME.fullmatch(name):
+                share = max(share, sum(known) / len(known))
+    return share
+
+
+def _doubt(element: Element, has_headed_article: bool) -> float:
+    """How surely an element is prose other than the article, from 0 to 1."""
     attributes = element.attributes
-    if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
-        return True
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
+        return 1.0
     if _HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if "header" in (element.tag, *words):
-        suspect = not (element.in_article and element.holds_headline)
-    else:
-        suspect = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-    # A form or a layout box may just as well wrap the whole page.
-    wraps_page = element.holds_main or element.holds_headline and 2 * element.chars > body.chars
-    return suspect and (element.tag == "header" or not wraps_page)
-
-
-def _are_twins(one: Element, other: Element) -> bool:
-    """Whether two containers are marked up as parts of the same kind."""
-    kind, other_kind = ((part.tag, part.attributes.get("class")) for part in (one, other))
-    return kind == other_kind and one.parent is other.parent and bool(
-        kind[1] or one.tag == "section"
-    )
+        return 1.0
+    if element.holds_main or element.holds_headline and element.in_article:
+        return 0.0
+    if element.tag == "article" and has_headed_article:
+        return 1.0
+    own_headers = {"header"} if element.in_article else set()
+    return _declared(element, _ASIDE_KINDS - own_headers, _ASIDE_WORDS - own_headers)
 
 
 def _walk(root: Element, enter: Callable[[Element], bool]) -> Iterator[Element]:
@@ -84,94 +101,137 @@ def _walk(root: Element, enter: Callable[[Element], bool]) -> Iterator[Element]:
         waiting.extend(filter(enter, reversed(element.elements)))
 
 
-class _Page:
-    """A parsed page with the density, density sum and best container of every element."""
+class Page:
+    """A parsed page with every element's density and sum, its ``main`` subtree and threshold."""
 
     def __init__(self, html: str):
         body = self.body = parse(html)
-        content = list(_walk(body, lambda element: not _is_furniture(element, body)))
-        self.density = {element: composite_density(element, body) for element in content}
-        self.sum, self.best = {}, {}
-        for element in reversed(content):
-            children = [child for child in element.elements if child in self.density]
-            loose_text = composite_density(element.loose_text(), body)
-            self.sum[element] = loose_text + sum(self.density[child] for child in children)
-            candidates = [element] if element.tag in CONTAINERS else []
-            candidates += [self.best[child] for child in children if child in self.best]
-            if candidates:
-                self.best[element] = max(candidates, key=self.sum.get)
-        self.threshold = min(map(self.density.get, self.best[body].lineage()))
-
-    def selected(self, min_share: float) -> set[Element]:
-        """The maximum-sum subtree, and those of the other branches that reach the threshold."""
-        main = self.best[self.body]
-        article = next((element for element in main.lineage() if element.tag == "article"), None)
-        if article:
-            return {article}
-        scope = next((element for element in main.lineage() if element.tag == "main"), self.body)
-        dense = _walk(scope, lambda element: self.density.get(element, -1) >= self.threshold)
-        parts = {self.best[element] for element in dense if element in self.best}
-        large = min_share * self.sum[main]
-        parts = {part for part in parts if self.sum[part] >= large or _are_twins(part, main)}
-        return parts | self._opening(main)
-
-    def _opening(self, main: Element) -> set[Element]:
-        """The headline nearest to the main subtree, and the paragraphs that stand beside it."""
-        story = next((element for element in main.lineage() if element.holds_headline), main)
-        shown = _walk(story, self.is_shown)
-        headlines = {one for one in shown if one.tag == "h1" and one.link_chars < one.chars}
-        beside = () if story is self.body else story.elements
-        return headlines | {element for element in beside if element.tag == "p"}
-
-    def is_shown(self, element: Element) -> bool:
-        """Whether an element is neither furniture nor a box of links below the threshold."""
-        if element not in self.density:
+        elements = list(_walk(body, lambda _: True))
+        headed = any(one.tag == "article" and one.holds_headline for one in elements)
+        self.density = {one: composite_density(one, body) for one in elements}
+        self.doubt = {one: _doubt(one, headed) for one in elements}
+        weight, self.sum = {None: 1.0}, {None: 0.0}
+        for one in elements:
+            weight[one] = min(weight[one.parent], _DISCOUNT ** self.doubt[one])
+            loose_text = one.own_chars and composite_density(one.loose_text(), body)
+            self.sum[one] = weight[one] * loose_text
+            self.sum[one.parent] += weight[one] * self.density[one] * (self.doubt[one] < _DOUBTED)
+        self.main = max((one for one in elements if one.tag in CONTAINERS), key=self.sum.get)
+        self._path = set(self.main.lineage())
+        self._path_classes = {one.attributes.get("class") for one in self._path} - {None, ""}
+        self.threshold = min(map(self.density.get, self._path))
+
+    def _is_link_box(self, element: Element) -> bool:
+        """Whether a container off the main path is mostly links, and below the threshold."""
+        if element in self._path or element.tag not in CONTAINERS:
             return False
-        if element.tag not in CONTAINERS or 3 * element.link_chars <= 2 * element.chars:
-            return True
-        return element.link_chars < element.chars and self.density[element] >= self.threshold
+        if 3 * element.link_chars <= 2 * element.chars:
+            return False
+        return element.link_chars == element.chars or self.density[element] < self.threshold
 
-    def blocks(self, selected: set[Element]) -> Iterator[str]:
-        """The text of the selected subtrees, cut wherever a block starts or ends."""
-        waiting, texts = [None, (self.body, False)], []
+    def _is_shown(self, element: Element) -> bool:
+        if element in self._path:
+            return True
+        if element.attributes.get("class") in self._path_classes:
+            return not self._is_link_box(element)
+        control = _declared(element, _CONTROL_KINDS, _CONTROL_WORDS)
+        is_control = control == 1 or control and 3 * element.link_chars > element.chars
+        return not is_control and self.doubt[element] < _DOUBTED and not self._is_link_box(element)
+
+    def _headline(self) -> Element | None:
+        """The last ``h1`` up to the main subtree's end, or else the first of the highest rank."""
+        headings, last = [], list(_walk(self.main, self._is_shown))[-1]
+        for element in _walk(self.body, self._is_shown):
+            if element.tag in _HEADINGS and element.link_chars < element.chars:
+                headings.append(element)
+            if element is last:
+                break
+        titles = [heading for heading in headings if heading.tag == "h1"]
+        return titles[-1] if titles else min(headings, key=lambda one: one.tag, default=None)
+
+    def _continuing(self, inner: Element, titled: set[Element]) -> list[Element | str]:
+        """What belongs to the same text as an element, among its siblings and the text between.
+
+        That reaches from the first to the last of them that is at least as dense as the threshold,
+        and on to the next box of links. Outside an article, nothing comes before the headline.
+        """
+        parent = inner.parent
+        nodes = parent.children
+        if not parent.in_article:
+            opening = (at for at, node in enumerate(nodes) if node is inner or node in titled)
+            nodes = nodes[next(opening) :] if parent in titled else nodes
+
+        def is_box(node: Element | str) -> bool:
+            return isinstance(node, Element) and self._is_link_box(node)
+
+        def is_dense(node: Element | str) -> bool:
+            if node is inner or node in titled:
+                return True
+            return self.density.get(node, -1) >= self.threshold and self._is_shown(node)
+
+        runs = [list(run) for boxes, run in groupby(nodes, is_box) if not boxes]
+        dense = [at for at, run in enumerate(runs) if any(map(is_dense, run))]
+        return [node for run in runs[dense[0] : dense[-1] + 1] for node in (*run, None)]
+
+    def _parts(self) -> list[Element | str | None]:
+        """The main subtree with what continues it, in page order; None ends a block.
+
+        The text is followed up the path until it has its headline and has met other text, and
+        always to the edge of an article.
+        """
+        headline = self._headline()
+        titled = set(headline.lineage()) if headline else set()
+        before, after = [], []
+        for inner, outer in pairwise(self.main.lineage()):
+            has_headline = not headline or inner in titled
+            is_whole = has_headline and inner.chars > self.main.chars and not outer.in_article
+            if is_whole or inner.tag in ("article", "main"):
+                before += [] if has_headline or headline.tag != "h1" else [headline]
+                break
+            nodes = self._continuing(inner, titled)
+            at = nodes.index(inner)
+            before += [*reversed(nodes[:at]), None]
+            after += nodes[at + 1 :]
+        return [*reversed(before), self.main, *after]
+
+    def blocks(self) -> Iterator[str]:
+        """The text of the chosen parts, cut wherever a block starts or ends."""
+        waiting, texts = [None, *reversed(self._parts())], []
         while waiting:
-            item = waiting.pop()
-            if item is None:
+            node = waiting.pop()
+            if node is None:
                 yield " ".join("".join(texts).split())
                 texts = []
-                continue
-            node, wanted = item
-            if isinstance(node, str):
-                texts += [node] * wanted
-                continue
-            edge = [None] * (node.tag in BLOCKS)
-            children = reversed(node.children) if self.is_shown(node) else ()
-            waiting += [*edge, *((child, wanted or node in selected) for child in children), *edge]
+            elif isinstance(node, str):
+                texts.append(node)
+            else:
+                edge = [None] * (node.tag in BLOCKS)
+                waiting += [*edge, *reversed(node.children if self._is_shown(node) else ()), *edge]
 
 
-def page_text(html: str, min_share: float = 0.4) -> str:
+def page_text(html: str) -> str:
     """The main text of one page; see ``extract_main_text``."""
-    page = _Page(html)
-    return "\n\n".join(filter(None, page.blocks(page.selected(min_share))))
+    return "\n\n".join(filter(None, Page(html).blocks()))
 
 
-def extract_main_text(pages: DataFrame, min_share: float = 0.4) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of the whole ``html``, and ``n_chars``, without a shuffle.
 
-    If the maximum-sum subtree lies in an ``article`` element, that element is the text. Otherwise
-    its headline is added, and so are the other dense parts that are siblings of the same class or
-    have at least ``min_share`` of its sum.
+    The text is the maximum-sum subtree, its headline, the dense parts beside its path and all
+    blocks between those. Boxes of links and declared furniture are left out, and so are further
+    ``article`` elements on a page where one has the headline. Prose that nothing declares, such as
+    an advert in a box with a neutral class between two paragraphs, counts as part of the text.
     Character references are decoded, white space and single ``br`` within a block become one space,
     and blocks are joined in page order by a blank line.
 
-    A null or empty page, or one with nothing but furniture, has an empty text. Pages of any length
+    A null or empty page, or one with nothing but menus, has an empty text. Pages of any length
     and depth are read whole, and unclosed or stray tags are tolerated. Of subtrees with equal sums,
     the outer and then the earlier wins. Repeated rows get the same result. Columns of those two
     names are replaced and all others kept, nulls included. No rows give no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
-        return pa.array([page_text(html, min_share) for html in batch.to_pylist()], pa.string())
+        return pa.array([page_text(html) for html in batch.to_pylist()], pa.string())
 
     text = per_slice(extract, whole_text("html"), "string")
     extracted = with_fields(pages, F.struct(text.alias("text")))
