@@ -1,7 +1,8 @@
 """Near-duplicate detection among embeddings, by cosine within spherical k-means cells.
 
 This follows Abbas et al., "SemDeDup", 2023, but keeps the pairs that a cell border separates: a
-vector that lies near the border also visits the cell beyond it.
+vector that lies near the border also visits the cell beyond it. Crowded cells are split by k-means
+again, so the work per vector stays the same however many there are.
 
 The *core* of a cell are the vectors within half the threshold's angle of its centroid. They are all
 linked to each other, so they are compared only with the rest. A huge group of near copies is such a
@@ -17,153 +18,231 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import bounds_of, slices
+from touchline.llm.batches import bounds_of
 from touchline.llm.columns import with_fields
 from touchline.llm.components import linked_groups, spanning_links, stars
-from touchline.llm.sampling import fetch_sample
+from touchline.llm.sampling import fetch_sample, seeded_sample
+from touchline.llm.spherical_cells import Cells, as_matrix, blocks, unit
 from touchline.llm.tiles import read_tiles, tiled
 from touchline.operators.groups import lookup, skew_join
 from touchline.scratch import materialize
 
-_PRODUCTS_AT_ONCE = 2**22
-_FIT_ROWS_PER_CELL = 16
-_ITERATIONS = 10
-# Vectors are placed in single precision; this is the allowance for its rounding.
-_ROUNDING = 1e-4
+# A k-means looks for no fewer cells than this, and for no more than its sample can support.
+_FEWEST_CELLS, _FEWEST_ROWS_PER_CELL, _MOST_ROWS_PER_CELL = 8, 16, 512
+# The members of a crowded cell that one task places anew.
+_SPLIT_BLOCK_ROWS = 2**14
+_PLACES = "home bigint, core boolean, entered array<bigint>"
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows of doubles, padded with zeros.
+def _digest() -> Column:
+    return F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
 
-    Each is scaled by a power of two, which changes no cosine but keeps its squares finite.
-    """
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponents)
 
+def _places(
+    cells: Cells, threshold: float, vectors: pa.ListArray, resident: np.ndarray
+) -> Iterator[pa.StructArray]:
+    for block in blocks(len(vectors), cells.centroids):
+        points = unit(as_matrix(vectors[block], cells.centroids.shape[1]))
+        homes, core, entered = cells.place(points, resident[block], threshold)
+        listed = pa.ListArray.from_arrays(bounds_of(entered.sum(axis=1)), np.nonzero(entered)[1])
+        yield pa.StructArray.from_arrays([homes, core, listed], ["home", "core", "entered"])
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
 
+def _within(parent: Column) -> dict[str, Column]:
+    """Turn the numbers of the ``_PLACES`` into ids that no other parent's cells have."""
+    entered = F.transform("entered", lambda cell: F.xxhash64(parent, cell))
+    return {"home": F.xxhash64(parent, "home"), "entered": entered}
 
-def _blocks(n_vectors: int, centroids: np.ndarray) -> Iterator[slice]:
-    return slices(np.full(n_vectors, sum(centroids.shape)), _PRODUCTS_AT_ONCE)
 
+def _cell_count(vectors: int, cell_size: int, max_fit_rows: int) -> int:
+    wanted = max(math.ceil(vectors / cell_size), _FEWEST_CELLS)
+    return min(wanted, math.ceil(min(vectors, max_fit_rows) / _FEWEST_ROWS_PER_CELL))
 
-def spherical_kmeans(points: np.ndarray, cells: int, threshold: float) -> np.ndarray:
-    """Up to ``cells`` unit centroids for unit ``points`` in random order.
-
-    Of starting points whose cosine reaches ``threshold`` only the first is used, so that a group of
-    near copies is not shared out among many cells. An emptied cell keeps its centroid.
-    """
-    starts = points[:cells]
-    earliest = [
-        (starts[block] @ starts.T >= threshold - _ROUNDING).argmax(axis=1)
-        for block in _blocks(len(starts), starts)
-    ]
-    centroids = starts[np.concatenate(earliest) == np.arange(len(starts))]
-    for _ in range(_ITERATIONS):
-        sums = np.zeros_like(centroids)
-        for block in _blocks(len(points), centroids):
-            np.add.at(sums, (points[block] @ centroids.T).argmax(axis=1), points[block])
-        moved = np.linalg.norm(sums, axis=1) > 1e-6
-        centroids[moved] = _unit(sums[moved])
-    return centroids
 
+def _first_cells(
+    rows: DataFrame, threshold: float, loss: float, cell_size: int, max_fit_rows: int, seed: int
+) -> DataFrame:
+    """The distinct vectors as nodes, placed in the cells of one k-means over a sample."""
+    drawn = rows.select("vector", F.xxhash64("vector", F.lit(seed)).alias("order"))
+    count, width = drawn.agg(F.approx_count_distinct("order"), F.max(F.size("vector"))).first()
+    cells = Cells(np.ones((1, 1), np.float32), 0, 0)
+    if count:
+        wanted = _cell_count(count, cell_size, max_fit_rows)
+        sample = fetch_sample(drawn, min(wanted * _MOST_ROWS_PER_CELL, max_fit_rows), "order")
+        points = unit(as_matrix(sample["vector"].combine_chunks(), width))
+        cells = Cells.fit(points, wanted, threshold, loss)
+
+    @F.arrow_udf(_PLACES)
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            yield from _places(cells, threshold, vectors, np.ones(len(vectors), bool))
 
-def _places(
-    vectors: pa.ListArray, centroids: np.ndarray, threshold: float, deviations: float
-) -> pa.StructArray:
-    """Each vector's nearest cell, whether it is in its core, and the other cells that it visits."""
-    half_distance = math.sqrt(2 - 2 * threshold) / 2
-    reach = half_distance * min(1.0, deviations / math.sqrt(centroids.shape[1]))
-    similarity = _unit(_matrix(vectors, centroids.shape[1])) @ centroids.T
-    homes = similarity.argmax(axis=1)
-    lead = similarity.max(axis=1, keepdims=True) - similarity
-    spacing = np.sqrt(np.maximum(2 - 2 * centroids[homes] @ centroids.T, 0))
-    near = lead <= reach * spacing + _ROUNDING
-    near[np.arange(len(homes)), homes] = False
-    rows, cells = np.nonzero(near)
+    nodes = rows.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     # Vectors of different lengths have no cosine, so every length gets cells of its own.
-    first_cell = vectors.value_lengths().to_numpy().astype(np.int64) * len(centroids)
-    visits = pa.ListArray.from_arrays(bounds_of(near.sum(axis=1)), first_cell[rows] + cells)
-    core = similarity.max(axis=1) >= math.sqrt((1 + threshold) / 2) + _ROUNDING
-    return pa.StructArray.from_arrays(
-        [first_cell + homes, core, visits], ["home", "core", "visits"]
+    placed = with_fields(nodes, place("vector")).withColumns(_within(F.size("vector")))
+    identity = {"digest": _digest(), "node": F.monotonically_increasing_id()}
+    return materialize(placed.withColumns(identity))
+
+
+def _split_cells(
+    placed: DataFrame,
+    crowded: DataFrame,
+    threshold: float,
+    loss: float,
+    cell_size: int,
+    max_fit_rows: int,
+    seed: int,
+) -> DataFrame:
+    """Give each ``crowded`` cell a k-means of its own, and place its members in the new cells.
+
+    A cell's core stays where it is, and everything that met it there still does.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("order")
+        (cell,) = sample.select(["cell", "size", "blocks", "vector"])[:1].to_pylist()
+        points = unit(as_matrix(sample["vector"].combine_chunks(), len(cell.pop("vector"))))
+        wanted = _cell_count(cell.pop("size"), cell_size, max_fit_rows)
+        cells = Cells.fit(points, wanted, threshold, loss)
+        return pa.Table.from_pylist([cell | vars(cells) | {"centroids": cells.centroids.tobytes()}])
+
+    def place(members: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not len(members):
+            return pa.table({})
+        (fields,) = fitted.select(["centroids", "reach", "visitor_reach"]).to_pylist()
+        vectors = members["vector"].combine_chunks()
+        centroids = np.frombuffer(fields.pop("centroids"), np.float32).reshape(-1, len(vectors[0]))
+        resident = members["resident"].to_numpy()
+        found = _places(Cells(centroids, **fields), threshold, vectors, resident)
+        carried = members.select(["node", "cell", "resident", "has_core"])
+        return carried.append_column("place", pa.chunked_array(found))
+
+    order = F.xxhash64("digest", F.lit(seed)).alias("order")
+    members = lookup(
+        placed.withColumn("cell", F.explode("entered"))
+        .where("NOT core OR cell != home")
+        .select("node", "vector", "cell", F.expr("cell = home AS resident"), order),
+        crowded,
+        ["cell"],
+        "inner",
+    )
+    fitted = (
+        seeded_sample(members.where("resident"), max_fit_rows, F.col("order"), ["cell"])
+        .groupBy("cell")
+        .applyInArrow(
+            fit, "cell bigint, blocks bigint, centroids binary, reach double, visitor_reach double"
+        )
+    )
+    copies = materialize(fitted).withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    moves = (
+        members.withColumn("block", F.pmod("order", "blocks"))
+        .groupBy("cell", "block")
+        .cogroup(copies.groupBy("cell", "block"))
+        .applyInArrow(
+            place,
+            f"node long, cell long, resident boolean, has_core boolean, place struct<{_PLACES}>",
+        )
+        .select("*", "place.*")
+        .withColumns(_within(F.col("cell")))
+        .groupBy("node")
+        .agg(
+            F.expr("max(home) FILTER (WHERE resident) AS new_home"),
+            F.expr("max(core) FILTER (WHERE resident) AS new_core"),
+            F.expr("collect_list(cell) FILTER (WHERE NOT has_core) AS left_behind"),
+            F.flatten(F.collect_list("entered")).alias("new_cells"),
+        )
     )
+    moved = {
+        "home": F.coalesce("new_home", "home"),
+        "core": F.coalesce("new_core", "core"),
+        "entered": F.expr("coalesce(array_except(entered, left_behind) || new_cells, entered)"),
+    }
+    return materialize(placed.join(moves, "node", "left").withColumns(moved).select(placed.columns))
 
 
-def _place(centroids: np.ndarray, threshold: float, deviations: float) -> Column:
-    @F.arrow_udf("home bigint, core boolean, visits array<bigint>")
-    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            for block in _blocks(len(vectors), centroids):
-                yield _places(vectors[block], centroids, threshold, deviations)
+def place_in_cells(
+    rows: DataFrame, threshold: float, recall: float, cell_size: int, max_fit_rows: int, seed: int
+) -> DataFrame:
+    """One ``node`` per distinct ``vector``, with its ``home`` and the cells it has ``entered``.
 
-    return place("vector")
+    A cell is split while it has over twice ``cell_size`` residents outside its core, as long as
+    that halves the largest. Each level of cells may lose two thirds of what ``recall`` has left.
+    """
+    loss, settings = (1 - recall) * 2 / 3, (cell_size, max_fit_rows, seed)
+    placed, largest = _first_cells(rows, threshold, loss, *settings), math.inf
+    while True:
+        crowded = (
+            placed.select("home", "core", F.explode("entered").alias("cell"))
+            .groupBy("cell")
+            .agg(
+                F.expr("count_if(cell = home AND NOT core) AS size"),
+                F.expr("any(cell = home AND core) AS has_core"),
+                F.ceil(F.count("*") / _SPLIT_BLOCK_ROWS).alias("blocks"),
+            )
+            .where((F.col("size") > 2 * cell_size) & (F.col("size") <= largest / 2))
+        )
+        (largest,) = crowded.agg(F.max("size")).first()
+        if not largest:
+            return placed
+        loss /= 3
+        placed = _split_cells(placed, crowded, threshold, loss, *settings)
 
 
-def _linked(hosts: pa.RecordBatch, guests: pa.RecordBatch, threshold: float) -> np.ndarray:
+def _linked(
+    hosts: pa.RecordBatch, guests: pa.RecordBatch, cosines: np.ndarray, threshold: float
+) -> np.ndarray:
     """Which hosts and guests are linked, leaving out the pairs that are counted elsewhere."""
-    width = len(hosts["vector"][0])
-    left, right = _matrix(hosts["vector"], width), _matrix(guests["vector"], width)
-    lengths = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-    linked = left @ right.T / lengths >= threshold
-
     cell, homes = hosts["cell"][0].as_py(), guests["home"].to_numpy()
     # Outside the core, two vectors of this cell meet in both roles.
     core = hosts["core"].to_numpy(zero_copy_only=False)[:, None]
-    linked &= core | (homes != cell) | (
-        hosts["node"].to_numpy()[:, None] < guests["node"].to_numpy()
-    )
-    if linked.any():
-        # Two vectors that visit each other's homes meet twice, and count in the lower cell.
-        lower = np.unique(homes[(homes < cell) & linked.any(axis=0)])
-        visitors, visited = hosts["visits"].value_parent_indices(), hosts["visits"].flatten()
-        for home in lower:
-            linked[np.ix_(visitors.to_numpy()[visited.to_numpy() == home], homes == home)] = False
+    in_order = hosts["node"].to_numpy()[:, None] < guests["node"].to_numpy()
+    linked = (cosines >= threshold) & (core | (homes != cell) | in_order)
+    # Two vectors that visit each other's homes meet twice, and count in the lower cell.
+    visitors, visited = hosts["entered"].value_parent_indices(), hosts["entered"].flatten()
+    for home in np.unique(homes[(homes < cell) & linked.any(axis=0)]):
+        linked[np.ix_(visitors.to_numpy()[visited.to_numpy() == home], homes == home)] = False
     return linked
 
 
+def _link_tile(hosts: pa.RecordBatch, guests: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """Each node's number of linked rows, and stars that connect the linked nodes."""
+    width = len(hosts["vector"][0])
+    left, right = (as_matrix(side["vector"], width) for side in (hosts, guests))
+    left, right = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in (left, right))
+    nodes, copies = (
+        np.concatenate([hosts[name].to_numpy(), guests[name].to_numpy()])
+        for name in ("node", "copies")
+    )
+    counts, ends = np.zeros_like(copies), []
+    for run in blocks(len(hosts), right):
+        cosines = left[run] @ right.T
+        near = np.flatnonzero(cosines.max(axis=0) >= threshold)
+        linked = _linked(hosts[run], guests.take(near), cosines[:, near], threshold)
+        if linked.any():
+            near += len(hosts)
+            counts[run] += linked @ copies[near]
+            counts[near] += copies[run] @ linked
+            rows, columns = spanning_links(linked)
+            ends.append([nodes[run][rows], nodes[near][columns]])
+    node, root = stars(*np.concatenate(ends, axis=1)) if ends else (nodes[:0], nodes[:0])
+    counted = nodes[counts > 0]
+    found = [[node, root, np.zeros_like(node)], [counted, counted, counts[counts > 0]]]
+    return pa.record_batch(list(np.concatenate(found, axis=1)), names=["node", "root", "links"])
+
+
 def _link_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per tile: each node's number of linked rows, and stars that connect the linked nodes."""
-    names = ["node", "root", "links"]
     for batch, tiles in read_tiles(batches):
-        nodes, copies, found = batch["node"].to_numpy(), batch["copies"].to_numpy(), []
-        for hosts, guests in tiles:
-            linked = _linked(batch[hosts], batch[guests], threshold)
-            if linked.any():
-                rows, columns = spanning_links(linked)
-                node, root = stars(nodes[hosts][rows], nodes[guests][columns])
-                found.append([node, root, np.zeros_like(node)])
-                counts = np.concatenate([linked @ copies[guests], copies[hosts] @ linked])
-                counted = np.concatenate([nodes[hosts], nodes[guests]])[counts > 0]
-                found.append([counted, counted, counts[counts > 0]])
-        if found:
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), names=names)
-
-
-def _fit_centroids(
-    nodes: DataFrame, threshold: float, cells: int | None, max_fit_rows: int, seed: int
-) -> np.ndarray:
-    count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not count:
-        return np.ones((1, 1), np.float32)
-    drawn = nodes.select("vector", F.xxhash64("digest", F.lit(seed)).alias("order"))
-    sample = fetch_sample(drawn, max_fit_rows, "order")
-    points = _unit(_matrix(sample["vector"].combine_chunks(), width))
-    balanced = min(2 * math.isqrt(count), math.ceil(len(points) / _FIT_ROWS_PER_CELL))
-    return spherical_kmeans(points, cells or balanced, threshold)
+        yield from (_link_tile(batch[hosts], batch[guests], threshold) for hosts, guests in tiles)
 
 
 def _links(placed: DataFrame, threshold: float, tile_side: int) -> DataFrame:
     """Rows of ``node``, ``root`` and ``links`` that add up to each node's group and link count."""
     at_home = "if(core, array(false), array(false, true))"
     members = (
-        placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
+        placed.select("node", "vector", "copies", "home", "core", "entered")
+        .withColumn("cell", F.explode("entered"))
         .withColumn("guest", F.expr(f"explode(if(cell = home, {at_home}, array(true)))"))
-        .withColumn("visits", F.when(~F.col("guest"), F.col("visits")))
+        .withColumn("entered", F.when(~F.col("guest"), F.col("entered")))
     )
     compared = tiled(members, tile_side).mapInArrow(
         partial(_link_tiles, threshold), "node bigint, root bigint, links bigint"
@@ -177,10 +256,10 @@ def _links(placed: DataFrame, threshold: float, tile_side: int) -> DataFrame:
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    cells: int | None = None,
-    deviations: float = 3.0,
+    recall: float = 0.97,
+    cell_size: int = 2048,
     max_fit_rows: int = 100_000,
-    tile_side: int = 1024,
+    tile_side: int = 8192,
     seed: int = 42,
 ) -> DataFrame:
     """Link the ``embedding`` arrays whose cosine, in double precision, reaches ``threshold``.
@@ -188,13 +267,12 @@ def near_duplicate_vectors(
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id that links lead to) and ``kept`` (this row has that id).
 
-    The centroids are fitted on at most ``max_fit_rows`` distinct vectors, and then every vector is
-    placed. ``cells`` defaults to twice the root of their number, which balances placing against
-    comparing, as far as the sample can support it. Of a linked pair on two sides of a border, one
-    is within half the pair's distance of it. In d dimensions, a random direction crosses the border
-    with a standard deviation of only 1/sqrt(d) of that; vectors within ``deviations`` of those
-    visit the other cell. From sqrt(d) on, no link is missed. A crowded cell is compared in tiles of
-    ``tile_side`` vectors squared, and pairs never leave their task.
+    Cells hold about ``cell_size`` distinct vectors. Each k-means is fitted on at most
+    ``max_fit_rows`` of them, and then every vector is placed; of equally near centroids it lives at
+    the first and visits the others. How far from a border vectors still cross it is calibrated on
+    that sample, so that a share ``recall`` of the pairs at exactly ``threshold`` meet, in whatever
+    directions the vectors vary. Closer pairs meet more often, and a ``recall`` of 1 misses no link.
+    Cells are compared in tiles of ``tile_side`` vectors squared, and pairs never leave their task.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing, and
     so do vectors of different lengths. Equal vectors are merged before the search but count as
@@ -205,20 +283,10 @@ def near_duplicate_vectors(
     vector = F.col("embedding")
     finite = F.forall(vector, lambda part: F.abs(part) < math.inf)
     usable = F.coalesce(finite & F.exists(vector, lambda part: part != 0), F.lit(False))
-    digest = F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
     given = embeddings.select("vec_id", F.when(usable, vector).alias("vector"))
-    rows = given.where("vector IS NOT NULL")
-    nodes = materialize(
-        rows.groupBy("vector")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
-        .withColumns({"digest": digest, "node": F.monotonically_increasing_id()})
-    )
-
-    place = _place(
-        _fit_centroids(nodes, threshold, cells, max_fit_rows, seed), threshold, deviations
-    )
-    placed = materialize(with_fields(nodes.select("node", "vector", "copies"), place))
-    found = materialize(_links(placed, threshold, tile_side))
+    rows = embeddings.where(usable).select("vec_id", vector.alias("vector"))
+    nodes = place_in_cells(rows, threshold, recall, cell_size, max_fit_rows, seed)
+    found = materialize(_links(nodes, threshold, tile_side))
 
     rooted = materialize(
         nodes.join(linked_groups(found.where("node != root")), "node", "left")
@@ -232,7 +300,7 @@ def near_duplicate_vectors(
     )
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = skew_join(rooted, firsts, ["root"]).select("digest", "n_links", "component_id")
-    linked = skew_join(rows.select("vec_id", digest.alias("digest")), groups, ["digest"])
+    linked = skew_join(rows.select("vec_id", _digest().alias("digest")), groups, ["digest"])
     alone = given.where("vector IS NULL").selectExpr(
         "vec_id", "0L AS n_links", "vec_id AS component_id"
     )
