@@ -105,8 +105,8 @@ def plan_mixture(
 
     A null or blank text has size 0, and long ones count whole. Null is a source like any other. A
     source without words or without a positive, finite weight gets no copies; repeated weights add
-    up. Rows with the same id (or none) and text all count, and are drawn as one document. No rows
-    give no rows.
+    up. Rows with the same id (or none) and text all count, and are drawn as one document, like any
+    whose draws tie. A document that the target cuts exactly in half is taken. No rows give no rows.
     """
     sized = materialize(
         docs.select(_source_key().alias("key"), _size().alias("size"), _draw(seed).alias("draw"))

@@ -32,6 +32,8 @@ _MATRIX = "array<array<double>>"
 
 def load_piece_model(path: str | Path | None = None) -> bytes:
     """Read a unigram or BPE ``.model`` file; by default the one in the folder ``TOKENIZER_DIR``."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a model, or set TOKENIZER_DIR to the folder of {_DEFAULT_MODEL}")
     return Path(path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_MODEL)).read_bytes()
 
 
