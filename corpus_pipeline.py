@@ -38,7 +38,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, and null and empty texts stay as they are. A chunk stays in the document with
     the smallest id, null last; rows with the same id and text are treated alike. Texts that end up
-    empty are near duplicates of each other, and go in the next stage.
+    empty are near duplicates of each other, so the next stage keeps only one of them.
     """
     use_small_batches(spark)
     cut = line_chunks.remove_repeated_chunks(
@@ -63,18 +63,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat, up to three times, each source's documents to reach its target weight.
 
     Null is a source like any other, and null and empty texts weigh nothing. Rows with the same id
-    and text are taken equally often. A source without words is left out.
+    and text are taken equally often, and so are documents whose seeded draws tie. A source without
+    words is left out.
     """
     return mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: bytes | None = None
+) -> DataFrame:
     """Give ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip`` of every row, repeats included.
 
-    Null and empty texts have no ids, and a null id is passed on.
+    Null and empty texts have no ids, and a null id is passed on. Ties between encodings are
+    settled as the SentencePiece library settles them.
     """
     use_small_batches(spark)
-    return pieces.encode(docs, pieces.load_piece_model())
+    return pieces.encode(docs, model or pieces.load_piece_model())
 
 
 STAGES = [
@@ -86,13 +90,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each writes a Parquet table of its name for the next."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Apply all stages to ``documents``. Each writes a Parquet table of its name for the next.
+
+    The tokenizer's model is read first, so that a wrong path costs no work.
+    """
+    settings = {encode: {"model": pieces.load_piece_model(model_path)}}
     outputs = Outputs(spark, output_dir)
     docs = spread(read_corpus_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         with temporary_steps(spark):
-            docs = outputs.save(name, stage(spark, docs, sf_dir))
+            docs = outputs.save(name, stage(spark, docs, sf_dir, **settings.get(stage, {})))
     return docs
 
 
@@ -100,5 +110,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="where to write each stage's table")
+    parser.add_argument("--model", help="a SentencePiece model, instead of that in TOKENIZER_DIR")
     given = parser.parse_args()
-    run(build_session(), given.input_dir, given.output_dir)
+    run(build_session(), given.input_dir, given.output_dir, given.model)
