@@ -15,12 +15,16 @@ from touchline.llm import (
     main_text,
     mixing,
     perplexity,
+    phrases,
     pieces,
     quality_rules,
     simhash,
     toxicity,
+    warc,
 )
+from touchline.llm.batches import use_small_batches
 from touchline.llm.sampling import with_label
+from touchline.scratch import new_folder
 from touchline.sources.tables import spread
 
 # The sources take these weights in turn.
@@ -119,3 +123,20 @@ def page_main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the embeddings that a cosine of 0.9 or more links, and keep one of each group."""
     return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, input_dir, "embeddings"))
+
+
+def top_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each language's 2,000 closest phrases of two or three words that occur ten times."""
+    use_small_batches(spark)
+    return phrases.collocations(phrases.frequent_phrases(_texts(spark, input_dir)))
+
+
+def archived_pages(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives in a new folder, and index them as they are read back."""
+    use_small_batches(spark)
+    folder = folder or new_folder(spark, "archives")
+    warc.write_archives(read_corpus_table(spark, input_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder, payloads=False, strict=True)
+    return warc.index_pages(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

@@ -82,3 +82,56 @@ SELECT vec_id,
     vec_id = min(origin) AS kept
 FROM reached GROUP BY vec_id
 """
+
+# The result of `queries.top_collocations`, from the counts of all phrases.
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+),
+counts AS (
+    SELECT lang, words, count(*) AS a FROM (
+        SELECT lang, unnest([words[i + 1:i + size] FOR i IN range(len(words) - size + 1)]) AS words
+        FROM pieces, range(1, 4) AS sizes(size)
+    ) GROUP BY ALL
+),
+totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (SELECT * FROM counts WHERE len(words) > 1 AND a >= 10),
+absorbing AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a FROM candidates WHERE len(words) = 3
+),
+scored AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.a, head.a AS l,
+        rest.a AS r, (1000000::HUGEINT * whole.a * whole.a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN counts AS rest ON rest.lang = whole.lang AND rest.words = whole.words[cut + 1:]
+    ANTI JOIN absorbing AS longer
+        ON longer.lang = whole.lang AND longer.words = whole.words AND 2 * longer.a >= whole.a
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+# The result of `queries.archived_pages`, without the archives. Five hex digits are four in base 32.
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+        nullif(min(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (
+            (('0x' || substr(sha1(payload), i // 4 * 5 + 1, 5))::BIGINT >> (15 - i % 4 * 5)) & 31
+        )] FOR i IN range(32)
+    ], '') AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type,
+    refers_to
+FROM payloads
+"""
