@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import bounds_of, code_points, per_slice, slices
@@ -123,8 +123,8 @@ def fit_toxicity(
     # An id can name many texts, so the bound on rows is applied to the texts as well.
     sizes = examples.select("order", F.octet_length("text").alias("size")).distinct()
     first = sizes.where(F.col("size") <= max_fit_bytes).orderBy("order").limit(max_fit_rows)
-    fitting = first.withColumn("so_far", F.sum("size").over(Window.orderBy("order")))
-    (last,) = fitting.where(F.col("so_far") <= max_fit_bytes).agg(F.max("order")).first()
+    order, size = (column.to_numpy() for column in first.toArrow().columns)
+    last = max(order[np.cumsum(size) <= max_fit_bytes].tolist(), default=None)
 
     drawn = examples.where(F.col("order") <= last).dropDuplicates(["order"])
     terms = per_slice(_buckets, F.col("text"), "array<int>").alias("terms")
