@@ -1,6 +1,10 @@
 """Compression tells languages apart, and says when it can't."""
 
+import math
+import re
+
 import pytest
+import zstandard
 
 from tests.helpers import values_of
 from tests.llm.corpus import SYLLABLES, documents, prose
@@ -34,6 +38,33 @@ def test_short_shouted_and_long_texts(spark, dictionaries):
     assert result.score.between(0.5, 1).all()
 
 
+def plain_size(text: str, content: bytes) -> int:
+    """The compressed size of a text's words, a window at a time."""
+    words = re.findall(r"[a-z\x80-\U0010ffff]+", text.lower())
+    data = f" {' '.join(words)} ".encode()
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=4096, dict_size=len(content), min_match=4
+    )
+    raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    raw.precompute_compress(compression_params=settings)
+    compress = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings).compress
+    return sum(len(compress(data[at : at + 4096] + bytes(64))) for at in range(0, len(data), 4096))
+
+
+def test_mixed_texts_against_compressing_them_one_by_one(spark, dictionaries):
+    texts = [f"{prose(n, 1 + n**2)}, 7 {prose(n, 900 - 25 * n, 'zu').upper()}" for n in range(36)]
+    result = language.identify_language(documents(spark, enumerate(texts)), dictionaries)
+    expected = []
+    for doc_id, text in enumerate(texts):
+        sizes = {lang: plain_size(text, content) for lang, content in dictionaries.items()}
+        best, second, _ = sorted(sizes, key=sizes.get)
+        score = 1 / sum(math.exp((sizes[best] - size) / 2) for size in sizes.values())
+        verdict = best if sizes[best] <= 0.97 * sizes[second] else "und"
+        expected.append((doc_id, best, verdict, pytest.approx(score)))
+    assert {row[2] for row in expected} == {"ka", "zu", "und"}
+    assert values_of(result, "doc_id", "closest", "language", "score") == expected
+
+
 def test_texts_without_letters_are_undetermined(spark, dictionaries):
     docs = documents(spark, enumerate([None, "", " \n", "12 + 3 = 15 😀 —"]))
     result = language.identify_language(docs, dictionaries)

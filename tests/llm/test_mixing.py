@@ -51,6 +51,40 @@ def test_a_hot_source_many_small_ones_and_odd_rows(tight_spark, tmp_path):
     assert_targets_are_met(result.to_pandas())
 
 
+def plain_copies(rows: list[tuple], weights: dict[str, float]) -> dict[int, int]:
+    """For rows of id, source, size and draw: reshare the excess, then go through a sorted list."""
+    sizes = Counter()
+    for _, source, size, _ in rows:
+        sizes[source] += size
+    targets, free, budget = {}, dict(weights), sum(sizes.values())
+    while free:
+        shares = {source: budget * weight / sum(free.values()) for source, weight in free.items()}
+        settled = {one: 3 * sizes[one] for one in free if shares[one] > 3 * sizes[one]} or shares
+        targets, budget = targets | settled, budget - sum(settled.values())
+        free = {source: weight for source, weight in free.items() if source not in settled}
+    copies = {}
+    for source, target in targets.items():
+        epochs, missing = divmod(int(target + 0.5), sizes[source])
+        for doc_id, _, size, _ in sorted((r for r in rows if r[1] == source), key=lambda r: r[3]):
+            copies[doc_id], missing = epochs + (2 * missing >= size), missing - size
+    return copies
+
+
+def test_copies_against_a_plain_version(spark):
+    weights = {f"S{n}": 1.0 + n * n % 7 for n in range(12)}
+    rows = [(n, "w " * (1 + n * n % 41), "ka", f"S{n.bit_length()}") for n in range(2000)]
+    planned = mixing.plan_mixture(documents(spark, rows), frame(spark, WEIGHTS, weights.items()))
+    drawn = planned.selectExpr("*", f"pmod(xxhash64(42, doc_id, text), {2**36}) AS draw")
+    expected = plain_copies(values_of(drawn, "doc_id", "source", "size", "draw"), weights)
+    assert set(expected.values()) == {0, 1, 2, 3}
+    assert dict(values_of(planned, "doc_id", "copies")) == expected
+
+
+def test_a_document_that_the_target_halves_is_taken(spark):
+    docs, weights = documents(spark, [(1, "a b c d")]), frame(spark, WEIGHTS, [("web", 1.0)])
+    assert values_of(mixing.plan_mixture(docs, weights, budget_share=0.5), "copies") == [1]
+
+
 def test_the_sample_is_mixed_in_the_jvm_and_the_seed_decides(spark, sample, capsys):
     result = queries.source_mixture(spark, sample)
     result.explain()

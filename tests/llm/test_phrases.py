@@ -35,7 +35,8 @@ def chatter(count: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "min_count, max_words, shards, block_bytes", [(10, 3, 3, 4000), (2, 4, 7, 9000), (300, 2, 2, 99999)]
+    "min_count, max_words, shards, block_bytes",
+    [(10, 3, 3, 4000), (2, 4, 7, 9000), (300, 2, 2, 99999)],
 )
 def test_against_counting_everything(tight_spark, min_count, max_words, shards, block_bytes):
     rows = chatter(200) + odd_documents() + [(n, "la " * 30, "ka") for n in range(100)]
@@ -80,7 +81,8 @@ def test_cuts_absorption_ties_and_products_beyond_64_bits(spark):
 
 def test_cuts_that_tie_after_flooring_go_to_the_earlier_one(spark):
     counts = {"a": 9000, "b c": 9000, "a b": 9001, "c": 9001, "b": 9001, "a b c": 10}
-    ranked = phrases.collocations(frame(spark, COUNTED, [("ka", *one, 1) for one in counts.items()]))
+    rows = [("ka", phrase, count, 1) for phrase, count in counts.items()]
+    ranked = phrases.collocations(frame(spark, COUNTED, rows))
     assert values_of(ranked.where("a = 10"), "l", "r", "score") == [(9000, 9000, 1)]
 
 

@@ -105,3 +105,16 @@ def test_decoding_odd_ids(spark, model, lattice):
 def test_the_sample(spark, sample, model):
     rows = values_of(queries.read_corpus_table(spark, sample, "documents"), "doc_id", "text")
     assert_same_rows(queries.piece_encodings(spark, sample), library_rows(model, rows))
+
+
+def test_decoding_keeps_clashing_columns_and_takes_no_rows(spark):
+    model = pieces.load_piece_model()
+    encoded = frame(spark, "ids array<int>, text string, fields string", [([], "old", "mine")])
+    assert values_of(pieces.decode(encoded, model), "text", "fields") == [("", "mine")]
+    assert pieces.decode(frame(spark, "ids array<int>", []), model).collect() == []
+
+
+def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        pieces.load_piece_model()

@@ -1,6 +1,9 @@
 """Rule statistics are exact, and the forest finds the junk that the base rules miss."""
 
+import math
+
 import numpy as np
+import pytest
 
 from tests.helpers import assert_same_rows, frame, rows_of, values_of
 from tests.llm.corpus import LABELS, documents, odd_documents, prose, stated
@@ -46,6 +49,27 @@ def test_outliers_have_short_paths_and_equal_points_are_ordinary():
     assert np.allclose(flat.scores(np.ones((1, 2))), 0.5)
 
 
+def test_scores_against_splitting_the_points_again_by_hand():
+    def unsplit(points: int) -> float:
+        harmonic = math.log(points - 1) + 0.5772156649 if points > 2 else 1
+        return 2 * harmonic - 2 * (points - 1) / points if points > 1 else 0
+
+    def path(tree: int, point, held: list, node: int = 1) -> float:
+        feature, split = forest.feature[tree, node], forest.split[tree, node]
+        if math.isnan(split):
+            assert len(held) == 1 or node >= 64
+            return unsplit(len(held))
+        above = bool(point[feature] > split)
+        same_side = [other for other in held if (other[feature] > split) == above]
+        assert 0 < len(same_side) < len(held)
+        return 1 + path(tree, point, same_side, 2 * node + above)
+
+    points = np.random.default_rng(2).normal(size=(70, 3))
+    forest = IsolationForest.grow(points[:50], trees=9, tree_rows=50, seed=1)
+    paths = [np.mean([path(tree, one, list(points[:50])) for tree in range(9)]) for one in points]
+    assert forest.scores(points) == pytest.approx([2 ** (-mean / unsplit(50)) for mean in paths])
+
+
 def test_the_limit_calibrated_on_half_the_labels_holds_for_the_rest(spark, sample):
     docs, labels = (
         queries.read_corpus_table(spark, sample, name) for name in ("documents", "labels")
@@ -55,6 +79,10 @@ def test_the_limit_calibrated_on_half_the_labels_holds_for_the_rest(spark, sampl
     assert rows.kept[rows.quality == 1].mean() > 0.95
     assert rows.kept[rows.quality == 0].mean() < 0.2
 
+    known = judged.where("NOT base_failed AND doc_id % 2 = 0").join(labels, "doc_id").toPandas()
+    mistakes = [((known.anomaly <= limit) != known.quality).sum() for limit in known.anomaly]
+    assert (known.kept != known.quality).sum() == min(mistakes)
+
 
 def test_the_sample(spark, sample):
     expected = stated(statements.RULE_STATISTICS, sample, "documents")

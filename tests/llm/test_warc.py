@@ -49,7 +49,8 @@ def test_any_blocks_come_back_with_the_places_of_their_members(blocks):
 def test_records_of_other_writers():
     digest = f"WARC-Payload-Digest: SHA-256:{hashlib.sha256(b'gone').hexdigest()}"
     folded = ("Content-Type: application/http;", "\tmsgtype=response")
-    records = plain_record(b"HTTP/1.0 404 No\n\ngone", *folded, digest) + plain_record(b"x\r\n\r\ny")
+    records = plain_record(b"HTTP/1.0 404 No\n\ngone", *folded, digest)
+    records += plain_record(b"x\r\n\r\ny")
     response, other = read(gzip.compress(records) + gzip.compress(b""))
     assert response.headers["content-type"] == "application/http; msgtype=response"
     assert (response.http_status, response.payload_digest) == (404, sha1(b"gone"))
