@@ -21,6 +21,8 @@ _ATTRIBUTE_VALUE = r"""=\s*(?:"[^"]*"|'[^']*')?"""
 _TAG_REST = rf"(?:[^>=]+|{_ATTRIBUTE_VALUE})*+>"
 _INVISIBLE = r"<(?is:!--.*?(?:-->|\z)|(script|style)[\s>](?:[^<]+|<(?!/\1))*+[^>]*>?)"
 _ENTITY = r"\A(?:#[0-9]{1,8}|#[xX]\p{XDigit}{1,7}|\p{Alnum}+);?"
+# Spark searches a map from its start, so the entities of ASCII and Latin letters come first.
+_NAMED_ENTITIES = dict(sorted(html5.items(), key=lambda entity: entity[1]))
 # Characters with a meaning in markup. They stay escaped until tags have been removed.
 _ESCAPES = {"<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;", "&": "&amp;"}
 
@@ -102,7 +104,7 @@ def _numbered_character(entity: Column) -> Column:
 
 def _decode_after_ampersand(piece: Column) -> Column:
     entity = F.regexp_extract(piece, _ENTITY, 0)
-    named = F.try_element_at(constant(html5, "map<string, string>"), entity)
+    named = F.try_element_at(constant(_NAMED_ENTITIES, "map<string, string>"), entity)
     escapes = constant(_ESCAPES, "map<string, string>")
     decoded = bind(
         F.coalesce(_numbered_character(entity), named),

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from touchline import site
 from touchline.functions.expressions import bind, last_where
-from touchline.functions.markup import attribute, element, elements, has_class, has_tag, text
+from touchline.functions.markup import attribute, element, elements, has_class, has_tag, text, tidy
 from touchline.functions.outcomes import match_outcome
 from touchline.functions.text import parse_digits, parse_number, split_competition
 
+_HEADER = (
+    "struct<country: string, match_date: string, league: string, turn: int, team_1: string,"
+    " team_2: string, goals_1: int, goals_2: int, winner: int>"
+)
+# Marks the end of a page's top. An element that is still open there has it in its text.
+_CUT = "\uffff"
+
 
 def competition(page: Column) -> Column:
     """The heading that names country, league and round; every tab has it."""
@@ -42,7 +49,8 @@ def header(page: Column) -> Column:
             "goals_2": goals_2,
             "winner": match_outcome(goals_1, goals_2),
         }
-        complete = F.lit(True)
+        texts = F.concat(parts.competition, parts.match_date, parts.team_1, parts.team_2)
+        complete = ~(page.endswith(_CUT) & texts.contains(_CUT))
         for name in ("match_date", "turn", "team_1", "team_2", "winner"):
             complete &= fields[name].isNotNull()
         return F.when(complete, F.struct(*(value.alias(name) for name, value in fields.items())))
@@ -50,6 +58,21 @@ def header(page: Column) -> Column:
     return bind(found, if_complete)
 
 
+def header_of(html: Column) -> Column:
+    """The ``header`` of an untidied page. The part above the statistics nearly always has it whole.
+
+    Tags are paired from left to right, so what is closed in that part is the same in the page. Only
+    if it isn't enough is the page tidied to its end.
+    """
+
+    def attempt(found: Column, is_top: Column) -> Column:
+        top = F.substring_index(html, site.STAT_ROW.classes[0], 1)
+        page = F.concat_ws("", tidy(F.when(is_top, top).otherwise(html)), F.when(is_top, _CUT))
+        return F.coalesce(found, bind(page, header))
+
+    return F.aggregate(F.lit([True, False]), F.lit(None).cast(_HEADER), attempt)
+
+
 def stat_rows(page: Column) -> Column:
     """The statistic rows that have a label and two values, numbered by their place on the page.
 
