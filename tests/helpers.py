@@ -1,18 +1,21 @@
 """Building small input tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.schema import TABLES, table_schema
+from touchline.sources.store import Table
 from touchline.statements import statement
 
 NOON = datetime(2024, 8, 1, 12, tzinfo=timezone.utc)
@@ -136,3 +139,40 @@ def run_sql(input_dir: str, query: str) -> list[dict]:
 def stated_rows(input_dir: str, job: str) -> list[dict]:
     """What a job's SQL statement returns."""
     return run_sql(input_dir, statement(job))
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stopping_before(table_name: str):
+    """Let a job fail when it is about to write the named table."""
+    claim = Table.claim
+
+    def claim_or_stop(table, **layout):
+        if table.path.endswith(table_name):
+            raise Stopped
+        return claim(table, **layout)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "claim", claim_or_stop)
+        yield
+
+
+def data_files(folder: Path) -> set[tuple]:
+    """The Parquet files in and below a folder, each with the time when it was written."""
+    return {(file, file.stat().st_mtime_ns) for file in Path(folder).rglob("*.parquet")}
+
+
+def executed_plans(spark, action: Callable[[], object]) -> list[str]:
+    """The final plan of every query that an action runs."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return [found.apply(at) for at in range(found.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    action()
+    return [one.physicalPlanDescription() for one in executions() if one.executionId() > last]

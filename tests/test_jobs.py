@@ -12,6 +12,8 @@ from touchline.sources.store import Outputs
 
 # Models can't be trained on nothing. These jobs return a fixed number of rows even without input.
 UNTRAINED = [name for name, job in JOBS.items() if job.__module__ != modelling.__name__]
+# Its input is a folder of CSV files, which export_and_load_model_tables gives it.
+UNTRAINED.remove("load_model_tables")
 FIXED_ROWS = {"outcome_counts": 1, "describe_stats": 30, "cardinalities": 7}
 
 

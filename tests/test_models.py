@@ -4,17 +4,29 @@ import math
 import statistics
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, raw_match, rows_of, values_of, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    raw_match,
+    rows_of,
+    stopping_before,
+    values_of,
+    write_tables,
+)
+from touchline.functions.outcomes import match_outcome
 from touchline.models import boosting, goals, outcome_forest, selection, splits
-from touchline.models.boosting import BoostingSettings, OutcomeBooster
+from touchline.models.boosting import BoostingSettings, OutcomeBoosting
+from touchline.models.incremental import RIDGE_ROWS, IncrementalModel, decision_rule
 from touchline.models.outcome_forest import ForestSettings
-from touchline.models.preparation import INPUTS, FeaturePreparation
-from touchline.models.training import MatchModel
+from touchline.models.persistence import save_model
+from touchline.models.preparation import INPUTS, FeaturePreparer
 from touchline.plans import modelling
 from touchline.plans.evaluation import regression_metrics
 from touchline.plans.features import build_model_table
@@ -95,13 +107,13 @@ def test_preparation_of_null_constant_and_unseen_values(spark):
     new = frame(
         spark, PRICED, [("c", None, 0.1, None), ("unseen", 2 + 0.5**0.5, 1.1, float("inf"))]
     )
-    fitted = FeaturePreparation.fit(train, SINGLE_PRICES)
+    fitted = FeaturePreparer(SINGLE_PRICES).fit(train)
     seen, unseen = fitted.transform(new).orderBy("league").collect()
     assert (seen.league_index, list(seen.features)) == (2, [0, 0, 0, 0, 0, 1])
     assert (unseen.league_index, list(unseen.features)) == (None, pytest.approx([1, 1, 0, 0, 0, 0]))
 
     with pytest.raises(ValueError, match="no rows"):
-        FeaturePreparation.fit(train.limit(0), SINGLE_PRICES)
+        FeaturePreparer(SINGLE_PRICES).fit(train.limit(0))
 
 
 def test_each_of_many_leagues_has_its_own_sparse_indicator(spark, tmp_path):
@@ -109,17 +121,17 @@ def test_each_of_many_leagues_has_its_own_sparse_indicator(spark, tmp_path):
     schema = f"match_id string, goals_1 int, goals_2 int, {PRICED}"
     model = goals.fit_goal_model(frame(spark, schema, rows), SINGLE_PRICES, inputs_per_split="all")
     new = frame(spark, schema, [*rows[:300], ("x", 0, 0, "unseen", 1, 1, 1)])
-    *seen, unseen = model.preparation.transform(new).orderBy("league").collect()
+    *seen, unseen = model.stages[0].transform(new).orderBy("league").collect()
     assert [
         (row.league_index, *row.features.indices) for row in seen
     ] == [(n, 3 + n) for n in range(300)]
     assert (unseen.league_index, unseen.features.size, *unseen.features.indices) == (None, 303)
 
-    model.save(Outputs(spark, tmp_path).folder("model"))
-    forecasts = values_of(model.score(new), "league", "pred_1")
+    save_model(model, Outputs(spark, tmp_path).folder("model"))
+    forecasts = values_of(model.transform(new), "league", "pred_1")
     assert [league for league, goals_1 in forecasts if goals_1 > 1] == ["256"]
-    loaded = MatchModel.load(spark, f"{tmp_path}/model")
-    assert values_of(loaded.score(new), "league", "pred_1") == forecasts
+    loaded = PipelineModel.load(f"{tmp_path}/model")
+    assert values_of(loaded.transform(new), "league", "pred_1") == forecasts
 
 
 def assert_useful_goal_forecasts(rows):
@@ -159,7 +171,7 @@ def test_the_full_forest_and_the_comparison_of_saved_models(spark, run, out, tab
     written = Outputs(spark, out).table("goal_forecasts").read()
     for name in ("full", "odds_only"):
         own = written.where(F.col("model_name") == name).select("match_id", "pred_1", "pred_2")
-        rescored = MatchModel.load(spark, f"{out}/goal_model_{name}").score(
+        rescored = PipelineModel.load(f"{out}/goal_model_{name}").transform(
             table.join(own, "match_id", "semi")
         )
         assert_same_rows(rescored.select(*own.columns), own)
@@ -180,7 +192,7 @@ def test_feature_sets_are_compared_on_one_split(spark, run, out, table):
     extended = outputs.table("extended_model_table").read()
     last_match = "array(p2_goals, p2_possession) || p2_stats"
     assert extended.where(f"NOT avg_previous_1_team_2 <=> ({last_match})").isEmpty()
-    rescored = MatchModel.load(spark, f"{out}/goal_model_form").score(extended)
+    rescored = PipelineModel.load(f"{out}/goal_model_form").transform(extended)
     form = rows[rows.feature_set == "form"]
     assert values_of(rescored, "match_id", "pred_1") == sorted(zip(form.match_id, form.pred_1))
 
@@ -254,11 +266,8 @@ def test_the_first_rounds_of_a_booster_equal_a_shorter_booster(spark):
     matches = frame(
         spark, f"match_id string, winner int, {PRICED}", matches + [("x", 2, "a", 1, 1, 1)]
     )
-    prepared = FeaturePreparation.fit(matches, SINGLE_PRICES[:2]).transform(matches)
-    long, short = (
-        OutcomeBooster.fit(boosting.as_questions(prepared), BoostingSettings(rounds=n))
-        for n in (5, 3)
-    )
+    prepared = FeaturePreparer(SINGLE_PRICES[:2]).fit(matches).transform(matches)
+    long, short = (OutcomeBoosting(BoostingSettings(rounds=n)).fit(prepared) for n in (5, 3))
     third_round = long.by_round(prepared, "match_id").where("round_no = 3").select(
         "match_id", "probabilities"
     )
@@ -299,7 +308,7 @@ def test_a_search_bounds_the_fitted_rows_and_never_its_settings(spark, run, out,
     rows = run(modelling.tune_outcome_forest, candidates=candidates, max_fit_rows=40)
     assert set(rows.train_rows) == {splits.split_by_league(table).where(splits.IS_TRAIN).count()}
     assert rows.picks.min() > 200
-    assert MatchModel.load(spark, f"{out}/outcome_forest").trees.stages[0].totalNumNodes < 2 * 40
+    assert PipelineModel.load(f"{out}/outcome_forest").stages[-1].totalNumNodes < 2 * 40
 
 
 def test_a_draw_has_an_exact_size_and_is_repeatable(spark, tight_spark):
@@ -321,6 +330,101 @@ def test_cross_validation_rejects_overfitting_and_feeds_the_curve(run):
     assert list(tuned.validation_loss[:2]) == pytest.approx(list(given.validation_loss))
 
 
+def test_the_preparation_is_fitted_once_inside_each_fold(spark, tmp_path):
+    seen = []
+
+    class Recording(FeaturePreparer):
+        def _fit(self, train):
+            seen.append(set(values_of(train, "fold")))
+            return super()._fit(train)
+
+    rows = [(str(n), n % 3, n // 3 % 3, f"{n % 4}", n % 3, n % 7, None) for n in range(90)]
+    train = frame(spark, f"match_id string, winner int, fold int, {PRICED}", rows)
+    candidates = [BoostingSettings(max_depth=depth, column_sample=1, rounds=1) for depth in (0, 3)]
+    search = boosting.cross_validate(train, candidates, 50, Recording(SINGLE_PRICES))
+    assert seen == [{1, 2}, {0, 2}, {0, 1}, {0, 1, 2}]
+    assert search.avgMetrics == pytest.approx([1 / 3, 1])
+
+    search.bestModel.save(f"{tmp_path}/best")
+    before, after = (
+        values_of(model.transform(train.drop("winner")), "match_id", "probabilities")
+        for model in (search.bestModel, PipelineModel.load(f"{tmp_path}/best"))
+    )
+    assert before == after
+
+
+def test_saved_models_are_compared_and_not_fitted_again(spark, run, out, table, monkeypatch):
+    report = run(modelling.evaluate_saved_models).sort_values(["model_name", "true_class"])
+    test_rows = splits.split_by_league(table).where(splits.IS_TEST).count()
+    assert len(report) == 9 and set(report.test_rows) == {test_rows}
+    predictions = Outputs(spark, out).table("test_predictions").read().toPandas()
+    for name, own in report.groupby("model_name"):
+        made = predictions[predictions.model_name == name]
+        matrix = np.bincount(made.winner * 3 + made.predicted, minlength=9).reshape(3, 3)
+        hits, support, called = matrix.diagonal(), matrix.sum(axis=1), matrix.sum(axis=0)
+        assert (own[["predicted_0", "predicted_1", "predicted_2"]].to_numpy() == matrix).all()
+        assert np.allclose(own.precision_score, hits / np.maximum(called, 1))
+        assert np.allclose(own.recall_score, hits / own.support)
+        assert np.allclose(own.weighted_f1, (2 * hits / (support + called)) @ support / test_rows)
+        assert np.allclose(own.accuracy, hits.sum() / test_rows) and own.accuracy.min() > 0.42
+    errors = Outputs(spark, out).table("goal_errors").read()
+    assert values_of(errors, "model_name", "forecasts") == [("goals_forest", test_rows)]
+
+    monkeypatch.setattr(modelling, "SAVED_MODELS", dict.fromkeys(modelling.SAVED_MODELS))
+    again = modelling.evaluate_saved_models(spark, "no such folder", out)
+    assert_same_rows(again, report.to_dict("records"))
+
+
+def test_without_train_rows_no_model_is_evaluated(spark, tmp_path):
+    tables = write_tables(tmp_path)
+    assert modelling.evaluate_saved_models(spark, tables, tmp_path / "out").isEmpty()
+    assert modelling.train_incrementally(spark, tables, tmp_path / "out").isEmpty()
+
+
+def test_learning_month_by_month_is_the_same_in_one_run_or_after_a_stop(spark, sample, out, table):
+    def train(**options):
+        return modelling.train_incrementally(spark, sample, out, **options)
+
+    early = train(until=date(2022, 1, 15)).toPandas()
+    assert early.match_month.max() == date(2021, 12, 1)
+    with stopping_before("incremental_model"):
+        train()
+    forecasts = train()
+    labelled = table.withColumn("winner", match_outcome(table.goals_team_1, table.goals_team_2))
+    at_once, _ = IncrementalModel.untrained(spark).follow(labelled)
+    assert_same_rows(forecasts, at_once)
+
+    rows = forecasts.toPandas()
+    sizes = rows.groupby("match_month").size()
+    assert len(rows) == table.count()
+    assert (rows.learned_rows == rows.match_month.map(sizes.cumsum() - sizes)).all()
+    assert (rows.predicted.isna() == (rows.learned_rows == 0)).all()
+    later = rows[rows.learned_rows > 1000]
+    probabilities = later[["prob_0", "prob_1", "prob_2"]].to_numpy()
+    assert np.allclose(probabilities.sum(axis=1), 1)
+    assert (later.predicted == probabilities.argmax(axis=1)).all()
+    assert later.prob_1[later.winner == 1].mean() > later.prob_1[later.winner == 2].mean() + 0.1
+    assert (later.predicted == later.winner).mean() > (later.winner == 1).mean() + 0.03
+    assert Outputs(spark, out).table("monthly_accuracy").read().count() == len(sizes)
+
+
+def test_summed_products_give_the_discriminant_of_the_filled_and_scaled_rows():
+    rng = np.random.default_rng(1)
+    winners = rng.integers(3, size=400)
+    values = rng.normal(size=(400, len(INPUTS))) * rng.uniform(1, 9, len(INPUTS)) + winners[:, None]
+    values[rng.random(values.shape) < 0.2] = np.nan
+    terms = np.hstack([np.nan_to_num(values), ~np.isnan(values), np.eye(3)[winners]])
+    rows, _, fills, weights, _ = decision_rule(sum(one.T @ one for one in np.split(terms, 4)))
+
+    centred = np.nan_to_num(values - np.nanmean(values, axis=0))
+    scaled = centred / centred.std(axis=0)
+    means = np.array([scaled[winners == outcome].mean(axis=0) for outcome in range(3)])
+    ridge = np.eye(len(INPUTS)) * (RIDGE_ROWS / 400 + 1e-4)
+    expected = np.linalg.solve(np.cov((scaled - means[winners]).T, bias=True) + ridge, means.T).T
+    assert rows == 400 and np.allclose(fills, np.nanmean(values, axis=0))
+    assert np.allclose(weights * centred.std(axis=0), expected)
+
+
 def test_the_best_outcome_forest_is_saved(spark, run, out, table):
     candidates = [
         ForestSettings(depth, split, trees)
@@ -334,9 +438,9 @@ def test_the_best_outcome_forest_is_saved(spark, run, out, table):
     assert np.allclose(rows.accuracy, rows.correct / rows.picks)
     assert (rows.picks <= rows.train_rows / 5 + 1).all()
     assert ranked.accuracy.iloc[0] > 0.45
-    saved = MatchModel.load(spark, f"{out}/outcome_forest")
-    assert saved.trees.stages[0].getNumTrees == ranked.trees.iloc[0]
-    assert {1, 2} <= set(values_of(saved.score(table), "predicted")) <= {0, 1, 2}
+    saved = PipelineModel.load(f"{out}/outcome_forest")
+    assert saved.stages[-1].getNumTrees == ranked.trees.iloc[0]
+    assert {1, 2} <= set(values_of(saved.transform(table), "predicted")) <= {0, 1, 2}
 
 
 def test_inputs_are_weighed_against_noise_and_against_each_other():

@@ -1,29 +1,15 @@
 """What the jobs shuffle, as seen in the plans of all the queries that they run."""
 
 import re
-from collections.abc import Callable
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, values_of
+from tests.helpers import assert_same_rows, executed_plans, frame, values_of
 from touchline.jobs import JOBS
 from touchline.operators.groups import MAX_BROADCAST_ROWS
 from touchline.operators.screening import FILTER_WORDS, screen
 
 
-def executed_plans(spark, action: Callable[[], object]) -> list[str]:
-    """The final plan of every query that an action runs."""
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        found = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
-        return [found.apply(at) for at in range(found.size())]
-
-    last = max((execution.executionId() for execution in executions()), default=-1)
-    action()
-    return [one.physicalPlanDescription() for one in executions() if one.executionId() > last]
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -32,7 +18,9 @@ def executed_plans(spark, action: Callable[[], object]) -> list[str]:
         "fill_match_stats",
         "fill_ratings",
         "goals_forest_odds_only",
+        "impute_matches",
         "league_rankings",
+        "lookup_matches",
         "missing_ratings_report",
         "previous_match_features",
         "rolling_form",
@@ -46,8 +34,8 @@ def test_the_current_rows_are_found_once(spark, small_sample, job):
 
 def test_clean_and_rejected_matches_come_from_one_pass(spark, small_sample):
     plans = executed_plans(spark, lambda: JOBS["clean_matches"](spark, small_sample))
-    writes = [plan for plan in plans if "row_id#" in plan]
-    assert len(writes) == 2 and all("InMemoryTableScan" in plan for plan in writes)
+    (write,) = [plan for plan in plans if "row_id#" in plan]
+    assert "InMemory" not in write
 
 
 def test_ingestion_shuffles_no_html(spark, small_sample):

@@ -1,13 +1,28 @@
-"""A refreshed store holds each match once, from the best source, and feeds the analyses."""
+"""What arrives later is carried into the store and the saved tables, and nothing else changes."""
 
+import shutil
 from collections import Counter
 
 from tests import plain_pages
-from tests.helpers import NOON, raw_match, rows_of, stated_rows, table_rows, values_of, write_tables
+from tests.helpers import (
+    NOON,
+    assert_same_rows,
+    data_files,
+    raw_match,
+    rows_of,
+    stated_rows,
+    stopping_before,
+    table_rows,
+    values_of,
+    write_tables,
+)
 from tests.made_up_pages import fetch, lineups_page, odds_row, pitch, stat_row, stats_page
 from tests.test_season_files import read_files
-from touchline.plans import betting, quality
-from touchline.plans.refresh import refresh_match_store
+from touchline.operators.page_repair import RULE_TABS
+from touchline.plans import betting, features, quality
+from touchline.plans.refresh import refresh_match_store, refresh_season, repair_gaps_from_pages
+from touchline.schema import PRICES
+from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table
 
 
@@ -86,3 +101,126 @@ def test_the_refreshed_store_is_the_input_of_the_analyses(spark, tmp_path):
         ("below", 2.5, 2.5),
         ("handicap_1", 0, 1.8),
     ]
+
+
+def test_a_refreshed_season_equals_a_full_rebuild(spark, small_sample, tmp_path):
+    season, out = "2021-2022", tmp_path / "out"
+    fetched = {row["match_id"]: row for row in stated_rows(small_sample, "upsert_refetched")}
+    repaired = write_tables(
+        tmp_path / "repaired",
+        league_aliases=table_rows(small_sample, "league_aliases"),
+        raw_matches=[
+            row | fetched[row["match_id"]] if row["season"] == season else row
+            for row in stated_rows(small_sample, "current_rows")
+        ],
+    )
+    features.build_model_table(spark, small_sample, out)
+    before = data_files(out)
+    result = rows_of(refresh_season(spark, small_sample, out, season))
+    replaced = {file.parts[-3:-1] for file, _ in before - data_files(out)}
+    assert {part for table, part in replaced if table != "model_table"} == {f"season={season}"}
+    assert ("model_table", "season=2020-2021") not in replaced
+
+    features.build_model_table(spark, repaired, tmp_path / "full")
+    for table in ("transformed_seasons", "model_table"):
+        plain = (spark.read.parquet(f"{tmp_path}/{way}/{table}") for way in ("out", "full"))
+        assert_same_rows(*plain)
+
+    for flag, job, names in (
+        ("own_changed", "transform_seasons", ["possession_team_1", *PRICES]),
+        ("previous_changed", "build_model_table", [f"p{n}_possession" for n in range(1, 5)]),
+    ):
+        old, new = (
+            {
+                row["match_id"]: [round(row[name] or -1, 6) for name in names]
+                for row in stated_rows(tables, job)
+            }
+            for tables in (small_sample, repaired)
+        )
+        changed = {match_id for match_id in old if old[match_id] != new[match_id]}
+        assert changed and {row["match_id"] for row in result if row[flag]} == changed
+
+
+def test_a_stopped_refresh_is_completed_by_the_next_one(spark, tmp_path):
+    def possession(share: int) -> dict:
+        return {"possession_1": f"{share}%", "possession_2": f"{100 - share}%"}
+
+    seasons = {1: "a", 2: "b", 3: "c"}
+    rows = [raw_match(n, season=season, **possession(50)) for n, season in seasons.items()]
+    rows += [raw_match(0, season="b", match_id="m3"), raw_match(4, "X", "Y", season="c")]
+    fetches = [
+        {"fetch_id": n, "match_id": match_id, "season": "a", **possession(60 + n)}
+        for n, match_id in enumerate(["unknown", "m1", "m2", "m3"])
+    ]
+    tables, out = write_tables(tmp_path, raw_matches=rows, refetched_rows=fetches), tmp_path / "out"
+    features.build_model_table(spark, tables, out)
+    with stopping_before("model_table"):
+        refresh_season(spark, tables, out, "b")
+    result = refresh_season(spark, tables, out, "b")
+    assert values_of(result, "match_id", "possession_team_1", "p1_possession", "own_changed") == [
+        ("m1", 50, None, False),
+        ("m2", 62, 50, False),
+        ("m3", 50, 62, False),
+        ("m4", 50, None, False),
+    ]
+
+
+def page_values(match: plain_pages.Match, tab: str) -> dict:
+    """What a tab shows, by the names of a stored row's columns and cells."""
+    page, nothing = match.pages[tab], plain_pages.parse(None)
+    if tab == "stats":
+        return (match.header or {}) | (plain_pages.stats(page) or {})
+    if tab == "lineups":
+        parts = ["formation", *(f"line_{n}" for n in range(6))]
+        return {
+            f"team_{side['side']}_{part}": value
+            for side in plain_pages.lineups(page)
+            for part, value in zip(parts, [side["formation"], *side["lines"]])
+        }
+    if tab in ("result", "double_chance"):
+        return plain_pages.result_odds(*((page, nothing) if tab == "result" else (nothing, page)))
+    totals, handicaps = ("bet_above_{}", "bet_below_{}"), ("bet_handicap{}_1", "bet_handicap{}_2")
+    names = totals if tab == "totals" else handicaps
+    lines = plain_pages.line_odds(page).items()
+    return {name.format(line): price for line, both in lines for name, price in zip(names, both)}
+
+
+def test_gaps_are_filled_from_the_needed_tabs_alone(spark, sample, tmp_path):
+    def known(row: dict) -> dict:
+        cells = [cell for cell in row["market_cells"] or [] if cell["odds"] is not None]
+        values = row | {cell["cell_name"]: cell["odds"] for cell in cells} | {"market_cells": None}
+        return {name: value for name, value in values.items() if value is not None}
+
+    out, pages = tmp_path / "out", plain_pages.matches(table_rows(sample, "match_pages"))
+    result = rows_of(repair_gaps_from_pages(spark, sample, out))
+    stored = {row["match_id"]: row for row in stated_rows(sample, "current_rows")}
+    repaired = rows_of(read_table(spark, out, "raw_matches"))
+    after = write_tables(tmp_path / "after", raw_matches=repaired)
+    audit = stated_rows(after, "audit_completeness")
+    still_broken = {(row["match_id"], row["rule_no"]) for row in audit}
+
+    expected, values = [], {match_id: known(row) for match_id, row in stored.items()}
+    for finding in stated_rows(sample, "audit_completeness"):
+        match_id, tab = finding["match_id"], RULE_TABS[finding["rule_no"] - 1]
+        match = pages.get(match_id) or plain_pages.Match([])
+        filled = {
+            name: f"{value:g}%" if name.startswith("possession") else value
+            for name, value in page_values(match, tab).items()
+            if value is not None and name not in known(stored[match_id])
+            if name in stored[match_id] or name.startswith("bet_")
+        }
+        values[match_id] |= filled
+        page_id = match.latest.get(tab, {}).get("page_id")
+        outcome = "still_missing" if (match_id, finding["rule_no"]) in still_broken else "repaired"
+        outcome = "awaiting_fetch" if page_id is None else outcome
+        repair = dict(tab=tab, page_id=page_id, filled_names=sorted(filled), outcome=outcome)
+        expected.append(finding | repair)
+    assert len({row["outcome"] for row in expected}) == 3
+    assert_same_rows(result, expected)
+    assert {row["match_id"]: known(row) for row in repaired} == values
+    fetches = Outputs(spark, out).table("gap_fetches").read().where("contains(url, match_id)")
+    needed = {(match_id, RULE_TABS[rule_no - 1]) for match_id, rule_no in still_broken}
+    assert values_of(fetches, "match_id", "tab") == sorted(needed)
+
+    shutil.copy(f"{sample}/match_pages.parquet", out)
+    assert repair_gaps_from_pages(spark, out, out).where("size(filled_names) > 0").isEmpty()

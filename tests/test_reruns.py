@@ -1,6 +1,6 @@
 """What the writing jobs leave behind, and that stopping or repeating them does no harm."""
 
-from contextlib import contextmanager
+import re
 from pathlib import Path
 
 import pytest
@@ -9,8 +9,10 @@ from tests.helpers import (
     NOON,
     add_file,
     assert_same_rows,
+    data_files,
     raw_match,
     rows_of,
+    stopping_before,
     values_of,
     write_tables,
 )
@@ -24,7 +26,7 @@ from touchline.plans import (
     modelling,
     quality,
 )
-from touchline.sources.store import Outputs, Table
+from touchline.sources.store import Outputs
 
 # A made-up log entry.
 LOGGED_ERROR = (
@@ -33,25 +35,6 @@ LOGGED_ERROR = (
 )
 
 
-class Stopped(Exception):
-    pass
-
-
-@contextmanager
-def stopping_before(table_name: str):
-    """Let a job fail when it is about to commit the named table."""
-    commit = Table.commit
-
-    def commit_or_stop(table, *arguments, **options):
-        if table.path.endswith(table_name):
-            raise Stopped
-        return commit(table, *arguments, **options)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "commit", commit_or_stop)
-        yield
-
-
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
@@ -68,11 +51,9 @@ def list_lines(spark, out):
 
     def read(name: str) -> dict[str, list[str]]:
         lines = {}
-        for folder in Outputs(spark, out).folder(name).current():
-            for file in Path(folder).rglob("part-*.txt"):
-                lines.setdefault(str(file.parent.relative_to(folder)), []).extend(
-                    file.read_text().splitlines()
-                )
+        for file in Path(out, name).rglob("part-*.txt"):
+            partition = re.sub(r"batch=\d+/", "", str(file.parent.relative_to(Path(out, name))))
+            lines.setdefault(partition, []).extend(file.read_text().splitlines())
         return {partition: sorted(ids) for partition, ids in lines.items()}
 
     return read
@@ -150,8 +131,11 @@ def test_cleaning_quarantines_and_keeps_market_cells(spark, tmp_path, out, writt
     tables = write_tables(tmp_path, raw_matches=rows)
     quality.clean_matches(spark, tables, out)
     betting.unpivot_markets(spark, tables, out)
-    assert written("clean_matches", "match_id", "market_cells") == [("m1", cells)]
-    assert written("rejected_matches", "match_id", "reason") == [("m2", "winner_disagrees")]
+    kept, rejected = (
+        spark.read.parquet(f"{out}/checked_matches/status={name}") for name in ("kept", "rejected")
+    )
+    assert values_of(kept, "match_id", "season", "market_cells") == [("m1", "2020-2021", cells)]
+    assert values_of(rejected, "match_id", "rejection.reason") == [("m2", "winner_disagrees")]
     assert written("unreadable_cells", "cell_name", "cell_count") == [("bet_what", 1)]
 
 
@@ -184,10 +168,11 @@ def test_applying_the_same_fetches_again_changes_nothing(spark, tmp_path, out, w
     )
     first = quality.upsert_refetched(spark, tables, out)
     assert values_of(first, "change_kind") == ["inserted", "unchanged", "updated"]
+    values = rows_of(first.drop("change_kind"))
 
     second = quality.upsert_refetched(spark, tables, out)
     assert values_of(second, "change_kind") == ["unchanged"] * 3
-    assert_same_rows(second.drop("change_kind"), first.drop("change_kind"))
+    assert_same_rows(second.drop("change_kind"), values)
     assert written("repaired_matches", "match_id", "team_1") == [
         ("m1", "A"),
         ("m2", "A"),
@@ -270,9 +255,10 @@ def test_the_model_table_starts_from_the_saved_seasons(spark, tmp_path, out):
 
 def test_model_jobs_follow_newly_transformed_seasons(spark, tmp_path, out):
     tables = write_tables(tmp_path, raw_matches=[raw_match(1), raw_match(2)])
-    for _ in range(2):
-        assert features.build_model_table(spark, tables, out).count() == 2
-    assert not Outputs(spark, out).table("model_table").superseded()
+    features.build_model_table(spark, tables, out)
+    files = data_files(out)
+    assert features.build_model_table(spark, tables, out).count() == 2
+    assert data_files(out) == files
     add_file(tmp_path, "raw_matches", [raw_match(3)])
     features.transform_seasons(spark, tables, out)
     assert modelling.prepare_features(spark, tables, out).count() == 3

@@ -242,8 +242,7 @@ def test_the_store_survives_export_and_load(spark, small_sample, tmp_path):
     stored = sorted(table_rows(tables, "raw_matches"), key=lambda row: row["row_id"])
     current = {row["match_id"]: row for row in stored}
     assert_same_rows(loaded, map(as_loaded, current.values()))
-    (folder,) = Outputs(spark, tmp_path / "out").folder("season_csv").current()
-    files = [file.name for file in Path(folder).glob("*.csv")]
+    files = [file.name for file in Path(tmp_path, "out/season_csv").glob("*.csv")]
     assert len(files) == len(
         {row["season"] for row in rows}
     ) and "football_2020_2021_data.csv" in files

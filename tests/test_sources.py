@@ -1,7 +1,6 @@
 """Reading inputs in their different forms, and writing outputs safely."""
 
 import csv
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,11 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, values_of
+from tests.helpers import assert_same_rows, data_files, frame, values_of
 from touchline.concurrency import run_together
 from touchline.plans import collection, extraction
 from touchline.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_steps
-from touchline.sources import store
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table
 
@@ -105,19 +103,40 @@ def test_a_table_keeps_column_order_and_types_even_when_empty(outputs, pairs):
 
 def test_a_filter_on_the_season_skips_the_other_seasons_files(outputs, pairs):
     table = outputs.season_table("t").replace(pairs(("2020-2021", 1), ("2021-2022", 2)))
-    for other in Path(table.current()[0]).glob("season=2020-2021/*.parquet"):
+    for other in Path(table.path).glob("season=2020-2021/*.parquet"):
         other.write_text("deliberately corrupted for the test")
     assert values_of(table.read().where("season = '2021-2022'"), "value") == [2]
 
 
-def test_a_table_can_be_rewritten_from_itself(outputs, pairs):
-    table = (
-        outputs.season_table("t").append(pairs(("a", 1))).append(pairs()).append(pairs(("b", 2)))
-    )
+def test_a_table_can_be_rewritten_from_itself_and_no_old_partition_stays(spark, outputs, pairs):
+    table = outputs.season_table("t").replace(pairs(("a", 1), ("b", 2)))
     table.replace(table.read().withColumn("value", F.col("value") * 10))
     assert values_of(table.read(), "value") == [10, 20]
-    assert values_of(table.read(before=2), "value") == [1]
-    assert len(table.superseded()) == 3
+    table.replace(table.read().where("value = 20"))
+    assert values_of(spark.read.parquet(table.path), "season", "value") == [("b", 20)]
+
+
+def test_one_season_is_replaced_and_the_other_files_stay_untouched(spark, outputs, pairs):
+    table = outputs.season_table("t").replace_partitions(pairs(("a", 1), ("b/=c", 2), ("d", 3)))
+    others = data_files(f"{table.path}/season=a")
+    table.replace_partitions(pairs(("b/=c", 4), ("e", 5))).replace_partitions(pairs())
+    assert others and others < data_files(table.path)
+    plain = spark.read.parquet(table.path)
+    assert values_of(plain, "season", "value") == [("a", 1), ("b/=c", 4), ("d", 3), ("e", 5)]
+
+    table.replace(pairs(("e", 6)), where=F.col("season").isin("d", "e"))
+    assert values_of(table.read(), "value") == [1, 4, 6]
+    with pytest.raises(Exception, match="stopped"):
+        failing = F.expr("int(raise_error('stopped'))")
+        table.replace_partitions(table.read().withColumn("value", failing))
+    assert values_of(table.read(), "value") == [1, 4, 6]
+
+
+def test_a_folder_that_is_no_output_is_never_replaced(outputs, pairs):
+    precious = Path(put(Path(outputs.path, "t/notes.txt"), "mine"))
+    with pytest.raises(FileExistsError):
+        outputs.save("t", pairs(("a", 1)))
+    assert precious.read_text() == "mine"
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(outputs, pairs, spark):
@@ -130,50 +149,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(outputs, pairs, spark):
     assert values_of(table.replace(pairs(("b", 2))).read(), "value") == [2]
 
 
-def test_writing_a_version_again_supersedes_it(outputs, pairs):
-    table = (
-        outputs.table("t")
-        .append(pairs(("a", 1)), 0)
-        .append(pairs(("b", 2)), 1)
-        .append(pairs(("b", 3)), 1)
-    )
-    assert values_of(table.read(), "value") == [1, 3]
-
-
-def test_upserts_survive_compaction_cleanup_and_replay(outputs, pairs, monkeypatch):
-    monkeypatch.setattr(store, "COMMITS_BEFORE_COMPACTION", 2)
-    table = outputs.table("t", key=["season"])
-    for value, season in enumerate("abaca"):
-        table.append(pairs((season, -1)), version=value)
-        for folder in table.superseded():
-            shutil.rmtree(folder)
-        table.append(pairs((season, value)), version=value)
-    assert len(table.current()) <= 2
-    assert values_of(table.read(), "season", "value") == [("a", 4), ("b", 1), ("c", 3)]
-
-
-def test_a_few_keys_are_read_from_their_buckets_alone(outputs, pairs):
-    table = outputs.table("t", key=["season"]).append(pairs(*((str(n), n) for n in range(100))))
-    (touched,) = Path(table.append(pairs(("7", -7))).current()[-1]).glob("key_bucket=*")
-    others = [
-        file for file in Path(table.path).rglob("*.parquet") if file.parent.name != touched.name
-    ]
-    for file in others:
-        file.write_text("deliberately corrupted for the test")
-    assert len(others) == 7
-    assert values_of(table.read(keys_of=pairs(("7", 0))), "value") == [-7]
-
-
-def test_small_commits_are_folded_without_rewriting_a_large_one(outputs, pairs, monkeypatch):
-    monkeypatch.setattr(store, "COMMITS_BEFORE_COMPACTION", 3)
-    table = outputs.table("t", key=["season"]).append(pairs(*((str(n), 0) for n in range(500))))
-    (large,) = table.current()
-    for value in range(1, 6):
-        table.append(pairs((str(value % 2), value)))
-    assert table.current()[0] == large and len(table.current()) == 3
-    for folder in table.superseded():
-        shutil.rmtree(folder)
-    assert values_of(table.read(), "value") == [0] * 498 + [4, 5]
+def test_writing_a_batch_again_replaces_it_and_an_unfinished_one_does_not_count(outputs, pairs):
+    table = outputs.season_table("t")
+    for batch, rows in [(0, [("a", 1)]), (1, []), (2, [("b", 2)]), (2, [("c", 3)])]:
+        table.put(pairs(*rows), batch)
+    put(Path(table.path, "batch=3/season=d/part-0.parquet"), "deliberately corrupted for the test")
+    assert table.next_batch() == 3 and values_of(outputs.table("t").read(), "value") == [1, 3]
+    assert values_of(table.read(range(1, 3)), "batch", "value") == [(2, 3)]
 
 
 def test_csv_export_writes_arrays_as_json(spark, outputs):

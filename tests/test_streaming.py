@@ -1,23 +1,28 @@
 """The streams end with the same tables however their input is ordered, cut, stopped or replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import (
+    NOON,
     add_file,
     assert_same_rows,
+    data_files,
     frame,
     raw_match,
     stated_rows,
+    stopping_before,
     table_rows,
     values_of,
     write_tables,
 )
 from touchline.schema import TABLES, table_schema
 from touchline.sources.store import Outputs, Table
-from touchline.streaming import jobs
+from touchline.streaming import jobs, runner
 from touchline.streaming.runner import Pace
 
 ONE_BY_ONE = Pace(files_per_batch=1)
@@ -45,14 +50,14 @@ def test_shuffled_arrival_with_a_replayed_batch(spark, small_sample, tmp_path, m
     add_file(source, streamed, rows[1::3])
     add_file(source, streamed, rows[2::3])
 
-    append = Table.append
+    put = Table.put
 
-    def append_and_stop(*arguments):
-        append(*arguments)
+    def put_and_stop(*arguments):
+        put(*arguments)
         raise RuntimeError("stopped before Spark has recorded the batch")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "append", append_and_stop)
+        patch.setattr(Table, "put", put_and_stop)
         job(spark, source, out, ONE_BY_ONE)
 
     assert_same_rows(job(spark, source, out, ONE_BY_ONE), job(spark, small_sample))
@@ -121,3 +126,55 @@ def test_state_is_kept_off_the_heap(spark, tmp_path):
     jobs.stream_refetch_upsert(spark, tables, tmp_path / "out")
     assert "RocksDB" in (tmp_path / "out/live_matches_progress/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_totals_live_in_the_state_and_only_changed_seasons_are_published(spark, tmp_path):
+    rows = [raw_match(1), raw_match(2, "A", "C"), raw_match(3, season="2021-2022")]
+    tables, out = write_tables(tmp_path, raw_matches=rows), tmp_path / "out"
+    jobs.stream_team_totals(spark, tables, out)
+    for file, _ in data_files(out / "team_totals_changes"):
+        file.write_text("deliberately corrupted for the test")
+    untouched = data_files(out / "team_totals/season=2021-2022")
+
+    corrections = [raw_match(n, "A", "D", (n, 9), match_id="m1") for n in range(4, 10)]
+    add_file(tmp_path, "raw_matches", corrections)
+    with stopping_before("team_totals"):
+        jobs.stream_team_totals(spark, tables, out)
+    jobs.stream_team_totals(spark, tables, out)
+    published = spark.read.parquet(f"{out}/team_totals").where("season = '2020-2021'")
+    assert values_of(published, "team", "goals_scored", "points") == [
+        ("A", 10, 4),
+        ("C", 0, 0),
+        ("D", 9, 1),
+    ]
+    assert untouched and untouched < data_files(out / "team_totals")
+
+
+def test_repeated_ids_are_dropped_without_reading_the_queue(spark, tmp_path):
+    def listed(*ids):
+        return [("football_2020_2021_ids.csv", match_id, NOON) for match_id in ids]
+
+    tables = write_tables(tmp_path, raw_matches=[raw_match(1)], id_lists=listed("a", " a"))
+    jobs.stream_new_match_ids(spark, tables, tmp_path / "out")
+    for file, _ in data_files(tmp_path / "out/fetch_queue"):
+        file.write_text("deliberately corrupted for the test")
+    add_file(tmp_path, "id_lists", listed("a", "b", "m1"))
+    jobs.stream_new_match_ids(spark, tables, tmp_path / "out")
+    assert values_of(spark.read.parquet(f"{tmp_path}/out/fetch_queue/batch=1"), "match_id") == ["b"]
+
+
+def test_a_running_stream_publishes_between_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_SECONDS_BETWEEN_PUBLISHING", 1)
+    fetch = {"fetch_id": 1, "match_id": "m1", "season": "s", "bet_1": 2.0}
+    tables = write_tables(tmp_path, raw_matches=[raw_match(1)], refetched_rows=[fetch])
+    session, out, deadline = spark.newSession(), tmp_path / "out", time.monotonic() + 180
+    live = Outputs(spark, out).table("live_matches")
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(jobs.stream_refetch_upsert, session, tables, out, pace)
+        while not (live.source() or running.done() or time.monotonic() > deadline):
+            time.sleep(0.2)
+        was_published = bool(live.source())
+        for query in session.streams.active:
+            query.stop()
+        assert was_published and values_of(running.result(), "bet_1") == [2]

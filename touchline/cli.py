@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 from fractions import Fraction
 
 from touchline.jobs import JOBS
@@ -46,6 +47,14 @@ _SETTINGS = {
     "slip_sizes": {"type": int, "nargs": "+", "help": "the numbers of bets on a slip"},
     "tax_rate": {"type": Fraction, "help": "the tax on a slip's stake, e.g. 0.12"},
     "max_fit_rows": {"type": int, "help": "the most matches that a tuning job fits a candidate on"},
+    "season": {"help": "the season to refresh, e.g. 2021-2022"},
+    "match_ids": {"nargs": "+", "help": "the ids to look up"},
+    "rebuild": {"action": "store_const", "const": True, "help": "make a copy of the store anew"},
+    "csv_dir": {"help": "a folder of CSV files to load instead of season_files"},
+    "as_text": {"action": "store_const", "const": True, "help": "load every CSV column as text"},
+    "forecasts_dir": {"help": "the folder with the goal_forecasts to bet on"},
+    "expected_matches": {"type": int, "help": "how many matches a new totals stream will see"},
+    "until": {"type": date.fromisoformat, "help": "a day in the first month not to learn yet"},
 }
 
 

@@ -13,6 +13,10 @@ T = TypeVar("T")
 CONCURRENT_ACTIONS = "spark.touchline.concurrentActions"
 
 
+def concurrent_actions(spark: SparkSession) -> int:
+    return int(spark.conf.get(CONCURRENT_ACTIONS, "8"))
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int | None = None
 ) -> list[T]:
@@ -20,7 +24,7 @@ def run_together(
 
     Results come back in the given order. The threads inherit the caller's job group and context.
     """
-    threads = int(spark.conf.get(CONCURRENT_ACTIONS, "8"))
+    threads = concurrent_actions(spark)
     with ThreadPoolExecutor(min(threads, at_most or threads)) as pool:
         inheriting = (inheritable_thread_target(spark)(action) for action in actions)
         running = [pool.submit(copy_context().run, action) for action in inheriting]

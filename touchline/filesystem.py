@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -25,21 +31,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files in a folder and below it."""
-    file_system, location = locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
-
-
 def count_files(rows: DataFrame) -> int:
     """How many files a DataFrame reads, without fetching their names one by one."""
     return len(rows._jdf.inputFiles())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file. Fails if it exists."""
+    """Write a small file."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, True)
     try:
         stream.write(bytearray(text, "utf-8"))
     finally:

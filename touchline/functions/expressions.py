@@ -25,6 +25,11 @@ def constant(value, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def quoted(name: str) -> str:
+    """Any column name as SQL has to spell it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def count_where(items: Column | str, condition: Callable[[Column], Column]) -> Column:
     """How many items of an array meet the condition; 0 for a null array."""
     return F.coalesce(F.array_size(F.filter(items, condition)), F.lit(0))

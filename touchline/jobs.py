@@ -9,10 +9,12 @@ from touchline.plans import (
     betting,
     collection,
     evaluation,
+    exchange,
     exploration,
     extraction,
     features,
     imputation,
+    layouts,
     modelling,
     quality,
     refresh,
@@ -24,10 +26,12 @@ _MODULES = (
     extraction,
     quality,
     refresh,
+    layouts,
     exploration,
     betting,
     imputation,
     features,
+    exchange,
     modelling,
     evaluation,
     streams,

@@ -1,5 +1,7 @@
 """From the scraper's raw rows to one validated, typed row per match."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +22,13 @@ def current_rows(raw_matches: DataFrame) -> DataFrame:
     return latest(raw_matches, ["match_id"], "row_id")
 
 
-def row_changes(current: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """How ``new_rows`` change the ``current`` rows: arrivals have ``weight`` 1, those they oust -1.
-
-    A row that is no newer than its match's current one changes nothing.
-    """
-    arrived, ousted = (
-        rows.select(
-            "match_id", F.struct(*current.columns, F.lit(weight).alias("weight")).alias(name)
-        )
-        for name, rows, weight in (("arrived", current_rows(new_rows), 1), ("ousted", current, -1))
-    )
-    return (
-        arrived.join(ousted, "match_id", "left")
-        .where("ousted IS NULL OR arrived.row_id > ousted.row_id")
-        .selectExpr("inline(array(arrived, ousted))")
-        .where("weight IS NOT NULL")
-    )
+def current_rows_of_season(raw_matches: DataFrame, season: str) -> DataFrame:
+    """The ``current_rows`` that are stored under one season. Of the others, only ids are read."""
+    in_season = F.col("season") == season
+    by_match = raw_matches.where(~in_season).groupBy("match_id")
+    elsewhere = by_match.agg(F.max("row_id").alias("_last"))
+    joined = current_rows(raw_matches.where(in_season)).join(elsewhere, "match_id", "left")
+    return joined.where("_last IS NULL OR _last < row_id").select(raw_matches.columns)
 
 
 def alias_leagues(matches: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -47,7 +39,8 @@ def alias_leagues(matches: DataFrame, aliases: DataFrame) -> DataFrame:
         new_name = F.try_element_at(constant(dict(few), "map<string, string>"), "league")
         named = matches.withColumn("_new_name", new_name)
     else:
-        named = lookup(matches, new_names, ["league"]).selectExpr(*matches.columns, "_new_name")
+        join = matches.join if matches.isStreaming else partial(lookup, matches)
+        named = join(new_names, ["league"], "left").select(*matches.columns, "_new_name")
     renaming = {"league": F.coalesce("_new_name", "league"), "renamed": F.isnotnull("_new_name")}
     return named.withColumns(renaming).drop("_new_name")
 
@@ -86,13 +79,43 @@ def valid_matches(current: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def null_unavailable_odds(matches: DataFrame, keep_zero: bool = False) -> DataFrame:
+    """Round the six prices to cents, and null those that the site writes as 0 or -1.
+
+    With ``keep_zero`` only negative prices become null, and the others stay exactly as stored.
+    """
+
+    def available(price: Column) -> Column:
+        return F.when(price >= 0, price) if keep_zero else offered_price(price)
+
+    return matches.withColumns({name: available(F.col(name)) for name in PRICES})
+
+
+def _typed(matches: DataFrame) -> DataFrame:
+    numeric = matches.withColumns({name: parse_percent(name) for name in both_sides("possession")})
+    return null_unavailable_odds(numeric)
+
+
 def clean_rows(current: DataFrame, aliases: DataFrame) -> DataFrame:
     """The ``valid_matches``, with numeric possession and only real prices."""
-    typed = {
-        **{name: parse_percent(name) for name in both_sides("possession")},
-        **{name: offered_price(F.col(name)) for name in PRICES},
-    }
-    return valid_matches(current, aliases).withColumns(typed).drop("row_id")
+    return _typed(valid_matches(current, aliases)).drop("row_id")
+
+
+def checked_rows(current: DataFrame, aliases: DataFrame) -> DataFrame:
+    """All rows in the form of ``clean_rows``, with the ``status`` kept or rejected.
+
+    A rejected one has a ``rejection``: the ``reason``, and its ``row_id`` and header as stored.
+    """
+    stored = F.struct("reason", "row_id", *VALIDATED_COLUMNS)
+    judged = current.withColumn("reason", _rejection_reason()).withColumns(
+        {
+            "match_date": parse_kickoff("match_date"),
+            "rejection": F.when(F.isnotnull("reason"), stored),
+            "status": F.expr("if(reason IS NULL, 'kept', 'rejected')"),
+        }
+    )
+    typed = _typed(alias_leagues(judged, aliases)).withColumnRenamed("match_date", "kickoff")
+    return typed.drop("row_id", "reason", "renamed")
 
 
 def clean_matches(raw_matches: DataFrame, aliases: DataFrame) -> DataFrame:

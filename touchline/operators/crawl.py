@@ -147,6 +147,12 @@ def match_urls(
     )
 
 
+def tab_urls(pages: DataFrame) -> DataFrame:
+    """Add the ``url`` to rows of ``match_id`` and ``tab``."""
+    path = F.try_element_at(constant(site.TAB_PATHS, "map<string, string>"), F.col("tab"))
+    return pages.withColumn("url", F.format_string(site.MATCH_URL, "match_id", path))
+
+
 def flag_matches(listed: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add one column per named table that says whether the table has a row for the match."""
     for name, table in tables.items():

@@ -41,6 +41,10 @@ def read_pages(
     pages: DataFrame, wanted: Sequence[str] = PAGE_PARTS, bookmaker: str = site.BOOKMAKER
 ) -> DataFrame:
     """Replace ``html`` by ``has_html`` and the wanted parts, each null on the other tabs."""
+    has_html = F.coalesce(F.col("html") != "", F.lit(False))
+    if list(wanted) == ["header"]:
+        header = F.when(_on_tab("stats"), parts.header_of(F.col("html")))
+        return pages.withColumns({"has_html": has_html, "header": header}).drop("html")
     readers = {
         "header": (["stats"], parts.header),
         "stat_rows": (["stats"], parts.stat_rows),
@@ -52,7 +56,6 @@ def read_pages(
         for name, (tabs, read) in readers.items()
         if name in wanted
     }
-    has_html = F.coalesce(F.col("html") != "", F.lit(False))
     tidied = pages.withColumns({"has_html": has_html, "html": tidy("html")})
     return tidied.withColumns(found).drop("html")
 
@@ -75,7 +78,7 @@ def extract_headers(pages: DataFrame) -> DataFrame:
 
 
 def header_states(pages: DataFrame) -> DataFrame:
-    """Per match, the tabs fetched so far and the header on its last statistics page.
+    """Per match, the tabs fetched so far, the header on its last statistics page, and its season.
 
     Takes ``read_pages`` rows, repeated fetches included, and works on a stream too.
     """
@@ -89,8 +92,10 @@ def header_states(pages: DataFrame) -> DataFrame:
             F.size(F.collect_set("tab")).alias("tabs_seen"),
             F.max(stats_page).alias("page_id"),
             F.max_by("header", stats_page).alias("header"),
+            F.min("season").alias("season"),
         )
-        .select("match_id", "tabs_seen", "page_id", state.alias("header_state"), "header.*")
+        .withColumn("header_state", state)
+        .select("match_id", "tabs_seen", "page_id", "header_state", "header.*", "season")
     )
 
 

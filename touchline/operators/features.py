@@ -19,6 +19,7 @@ from touchline.schema import (
     SINGLE_PRICES,
     both_sides,
 )
+from touchline.scratch import materialize
 
 # What is known about a side after a match: 45 values in ten columns. Arrays list their elements.
 SIDE_FIGURES: dict[str, tuple[str, ...]] = {
@@ -97,6 +98,21 @@ def model_table(
     )
 
 
+def touched_by_season(transformed: DataFrame, season: str) -> DataFrame:
+    """Each match's ``previous_id_N``, and whether it or one of those ``is_touched`` by a season."""
+    headers = transformed.select("match_id", "season", "kickoff", *both_sides("team"))
+    links = history.with_previous_match(headers, {"season": "season"}, ["season"])
+    is_touched = F.lit(season).isin(*map(F.col, ("season", "p1_season", "p2_season")))
+    return links.select("match_id", *both_sides("previous_id"), is_touched.alias("is_touched"))
+
+
+def model_rows(transformed: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``model_table`` rows of some ``touched_by_season`` rows; other figures don't move."""
+    ids = F.explode(F.array("match_id", *both_sides("previous_id"))).alias("match_id")
+    needed = materialize(transformed.join(links.select(ids).distinct(), "match_id", "semi"))
+    return model_table(needed).join(links, "match_id", "semi")
+
+
 def with_formation_groups(table: DataFrame) -> DataFrame:
     """Add the groups of a model table's four formations, and their twelve ``indicators``."""
     groups = {

@@ -115,9 +115,9 @@ def result_bets(matches: DataFrame, markets: Sequence[str] = RESULT_MARKETS) ->
     return _settled(_result_offers(matches, markets), _covers_winner()).where("cents IS NOT NULL")
 
 
-def all_bets(matches: DataFrame) -> DataFrame:
+def all_bets(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A settled bet for every offered price, with a null ``line_value`` for the result markets."""
-    offers = _offers(matches, RESULT_MARKETS)
+    offers = _offers(matches, RESULT_MARKETS, [*_MATCH, *keep])
     won = F.when(F.isnull("line_value"), _covers_winner()).otherwise(_edge() > 0)
     return _settled(offers, won).where("cents IS NOT NULL")
 

@@ -14,8 +14,8 @@ from touchline.scratch import materialize
 ORIGINS = ("store", "pages", "season_file")
 
 
-def as_raw_matches(ingested: DataFrame, line_odds: DataFrame) -> DataFrame:
-    """Matches read from pages, with their rating lines and line odds laid out as stored rows."""
+def as_market_cells(line_odds: DataFrame) -> DataFrame:
+    """Each match's line odds as the ``market_cells`` of a stored row."""
     cells = (
         F.struct(
             F.when(F.col("market") == "totals", F.format_string(f"bet_{direction}_%s", "line_text"))
@@ -27,11 +27,16 @@ def as_raw_matches(ingested: DataFrame, line_odds: DataFrame) -> DataFrame:
     )
     # A match's lines come from two pages, so the collected list stays short.
     market_cells = F.sort_array(F.flatten(F.collect_list(F.array(*cells)))).alias("market_cells")
+    return line_odds.groupBy("match_id").agg(market_cells)
+
+
+def as_raw_matches(ingested: DataFrame, line_odds: DataFrame) -> DataFrame:
+    """Matches read from pages, with their rating lines and line odds laid out as stored rows."""
     as_stored = {name: F.col(name).cast("string") for name in both_sides("possession")}
     for side in SIDES:
         lines = enumerate(line_columns(side))
         as_stored |= {name: F.get(f"team_{side}_lines", line) for line, name in lines}
-    priced = ingested.join(line_odds.groupBy("match_id").agg(market_cells), "match_id", "left")
+    priced = ingested.join(as_market_cells(line_odds), "match_id", "left")
     return priced.withColumns(as_stored)
 
 

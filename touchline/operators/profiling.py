@@ -10,11 +10,23 @@ from touchline.functions.odds import count_offers
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.statistics import quantiles, value_counts
 from touchline.operators.teams import own, team_matches
-from touchline.schema import LINEUP_SLOTS, PAIR_PRICES, SINGLE_PRICES
+from touchline.schema import (
+    FORMATION,
+    LINEUP_SLOTS,
+    PAIR_PRICES,
+    SINGLE_PRICES,
+    STORED_STATS,
+    both_sides,
+)
 from touchline.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 PRICE_TRIPLES = {"result": SINGLE_PRICES, "double_chance": PAIR_PRICES}
+# The header, statistic and formation columns of a stored row.
+STORED_VALUES = (
+    *("match_date", "league", "turn", "winner"),
+    *both_sides("team", "goals", FORMATION, *STORED_STATS),
+)
 
 
 def league_counts(matches: DataFrame) -> DataFrame:

@@ -137,6 +137,15 @@ def remove_matches(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return kept.drop("_trimmed_id")
 
 
+def stored_spellings(store: DataFrame, ids: DataFrame) -> DataFrame:
+    """The trimmed ``ids`` and their padded spellings in a store, to be joined on its exact key."""
+    padded = store.select("match_id").where(F.col("match_id") != trimmed("match_id"))
+    wanted = ids.selectExpr("match_id AS wanted_id")
+    return ids.select("match_id").union(
+        padded.join(wanted, trimmed("match_id") == F.col("wanted_id"), "semi")
+    )
+
+
 def with_open_errors(raw_matches: DataFrame, failed: DataFrame) -> DataFrame:
     """Each distinct stored row's identity, and the number of errors logged for its trimmed id."""
     rows = raw_matches.select("row_id", "match_id", "season").distinct()

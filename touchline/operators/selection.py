@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+MAX_FILTERED_IDS = 1000
+
 
 def column_group(
     table: DataFrame,
@@ -64,6 +66,18 @@ def lookup_matches(matches: DataFrame, **values) -> DataFrame:
     return matches
 
 
+def find_by_id(matches: DataFrame, ids: DataFrame) -> DataFrame:
+    """The matches whose ``match_id`` occurs in ``ids``.
+
+    A few ids become a filter, with which Parquet skips the row groups that can't hold them. More
+    would touch most row groups anyway, and are joined.
+    """
+    few = [row.match_id for row in ids.select("match_id").take(MAX_FILTERED_IDS + 1)]
+    if len(few) <= MAX_FILTERED_IDS:
+        return matches.where(F.col("match_id").isin(few))
+    return matches.join(ids, "match_id", "semi")
+
+
 def seasons_of(matches: DataFrame) -> list[str]:
     """The seasons that occur, oldest first."""
     return sorted(row.season for row in matches.select("season").distinct().collect())

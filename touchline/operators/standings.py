@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.outcomes import league_points
 from touchline.operators.groups import lookup, skew_join, top
 from touchline.operators.ordered import OrderedGroups
-from touchline.operators.teams import MATCH_ORDER, opponents, own, results, team_matches
+from touchline.operators.teams import MATCH_ORDER, opponents, own, results, team_matches, with_sides
 from touchline.schema import PAGE_STATS, both_sides
 from touchline.scratch import materialize
 
@@ -72,7 +72,9 @@ def league_rankings(matches: DataFrame) -> DataFrame:
 def team_records(matches: DataFrame, weight: Column | None = None) -> DataFrame:
     """Each team's ``RECORD`` per league season. A match of ``weight`` -1 is taken back."""
     values = (F.lit(1), *results().values(), F.col("scored"), F.col("conceded"), _points_earned())
-    sides = team_matches(matches, weight=F.lit(1) if weight is None else weight)
+    view = {"team": own("team_{}"), "scored": own("goals_{}"), "conceded": opponents("goals_{}")}
+    view["weight"] = F.lit(1) if weight is None else weight
+    sides = with_sides(matches).withColumns(view)
     return sides.groupBy(*TEAM_SEASON).agg(
         *(F.sum(value * F.col("weight")).alias(name) for name, value in zip(RECORD, values))
     )

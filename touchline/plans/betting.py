@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import backtests, bands, evaluation, markets, selection
+from touchline.operators import backtests, bands, evaluation, markets, selection, value_bets
 from touchline.operators.bands import RUN_SHARE, STANDARD_BANDS, Bands
 from touchline.operators.markets import ODDS_BINS, Bins
 from touchline.plans.inputs import load_clean_matches
@@ -18,6 +18,8 @@ from touchline.sources.tables import read_table
 # The lowest and the highest price that is looked at; None for no bound.
 PriceBounds = tuple[float | None, float | None]
 
+STAKE_TAX = Fraction(12, 100)
+
 _RESULT = ("match_id", "season", "league", *both_sides("goals"), "winner")
 
 
@@ -197,7 +199,7 @@ def backtest_betting_slips(
     output_dir: str | None = None,
     threshold: float = 0.7,
     slip_sizes: Sequence[int] = (1, 2, 3),
-    tax_rate: Fraction = Fraction(12, 100),
+    tax_rate: Fraction = STAKE_TAX,
 ) -> DataFrame:
     """Combine each day's confident picks into slips, and follow profit after tax through a season.
 
@@ -214,3 +216,26 @@ def backtest_betting_slips(
     days = outputs.save("slip_days", backtests.daily_balances(slips))
     outputs.table("slip_seasons").replace(backtests.season_balances(days))
     return days
+
+
+def find_value_bets(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tax_rate: Fraction = STAKE_TAX,
+    forecasts_dir: str | None = None,
+) -> DataFrame:
+    """Price every result and totals bet from goal forecasts, and settle those that should pay.
+
+    The ``goal_forecasts`` are read from ``forecasts_dir``, such as the output folder of
+    ``train_and_compare_goal_models``, or else from the input folder. Writes the returned bets to
+    ``value_bets``, and their expected and actual profit to ``value_bet_profit``.
+    """
+    outputs = Outputs(spark, output_dir)
+    with temporary_steps(spark):
+        forecasts = read_table(spark, forecasts_dir or input_dir, "goal_forecasts")
+        rates, matches = value_bets.goal_rates(forecasts), load_clean_matches(spark, input_dir)
+        priced = value_bets.priced_bets(rates, matches, Fraction(str(tax_rate)))
+        selected = outputs.save("value_bets", priced.where("expected_return > 1"))
+    outputs.table("value_bet_profit").replace(value_bets.profit_report(selected))
+    return selected.drop("season")

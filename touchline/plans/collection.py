@@ -11,6 +11,7 @@ from touchline.functions.expressions import count_where
 from touchline.operators import crawl, extraction, season_export, season_files
 from touchline.operators.groups import repeat_rows
 from touchline.operators.screening import screen
+from touchline.operators.tallies import ErrorTally
 from touchline.plans.inputs import load_current_rows
 from touchline.scratch import materialize, temporary_steps
 from touchline.sources import season_csv
@@ -48,11 +49,11 @@ def discover_match_ids(
     pages = materialize(crawl.unseen_listings(listings, seen))
     lines = crawl.extract_match_ids(repeat_rows(pages, "copies"))
 
-    # The record is written last, under the same version. If the run stops before that, the
-    # next one writes this version of the lists anew instead of adding to it.
-    version = processed.next_version()
-    id_lists.append(lines.select("season", "match_id"), version)
-    processed.append(pages.select("page_key", "copies"), version)
+    # The record is written last, as the same batch. If the run stops before that, the next one
+    # writes this batch of the lists anew instead of adding to it.
+    batch = processed.next_batch()
+    id_lists.put(lines.select("season", "match_id"), batch)
+    processed.put(pages.select("page_key", "copies"), batch)
 
     return (
         id_lists.read()
@@ -101,14 +102,23 @@ def _ingest(
     if error_table.exists():
         errors = error_table.read().join(pages, "match_id", "anti").unionByName(errors)
 
-    # The matches go last. Until they are committed they stay pending, so a restart redoes the
-    # other two writes, and its odds supersede those of the same version.
-    version = store.next_version()
-    run_together(
+    def write_errors() -> None:
+        tally = ErrorTally(errors)
+        error_table.replace(tally.rows)
+        outputs.table("ingest_error_counts").replace(tally.error_counts())
+
+    # The matches go last. Until they are written they stay pending, so a restart redoes the other
+    # writes, and its odds replace those of the same batch.
+    batch = store.next_batch()
+    matches, *_ = run_together(
         pages.sparkSession,
-        [lambda: line_odds.append(new_odds, version), lambda: error_table.replace(errors)],
+        [
+            partial(extraction.assemble_matches, pages),
+            partial(line_odds.put, new_odds, batch),
+            write_errors,
+        ],
     )
-    return store.append(extraction.assemble_matches(pages), version).read()
+    return store.put(matches, batch).read()
 
 
 def ingest_match_pages(
@@ -120,7 +130,8 @@ def ingest_match_pages(
     """Turn the fetched pages of pending matches into match rows, line odds and errors.
 
     Appends to ``ingested_matches`` and ``ingested_line_odds``, and keeps ``ingest_errors`` current.
-    A match without a readable header is not stored and is tried again by the next run.
+    ``ingest_error_counts`` sums those up per tab and reason, as they were counted while being
+    written. A match without a readable header is not stored and is tried again by the next run.
     """
     pages = read_texts(spark, input_dir, "match_pages")
     pending = _pending_matches(spark, input_dir)
@@ -218,7 +229,8 @@ def export_and_load_seasons(
     with temporary_steps(spark):
         lines = season_export.csv_lines(materialize(load_current_rows(spark, input_dir)))
         named = lines.withColumn("file_name", season_csv.file_name_of("season"))
-        folder = outputs.folder("season_csv").commit(partial(season_csv.write_files, named))
+        folder = outputs.folder("season_csv").claim()
+        season_csv.write_files(named, folder)
     return load_seasons(spark, folder, outputs.path)
 
 

@@ -14,15 +14,7 @@ from touchline.plans.inputs import (
     load_previous_formations,
     load_team_matches,
 )
-from touchline.schema import (
-    FORMATION,
-    HEADER,
-    KEPT_STATS,
-    PRICES,
-    SPARSE_STATS,
-    STORED_STATS,
-    both_sides,
-)
+from touchline.schema import FORMATION, HEADER, KEPT_STATS, PRICES, SPARSE_STATS, both_sides
 from touchline.sources.tables import read_table
 
 
@@ -62,14 +54,7 @@ def cardinalities(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report per season which header, statistic and formation columns have gaps."""
-    columns = [
-        "match_date",
-        "league",
-        "turn",
-        "winner",
-        *both_sides("team", "goals", FORMATION, *STORED_STATS),
-    ]
-    return profiling.null_counts(load_current_rows(spark, input_dir), columns)
+    return profiling.null_counts(load_current_rows(spark, input_dir), profiling.STORED_VALUES)
 
 
 def missing_ratings_report(spark: SparkSession, input_dir: str) -> DataFrame:

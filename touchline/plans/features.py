@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import filesystem
 from touchline.operators import features, history, imputation, ratings, standings
 from touchline.operators.teams import own, per_match, team_matches
 from touchline.plans.inputs import (
@@ -11,14 +10,13 @@ from touchline.plans.inputs import (
     load_lineups,
     load_previous_formations,
     load_team_matches,
+    saved_tables,
 )
 from touchline.schema import FORMATION, HEADER, KEPT_STATS, both_sides
 from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs, Table
 
 _SIDE = ("match_id", "side", "team")
-# A file beside the model table that names the version of `transformed_seasons` it was built from.
-_SOURCE = "_source_version"
 
 
 def rolling_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,10 +95,6 @@ def final_standings(spark: SparkSession, input_dir: str) -> DataFrame:
     return standings.final_standings(load_clean_matches(spark, input_dir))
 
 
-def _transformed_table(outputs: Outputs) -> Table:
-    return outputs.season_table("transformed_seasons")
-
-
 def _transform(spark: SparkSession, input_dir: str, table: Table) -> bool:
     """Write the transformed matches, and say whether they are balanced by team."""
     with temporary_steps(spark):
@@ -117,7 +111,7 @@ def transform_seasons(
 
     Writes ``transformed_seasons``, one partition per season, totals prices included.
     """
-    table = _transformed_table(Outputs(spark, output_dir))
+    table, _ = saved_tables(Outputs(spark, output_dir))
     _transform(spark, input_dir, table)
     return table.read().drop("totals_cells")
 
@@ -127,15 +121,13 @@ def build_model_table(
 ) -> DataFrame:
     """Put each match's prices and score beside both teams' figures from their previous matches.
 
-    Starts from the saved ``transformed_seasons``, making them if absent. Writes ``model_table``,
-    unless the saved one was built from the same version of them.
+    Starts from the saved ``transformed_seasons``, making them if absent, and writes
+    ``model_table``. A saved one is returned as it is, unless the seasons have been written since.
     """
-    outputs = Outputs(spark, output_dir)
-    transformed, table = _transformed_table(outputs), outputs.table("model_table")
-    balanced = False if transformed.exists() else _transform(spark, input_dir, transformed)
-    stamp = f"{_SOURCE}_{transformed.next_version() - 1}"
-    if not any(filesystem.exists(spark, f"{folder}/{stamp}") for folder in table.current()):
+    transformed, table = saved_tables(Outputs(spark, output_dir))
+    has_seasons = transformed.exists()
+    if not table.exists() or has_seasons and table.source() != transformed.revision():
+        balanced = False if has_seasons else _transform(spark, input_dir, transformed)
         rows = features.model_table(transformed.read(), balanced)
-        (folder,) = table.replace(rows.drop(*both_sides("previous_id"))).current()
-        filesystem.write_text(spark, f"{folder}/{stamp}", "")
+        table.replace(rows.drop(*both_sides("previous_id"))).stamp(transformed.revision())
     return table.read()

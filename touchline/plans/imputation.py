@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import imputation, profiling, ratings
+from touchline.operators import cleaning, imputation, profiling, ratings
+from touchline.operators.selection import union_by_name
+from touchline.operators.tallies import GapTally, observed
 from touchline.operators.teams import own, with_sides
 from touchline.plans.inputs import load_clean_matches, load_lineups, load_team_matches
 from touchline.schema import FORMATION, KEPT_STATS, LINEUP_SLOTS, PRICES, SIDES, both_sides
 from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs, replace_together
+from touchline.sources.tables import read_table
 
 
 def _filled(
@@ -84,33 +87,47 @@ def fill_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _gap_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Null counts at both stages. A side counts as lacking ``ratings_N`` if its goalkeeper does."""
-    columns = [*both_sides("possession", *KEPT_STATS, FORMATION, "ratings"), *PRICES]
-
-    def gaps(stage_name: str, matches: DataFrame, goalkeeper: str) -> DataFrame:
-        rated = {f"ratings_{side}": F.expr(goalkeeper.format(side)) for side in SIDES}
-        counts = profiling.null_counts(matches.withColumns(rated), columns)
-        return counts.withColumn("stage_name", F.lit(stage_name))
-
-    earlier = gaps("before", before, "team_{}_line_0")
-    return earlier.unionByName(gaps("after", after, ratings.PLAYERS + "[0]"))
+def _filled_values(goalkeeper: str) -> dict[str, str]:
+    """What imputation fills. A side counts as lacking ``ratings_N`` if its goalkeeper does."""
+    names = [*both_sides("possession", *KEPT_STATS, FORMATION), *PRICES]
+    return dict(zip(names, names)) | {f"ratings_{side}": goalkeeper.format(side) for side in SIDES}
 
 
 def impute_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all repairs in order and deliver matches with filled statistics, line-ups and prices.
 
-    Writes ``imputed_matches``, totals prices included; ``imputation_gaps``, the null counts per
-    season before and after; and ``irregular_lineups``, those that didn't yield eleven ratings.
+    Writes ``imputed_matches``, totals prices included, and ``irregular_lineups``, those that didn't
+    yield eleven ratings. Three reports are counted on the way, without a scan of their own:
+    ``imputation_gaps``, the nulls per season before and after; ``stored_gaps``, which equals
+    ``null_counts``; and ``price_gaps``, which equals ``market_null_profile``.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs, raw_matches = Outputs(spark, output_dir), read_table(spark, input_dir, "raw_matches")
+    met = Observation()
+    balanced = imputation.teams_are_balanced(
+        raw_matches.observe(met, F.collect_set("season").alias("seasons"))
+    )
+    seasons = observed(met, "seasons")
     with temporary_steps(spark):
-        matches = materialize(load_clean_matches(spark, input_dir))
-        table = outputs.season_table("imputed_matches").replace(imputation.impute_matches(matches))
-        imputed = table.read()
+        stored_values = dict(zip(profiling.STORED_VALUES, profiling.STORED_VALUES))
+        stored = GapTally(cleaning.current_rows(raw_matches), seasons, stored_values)
+        matches = cleaning.clean_rows(stored.rows, read_table(spark, input_dir, "league_aliases"))
+        clean = GapTally(matches, seasons, _filled_values("team_{}_line_0"))
+        derived = GapTally(imputation.derive_missing_odds(clean.rows), seasons, {})
+        imputed = imputation.impute_matches(materialize(derived.rows), balanced=balanced)
+        filled = GapTally(imputed, seasons, _filled_values(ratings.PLAYERS + "[0]"))
+        imputed = outputs.season_table("imputed_matches").replace(filled.rows).read()
+
+        before_and_after = (
+            tally.null_counts().withColumn("stage_name", F.lit(name))
+            for name, tally in (("before", clean), ("after", filled))
+        )
+        stages = {"clean": clean, "derived": derived, "filled": filled}
+        price_gaps = (tally.price_profile(name) for name, tally in stages.items())
         replace_together(
             {
-                outputs.table("imputation_gaps"): _gap_report(matches, imputed),
+                outputs.table("stored_gaps"): stored.null_counts(),
+                outputs.table("imputation_gaps"): union_by_name(before_and_after),
+                outputs.table("price_gaps"): union_by_name(price_gaps),
                 outputs.table("irregular_lineups"): ratings.irregular_lineups(imputed),
             }
         )

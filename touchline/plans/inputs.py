@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import site
-from touchline.operators import cleaning, extraction, history, imputation, logs, quality, ratings
+from touchline.operators import (
+    cleaning,
+    crawl,
+    extraction,
+    history,
+    imputation,
+    logs,
+    quality,
+    ratings,
+)
 from touchline.schema import FORMATION, HEADER, both_sides, line_columns
 from touchline.scratch import materialize
+from touchline.sources.store import Outputs, Table
 from touchline.sources.tables import read_table, read_texts
 
 
@@ -40,6 +50,13 @@ def load_approved_removals(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.approved_removals(read_table(spark, input_dir, "removal_decisions"))
 
 
+def load_ids_to_remove(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The approved ids that have also failed or been listed as doubtful."""
+    listed = crawl.review_list_lines(read_table(spark, input_dir, "id_lists")).select("match_id")
+    doubtful = listed.union(load_errors(spark, input_dir).select("match_id")).distinct()
+    return load_approved_removals(spark, input_dir).join(doubtful, "match_id")
+
+
 def load_team_matches(spark: SparkSession, input_dir: str, *columns: str) -> tuple[DataFrame, bool]:
     """These columns of the validated matches, and whether they are ``balanced`` by team.
 
@@ -63,3 +80,8 @@ def load_previous_formations(spark: SparkSession, input_dir: str, *keep: str) ->
     matches, balanced = load_team_matches(spark, input_dir, *HEADER, *both_sides(FORMATION))
     filled = imputation.fill_formations(matches, balanced)
     return history.with_previous_match(filled, {"formation": FORMATION}, keep, balanced)
+
+
+def saved_tables(outputs: Outputs) -> tuple[Table, Table]:
+    """The transformed seasons and the model table of an output folder."""
+    return outputs.season_table("transformed_seasons"), outputs.season_table("model_table")

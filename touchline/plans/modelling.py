@@ -4,6 +4,7 @@ The jobs that need the model table reuse the one in their output folder, unless
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -13,16 +14,18 @@ from pyspark.sql import functions as F
 from touchline.concurrency import run_together
 from touchline.functions.outcomes import margin_label, match_outcome
 from touchline.models import boosting, goals, outcome_forest, selection, splits
-from touchline.models.boosting import BoostingSettings, OutcomeBooster
-from touchline.models.preparation import FORM_INPUTS, FORMATION_INPUTS, INPUTS, FeaturePreparation
+from touchline.models.boosting import BoostingSettings, OutcomeAccuracy, OutcomeBoosting
+from touchline.models.incremental import IncrementalModel, match_month
+from touchline.models.persistence import save_model
+from touchline.models.preparation import FORM_INPUTS, FORMATION_INPUTS, INPUTS, FeaturePreparer
 from touchline.models.splits import IS_TEST, IS_TRAIN, MAX_FIT_ROWS
-from touchline.models.training import MatchModel, training_rows
+from touchline.models.training import training_rows
 from touchline.operators import cleaning, evaluation, features, history, imputation
 from touchline.operators.selection import seasons_of, union_by_name
 from touchline.plans.features import build_model_table, transform_seasons
-from touchline.plans.inputs import load_clean_matches, load_current_rows
+from touchline.plans.inputs import load_clean_matches, load_current_rows, saved_tables
 from touchline.schema import HEADER, OUTCOMES, PRICES, SIDES, SINGLE_PRICES, both_sides
-from touchline.scratch import materialize
+from touchline.scratch import materialize, temporary_steps
 from touchline.sources.literals import small_table
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table
@@ -32,6 +35,11 @@ FEATURE_SETS = {
     "form": (*INPUTS, *FORM_INPUTS),
     "form_formations": (*INPUTS, *FORM_INPUTS, *FORMATION_INPUTS),
 }
+SAVED_MODELS = {
+    "goals_forest": goals.fit_goal_model,
+    "outcome_boosting": boosting.fit_outcome_booster,
+    "outcome_forest": outcome_forest.fit_outcome_forest,
+}
 
 _IS_VALIDATION = "fold = 0"
 _IS_FITTED = "fold != 0"
@@ -39,6 +47,7 @@ _TUNING_RESULTS = (
     "candidate_no int, learning_rate double, max_depth int, row_sample double, train_rows bigint,"
     " cv_accuracy double, is_best boolean, test_accuracy double"
 )
+_PREDICTIONS = "model_name string, winner int, predicted int"
 _SEASON_FORECASTS = (
     "match_id string, season string, league string, pred_1 double, pred_2 double, predicted int"
 )
@@ -60,7 +69,7 @@ def _split_table(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataF
 
 def _prepared_table(spark: SparkSession, input_dir: str, outputs: Outputs) -> DataFrame:
     table = _split_table(spark, input_dir, outputs)
-    return FeaturePreparation.fit(table.where(IS_TRAIN)).transform(table)
+    return FeaturePreparer().fit(table.where(IS_TRAIN)).transform(table)
 
 
 def _folded_train_rows(table: DataFrame) -> DataFrame:
@@ -81,8 +90,8 @@ def prepare_features(
     return prepared.select("match_id", "league", "split_name", "league_index", "scaled")
 
 
-def _goal_forecasts(model: MatchModel, table: DataFrame) -> DataFrame:
-    return model.score(table).select(
+def _goal_forecasts(model: PipelineModel, table: DataFrame) -> DataFrame:
+    return model.transform(table).select(
         "match_id", *both_sides("goals"), "split_name", *both_sides("pred")
     )
 
@@ -124,10 +133,10 @@ def train_and_compare_goal_models(
     outputs = Outputs(spark, output_dir)
     table = _split_table(spark, input_dir, outputs)
 
-    def train(model_name: str, fit: Callable[[DataFrame], MatchModel]) -> DataFrame:
+    def train(model_name: str, fit: Callable[[DataFrame], PipelineModel]) -> DataFrame:
         model = fit(table.where(IS_TRAIN))
-        model.save(outputs.folder(f"goal_model_{model_name}"))
-        return model.score(table.where(IS_TEST)).select(
+        save_model(model, outputs.folder(f"goal_model_{model_name}"))
+        return model.transform(table.where(IS_TEST)).select(
             "match_id", F.lit(model_name).alias("model_name"), *both_sides("goals", "pred")
         )
 
@@ -156,7 +165,7 @@ def compare_feature_sets(
 
     def train(feature_set: str, inputs: Sequence[str]) -> DataFrame:
         model = goals.fit_goal_model(table.where(IS_TRAIN), inputs)
-        model.save(outputs.folder(f"goal_model_{feature_set}"))
+        save_model(model, outputs.folder(f"goal_model_{feature_set}"))
         own = _goal_forecasts(model, table)
         name, count = F.lit(feature_set).alias("feature_set"), F.lit(len(inputs)).alias(
             "input_count"
@@ -191,7 +200,7 @@ def forecast_unplayed_matches(
     if played.isEmpty():
         scored = unplayed.withColumns(dict.fromkeys(both_sides("pred"), F.lit(None).cast("double")))
     else:
-        scored = goals.fit_goal_model(played).score(unplayed)
+        scored = goals.fit_goal_model(played).transform(unplayed)
     points = history.TOTALS.index("total_points")
     forecasts = scored.selectExpr(
         *header,
@@ -219,21 +228,81 @@ def score_with_saved_model(
         return small_table(spark, [], _SEASON_FORECASTS)
     is_newest = F.col("season") == seasons[-1]
     model = goals.fit_goal_model(table.where(~is_newest))
-    saved = outputs.folder("goal_model")
-    model.save(saved)
+    saved = save_model(model, outputs.folder("goal_model"))
 
-    def forecasts(scorer: MatchModel) -> DataFrame:
+    def forecasts(scorer: PipelineModel) -> DataFrame:
         predicted = margin_label(F.col("pred_1"), F.col("pred_2")).alias("predicted")
-        return scorer.score(table.where(is_newest)).select(
+        return scorer.transform(table.where(is_newest)).select(
             "match_id", "season", "league", *both_sides("pred"), predicted
         )
 
-    reloaded = materialize(forecasts(MatchModel.load(spark, saved.path)))
+    reloaded = materialize(forecasts(PipelineModel.load(saved)))
     if not reloaded.exceptAll(forecasts(model)).isEmpty():
-        raise RuntimeError(f"the model saved in {saved.path} forecasts differently after loading")
+        raise RuntimeError(f"the model saved in {saved} forecasts differently after loading")
     return outputs.season_table("season_forecasts").replace(reloaded).read()
 
 
+def evaluate_saved_models(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the goal model and both outcome models, and compare them on the same held-out matches.
+
+    The ``SAVED_MODELS`` lie in ``models``. One is trained and saved first only if it is missing or
+    was trained on another model table, whose split would differ. Writes ``test_predictions``, the
+    goal model's ``goal_errors``, and the returned ``model_report``.
+    """
+    outputs = Outputs(spark, output_dir)
+    table = _split_table(spark, input_dir, outputs)
+    revision = saved_tables(outputs)[1].revision()
+    if table.where(IS_TRAIN).isEmpty():
+        return evaluation.outcome_report(small_table(spark, [], _PREDICTIONS))
+
+    def predict(model_name: str) -> DataFrame:
+        saved = outputs.folder(f"models/{model_name}")
+        if saved.source() != revision:
+            save_model(SAVED_MODELS[model_name](table.where(IS_TRAIN)), saved)
+            saved.stamp(revision)
+        scored = PipelineModel.load(saved.path).transform(table.where(IS_TEST))
+        forecasts = [F.col(name) for name in both_sides("pred") if name in scored.columns]
+        predicted = margin_label(*forecasts) if forecasts else F.col("predicted").cast("int")
+        return scored.select(
+            F.lit(model_name).alias("model_name"),
+            *("match_id", *both_sides("goals"), "winner", predicted.alias("predicted"), *forecasts),
+        )
+
+    predicted = run_together(spark, [partial(predict, name) for name in SAVED_MODELS])
+    predictions = outputs.save("test_predictions", union_by_name(predicted))
+    outputs.table("goal_errors").replace(evaluation.regression_metrics(predictions))
+    return outputs.save("model_report", evaluation.outcome_report(predictions))
+
+
+def train_incrementally(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, until: date | None = None
+) -> DataFrame:
+    """Forecast each month's outcomes from the past alone, and then learn from that month.
+
+    A run goes on after the last month of the saved ``incremental_model``, and stops before the
+    month of ``until``. Give it a day in a month that isn't complete: matches that are added to a
+    month already learned are ignored. Appends to the returned ``monthly_forecasts``, and writes
+    ``monthly_accuracy``.
+    """
+    outputs = Outputs(spark, output_dir)
+    table = _labelled_table(spark, input_dir, outputs)
+    if until:
+        table = table.where(match_month() < F.lit(until.replace(day=1).isoformat()).cast("date"))
+    saved, written = outputs.table("incremental_model"), outputs.table("monthly_forecasts")
+    with temporary_steps(spark):
+        forecasts, model = IncrementalModel.load(saved).follow(table)
+        # The model goes last, so a stopped run leaves it as it was and its forecasts are replaced.
+        batch = saved.next_batch()
+        written.put(forecasts, batch)
+        model.save(saved, batch)
+    accuracy = F.expr("avg(double(predicted = winner)) AS accuracy")
+    by_month = written.read().groupBy("match_month", "learned_rows")
+    outputs.table("monthly_accuracy").replace(by_month.agg(F.count("*").alias("matches"), accuracy))
+    return written.read()
+
+
 def walk_forward_evaluation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -249,7 +318,7 @@ def outcome_boosting(
 ) -> DataFrame:
     """Train boosted trees that give each match the probabilities of its three outcomes."""
     prepared = _prepared_table(spark, input_dir, Outputs(spark, output_dir))
-    booster = OutcomeBooster.fit(boosting.as_questions(prepared.where(IS_TRAIN)), settings)
+    booster = OutcomeBoosting(settings).fit(prepared.where(IS_TRAIN))
     probabilities = (f"prob_{outcome}" for outcome in OUTCOMES)
     return booster.transform(prepared).select(
         "match_id", "winner", "split_name", *probabilities, "predicted"
@@ -265,20 +334,19 @@ def tune_boosting(
 ) -> DataFrame:
     """Choose the boosting settings by five-fold cross-validation, and test the winner.
 
-    The search fits on a seeded draw of at most ``max_fit_rows`` train rows and validates on all of
-    them; the winner is refitted on all. Writes the results to ``boosting_candidates``, where
-    ``boosting_curve`` finds them.
+    The feature preparation is fitted inside each fold. The trees are fitted on a seeded draw of at
+    most ``max_fit_rows`` of a fold's train rows, and validated on all held-out ones. The winner is
+    refitted on all train rows and saved as ``tuned_booster``. Writes the results to
+    ``boosting_candidates``, where ``boosting_curve`` finds them.
     """
     outputs = Outputs(spark, output_dir)
     table = _split_table(spark, input_dir, outputs)
     train = _folded_train_rows(table)
-    preparation = FeaturePreparation.fit(train)
-    prepared = preparation.transform(train)
-    scores = boosting.cross_validate(prepared, candidates, max_fit_rows)
-    best = scores.index(max(scores))
-    winner = OutcomeBooster.fit(boosting.as_questions(prepared), candidates[best])
-    train_rows = train.count()
-    test_accuracy = winner.accuracy(preparation.transform(table.where(IS_TEST)))
+    search = boosting.cross_validate(train, candidates, max_fit_rows)
+    scores = list(map(float, search.avgMetrics))
+    best, train_rows = scores.index(max(scores)), train.count()
+    save_model(search.bestModel, outputs.folder("tuned_booster"))
+    test_accuracy = OutcomeAccuracy().evaluate(search.bestModel.transform(table.where(IS_TEST)))
     results = [
         (number, settings.learning_rate, settings.max_depth, settings.row_sample, train_rows, score)
         + ((True, test_accuracy) if number == best else (False, None))
@@ -309,9 +377,9 @@ def boosting_curve(
     outputs = Outputs(spark, output_dir)
     table = _split_table(spark, input_dir, outputs)
     train = _folded_train_rows(table)
-    preparation = FeaturePreparation.fit(train)
-    fitted = boosting.as_questions(preparation.transform(train.where(_IS_FITTED)))
-    booster = OutcomeBooster.fit(fitted, settings or _tuned_settings(outputs))
+    preparation = FeaturePreparer().fit(train)
+    fitted = preparation.transform(train.where(_IS_FITTED))
+    booster = OutcomeBoosting(settings or _tuned_settings(outputs)).fit(fitted)
     roles = (
         train.withColumn("role", F.expr(f"if({_IS_FITTED}, 'fitted', 'validation')")).drop("fold")
     )
@@ -334,14 +402,14 @@ def tune_outcome_forest(
     """
     outputs = Outputs(spark, output_dir)
     train = _folded_train_rows(_split_table(spark, input_dir, outputs))
-    preparation = FeaturePreparation.fit(train)
+    preparation = FeaturePreparer().fit(train)
     drawn = splits.draw_at_most(train.where(_IS_FITTED), max_fit_rows)
     fitted, validation = (
         training_rows(preparation.transform(rows), ["winner"])
         for rows in (drawn, train.where(_IS_VALIDATION))
     )
     ranking, best = outcome_forest.compare_forests(fitted, validation, train.count(), candidates)
-    MatchModel(preparation, PipelineModel([best])).save(outputs.folder("outcome_forest"))
+    save_model(PipelineModel([preparation, best]), outputs.folder("outcome_forest"))
     return ranking
 
 

@@ -23,7 +23,7 @@ from touchline.plans.inputs import (
     load_latest_pages,
 )
 from touchline.schema import EXTRA_STATS, KEPT_STATS, PRICES, SIDES, SPARSE_STATS, both_sides
-from touchline.scratch import cached, materialize, temporary_steps
+from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs, replace_together
 from touchline.sources.tables import read_table, read_texts
 
@@ -36,15 +36,14 @@ def rejected_matches(spark: SparkSession, input_dir: str) -> DataFrame:
 def clean_matches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the stored matches as one validated, typed table with a single row per match.
 
-    Writes ``clean_matches``, market cells included, and quarantines the others in
-    ``rejected_matches``.
+    One pass writes ``checked_matches``, by season and with the market cells. The folder
+    ``status=kept`` is that table, and ``status=rejected`` is the quarantine, with the reasons.
     """
+    aliases = read_table(spark, input_dir, "league_aliases")
+    rows = cleaning.checked_rows(load_current_rows(spark, input_dir), aliases)
     outputs = Outputs(spark, output_dir)
-    kept = outputs.season_table("clean_matches")
-    with cached(load_current_rows(spark, input_dir)) as current:
-        kept.replace(cleaning.clean_rows(current, read_table(spark, input_dir, "league_aliases")))
-        outputs.table("rejected_matches").replace(cleaning.rejected_matches(current))
-    return kept.read().drop("market_cells")
+    checked = outputs.save("checked_matches", rows, partition_by=["status", "season"])
+    return checked.where("status = 'kept'").drop("market_cells", "rejection", "status")
 
 
 def _write_refetch_lists(findings: DataFrame, outputs: Outputs) -> None:

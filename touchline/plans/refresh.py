@@ -1,22 +1,34 @@
-"""The job that joins collection to analysis: a new match store from everything that has arrived."""
+"""Joining collection to analysis: carrying what has arrived into the store and the saved tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import site
 from touchline.concurrency import run_together
-from touchline.operators import cleaning, crawl, match_store, quality
+from touchline.operators import (
+    cleaning,
+    crawl,
+    features,
+    imputation,
+    match_store,
+    page_repair,
+    quality,
+)
+from touchline.operators.history import PREVIOUS_PREFIXES
+from touchline.operators.selection import seasons_of
 from touchline.plans.collection import import_season_files, ingest_match_pages
-from touchline.plans.inputs import load_approved_removals, load_current_rows, load_errors
-from touchline.scratch import temporary_steps
-from touchline.sources.store import Outputs
-from touchline.sources.tables import read_table
-
+from touchline.plans.features import build_model_table
+from touchline.plans.inputs import load_current_rows, load_ids_to_remove, saved_tables
+from touchline.schema import PRICES, both_sides
+from touchline.scratch import materialize, temporary_steps
+from touchline.sources.store import Outputs, Table, replace_together
+from touchline.sources.tables import read_table, read_texts
 
-def _ids_to_remove(spark: SparkSession, input_dir: str) -> DataFrame:
-    listed = crawl.review_list_lines(read_table(spark, input_dir, "id_lists")).select("match_id")
-    doubtful = listed.union(load_errors(spark, input_dir).select("match_id")).distinct()
-    return load_approved_removals(spark, input_dir).join(doubtful, "match_id")
+# What a re-fetch can change in a match's transformed row, and in its row of the model table.
+_OWN_VALUES = (*both_sides("possession_team"), *PRICES)
+_PREVIOUS_VALUES = tuple(f"{prefix}_possession" for prefix in PREVIOUS_PREFIXES)
 
 
 def refresh_match_store(
@@ -48,7 +60,7 @@ def refresh_match_store(
         fetched = quality.newest_fetched_values(read_table(spark, input_dir, "refetched_rows"))
         # A re-fetch alone doesn't make a match; its values wait until some source has the rest.
         repaired = quality.upsert_matches(combined, fetched).where("origin IS NOT NULL")
-        kept = quality.remove_matches(repaired, _ids_to_remove(spark, input_dir))
+        kept = quality.remove_matches(repaired, load_ids_to_remove(spark, input_dir))
 
         outputs.table("league_aliases").replace(read_table(spark, input_dir, "league_aliases"))
         store = outputs.season_table("raw_matches").replace(kept).read()
@@ -57,3 +69,96 @@ def refresh_match_store(
         F.count_if(F.col("change_kind") == "updated").alias("repaired_count"),
         F.count_if(cleaning.is_valid()).alias("valid_count"),
     )
+
+
+def repair_gaps_from_pages(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    bookmaker: str = site.BOOKMAKER,
+) -> DataFrame:
+    """Fill the gaps of incomplete stored matches from the pages that their broken rules need.
+
+    Writes the repaired store as ``raw_matches``, and the pages that it still needs to
+    ``gap_fetches``. Writes and returns ``gap_repairs``: per match and broken rule, the page that
+    was read, what that filled, and whether the rule holds now.
+    """
+    outputs = Outputs(spark, output_dir)
+    store, outcomes = outputs.season_table("raw_matches"), outputs.table("gap_repairs")
+    with temporary_steps(spark):
+        current = materialize(load_current_rows(spark, input_dir))
+        fetched = read_texts(spark, input_dir, "match_pages")
+        needed = materialize(page_repair.needed_tabs(current))
+        pages = materialize(page_repair.read_needed_pages(fetched, needed, bookmaker))
+        repaired = materialize(page_repair.fill_gaps(current, pages))
+        replace_together(
+            {
+                store: repaired.select(current.columns),
+                outcomes: page_repair.repair_outcomes(repaired),
+                outputs.table("gap_fetches"): crawl.tab_urls(page_repair.needed_tabs(repaired)),
+            }
+        )
+    return outcomes.read()
+
+
+def _repaired_season(spark: SparkSession, input_dir: str, season: str) -> DataFrame:
+    """The clean matches of one season, after their re-fetches. No match is inserted."""
+    current = cleaning.current_rows_of_season(read_table(spark, input_dir, "raw_matches"), season)
+    refetched = read_table(spark, input_dir, "refetched_rows", missing_ok=True)
+    store, fetched = quality.with_refetch_columns(current), quality.newest_fetched_values(refetched)
+    repaired = quality.upsert_matches(store, fetched).where("row_id IS NOT NULL")
+    return cleaning.clean_rows(repaired, read_table(spark, input_dir, "league_aliases"))
+
+
+def _refreshable_values(transformed: Table, model: Table) -> DataFrame:
+    own = transformed.read().select("match_id", "season", *_OWN_VALUES)
+    return own.join(model.read().select("match_id", *_PREVIOUS_VALUES), "match_id")
+
+
+def _any_changed(names: tuple[str, ...]) -> Column:
+    differences = (
+        f"coalesce(abs(double({name}) - before.{name}) > 1e-6, NOT {name} <=> before.{name})"
+        for name in names
+    )
+    return F.expr(" OR ".join(differences))
+
+
+def refresh_season(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, season: str = "2021-2022"
+) -> DataFrame:
+    """Carry one season's re-fetched values into the saved season tables and the model table.
+
+    Only that season is cleaned, imputed and transformed again, and only its files are replaced in
+    ``transformed_seasons``. In ``model_table``, its rows and those that follow one of its matches
+    are rebuilt, and seasons without such a row stay untouched. Both tables are built first if they
+    are absent or out of step, so a stopped refresh can be repeated. Writes and returns
+    ``refreshed_values``, which says for every match whether anything has changed.
+    """
+    outputs = Outputs(spark, output_dir)
+    table = build_model_table(spark, input_dir, outputs.path)
+    transformed, model = saved_tables(outputs)
+    with temporary_steps(spark):
+        steps = (
+            _repaired_season(spark, input_dir, season),
+            _refreshable_values(transformed, model).selectExpr("match_id", "struct(*) AS before"),
+            features.touched_by_season(transformed.read(), season).where("is_touched"),
+        )
+        matches, before, was_touched = run_together(spark, (partial(materialize, s) for s in steps))
+        balanced = imputation.teams_are_balanced(matches)
+        imputed = imputation.impute_matches(matches, balanced=balanced)
+        transformed.replace_partitions(features.transform_matches(imputed, balanced))
+
+        links = features.touched_by_season(transformed.read(), season)
+        flagged = crawl.flag_matches(links, was_touched=was_touched)
+        stale = materialize(flagged.where("is_touched OR was_touched"))
+        rebuilt = materialize(features.model_rows(transformed.read(), stale).select(table.columns))
+        others = table.where(F.col("season").isin(set(seasons_of(rebuilt)) - {season}))
+        model.replace_partitions(rebuilt.unionByName(others.join(rebuilt, "match_id", "anti")))
+        model.stamp(transformed.revision())
+
+        flags = {
+            "own_changed": _any_changed(_OWN_VALUES),
+            "previous_changed": _any_changed(_PREVIOUS_VALUES),
+        }
+        compared = _refreshable_values(transformed, model).join(before, "match_id", "left")
+        return outputs.save("refreshed_values", compared.withColumns(flags).drop("before"))

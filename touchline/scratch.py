@@ -80,18 +80,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while a block writes several outputs from them.
-
-    Their lineage stays, so what a lost executor held is computed again.
-    """
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the rows' lineage but, unlike ``materialize``, keep their partitions and order."""
     context = rows.sparkSession.sparkContext

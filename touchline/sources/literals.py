@@ -9,8 +9,11 @@ from pyspark.sql.types import StructType
 from touchline.functions.expressions import constant
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """The rows in their order. Unlike ``createDataFrame``, this starts no Python workers."""
-    names = StructType.fromDDL(schema).names
-    records = constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row)) for row in rows]
+    listed = constant(records, f"array<{struct.simpleString()}>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

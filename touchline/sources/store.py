@@ -1,20 +1,19 @@
-"""Job outputs that stay readable while they are rewritten and after a run is stopped.
+"""Job outputs as plain folders of Parquet, CSV or text files, which any reader can open::
 
-Nothing is overwritten or deleted. Each write goes to a new subfolder, a *commit*, that counts
-only once its marker file exists::
+    transformed_seasons/season=2020-2021/part-00000.parquet
+    fetch_queue/batch=7/part-00000.parquet
+    _layouts/transformed_seasons.json
 
-    clean_matches/commit=00000000-0000-full/season=2020-2021/part-00000.parquet
-                         |        |    `- "full" replaces the table, "more" adds to it, and
-                         |        |       "since5" replaces the versions from 5 on
-                         |        `- attempt; the last finished one of a version counts
-                         `- version
-
-Writing a version again therefore supersedes the earlier try, which makes restarted jobs and
-replayed stream batches idempotent. A table has one writer at a time.
+Spark's own writers replace a table, some of its partitions, or one numbered batch. The layout file
+keeps the column order and types that folder names lose. It also marks a folder as a job's output:
+one that holds anything else is never written to. A table has one writer at a time.
 """
 
+import hashlib
 import json
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +22,14 @@ from pyspark.sql.types import StructType
 
 from touchline import filesystem
 from touchline.concurrency import run_together
-from touchline.operators.groups import latest, lookup
-from touchline.scratch import materialize, new_folder
+from touchline.functions.expressions import quoted
+from touchline.scratch import materialize, new_folder, temporary_steps
 
-COMMITS_BEFORE_COMPACTION = 32
+# Setting: the most rows in a row group of a sorted table, which is what one lookup has to read.
+LOOKUP_GROUP_ROWS = "spark.touchline.lookupGroupRows"
+_DEFAULT_GROUP_ROWS = "10000"
 
-_MARKER = "_COMMITTED"
-_LAYOUT = "_layout.json"
-_BUCKET = "key_bucket"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _FORMAT_OPTIONS = {
     "parquet": {},
     "text": {"lineSep": "\n"},
@@ -44,200 +43,176 @@ _FORMAT_OPTIONS = {
 }
 
 
-def _version(commit: str) -> int:
-    return int(commit.removeprefix("commit=").split("-")[0])
-
-
-def _attempt(commit: str) -> int:
-    return int(commit.split("-")[1])
-
+def _as_folder_name(column: str) -> Column:
+    """A text as it is, unless Spark would lose it: empty or not ASCII, it is encoded behind a %."""
+    is_plain = F.col(column).rlike(r"\A(?!%|__HIVE_)[ -~]+\z")
+    return F.when(is_plain, F.col(column)).otherwise(F.concat(F.lit("%"), F.url_encode(column)))
 
-def _oldest_replaced(commit: str) -> int:
-    """The first version that a commit stands for."""
-    kind = commit.split("-")[2]
-    return 0 if kind == "full" else _version(commit) if kind == "more" else int(
-        kind[len("since") :]
-    )
 
+def _from_folder_name(column: str) -> Column:
+    return F.expr(f"if(startswith({column}, '%'), url_decode(substr({column}, 2)), {column})")
 
-def _bucket(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.hash(*key), buckets)
 
+@dataclass(eq=False)
+class Folder:
+    """One named output of a job, whatever its content."""
 
-def _as_folder_name(column: str) -> Column:
-    """Any text in ASCII. A lone % stands for the empty text, which Spark would read as null."""
-    return F.when(F.col(column) == "", "%").otherwise(F.url_encode(column))
+    spark: SparkSession
+    path: str
 
+    def claim(self, **layout) -> str:
+        """Record that the folder is about to be written, and return its path."""
+        is_own = filesystem.exists(self.spark, self._layout_file)
+        if not is_own and filesystem.list_names(self.spark, self.path):
+            raise FileExistsError(f"{self.path} is no job's output, and will not be replaced")
+        described = json.dumps({**layout, "revision": uuid.uuid4().hex})
+        filesystem.write_text(self.spark, self._layout_file, described)
+        return self.path
 
-def _from_folder_name(column: str) -> Column:
-    return F.when(F.col(column) == "%", "").otherwise(F.url_decode(column))
+    def revision(self) -> str:
+        """A token that changes whenever the folder is written to."""
+        return self._layout()["revision"]
 
+    def stamp(self, source: str) -> None:
+        """Note what the finished content was made from."""
+        filesystem.write_text(self.spark, f"{self.path}/_source", source)
 
-class VersionedFolder:
-    """The commits of one output, whatever their content."""
+    def source(self) -> str | None:
+        path = f"{self.path}/_source"
+        is_stamped = filesystem.exists(self.spark, path)
+        return filesystem.read_text(self.spark, path) if is_stamped else None
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def commit(
-        self, write: Callable[[str], None], version: int | None = None, kind: str = "full"
-    ) -> str:
-        """Let ``write`` fill a new commit folder, mark it as finished and return its path."""
-        version = self.next_version() if version is None else version
-        earlier = (_attempt(name) for name in self._commits() if _version(name) == version)
-        attempt = max(earlier, default=-1) + 1
-        folder = f"{self.path}/commit={version:08d}-{attempt:04d}-{kind}"
-        write(folder)
-        filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
-        return folder
-
-    def current(self, before: int | None = None) -> list[str]:
-        """The folders that make up the output, oldest first; optionally as of an older version."""
-        return [f"{self.path}/{name}" for name in self._current(before)]
-
-    def superseded(self) -> list[str]:
-        """The folders that no longer count. They can be removed while no job is running."""
-        current = self._current()
-        return [f"{self.path}/{name}" for name in self._commits() if name not in current]
-
-    def exists(self, before: int | None = None) -> bool:
-        return bool(self._current(before))
-
-    def next_version(self) -> int:
-        current = self._current()
-        return _version(current[-1]) + 1 if current else 0
-
-    def _commits(self) -> list[str]:
-        names = filesystem.list_names(self.spark, self.path)
-        return [name for name in names if name.startswith("commit=")]
+    @property
+    def _layout_file(self) -> str:
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/_layouts/{name}.json"
 
-    def _current(self, before: int | None = None) -> list[str]:
-        current = []
-        for name in reversed(self._commits()):
-            if before is not None and _version(name) >= before:
-                continue
-            if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                current.insert(0, name)
-                before = _oldest_replaced(name)
-        return current
+    def _layout(self) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._layout_file))
 
 
-class Table(VersionedFolder):
-    """Rows in a versioned folder. With a ``key``, the newest commit's row of each key counts.
+@dataclass(eq=False)
+class Table(Folder):
+    """Rows in a folder. The layout matters only for writing; a reader needs just the path.
 
-    Keyed rows are spread over as many hash buckets as the session had shuffle partitions at the
-    first write. The layout is stored with the rows, so a reader needs nothing but the path.
+    With ``sort_by``, files and row groups hold ranges of that column and have Bloom filters on it,
+    so a filter on a few values skips nearly all of them. With ``bucket_by``, the rows lie in as
+    many sorted buckets as the session has shuffle partitions and are read through its catalog, so
+    joins and groupings on that column don't shuffle them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
-        super().__init__(spark, path)
-        self.partition_by = list(partition_by)
-        self.key = list(key)
-        self.file_format = file_format
-
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table's rows, with the column order and types they were written with.
-
-        With ``keys_of``, only the buckets of the keys that occur there are read, and only those
-        keys are kept, before anything is shuffled.
-        """
-        commits = self._current(before)
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self._read(commits, keys_of)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> "Table":
-        """Make ``rows``, which may be derived from this table, its whole content."""
-        self.commit(partial(self._write, rows), version)
-        return self
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    sort_by: str | None = None
+    bucket_by: str | None = None
 
-    def append(self, rows: DataFrame, version: int | None = None) -> "Table":
-        """Add rows; in a keyed table this is an upsert. Many small commits are folded into one."""
-        version = self.next_version() if version is None else version
-        # This version may yet be written again, so only the earlier ones are folded.
-        settled = self._current(before=version)
-        if len(settled) >= COMMITS_BEFORE_COMPACTION:
-            self._fold(settled)
-        self.commit(partial(self._write, rows), version, "more")
-        return self
-
-    def _fold(self, commits: list[str]) -> None:
-        """Fold the commits, but leave the old ones alone that outweigh all that followed them.
+    def exists(self) -> bool:
+        """Whether the table, or a batch of it, has been written to the end."""
+        is_own = filesystem.exists(self.spark, self._layout_file)
+        return is_own and (self._is_finished(self.path) or self.next_batch() > 0)
 
-        The work thus follows the changes, not the size of the table.
-        """
-        sizes = [filesystem.size(self.spark, f"{self.path}/{name}") for name in commits]
-        first = 0
-        while first < len(commits) - 2 and sizes[first] > sum(sizes[first + 1 :]):
-            first += 1
-        write = partial(self._write, self._read(commits[first:]))
-        self.commit(write, _version(commits[-1]), f"since{_oldest_replaced(commits[first])}")
-
-    def _layout(self, commit: str) -> dict:
-        return json.loads(filesystem.read_text(self.spark, f"{self.path}/{commit}/{_LAYOUT}"))
-
-    def _read(self, commits: list[str], keys_of: DataFrame | None = None) -> DataFrame:
-        layout = self._layout(commits[-1])
-        schema, key = StructType.fromJson(layout["schema"]), layout["key"]
-        columns, buckets = [f"`{name}`" for name in schema.names], layout.get("buckets")
-        if buckets:
-            schema.add(_BUCKET, "integer")
-        rows = self.spark.read.load(
-            [f"{self.path}/{name}" for name in commits],
-            layout["format"],
-            schema.add("commit", "string"),
-            basePath=self.path,
-            **_FORMAT_OPTIONS[layout["format"]],
-        ).withColumns({name: _from_folder_name(name) for name in layout["encoded"]})
-        if not filesystem.count_files(rows):
+    def next_batch(self) -> int:
+        """The number after that of the last finished batch."""
+        names = filesystem.list_names(self.spark, self.path)
+        numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        finished = (n for n in sorted(numbers)[::-1] if self._is_finished(f"{self.path}/batch={n}"))
+        return next(finished, -1) + 1
+
+    def read(self, batches: range | None = None) -> DataFrame:
+        """The rows as they were written; or only some ``batches``, numbered in a column."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        layout = self._layout()
+        schema, paths = StructType.fromJson(layout["schema"]), [self.path]
+        if layout["bucketing"]:
+            return self._read_buckets(schema, layout["bucketing"])
+        columns = list(map(quoted, schema.names)) + ["batch"] * bool(batches)
+        if layout["batched"]:
+            schema.add("batch", "long")
+            paths = [f"{self.path}/batch={n}" for n in batches or range(self.next_batch())]
+        options = {"basePath": self.path, **_FORMAT_OPTIONS[layout["format"]]}
+        rows = self.spark.read.load(paths, layout["format"], schema, **options)
+        if layout["format"] == "text" and not filesystem.count_files(rows):
             # Without files there are no partition columns, and the text reader would reject them.
             rows = rows.limit(0)
-        if keys_of is not None:
-            wanted = materialize(keys_of.select(*key).distinct())
-            distinct_buckets = F.collect_set(_bucket(key, buckets or 1))
-            count, touched = wanted.agg(F.count("*"), distinct_buckets).first()
-            rows = rows.where(F.col(_BUCKET).isin(touched)) if buckets else rows
-            rows = lookup(rows, wanted, key, "semi", count)
-        if key and len(commits) > 1:
-            rows = latest(rows, key, "commit")
-        return rows.selectExpr(*columns)
-
-    def _buckets(self) -> int | None:
-        if not self.key:
-            return None
-        if commits := self._current():
-            return self._layout(commits[-1]).get("buckets")
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
+        decoded = rows.withColumns({name: _from_folder_name(name) for name in layout["encoded"]})
+        return decoded.selectExpr(*columns)
+
+    def replace(self, rows: DataFrame, where: Column | None = None) -> "Table":
+        """Make ``rows`` the whole content, or that of the partitions which meet ``where``.
+
+        An existing table is touched only once the rows are complete, so they may come from it. It
+        stays readable while they are written, unless it has no partitions or one of them vanishes.
+        """
+        if not self.exists():
+            return self._write(rows)
+        with temporary_steps(self.spark):
+            rows, old = materialize(rows), self.read()
+            if self.partition_by and old.dtypes == rows.dtypes:
+                replaced = (old if where is None else old.where(where)).select(*self.partition_by)
+                if replaced.subtract(rows.select(*self.partition_by)).isEmpty():
+                    return self.replace_partitions(rows)
+            if where is not None:
+                rows = rows.unionByName(materialize(old.where(~where)))
+            return self._write(rows)
+
+    def replace_partitions(self, rows: DataFrame) -> "Table":
+        """Overwrite the partitions that ``rows`` fall in, and leave the others' files untouched."""
+        return self._write(rows, overwrite="dynamic" if self.exists() else "static")
+
+    def put(self, rows: DataFrame, batch: int) -> "Table":
+        """Write a batch, counted from 0. Writing it again replaces it, so a replay adds nothing."""
+        return self._write(rows, batch)
+
+    def _is_finished(self, folder: str) -> bool:
+        return filesystem.exists(self.spark, f"{folder}/_SUCCESS")
+
+    def _catalog_name(self, schema: StructType, bucketing: str) -> str:
+        described = f"{self.path} {schema.simpleString()} {bucketing}"
+        return f"touchline_{hashlib.sha256(described.encode()).hexdigest()[:24]}"
+
+    def _read_buckets(self, schema: StructType, bucketing: str) -> DataFrame:
+        """Only a catalog can tell Spark about buckets, so declare the table if it is unknown."""
+        name = self._catalog_name(schema, bucketing)
+        columns = ", ".join(f"{quoted(one.name)} {one.dataType.simpleString()}" for one in schema)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {bucketing} LOCATION :at",
+            {"at": filesystem.qualified(self.spark, self.path)},
+        )
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def _write(self, rows: DataFrame, batch: int | None = None, overwrite="static") -> "Table":
+        options = {**_FORMAT_OPTIONS[self.file_format], **_MARK_SUCCESS}
+        if key := self.sort_by:
+            rows = materialize(rows).repartitionByRange(key).sortWithinPartitions(key)
+            group_rows = self.spark.conf.get(LOOKUP_GROUP_ROWS, _DEFAULT_GROUP_ROWS)
+            options |= {
+                "parquet.block.row.count.limit": group_rows,
+                f"parquet.bloom.filter.enabled#{key}": "true",
+                f"parquet.bloom.filter.expected.ndv#{key}": group_rows,
+            }
+        buckets, key = int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.bucket_by
+        bucketing = key and f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
         encoded = [name for name in self.partition_by if (name, "string") in rows.dtypes]
-        stored = rows.withColumns({name: _as_folder_name(name) for name in encoded})
-        partition_by = self.partition_by
-        if buckets := self._buckets():
-            stored = stored.withColumn(_BUCKET, _bucket(self.key, buckets))
-            stored, partition_by = stored.repartition(buckets, *self.key), [*partition_by, _BUCKET]
-        stored.write.save(
-            folder,
-            self.file_format,
-            partitionBy=partition_by or None,
-            **_FORMAT_OPTIONS[self.file_format],
+        self.claim(
+            format=self.file_format,
+            schema=rows.schema.jsonValue(),
+            encoded=encoded,
+            bucketing=bucketing,
+            batched=batch is not None,
         )
-        layout = {
-            "format": self.file_format,
-            "schema": rows.schema.jsonValue(),
-            "key": self.key,
-            "buckets": buckets,
-            "encoded": encoded,
-        }
-        filesystem.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
+        stored = rows.withColumns({name: _as_folder_name(name) for name in encoded})
+        writer = stored.write.format(self.file_format).mode("overwrite").options(**options)
+        if self.partition_by:
+            writer.partitionBy(*self.partition_by).option("partitionOverwriteMode", overwrite)
+        if bucketing:
+            path = filesystem.qualified(self.spark, self.path)
+            name = self._catalog_name(rows.schema, bucketing)
+            writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, path=path)
+        else:
+            writer.save(self.path if batch is None else f"{self.path}/batch={batch}")
+        return self
 
 
 def replace_together(contents: Mapping[Table, DataFrame]) -> None:
@@ -263,8 +238,8 @@ class Outputs:
         """Headerless text files with one id per line, in one folder per partition."""
         return self.table(name, partition_by=partition_by, file_format="text")
 
-    def folder(self, name: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.path}/{name}")
+    def folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def save(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Replace a table's content, and read it back."""
@@ -275,4 +250,4 @@ class Outputs:
         if file_format == "csv":
             nested = [column for column, data_type in rows.dtypes if "<" in data_type]
             rows = rows.withColumns({column: F.to_json(column) for column in nested})
-        return self.table(name, file_format=file_format).replace(rows).current()[-1]
+        return self.table(name, file_format=file_format).replace(rows).path

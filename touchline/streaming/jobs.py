@@ -1,19 +1,21 @@
 """The streaming jobs.
 
 None of them uses a watermark: a row counts however late it is, and the final tables don't depend
-on arrival order, repeats or batch boundaries. A micro-batch reads only the buckets of its own
-keys, and writes only the rows that it changes.
+on arrival order, repeats or batch boundaries. No micro-batch reads what an earlier one has written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import cleaning, crawl, extraction, logs, quality, standings
+from touchline.operators.selection import find_by_id
 from touchline.plans.inputs import load_current_rows
-from touchline.scratch import materialize
+from touchline.schema import both_sides
+from touchline.scratch import materialize, temporary_steps
 from touchline.sources.store import Outputs
 from touchline.sources.tables import read_table, stream_table
-from touchline.streaming.runner import INITIAL_VERSION, Pace, run_stream
+from touchline.streaming.corrections import state_rows_for, weighted_changes
+from touchline.streaming.runner import Pace, keep_current, run_stream
 
 
 def stream_new_match_ids(
@@ -21,36 +23,34 @@ def stream_new_match_ids(
 ) -> DataFrame:
     """Feed ``fetch_queue`` as the id lists grow, queueing each unstored match once per season.
 
-    The queue itself is the memory of what has been passed on, so the stream keeps no state. The
-    store is read once, when the stream first starts, and its ids are kept in ``stored_ids``.
+    The stream's state drops the repeats. The store is read once, when the stream first starts, and
+    its ids are kept sorted in ``stored_ids``, of which a small batch reads only a few row groups.
     """
     outputs = Outputs(spark, output_dir)
-    queue = outputs.table("fetch_queue", key=["season", "match_id"])
-    stored = outputs.table("stored_ids", key=["match_id"])
+    queue, stored = outputs.table("fetch_queue"), outputs.table("stored_ids", sort_by="match_id")
     if not stored.exists():
-        stored.replace(
-            crawl.stored_ids(read_table(spark, input_dir, "raw_matches", missing_ok=True))
-        )
+        with temporary_steps(spark):
+            raw_matches = read_table(spark, input_dir, "raw_matches", missing_ok=True)
+            stored.replace(crawl.stored_ids(raw_matches))
 
-    def enqueue(lines: DataFrame, version: int) -> None:
-        listed = materialize(lines.distinct())
-        new = listed.join(stored.read(keys_of=listed), stored.key, "anti")
-        if queue.exists(before=version):
-            new = new.join(queue.read(before=version, keys_of=listed), queue.key, "anti")
-        queue.append(new.select(*queue.key), version)
+    def enqueue(first_seen: DataFrame, batch: int) -> None:
+        with temporary_steps(spark):
+            listed = materialize(first_seen)
+            new = listed.join(find_by_id(stored.read(), listed), "match_id", "anti")
+            queue.put(new.select(listed.columns), batch)
 
     id_lists = stream_table(spark, input_dir, "id_lists", pace.files_per_batch)
-    return run_stream(crawl.season_list_lines(id_lists), queue, enqueue, pace)
+    return run_stream(crawl.season_list_lines(id_lists).dropDuplicates(), queue, enqueue, pace)
 
 
 def stream_page_headers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``page_headers`` current while fetched pages arrive, retries included."""
-    headers = Outputs(spark, output_dir).table("page_headers", key=["match_id"])
+    headers = Outputs(spark, output_dir).season_table("page_headers")
     pages = stream_table(spark, input_dir, "match_pages", pace.files_per_batch)
     states = extraction.header_states(extraction.read_pages(pages, ["header"]))
-    return run_stream(states, headers, headers.append, pace)
+    return keep_current(states, headers, ["match_id"], pace).drop("season")
 
 
 def stream_refetch_upsert(
@@ -61,57 +61,47 @@ def stream_refetch_upsert(
     The stream's state holds each column's newest usable value, so an old fetch that arrives late
     fills only what no newer one has.
     """
-    store = Outputs(spark, output_dir).season_table("live_matches", key=["match_id"])
+    store = Outputs(spark, output_dir).season_table("live_matches")
     if not store.exists():
-        store.replace(
-            quality.with_refetch_columns(load_current_rows(spark, input_dir)), INITIAL_VERSION
-        )
-
-    def upsert(batch: DataFrame, version: int) -> None:
-        fetched = materialize(batch)
-        stored = store.read(before=version, keys_of=fetched)
-        changed = quality.upsert_matches(stored, fetched)
-        store.append(changed.drop("change_kind"), version)
-
+        store.replace(quality.with_refetch_columns(load_current_rows(spark, input_dir)))
     fetches = stream_table(spark, input_dir, "refetched_rows", pace.files_per_batch)
-    matches = run_stream(quality.newest_fetched_values(fetches), store, upsert, pace)
+    newest = quality.newest_fetched_values(fetches)
+    matches = keep_current(newest, store, ["match_id"], pace, quality.upsert_matches)
     return matches.select("match_id", "season", "last_fetch_id", *quality.REFETCHED_COLUMNS)
 
 
 def stream_team_totals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    expected_matches: int | None = None,
 ) -> DataFrame:
     """Keep ``team_totals`` current while match rows and their corrections arrive.
 
-    ``counted_rows`` remembers the header that counts for each match. A newer row takes back what
-    that one added and adds its own result, if it is valid; no season is ever summed up again.
+    The state holds the result that counts for each match, and each team's sums. A newer row takes
+    back what the older one added and adds its own result, if it is valid; no season is ever summed
+    up again. The state is laid out once, for ``expected_matches`` or else for the rows that are
+    stored when the stream first starts. Many more matches make it slower, but never wrong.
     """
     outputs = Outputs(spark, output_dir)
-    counted = outputs.table("counted_rows", key=["match_id"])
-    totals = outputs.table("team_totals", key=standings.TEAM_SEASON)
-
-    def update(rows: DataFrame, version: int) -> None:
-        is_first = not counted.exists(before=version)
-        known = rows.limit(0) if is_first else counted.read(before=version, keys_of=rows)
-        changes = materialize(cleaning.row_changes(known, rows))
-        aliases = read_table(spark, input_dir, "league_aliases")
-        records = standings.team_records(cleaning.valid_matches(changes, aliases), F.col("weight"))
-        if not is_first:
-            records = standings.add_records(records, totals.read(before=version, keys_of=records))
-        counted.append(changes.where("weight > 0").drop("weight"), version)
-        totals.append(records, version)
-
-    header = ["row_id", "match_id", "season", *cleaning.VALIDATED_COLUMNS]
+    totals, progress = outputs.season_table("team_totals"), outputs.folder("team_totals_progress")
+    if not progress.source():
+        stored = read_table(spark, input_dir, "raw_matches", missing_ok=True)
+        progress.stamp(str(state_rows_for(expected_matches or stored.count())))
     raw_matches = stream_table(spark, input_dir, "raw_matches", pace.files_per_batch)
-    return run_stream(raw_matches.select(*header), totals, update, pace).where("played > 0")
+    renamed = cleaning.alias_leagues(raw_matches, read_table(spark, input_dir, "league_aliases"))
+    result = F.when(cleaning.is_valid(), F.struct("season", "league", *both_sides("team", "goals")))
+    changes = weighted_changes(renamed, "match_id", "row_id", result, int(progress.source()))
+    records = standings.team_records(changes, F.col("weight"))
+    return keep_current(records, totals, standings.TEAM_SEASON, pace, keep="played > 0")
 
 
 def stream_error_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Count the crawl's errors per hour and stage in ``error_counts`` as log files arrive."""
-    counts = Outputs(spark, output_dir).table("error_counts", key=["hour_start", "stage"])
+    counts = Outputs(spark, output_dir).table("error_counts")
     log_files = stream_table(spark, input_dir, "scrape_logs", pace.files_per_batch)
-    return run_stream(
-        logs.errors_per_hour(logs.parse_error_log(log_files)), counts, counts.append, pace
-    )
+    per_hour = logs.errors_per_hour(logs.parse_error_log(log_files))
+    return keep_current(per_hour, counts, ["hour_start", "stage"], pace)

@@ -1,28 +1,32 @@
-"""Running a stream into versioned tables, exactly once.
+"""Running a stream into plain tables, exactly once.
 
-A micro-batch writes under a version derived from its id. When Spark replays the batch after a
-stop, the new write supersedes the old one instead of adding to it.
+All that a stream remembers is in Spark's state store. A micro-batch only writes the rows that it
+has changed, under its own number, so a replay replaces them. Between batches, an ordinary job
+*publishes* the changes to the table that readers use.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.scratch import temporary_steps
+from touchline.operators.groups import latest
+from touchline.operators.selection import seasons_of
+from touchline.sources.literals import small_table
 from touchline.sources.store import Table
 
-# What a table holds before the first micro-batch.
-INITIAL_VERSION = 0
-
-# State grows with the matches, so it is kept on disk, and a batch checkpoints only its changes.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # State grows with the matches, so it is kept on disk, and a batch checkpoints only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses a chain of stateful steps for fear of rows behind the watermark. There is none.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+_SECONDS_BETWEEN_PUBLISHING = 10
 
 
 @dataclass(frozen=True)
@@ -38,11 +42,11 @@ class Pace:
 
 
 @contextmanager
-def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """Apply those of the state settings that the user hasn't made, while a query copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of the settings that the user hasn't made, while a query copies them."""
+    unset = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, _STREAM_SETTINGS[name])
     try:
         yield
     finally:
@@ -51,30 +55,66 @@ def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
 
 
 def run_stream(
-    stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], object], pace: Pace
+    stream: DataFrame,
+    table: Table,
+    write: Callable[[DataFrame, int], object],
+    pace: Pace,
+    publish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """Call ``apply(new or changed rows, version)`` per micro-batch, then return the table it feeds.
+    """Call ``write(new or changed rows, batch)`` per micro-batch, then return the table it feeds.
 
     Progress is kept beside the table, so the next run carries on where this one stopped.
     """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with temporary_steps(batch.sparkSession):
-            apply(batch, INITIAL_VERSION + 1 + batch_id)
-
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_off_the_heap(stream.sparkSession):
+    with _stream_settings(table.spark):
         query = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(process)
+            .foreachBatch(write)
             .option("checkpointLocation", f"{table.path}_progress")
             .trigger(**trigger)
             .start()
         )
     try:
+        while pace.interval and not query.awaitTermination(_SECONDS_BETWEEN_PUBLISHING):
+            publish()
         query.awaitTermination()
     finally:
         query.stop()
-    if not table.exists():
-        apply(stream.sparkSession.createDataFrame([], stream.schema).limit(0), INITIAL_VERSION)
-    return table.read()
+    publish()
+    return table.read() if table.exists() else small_table(table.spark, [], stream.schema)
+
+
+def keep_current(
+    stream: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    pace: Pace,
+    upsert: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    keep: str = "true",
+) -> DataFrame:
+    """Run a stream of updated rows into ``<table>_changes``, and publish the last of each key.
+
+    ``upsert(stored, changed)`` applies them; by default they take the place of the stored rows of
+    their keys, and go if they don't meet ``keep``. Of a table that is partitioned by season, only
+    the seasons with a change are rewritten.
+    """
+    changes, key = Table(table.spark, f"{table.path}_changes"), list(key)
+
+    def overwritten(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return stored.join(changed, key, "anti").unionByName(changed.where(keep))
+
+    def publish() -> None:
+        published = int(table.source() or 0) if table.exists() else 0
+        if not (batches := range(published, changes.next_batch())):
+            return
+        changed = changes.read(batches)
+        changed = (latest(changed, key, "batch") if len(batches) > 1 else changed).drop("batch")
+        stored, touched = table.read() if table.exists() else changed.limit(0), None
+        if table.exists() and table.partition_by:
+            before = stored.join(changed, key, "semi").select("season")
+            touched = F.col("season").isin(seasons_of(before.union(changed.select("season"))))
+            stored = stored.where(touched)
+        table.replace((upsert or overwritten)(stored, changed).select(stored.columns), touched)
+        table.stamp(str(batches.stop))
+
+    return run_stream(stream, table, changes.put, pace, publish)
