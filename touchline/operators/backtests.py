@@ -32,10 +32,11 @@ def _searched_bands(past: DataFrame, run_percents: Sequence[int]) -> DataFrame:
     return best.withColumn("run_percent", percent)
 
 
-def _given_bands(past: DataFrame, choices: DataFrame, given: bands.Bands) -> DataFrame:
+def _given_bands(past_sums: DataFrame, choices: DataFrame, given: bands.Bands) -> DataFrame:
     band = bands.band_of(F.col("market"), given)
     fixed = choices.withColumns({"band_low": band[0], "band_high": band[1]})
-    return fixed.join(bands.profit_by(_in_band(past, fixed), _CHOICE), list(_CHOICE), "left")
+    profits = bands.profit_by(_in_band(past_sums, fixed), _CHOICE, "bets")
+    return fixed.join(profits, list(_CHOICE), "left")
 
 
 def choose_bands(
@@ -52,23 +53,30 @@ def choose_bands(
     """
     later = F.filter(constant(list(seasons), "array<string>"), lambda one: one > F.col("season"))
     past = bets.withColumn("season", F.explode(later))
+    # Only the search needs single bets. All else is summed up per season before it is handed on.
+    by_price = bets.groupBy("season", "market", "league", "odds")
+    sums = by_price.agg(F.count("*").alias("bets"), F.sum("profit_cents").alias("profit_cents"))
+    past_sums = materialize(sums).withColumn("season", F.explode(later))
     choices = small_table(
         bets.sparkSession,
         product(seasons, run_percents, markets),
         "season string, run_percent int, market string",
     )
-    found = _given_bands(past, choices, given) if given else _searched_bands(past, run_percents)
+    if given:
+        found = _given_bands(past_sums, choices, given)
+    else:
+        found = _searched_bands(past, run_percents)
     found = materialize(
         found.selectExpr(*_CHOICE, "band_low", "band_high", "mean_profit AS past_mean_profit")
     )
-    league_profits = bands.profit_by(_in_band(past, found), [*_CHOICE, "league"])
+    league_profits = bands.profit_by(_in_band(past_sums, found), [*_CHOICE, "league"], "bets")
     excluded = (
         bands.worst_league_votes(league_profits, keys=_STRATEGY)
         .where(F.col("vote_rank") <= leagues_to_exclude)
         .groupBy(*_STRATEGY)
         .agg(F.sort_array(F.collect_list("league")).alias("excluded"))
     )
-    experience = past.groupBy("season", "market").agg(F.count("*").alias("past_bets"))
+    experience = past_sums.groupBy("season", "market").agg(F.sum("bets").alias("past_bets"))
     return (
         choices.join(experience, ["season", "market"], "left")
         .join(found, list(_CHOICE), "left")

@@ -81,13 +81,17 @@ def best_odds_range(
     return best_odds_ranges(bets, keys, [share]).drop("share_no")
 
 
-def profit_by(bets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The mean profit and extreme prices of each group that has enough bets."""
+def profit_by(bets: DataFrame, keys: Sequence[str], count: str | None = None) -> DataFrame:
+    """The mean profit and extreme prices of each group that has enough bets.
+
+    A row is one bet, or the sum of as many as its ``count`` column says.
+    """
+    bet_count = F.sum(count) if count else F.count("*")
     return (
         bets.groupBy(*keys)
         .agg(
-            F.count("*").alias("bets"),
-            _mean_profit(F.sum("profit_cents"), F.count("*")).alias("mean_profit"),
+            bet_count.alias("bets"),
+            _mean_profit(F.sum("profit_cents"), bet_count).alias("mean_profit"),
             F.min("odds").alias("odds_min"),
             F.max("odds").alias("odds_max"),
         )
