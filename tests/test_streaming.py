@@ -131,7 +131,7 @@ def test_state_is_kept_off_the_heap(spark, tmp_path):
 def test_totals_live_in_the_state_and_only_changed_seasons_are_published(spark, tmp_path):
     rows = [raw_match(1), raw_match(2, "A", "C"), raw_match(3, season="2021-2022")]
     tables, out = write_tables(tmp_path, raw_matches=rows), tmp_path / "out"
-    jobs.stream_team_totals(spark, tables, out)
+    jobs.stream_team_totals(spark, tables, out, expected_matches=10**9)
     for file, _ in data_files(out / "team_totals_changes"):
         file.write_text("deliberately corrupted for the test")
     untouched = data_files(out / "team_totals/season=2021-2022")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Python pays milliseconds for every state row that it opens, so this many keys share one.
-KEYS_PER_STATE_ROW = 64
-_FEWEST_STATE_ROWS = 512
+KEYS_PER_STATE_ROW = 128
+_FEWEST_STATE_ROWS = 256
+# One task copes with all rows of a stream this small, however unevenly it uses its keys.
+_SMALL_STREAM_KEYS = 10**6
 _VERSION_DIGITS = 16
 
 
@@ -23,9 +25,9 @@ def weighted_changes(
 ) -> DataFrame:
     """The fields of each key's newest ``value`` with ``weight`` 1, and of the one it ousts with -1.
 
-    The state is one version and value per key, and a key's rows are cut to the newest before they
-    are shuffled. A row that is no newer than the state changes nothing, and a null value only
-    withdraws the one before it. ``state_rows`` must stay the same for the life of the stream.
+    The state is one version and value per key. In a large stream, a key's rows are cut to the
+    newest before they are shuffled. A row that is no newer than the state changes nothing, and a
+    null value only withdraws the one before it. ``state_rows`` must never change for a stream.
     """
 
     def newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,10 +50,11 @@ def weighted_changes(
     # A row travels and is kept as one text that sorts by its version.
     unsigned = F.hex(F.col(version).bitwiseXOR(F.lit(-(2**63))))
     entry = F.concat_ws("", F.lpad(unsigned, _VERSION_DIGITS, "0"), F.to_json(value))
+    entries = stream.select(F.col(key).alias("key"), entry.alias("entry"))
+    if state_rows * KEYS_PER_STATE_ROW > _SMALL_STREAM_KEYS:
+        entries = entries.mapInArrow(newest, entries.schema.toNullable())
     changes = (
-        stream.select(F.col(key).alias("key"), entry.alias("entry"))
-        .mapInArrow(newest, "key string, entry string")
-        .withColumn("state_row", F.pmod(F.xxhash64("key"), state_rows))
+        entries.withColumn("state_row", F.pmod(F.xxhash64("key"), state_rows))
         .groupBy("state_row")
         .applyInPandasWithState(
             follow,
