@@ -4,7 +4,7 @@ import pytest
 
 from tests import plain_pages as plain
 from tests.helpers import NOON, assert_same_rows, raw_match, stated_rows, table_rows, write_tables
-from tests.made_up_pages import unusual_fetches
+from tests.made_up_pages import fetch, stat_row, stats_page, unusual_fetches
 from touchline.plans import collection, extraction, quality
 from touchline.schema import PAGE_STATS, both_sides
 from touchline.site import STAT_LABELS
@@ -268,3 +268,15 @@ def test_streamed_headers(spark, tables, matches):
         return [progress | (match.header or no_header)]
 
     assert_same_rows(stream_page_headers(spark, tables), expected(matches, state))
+
+
+def test_a_header_is_read_whole_if_a_statistic_stands_before_or_inside_it(spark, tmp_path):
+    row = stat_row("Faule", "1", "2")
+    last_name_open = stats_page().replace("Away", f"Away {row} United")
+    pages = [row + stats_page(), stats_page(home=f"Home {row}"), last_name_open, row]
+    fetches = [fetch(n, f"m{n}", "stats", page) for n, page in enumerate(pages)]
+    parsed = plain.matches(fetches).items()
+    expected = [{"match_id": key, **match.header} for key, match in parsed if match.header]
+    assert len(expected) == 3 and "United" in expected[2]["team_2"]
+    tables = write_tables(tmp_path, match_pages=fetches)
+    assert_same_rows(extraction.extract_headers(spark, tables), expected)

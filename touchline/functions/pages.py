@@ -24,38 +24,25 @@ def competition(page: Column) -> Column:
 
 def header(page: Column) -> Column:
     """Competition, kick-off text, teams and score; null unless all but the country are there."""
-    found = F.struct(
-        competition(page).alias("competition"),
-        text(element(page, site.START_TIME, site.START_TIME_TEXT)).alias("match_date"),
-        text(element(page, site.HOME_TEAM, site.TEAM_NAME)).alias("team_1"),
-        text(element(page, site.AWAY_TEAM, site.TEAM_NAME)).alias("team_2"),
-        F.transform(
-            elements(element(page, site.SCORE), site.SCORE_PART),
-            lambda part: parse_digits(text(part)),
-        ).alias("score"),
+    named = F.array(
+        element(page, site.COMPETITION),
+        element(page, site.START_TIME, site.START_TIME_TEXT),
+        element(page, site.HOME_TEAM, site.TEAM_NAME),
+        element(page, site.AWAY_TEAM, site.TEAM_NAME),
     )
-
-    def if_complete(parts: Column) -> Column:
-        heading = split_competition(parts["competition"])
-        goals_1, goals_2 = F.get(parts["score"], 0), F.get(parts["score"], 2)
-        fields = {
-            "country": heading["country"],
-            "match_date": parts["match_date"],
-            "league": heading["league"],
-            "turn": heading["turn"],
-            "team_1": parts["team_1"],
-            "team_2": parts["team_2"],
-            "goals_1": goals_1,
-            "goals_2": goals_2,
-            "winner": match_outcome(goals_1, goals_2),
-        }
-        texts = F.concat(parts.competition, parts.match_date, parts.team_1, parts.team_2)
-        complete = ~(page.endswith(_CUT) & texts.contains(_CUT))
-        for name in ("match_date", "turn", "team_1", "team_2", "winner"):
-            complete &= fields[name].isNotNull()
-        return F.when(complete, F.struct(*(value.alias(name) for name, value in fields.items())))
-
-    return bind(found, if_complete)
+    score = elements(element(page, site.SCORE), site.SCORE_PART)
+
+    def if_complete(texts: Column) -> Column:
+        title, match_date, team_1, team_2, home, _, away = (F.get(texts, at) for at in range(7))
+        heading, goals_1, goals_2 = split_competition(title), parse_digits(home), parse_digits(away)
+        turn, winner = heading["turn"], match_outcome(goals_1, goals_2)
+        all_texts = F.concat(title, match_date, team_1, team_2)
+        is_cut = page.endswith(_CUT) & all_texts.contains(_CUT)
+        complete = all_texts.isNotNull() & turn.isNotNull() & winner.isNotNull() & ~is_cut
+        fields = (heading["country"], match_date, heading["league"], turn, team_1, team_2)
+        return F.when(complete, F.struct(*fields, goals_1, goals_2, winner).cast(_HEADER))
+
+    return bind(F.transform(F.concat(named, score), text), if_complete)
 
 
 def header_of(html: Column) -> Column:
