@@ -1,7 +1,8 @@
 WITH rates AS (
     SELECT model_name, match_id,
         avg(greatest(pred_1, 0)) AS rate_1, avg(greatest(pred_2, 0)) AS rate_2
-    FROM goal_forecasts WHERE pred_1 <= 20 AND pred_2 <= 20 AND NOT isnan(pred_1 + pred_2)
+    FROM goal_forecasts
+    WHERE pred_1 <= 20 AND pred_2 <= 20 AND concat(pred_1, pred_2) NOT LIKE '%nan%'
     GROUP BY ALL
 ),
 scores AS (
