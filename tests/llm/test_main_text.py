@@ -42,6 +42,8 @@ LAYOUTS = {
     "sidebar wrapper": f"""{LINKS}{HEADLINE}<div class="content-sidebar-wrap"><div>{BODY}</div>
         <div class="sidebar">{prose(5, 60)}</div></div>""",
     "widget": f'{LINKS}<div class="widget">{TITLE}<div class="widget-content">{BODY}</div></div>',
+    "post header": f"""<div><header><h1>Site</h1>{LINKS}</header><div><header>{HEADLINE}</header>
+        <div>{BODY}</div></div></div>""",
     "telling ids": f"""{LINKS}<article>{HEADLINE}<section id="related-work">{PARAGRAPHS[0]}
         </section><section id="social-history">{PARAGRAPHS[1]}</section><section>{PARAGRAPHS[2]}
         </section><section id="cookie-recipes">{PARAGRAPHS[3]}</section></article>""",

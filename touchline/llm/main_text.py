@@ -88,7 +88,10 @@ def _doubt(element: Element, has_headed_article: bool) -> float:
         return 0.0
     if element.tag == "article" and has_headed_article:
         return 1.0
-    own_headers = {"header"} if element.in_article else set()
+    # A site's header stands in the body or has its menu; any other with a headline is a post's.
+    is_nested = bool(element.parent and element.parent.parent)
+    heads_post = is_nested and element.holds_headline and element.link_tags < 3
+    own_headers = {"header"} if element.in_article or heads_post else set()
     return _declared(element, _ASIDE_KINDS - own_headers, _ASIDE_WORDS - own_headers)
 
 
