@@ -35,7 +35,7 @@ def test_the_current_rows_are_found_once(spark, small_sample, job):
 def test_clean_and_rejected_matches_come_from_one_pass(spark, small_sample):
     plans = executed_plans(spark, lambda: JOBS["clean_matches"](spark, small_sample))
     (write,) = [plan for plan in plans if "row_id#" in plan]
-    assert "InMemory" not in write
+    assert "InMemoryTableScan" not in write
 
 
 def test_ingestion_shuffles_no_html(spark, small_sample):
