@@ -126,9 +126,9 @@ class Table(Folder):
         schema, paths = StructType.fromJson(layout["schema"]), [self.path]
         if layout["bucketing"]:
             return self._read_buckets(schema, layout["bucketing"])
-        columns = list(map(quoted, schema.names)) + ["batch"] * bool(batches)
+        columns = list(map(quoted, schema.names)) + ["bigint(batch) AS batch"] * bool(batches)
         if layout["batched"]:
-            schema.add("batch", "long")
+            schema.add("batch", "string")
             paths = [f"{self.path}/batch={n}" for n in batches or range(self.next_batch())]
         options = {"basePath": self.path, **_FORMAT_OPTIONS[layout["format"]]}
         rows = self.spark.read.load(paths, layout["format"], schema, **options)
