@@ -1,12 +1,14 @@
 """The sharded model gives the perplexities of a textbook Kneser-Ney model."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
 from tests.llm.corpus import documents, odd_documents, prose
 from touchline.llm import perplexity, queries
 
@@ -74,6 +76,55 @@ def test_perplexities_and_cutoffs_equal_the_textbook(tight_spark, order):
     assert empty == {(None, False)}
 
 
+@pytest.mark.parametrize("order", [2, 5, 7])
+@pytest.mark.parametrize("stretch", [1, 3, 8])
+def test_stretches_neither_lose_nor_repeat_an_n_gram(monkeypatch, order, stretch):
+    monkeypatch.setattr(perplexity, "_STRETCH_GRAMS", stretch)
+    texts, found = [prose(1, lang="zu")[:length] for length in range(20)], defaultdict(list)
+    for grams, owners, starts in perplexity._grams([text.encode() for text in texts], order):
+        for owner, own in zip(owners, np.split(grams, starts[1:]), strict=True):
+            found[owner] += own.tolist()
+    marks = {"begin": 255, "end": 254}
+    for row, text in enumerate(texts):
+        spelled = ([1, *(marks.get(one, one) for one in gram)] for gram in plain_grams(text, order))
+        assert found[row] == [int.from_bytes(gram) for gram in spelled]
+
+
+def test_the_n_grams_of_a_giant_text_are_never_held_together():
+    giant = prose(1).encode() * 60_000
+    tracemalloc.start()
+    try:
+        count = sum(len(grams) for grams, *_ in perplexity._grams([giant], 5))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == len(giant) + 1
+    assert peak < 3 * len(giant)
+
+
+def test_a_text_of_several_stretches_has_the_textbook_perplexity(spark):
+    trusted = [prose(n) for n in range(5)]
+    texts = [prose(7), prose(8) * 2000 + prose(9, lang="zu") * 1500, prose(10)]
+    model = perplexity.fit_kneser_ney(documents(spark, enumerate(trusted)), 3)
+    judged = perplexity.judge_by_perplexity(documents(spark, enumerate(texts)), model)
+    probability, expected = plain_model(trusted, 3), {}
+    for doc_id, text in enumerate(texts):
+        grams = Counter(plain_grams(text, 3))
+        total = sum(count * math.log(probability(gram)) for gram, count in grams.items())
+        expected[doc_id] = math.exp(-total / grams.total())
+    found = {row["doc_id"]: row["perplexity"] for row in rows_of(judged)}
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
+def test_scoring_tasks_grow_with_the_text_which_is_shuffled_once(spark):
+    docs = documents(spark, [(n, "x" * 900) for n in range(24)])
+    table = frame(spark, "language bigint, gram bigint, share double, backoff double", [])
+    scored = perplexity._bits_per_byte(docs, perplexity.KneserNey(table, 3), block_bytes=2000)
+    assert len(scored.collect()) == 24
+    assert scored.rdd.getNumPartitions() == 12
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_textbook_probabilities_add_up_to_one():
     probability = plain_model([prose(1), prose(2)], 3)
     for context in (b"ka", b"xa", b"xx"):

@@ -31,6 +31,8 @@ _SYMBOLS = 256
 # The discounts for counts of 1, 2 and more where the counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _MIN_BLOCK_BYTES = 2**18
+# The most n-grams of one text that are laid out at once.
+_STRETCH_GRAMS = 2**20
 # Bits per byte are rounded to this many decimals, which bounds a language's histogram.
 _DECIMALS = 4
 
@@ -51,14 +53,26 @@ def _language() -> Column:
     return F.xxhash64(F.col("lang").cast("string"), F.isnull("lang")).alias("language")
 
 
-def _grams(texts: list[bytes], order: int) -> np.ndarray:
-    """The n-gram that ends at each byte of each text, and at each text's end mark."""
-    padding = _BEGIN * (order - 1)
-    stream = b"".join(padding + text + _END for text in texts) + bytes(8)
-    eight_bytes = np.ndarray(len(stream) - 8, ">u8", stream, strides=1)
-    grams = (eight_bytes >> np.uint64(64 - 8 * order)).view(np.int64) | 1 << 8 * order
-    ends = bounds_of([len(text) + order for text in texts])[1:]
-    return np.delete(grams, (ends[:, None] - np.arange(1, order)).ravel())
+def _grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each byte of each text, and at each text's end mark.
+
+    Long texts are cut into stretches that overlap by a context. Each result covers about a
+    megabyte of them: the n-grams, the text of each stretch, and where its n-grams start.
+    """
+    owners, stretches = [], []
+    for row, text in enumerate(texts):
+        marked = memoryview(_BEGIN * (order - 1) + text + _END)
+        for start in range(0, len(text) + 1, _STRETCH_GRAMS):
+            owners.append(row)
+            stretches.append(marked[start : start + _STRETCH_GRAMS + order - 1])
+    sizes = np.array([len(stretch) for stretch in stretches])
+    for run in slices(sizes):
+        stream = b"".join([*stretches[run], bytes(8)])
+        eight_bytes = np.ndarray(len(stream) - 8, ">u8", stream, strides=1)
+        grams = (eight_bytes >> np.uint64(64 - 8 * order)).view(np.int64) | 1 << 8 * order
+        straddling = bounds_of(sizes[run])[1:, None] - np.arange(1, order)
+        starts = bounds_of(sizes[run] - order + 1)[:-1]
+        yield np.delete(grams, straddling.ravel()), np.array(owners[run]), starts
 
 
 def _ending(grams: np.ndarray, length: int) -> np.ndarray:
@@ -71,8 +85,9 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for language in np.unique(languages):
             texts, counts = batch["text"].filter(languages == language), pd.Series(dtype=np.int64)
             for part in text_slices(texts):
-                more = pd.Series(_grams(texts[part].to_pylist(), order)).value_counts(sort=False)
-                counts = pd.concat([counts, more]).groupby(level=0, sort=False).sum()
+                for grams, *_ in _grams(texts[part].to_pylist(), order):
+                    more = pd.Series(grams).value_counts(sort=False)
+                    counts = pd.concat([counts, more]).groupby(level=0, sort=False).sum()
             columns = [np.full(len(counts), language), counts.index.to_numpy(), counts.to_numpy()]
             yield pa.record_batch(columns, ["language", "gram", "count"])
 
@@ -154,7 +169,11 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal each language's documents out to as many blocks as its size calls for."""
+    """Deal each language's documents out to as many blocks as its size calls for.
+
+    There is a partition for every block's worth of text, so a task's share doesn't grow with the
+    corpus.
+    """
     texts = docs.select(
         "doc_id", F.col("lang").cast("string"), _language(), text_bytes().alias("text")
     )
@@ -162,32 +181,34 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     languages, total = sizes.agg(F.count("*"), F.sum("bytes")).first()
     # Small blocks repeat fewer n-grams, so they are shrunk only as far as idle cores call for.
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    even_share = max((total or 0) // cores, _MIN_BLOCK_BYTES)
-    block = F.pmod(
-        F.xxhash64("doc_id", "text"), F.ceil(F.col("bytes") / min(block_bytes, even_share))
-    )
+    size = min(block_bytes, max((total or 0) // cores, _MIN_BLOCK_BYTES))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.ceil(F.col("bytes") / size))
     n_bytes = F.length("text").alias("n_bytes")
     dealt = lookup(texts, sizes, ["language"], table_rows=languages).select(
         "language", block.alias("block"), "doc_id", "lang", n_bytes, "text"
     )
-    return dealt.mapInArrow(
+    packed = dealt.mapInArrow(
         _pack, f"{dealt.drop('text').schema.toDDL()}, packed binary, copies bigint"
     )
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packed.repartition(max(usual, (total or 0) // size), "language", "block")
 
 
-def _block_grams(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one slice of a block after another: all n-grams, and how many each text has."""
-    symbols = block["n_bytes"].to_numpy().astype(np.int64) + 1
+def _block_grams(
+    block: pa.Table, order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``_grams`` of a block's rows, which are unpacked a slice at a time."""
     decompressor = zstandard.ZstdDecompressor()
-    for part in slices(symbols):
+    for part in slices(block["n_bytes"].to_numpy().astype(np.int64) + 1):
         texts = [decompressor.decompress(packed) for packed in block["packed"][part].to_pylist()]
-        yield _grams(texts, order), symbols[part]
+        for grams, owners, starts in _grams(texts, order):
+            yield grams, owners + part.start, starts
 
 
 def _requests(order: int, block: pa.Table) -> pa.Table:
     """The distinct n-grams and contexts, of every length, that a block's scores depend on."""
     longest = pd.unique(
-        np.concatenate([pd.unique(grams) for grams, _ in _block_grams(block, order)])
+        np.concatenate([pd.unique(grams) for grams, *_ in _block_grams(block, order)])
     )
     endings = np.concatenate([pd.unique(_ending(longest, n)) for n in range(1, order + 1)])
     wanted = np.unique(np.concatenate([endings, endings >> 8]))
@@ -204,12 +225,12 @@ def _score_block(order: int, block: pa.Table, answers: pa.Table) -> pa.Table:
         probability = share[row_of(ending)] + backoff[row_of(ending >> 8)] * probability
 
     place_of, cost = pd.Index(longest).get_indexer, -np.log2(probability)
-    bits = [
-        np.add.reduceat(cost[place_of(text_grams)], bounds_of(symbols)[:-1]) / symbols
-        for text_grams, symbols in _block_grams(block, order)
-    ]
+    bits = np.zeros(len(block))
+    for text_grams, owners, starts in _block_grams(block, order):
+        np.add.at(bits, owners, np.add.reduceat(cost[place_of(text_grams)], starts))
+    per_symbol = bits / (block["n_bytes"].to_numpy() + 1.0)
     scored = block.select(["doc_id", "lang", "language", "n_bytes", "copies"])
-    return scored.append_column("bits", [np.concatenate(bits).round(_DECIMALS)])
+    return scored.append_column("bits", [per_symbol.round(_DECIMALS)])
 
 
 def _bits_per_byte(docs: DataFrame, model: KneserNey, block_bytes: int) -> DataFrame:
@@ -235,7 +256,7 @@ def judge_by_perplexity(
     Returns one row per row of ``docs``: ``doc_id``, ``lang``, ``n_bytes``, ``perplexity`` (per
     byte), ``cutoff`` and ``kept``. The cutoff is the smallest perplexity that at least ``quantile``
     of the language's non-empty documents don't exceed. A task scores up to about ``block_bytes`` of
-    text at a time; the results don't depend on that.
+    text at a time, and a very long text in stretches; the results don't depend on either.
 
     Null and empty texts have no perplexity and are not kept. Documents that tie at the cutoff are
     all kept; that includes all of a language without trusted text, whose perplexity is 256. Null is
