@@ -96,6 +96,28 @@ def skew_join(
     )
 
 
+def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many different rows on both sides.
+
+    A hot group of ``rows`` is dealt out to slices by a hash of each row, so a retried task deals
+    alike, and every partner of the group visits each slice. Only the hot keys are broadcast.
+    ``rows`` is read more than once; materialize it if it is costly.
+    """
+    keys = list(keys)
+    sizes = measure_groups(rows, keys)
+    if sizes.balanced:
+        return rows.join(partners, keys)
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / sizes.limit).alias("_slices"))
+    hot, slices = materialize(counted.where("_slices > 1")), F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return broadcast_join(side, hot, keys, "left").withColumn("_salt", salt).drop("_slices")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    visitors = salted(partners, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(visitors, [*keys, "_salt"]).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.cleaning import alias_leagues
 from touchline.operators.components import connected_components
-from touchline.operators.groups import lookup, skew_join
+from touchline.operators.groups import lookup, salted_join, skew_join
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.standings import LEAGUE_SEASON, TEAM_SEASON
 from touchline.schema import both_sides
@@ -79,24 +79,24 @@ def league_renames(matches: DataFrame, aliases: DataFrame) -> DataFrame:
     """Differently named leagues of successive seasons that share most of the smaller one's teams.
 
     Such a pair shares a team from the rarer half of the smaller league. Only those teams look for
-    partners, so a name that occurs in a great many leagues doesn't pair them all up.
+    partners, so a name that occurs in a great many leagues doesn't pair them all up. The leagues
+    of such a name, and the teams of a giant league, are spread over many tasks.
     """
     members = _ranked_members(matches)
     league = F.struct("season_no", *LEAGUE_SEASON, "teams")
     own = members.select(league.alias("smaller"), "team", "rarity")
     others = members.select(league.alias("larger"), "team", "season_no")
     adjacent = F.explode(F.array(*(F.col("smaller.season_no") + step for step in (-1, 1))))
+    searching = own.where("2 * rarity <= smaller.teams + 1").withColumn("season_no", adjacent)
     candidates = (
-        own.where("2 * rarity <= smaller.teams + 1")
-        .withColumn("season_no", adjacent)
-        .join(others, ["season_no", "team"])
+        salted_join(others, searching, ["season_no", "team"])
         .where("smaller.league != larger.league")
         .where("(smaller.teams, smaller.season_no) < (larger.teams, larger.season_no)")
         .select("smaller", "larger")
         .distinct()
     )
     pairs = (
-        candidates.join(own, "smaller")
+        salted_join(own, candidates, ["smaller"])
         .join(others, ["larger", "team"], "semi")
         .groupBy(
             F.least("smaller", "larger").alias("old"), F.greatest("smaller", "larger").alias("new")
