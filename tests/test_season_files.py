@@ -246,3 +246,28 @@ def test_the_store_survives_export_and_load(spark, small_sample, tmp_path):
     assert len(files) == len(
         {row["season"] for row in rows}
     ) and "football_2020_2021_data.csv" in files
+
+
+def test_a_season_can_be_exported_as_many_headed_files(spark, small_sample, tmp_path):
+    stubs = [
+        {"row_id": -n, "match_id": f"stub\n{n}", "season": season}
+        for n, season in enumerate(["", "spring/ż", "21"], 1)
+    ]
+    tables = write_tables(tmp_path, raw_matches=table_rows(small_sample, "raw_matches") + stubs)
+    loaded = export_and_load_seasons(spark, tables, tmp_path / "out", file_rows=40)
+    stored = sorted(table_rows(tables, "raw_matches"), key=lambda row: row["row_id"])
+    current = {row["match_id"]: row for row in stored}
+    assert_same_rows(loaded, map(as_loaded, current.values()))
+
+    matches = sum(row["season"] == "2020-2021" for row in current.values())
+    paths = Path(tmp_path, "out/season_csv").glob("football_2020_2021_data-*.csv")
+    files = [list(csv.reader(io.StringIO(path.read_text("utf-8")))) for path in paths]
+    assert len(files) == math.ceil(matches / 40) > 1
+    assert len({tuple(header) for header, *_ in files}) == 1
+    assert max(len(records) for _, *records in files) < 60
+
+
+def test_an_export_refuses_files_without_rows_before_it_writes(spark, small_sample, tmp_path):
+    with pytest.raises(ValueError, match="file_rows"):
+        export_and_load_seasons(spark, small_sample, tmp_path, file_rows=0)
+    assert not (tmp_path / "season_csv").exists()

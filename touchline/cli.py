@@ -50,6 +50,7 @@ _SETTINGS = {
     "season": {"help": "the season to refresh, e.g. 2021-2022"},
     "match_ids": {"nargs": "+", "help": "the ids to look up"},
     "rebuild": {"action": "store_const", "const": True, "help": "make a copy of the store anew"},
+    "file_rows": {"type": int, "help": "export seasons in CSV files of about this many matches"},
     "csv_dir": {"help": "a folder of CSV files to load instead of season_files"},
     "as_text": {"action": "store_const", "const": True, "help": "load every CSV column as text"},
     "forecasts_dir": {"help": "the folder with the goal_forecasts to bet on"},

@@ -219,16 +219,22 @@ def load_seasons(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def export_and_load_seasons(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, file_rows: int | None = None
 ) -> DataFrame:
     """Export the match store as one wide CSV file per season, and load those files again.
 
-    The files go to ``season_csv``, and ``load_seasons`` gives the rest.
+    The files go to ``season_csv``, and ``load_seasons`` gives the rest. A file is written by one
+    task, so give a large store ``file_rows``: each season then becomes numbered files of about
+    that many matches, each with the season's header, which are written side by side.
     """
     outputs = Outputs(spark, output_dir)
     with temporary_steps(spark):
-        lines = season_export.csv_lines(materialize(load_current_rows(spark, input_dir)))
-        named = lines.withColumn("file_name", season_csv.file_name_of("season"))
+        current = materialize(load_current_rows(spark, input_dir))
+        lines = season_export.csv_lines(current)
+        if file_rows is None:
+            named = lines.withColumn("file_name", season_csv.file_name_of("season"))
+        else:
+            named = season_csv.in_numbered_files(lines, current, file_rows)
         folder = outputs.folder("season_csv").claim()
         season_csv.write_files(named, folder)
     return load_seasons(spark, folder, outputs.path)
