@@ -1,9 +1,14 @@
 """Rule statistics are exact, and the forest finds the junk that the base rules miss."""
 
 import math
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, frame, rows_of, values_of
 from tests.llm.corpus import LABELS, documents, odd_documents, prose, stated
@@ -29,6 +34,36 @@ def test_statistics_worked_out_by_hand(spark):
     }
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.text("aaÉ#😀  \t\n", max_size=60), min_size=1, max_size=5),
+    st.sampled_from([1, 4, 15, 1000]),
+)
+def test_statistics_equal_a_plain_count_wherever_long_texts_are_cut(texts, piece_chars):
+    def counted(text: str) -> dict[str, int]:
+        words = re.findall(r"[^ \t\n]+", text)
+        lines = [line for line in text.split("\n") if line.split()]
+        windows = list(zip(words, words[1:], words[2:]))
+        times = Counter(windows)
+        starts = [at for at, window in enumerate(windows) if times[window] > 1]
+        return {
+            "n_words": len(words),
+            "word_chars": sum(map(len, words)),
+            "n_symbols": text.count("#"),
+            "n_dup_lines": len(lines) - len(set(lines)),
+            "n_repeat_words": len({at + offset for at in starts for offset in range(3)}),
+            "n_lines": len(lines),
+            "n_letters": sum(map(str.isalpha, text)),
+            "n_capitals": text.count("É"),
+            "n_plain_words": sum(map(str.isalpha, words)),
+            "n_short_words": sum(word.isalpha() and len(word) <= 3 for word in words),
+        }
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality_rules, "_PIECE_CHARS", piece_chars)
+        assert quality_rules._measure(pa.array(texts)).to_pylist() == list(map(counted, texts))
+
+
 def test_without_labels_only_the_base_rules_apply(spark, tmp_path):
     texts = [prose(1, 49), prose(1, 50), "a b", "c a b c", "x x x x"]
     texts += [f"{'x ' * repeats}{' '.join(map(str, range(30)))}" for repeats in (30, 31)]

@@ -4,6 +4,7 @@ Hand-set limits on symbols, capitals or repeats suit one corpus and not the next
 finds the documents whose statistics are unusual, and labelled rows say how unusual is too much.
 """
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import bounds_of, code_points, per_slice
+from touchline.llm.batches import bounds_of, code_points, per_slice, slices
 from touchline.llm.columns import whole_text
 from touchline.llm.isolation_forest import IsolationForest
 from touchline.llm.sampling import fetch_sample, one_label_each
@@ -43,6 +44,9 @@ _SHARES = (
     ("n_short_words", "n_words"),
 )
 _WHITE_SPACE, _SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
+_WORD_GAP = re.compile(f"[{_WHITE_SPACE}]")
+# Arrays with an entry per character are built for about this many at a time.
+_PIECE_CHARS = 2**21
 # Scores are rounded to this many decimals, which bounds their histogram.
 _DECIMALS = 4
 # A score that is unusual in any corpus; it serves where labels can't set a better limit.
@@ -67,8 +71,17 @@ def _in_repeated_window(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return covered
 
 
-def _measure(batch: pa.Array) -> pa.StructArray:
-    texts = batch.to_pylist()
+def _pieces(text: str) -> Iterator[str]:
+    """One or more pieces of about ``_PIECE_CHARS``, cut between words."""
+    start = 0
+    while gap := _WORD_GAP.search(text, start + _PIECE_CHARS):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
+def _additive_counts(texts: list[str]) -> tuple[dict[str, np.ndarray], pa.DictionaryArray]:
+    """Per text the statistics that add up over pieces, and the words of all texts in order."""
     points, bounds = code_points([f"{text} " for text in texts])
     in_word, letters = ~_among(points, _WHITE_SPACE), np.strings.isalpha(points.view("U1"))
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
@@ -78,7 +91,6 @@ def _measure(batch: pa.Array) -> pa.StructArray:
     buffers = [None, pa.py_buffer(4 * bounds_of(ends - starts)), pa.py_buffer(points[in_word])]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     plain = np.logical_and.reduceat(letters, edges)[::2]
-    lines = [[line for line in text.split("\n") if line.strip(_WHITE_SPACE)] for text in texts]
 
     def count_characters(chosen: np.ndarray) -> np.ndarray:
         return np.add.reduceat(chosen, bounds[:-1], dtype=np.int64)
@@ -86,18 +98,45 @@ def _measure(batch: pa.Array) -> pa.StructArray:
     def count_words(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(rows[chosen], minlength=len(texts))
 
-    statistics = {
+    counts = {
         "n_words": n_words,
         "word_chars": count_characters(in_word),
         "n_symbols": count_characters(_among(points, _SYMBOLS)),
-        "n_dup_lines": [len(own) - len(set(own)) for own in lines],
-        "n_repeat_words": count_words(_in_repeated_window(words.indices.to_numpy(), rows)),
-        "n_lines": [len(own) for own in lines],
         "n_letters": count_characters(letters),
         "n_capitals": count_characters(np.strings.isupper(points.view("U1"))),
         "n_plain_words": count_words(plain),
         "n_short_words": count_words(plain & (ends - starts <= 3)),
     }
+    return counts, words
+
+
+def _word_counts(texts: list[str]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The ``_additive_counts`` of texts of any length, with equal words numbered alike."""
+    cut = [list(_pieces(text)) for text in texts]
+    pieces, firsts = [piece for own in cut for piece in own], bounds_of(list(map(len, cut)))[:-1]
+    parts = slices(list(map(len, pieces)), _PIECE_CHARS)
+    counts, words = zip(*(_additive_counts(pieces[part]) for part in parts))
+    totals = {
+        name: np.add.reduceat(np.concatenate([part[name] for part in counts]), firsts)
+        for name in counts[0]
+    }
+    numbered = pa.chunked_array(words).unify_dictionaries()
+    return totals, np.concatenate([part.indices.to_numpy() for part in numbered.chunks])
+
+
+def _line_counts(text: str) -> tuple[int, int]:
+    """The lines with a word, and those of them that equal an earlier one."""
+    lines = [line for line in text.split("\n") if line.strip(_WHITE_SPACE)]
+    return len(lines), len(lines) - len(set(lines))
+
+
+def _measure(batch: pa.Array) -> pa.StructArray:
+    texts = batch.to_pylist()
+    statistics, words = _word_counts(texts)
+    rows = np.repeat(np.arange(len(texts)), statistics["n_words"])
+    repeats = rows[_in_repeated_window(words, rows)]
+    statistics["n_repeat_words"] = np.bincount(repeats, minlength=len(texts))
+    statistics["n_lines"], statistics["n_dup_lines"] = zip(*map(_line_counts, texts))
     return pa.StructArray.from_arrays(
         [pa.array(statistics[name]) for name in STATISTICS], STATISTICS
     )
