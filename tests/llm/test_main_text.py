@@ -55,6 +55,14 @@ LAYOUTS = {
         best soap in town</a></div>{"".join(PARAGRAPHS[1:])}</article>""",
     "neutral comments": f"""{LINKS}<article>{HEADLINE}{BODY}<div class="c1">{CHATTER}</div>
         </article><article class="c2"><p>{prose(8, 600)}</p></article>""",
+    "entries only": f"""{LINKS}<article><header>{HEADLINE}</header><article>{PARAGRAPHS[0]}
+        </article><article>{"".join(PARAGRAPHS[1:])}</article>
+        <section class="comments">{CHATTER}</section></article>{CHATTER}""",
+    "lead and named entries": f"""{LINKS}<article>{HEADLINE}{PARAGRAPHS[0]}<div class="live-feed">
+        <article>{"</article><article>".join(PARAGRAPHS[1:])}</article></div>
+        <div class="c1">{CHATTER}</div></article>""",
+    "lead and a marked entry": f"""<article class="liveblog">{HEADLINE}{PARAGRAPHS[0]}<article
+        itemprop="liveBlogUpdate">{"".join(PARAGRAPHS[1:])}</article>{CHATTER}</article>""",
 }
 
 

@@ -38,6 +38,9 @@ _CONTROL_WORDS = frozenset(
     """breadcrumb breadcrumbs menu nav navbar navigation pagination related share sharing
     social""".split()
 )
+# Words in a class or id, and schema.org properties, that declare the entries of a live report.
+_ENTRY_WORDS = frozenset("live liveblog ticker timeline update updates".split())
+_ENTRY_PROPERTIES = frozenset(("hasPart", "liveBlogUpdate"))
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # What remains of a sum inside an element that is declared as other prose beyond doubt.
 _DISCOUNT = 1 / 50
@@ -77,7 +80,22 @@ def _declared(element: Element, kinds: frozenset[str], vocabulary: frozenset[str
     return share
 
 
-def _doubt(element: Element, has_headed_article: bool) -> float:
+def _entries(post: Element) -> Iterator[Element]:
+    """The articles inside a post that are its parts, as in a live report, and no comments on it.
+
+    They are declared so, or else the post has no text of its own that they could comment on.
+    """
+    body = _walk(post, lambda one: one.tag not in ("article", "footer", "header", *_HEADINGS))
+    has_text = any(one.own_chars and not one.in_link for one in body)
+    for holder in _walk(post, lambda one: one.tag != "article"):
+        for article in (one for one in holder.elements if one.tag == "article"):
+            namers = {article, holder} - {post}
+            is_named = any(_declared(one, frozenset(), _ENTRY_WORDS) for one in namers)
+            if is_named or article.attributes.get("itemprop") in _ENTRY_PROPERTIES or not has_text:
+                yield article
+
+
+def _doubt(element: Element, is_further_article: bool) -> float:
     """How surely an element is prose other than the article, from 0 to 1."""
     attributes = element.attributes
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
@@ -86,7 +104,7 @@ def _doubt(element: Element, has_headed_article: bool) -> float:
         return 1.0
     if element.holds_main or element.holds_headline and element.in_article:
         return 0.0
-    if element.tag == "article" and has_headed_article:
+    if is_further_article:
         return 1.0
     # A site's header stands in the body or has its menu; any other with a headline is a post's.
     is_nested = bool(element.parent and element.parent.parent)
@@ -110,9 +128,12 @@ class Page:
     def __init__(self, html: str):
         body = self.body = parse(html)
         elements = list(_walk(body, lambda _: True))
-        headed = any(one.tag == "article" and one.holds_headline for one in elements)
+        articles = {one for one in elements if one.tag == "article"}
+        posts = {one for one in articles if one.holds_headline}
+        self._entries = {entry for post in posts for entry in _entries(post)} - posts
+        further = articles - posts - self._entries if posts else set()
         self.density = {one: composite_density(one, body) for one in elements}
-        self.doubt = {one: _doubt(one, headed) for one in elements}
+        self.doubt = {one: _doubt(one, one in further) for one in elements}
         weight, self.sum = {None: 1.0}, {None: 0.0}
         for one in elements:
             weight[one] = min(weight[one.parent], _DISCOUNT ** self.doubt[one])
@@ -188,7 +209,7 @@ class Page:
         for inner, outer in pairwise(self.main.lineage()):
             has_headline = not headline or inner in titled
             is_whole = has_headline and inner.chars > self.main.chars and not outer.in_article
-            if is_whole or inner.tag in ("article", "main"):
+            if is_whole or inner.tag in ("article", "main") and inner not in self._entries:
                 before += [] if has_headline or headline.tag != "h1" else [headline]
                 break
             nodes = self._continuing(inner, titled)
@@ -222,7 +243,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is the maximum-sum subtree, its headline, the dense parts beside its path and all
     blocks between those. Boxes of links and declared furniture are left out, and so are further
-    ``article`` elements on a page where one has the headline. Prose that nothing declares, such as
+    ``article`` elements on a page where one has the headline. Those inside it stay if they are
+    declared as its entries, or if it has no other text. Prose that nothing declares, such as
     an advert in a box with a neutral class between two paragraphs, counts as part of the text.
     Character references are decoded, white space and single ``br`` within a block become one space,
     and blocks are joined in page order by a blank line.
