@@ -21,3 +21,16 @@ def test_the_split_shuffles_only_ids_and_keeps_a_null_league(spark):
     assert found and not any("figures#" in columns for columns, _ in found)
     tested = [row.league for row in split if row.split_name == "test"]
     assert (len(split), tested.count("a"), tested.count(None)) == (30, 3, 6)
+
+
+def test_previous_matches_are_found_without_their_figures(spark, tmp_path):
+    matches = [raw_match(1, score=(3, 1)), raw_match(2, "B", "C")]
+    tables = write_tables(tmp_path, raw_matches=matches)
+    plans = executed_plans(spark, lambda: JOBS["build_model_table"](spark, tables, tmp_path / "o"))
+    played = re.findall(r"CASE WHEN is_played#\d+ THEN (.*) AS played#", "\n".join(plans))
+    assert played and not any("players" in values for values in played)
+    table = JOBS["build_model_table"](spark, tables, tmp_path / "o")
+    assert values_of(table, "match_id", "p1_goals", "p3_goals", "p2_stats") == [
+        ("m1", None, None, None),
+        ("m2", 1, 3, None),
+    ]
