@@ -23,6 +23,16 @@ def test_the_split_shuffles_only_ids_and_keeps_a_null_league(spark):
     assert (len(split), tested.count("a"), tested.count(None)) == (30, 3, 6)
 
 
+def test_only_matches_with_several_rows_are_shuffled_to_find_the_current_ones(spark):
+    rows = [(f"m{n}", n) for n in range(100)] + [("m1", 100), ("m1", 100), ("m2", 2)]
+    raw, current = frame(spark, "match_id string, row_id long", rows), []
+    *_, plan = executed_plans(
+        spark, lambda: current.extend(values_of(cleaning.current_rows(raw, wide=True), "row_id"))
+    )
+    assert current == [0, *range(2, 101)]
+    assert plan.index("Union") < plan.index("Window")
+
+
 def test_previous_matches_are_found_without_their_figures(spark, tmp_path):
     matches = [raw_match(1, score=(3, 1)), raw_match(2, "B", "C")]
     tables = write_tables(tmp_path, raw_matches=matches)
