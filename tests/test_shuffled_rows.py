@@ -44,3 +44,17 @@ def test_previous_matches_are_found_without_their_figures(spark, tmp_path):
         ("m1", None, None, None),
         ("m2", 1, 3, None),
     ]
+
+
+def test_prices_are_reconciled_in_tasks_of_bounded_size(spark):
+    session, findings = spark.newSession(), []
+    session.conf.set("spark.touchline.maxTaskRows", "2")
+    paged = session.sparkContext.defaultParallelism + 3
+    schema = "match_id string, market string, line_value double, odds double"
+    stored = frame(session, schema, [(f"m{n}", "above", 2.5, 1.5) for n in range(paged * 9)])
+    pages = frame(session, schema, [(f"m{n}", "above", 2.5, 1.5 + (n == 1)) for n in range(paged)])
+    found = shuffles(
+        session, lambda: findings.extend(markets.reconcile_prices(stored, pages).collect())
+    )
+    assert [(row.match_id, row.finding) for row in findings] == [("m1", "differs")]
+    assert any(f", {paged}), REPARTITION_BY_NUM" in how for _, how in found)

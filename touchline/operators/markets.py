@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from touchline.functions import odds
 from touchline.functions.expressions import constant, ratio, rounded_quotient
 from touchline.functions.text import parse_number
+from touchline.operators.groups import deal_out
+from touchline.operators.screening import screen
 from touchline.operators.selection import in_leagues
 from touchline.schema import RESULT_MARKETS, both_sides
+from touchline.scratch import materialize
 
 
 class Bins(NamedTuple):
@@ -260,9 +263,9 @@ def page_prices(line_odds: DataFrame) -> DataFrame:
 
 def reconcile_prices(stored: DataFrame, on_pages: DataFrame) -> DataFrame:
     """The bets on which store and pages disagree, among the matches that both have prices for."""
-    both = stored.selectExpr(*_LINE_KEY, "odds AS stored_odds").unionByName(
-        on_pages.selectExpr(*_LINE_KEY, "odds AS page_odds"), allowMissingColumns=True
-    )
+    on_pages = materialize(on_pages.selectExpr(*_LINE_KEY, "odds AS page_odds"))
+    stored, _ = screen(stored.selectExpr(*_LINE_KEY, "odds AS stored_odds"), on_pages, "match_id")
+    both = materialize(stored).unionByName(on_pages, allowMissingColumns=True)
     stored_odds, page_odds = F.col("stored_odds"), F.col("page_odds")
     finding = (
         F.when(page_odds.isNull(), "stored_only")
@@ -273,7 +276,7 @@ def reconcile_prices(stored: DataFrame, on_pages: DataFrame) -> DataFrame:
     match = Window.partitionBy("match_id")
     in_both = (F.count(stored_odds).over(match) > 0) & (F.count(page_odds).over(match) > 0)
     return (
-        both.repartition("match_id")
+        deal_out(both, ["match_id"], both.count())
         .groupBy(*_LINE_KEY)
         .agg(F.min(stored_odds).alias("stored_odds"), F.min(page_odds).alias("page_odds"))
         .withColumns({"finding": finding, "in_both": in_both})

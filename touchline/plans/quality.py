@@ -235,6 +235,6 @@ def purge_listed_matches(
 
 def reconcile_line_odds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare stored totals and handicap prices with the fetched pages, to expose wrong data."""
-    stored = markets.unpivot_markets(load_clean_matches(spark, input_dir))
+    stored = markets.unpivot_markets(load_clean_matches(spark, input_dir, wide=True))
     extracted = extraction.extract_line_odds(load_latest_pages(spark, input_dir, "odds"))
     return markets.reconcile_prices(stored, markets.page_prices(extracted))
