@@ -58,3 +58,14 @@ def test_prices_are_reconciled_in_tasks_of_bounded_size(spark):
     )
     assert [(row.match_id, row.finding) for row in findings] == [("m1", "differs")]
     assert any(f", {paged}), REPARTITION_BY_NUM" in how for _, how in found)
+
+
+def test_runs_of_bets_are_summed_in_tasks_of_bounded_size(spark):
+    session, best = spark.newSession(), []
+    session.conf.set("spark.touchline.maxTaskRows", "2")
+    rows = [("1", 100 + n, f"m{n}", 50 if 8 <= n < 12 else -100) for n in range(20)]
+    bets = frame(session, "market string, cents long, match_id string, profit_cents long", rows)
+    found = shuffles(session, lambda: best.extend(bands.best_odds_range(bets).collect()))
+    assert [(row.band_low, row.band_high) for row in best] == [(1.08, 1.11)]
+    tasks = max(20, session.sparkContext.defaultParallelism)
+    assert any("run_start" in how and f", {tasks}), REPARTITION_BY_NUM" in how for _, how in found)

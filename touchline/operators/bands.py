@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import constant, rounded_quotient
-from touchline.operators.groups import top
+from touchline.operators.groups import deal_out, top
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.selection import filter_odds_range
 from touchline.scratch import materialize
@@ -57,13 +57,17 @@ def best_odds_ranges(bets: DataFrame, keys: Sequence[str], shares: Sequence[Frac
     )
     lengths = (F.expr(f"bets * {share.numerator} div {share.denominator}") for share in shares)
     keys = [*keys, "share_no"]
-    runs = (
+    ends = (
         in_price_order.rows.select(
             "*", F.posexplode(F.array(*lengths)).alias("share_no", "run_length")
         )
         .where(F.col("run_length") >= MIN_BETS)
         .select(*keys, "bets", "run_length", "cents", F.inline(run_ends))
         .where("run_start BETWEEN 1 AND bets - run_length + 1")
+    )
+    # A run's two ends rarely share a task, so merging them before the shuffle would be futile.
+    runs = (
+        deal_out(ends, [*keys, "run_start"], narrow.count() * len(shares) * 2)
         .groupBy(*keys, "bets", "run_length", "run_start")
         .agg(
             _mean_profit(F.sum("term"), F.col("run_length")).alias("mean_profit"),
