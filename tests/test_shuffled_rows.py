@@ -69,3 +69,11 @@ def test_runs_of_bets_are_summed_in_tasks_of_bounded_size(spark):
     assert [(row.band_low, row.band_high) for row in best] == [(1.08, 1.11)]
     tasks = max(20, session.sparkContext.defaultParallelism)
     assert any("run_start" in how and f", {tasks}), REPARTITION_BY_NUM" in how for _, how in found)
+
+
+def test_the_season_export_screens_the_store_for_repeated_matches(spark, tmp_path):
+    tables = write_tables(tmp_path, raw_matches=[raw_match(1), raw_match(2, "C", match_id="m1")])
+    job, loaded = JOBS["export_and_load_seasons"], []
+    plans = executed_plans(spark, lambda: loaded.extend(values_of(job(spark, tables), "team_1")))
+    (plan,) = [plan for plan in plans if re.search(r"row_id#\d+L DESC", plan)]
+    assert loaded == ["C"] and "bit_or" in plan

@@ -229,7 +229,7 @@ def export_and_load_seasons(
     """
     outputs = Outputs(spark, output_dir)
     with temporary_steps(spark):
-        current = materialize(load_current_rows(spark, input_dir))
+        current = materialize(load_current_rows(spark, input_dir, wide=True))
         lines = season_export.csv_lines(current)
         if file_rows is None:
             named = lines.withColumn("file_name", season_csv.file_name_of("season"))
