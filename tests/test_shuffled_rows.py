@@ -77,3 +77,19 @@ def test_the_season_export_screens_the_store_for_repeated_matches(spark, tmp_pat
     plans = executed_plans(spark, lambda: loaded.extend(values_of(job(spark, tables), "team_1")))
     (plan,) = [plan for plan in plans if re.search(r"row_id#\d+L DESC", plan)]
     assert loaded == ["C"] and "bit_or" in plan
+
+
+def test_only_contested_matches_are_shuffled_to_combine_sources(spark):
+    schema = "match_id string, match_date string"
+    stored = frame(spark, f"{schema}, row_id long", [("a", "day", 1), ("b", None, 2)])
+    pages = frame(spark, schema, [("b", "day")])
+    files = frame(spark, f"{schema}, file_name string, record_no long", [("c", "day", "f", 1)])
+    combine, combined = match_store.combine_sources, []
+    plans = executed_plans(spark, lambda: combined.append(combine(stored, pages, files)))
+    assert values_of(combined[0], "match_id", "row_id", "origin") == [
+        ("a", 1, "store"),
+        ("b", 3, "pages"),
+        ("c", 4, "season_file"),
+    ]
+    (plan,) = [plan for plan in plans if "Window" in plan]
+    assert plan.index("Union") < plan.index("Window")

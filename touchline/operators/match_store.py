@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.groups import top
 from touchline.operators.ordered import OrderedGroups
 from touchline.operators.quality import with_refetch_columns
+from touchline.operators.screening import first_per_key
 from touchline.operators.selection import union_by_name
 from touchline.schema import SIDES, both_sides, line_columns
 from touchline.scratch import materialize
@@ -52,7 +52,7 @@ def combine_sources(current: DataFrame, from_pages: DataFrame, from_files: DataF
         for rank, (origin, source) in enumerate(zip(ORIGINS, (stored, from_pages, from_files)))
     )
     best_first = [F.isnull("match_date"), "_trust_rank", F.desc("file_name"), F.desc("record_no")]
-    best = top(candidates, ["match_id"], best_first, 1)
+    best = first_per_key(candidates, "match_id", best_first)
     chosen = materialize(best.select(*stored.columns, "origin"))
 
     last_row_id = current.agg(F.max("row_id")).first()[0] or 0

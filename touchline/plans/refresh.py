@@ -53,7 +53,7 @@ def refresh_match_store(
     )
     with temporary_steps(spark):
         combined = match_store.combine_sources(
-            load_current_rows(spark, input_dir),
+            load_current_rows(spark, input_dir, wide=True),
             match_store.as_raw_matches(ingested, outputs.table("ingested_line_odds").read()),
             outputs.table("imported_matches").read(),
         )
