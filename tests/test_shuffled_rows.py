@@ -33,6 +33,15 @@ def test_only_matches_with_several_rows_are_shuffled_to_find_the_current_ones(sp
     assert plan.index("Union") < plan.index("Window")
 
 
+def test_the_terms_of_team_means_are_not_shuffled(spark):
+    rows = [("s", "A", "B", price) for price in (1.5, 2.5, None)]
+    matches = frame(spark, "season string, team_1 string, team_2 string, bet_1 double", rows)
+    filled = imputation.fill_from_team(matches, ["bet_1"], balanced=True)
+    found = shuffles(spark, filled.collect)
+    assert found and all(columns.count("#") <= 4 for columns, _ in found)
+    assert values_of(filled, "bet_1") == [1.5, 2.0, 2.5]
+
+
 def test_previous_matches_are_found_without_their_figures(spark, tmp_path):
     matches = [raw_match(1, score=(3, 1)), raw_match(2, "B", "C")]
     tables = write_tables(tmp_path, raw_matches=matches)

@@ -109,7 +109,7 @@ def impute_matches(spark: SparkSession, input_dir: str, output_dir: str | None =
     seasons = observed(met, "seasons")
     with temporary_steps(spark):
         stored_values = dict(zip(profiling.STORED_VALUES, profiling.STORED_VALUES))
-        stored = GapTally(cleaning.current_rows(raw_matches), seasons, stored_values)
+        stored = GapTally(cleaning.current_rows(raw_matches, wide=True), seasons, stored_values)
         matches = cleaning.clean_rows(stored.rows, read_table(spark, input_dir, "league_aliases"))
         clean = GapTally(matches, seasons, _filled_values("team_{}_line_0"))
         derived = GapTally(imputation.derive_missing_odds(clean.rows), seasons, {})
