@@ -5,7 +5,7 @@ import re
 from tests.helpers import executed_plans, frame, raw_match, values_of, write_tables
 from touchline.jobs import JOBS
 from touchline.models import splits
-from touchline.operators import bands, cleaning, imputation, markets, match_store
+from touchline.operators import bands, cleaning, features, imputation, markets, match_store
 
 
 def shuffles(spark, action) -> list[tuple[str, str]]:
@@ -102,3 +102,23 @@ def test_only_contested_matches_are_shuffled_to_combine_sources(spark):
     ]
     (plan,) = [plan for plan in plans if "Window" in plan]
     assert plan.index("Union") < plan.index("Window")
+
+
+def test_a_refresh_shuffles_figures_only_to_fetch_them(spark):
+    session, rebuilt = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    figures = (f"id AS {name}_team_{side}" for name in features.SIDE_FIGURES for side in (1, 2))
+    transformed = session.range(0, 9, 1, 2).selectExpr(
+        *("string(id) AS match_id", "string(id div 3) AS season", "'L' AS league"),
+        *("timestamp_seconds(id) AS kickoff", "'A' AS team_1", "'B' AS team_2"),
+        *("2D AS bet_1", "3D AS bet_x", "4D AS bet_2", *figures),
+    )
+    transformed = transformed.localCheckpoint()
+    links = features.touched_by_season(transformed, "1").where("is_touched").localCheckpoint()
+
+    def rebuild() -> None:
+        rebuilt.extend(values_of(features.model_rows(transformed, links), "match_id", "p1_stats"))
+
+    with_figures = [how for columns, how in shuffles(session, rebuild) if "stats" in columns]
+    assert not any(how.startswith("hashpartitioning(match_id#") for how in with_figures)
+    assert rebuilt == [(str(n), n - 1) for n in range(3, 7)]

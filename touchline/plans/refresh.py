@@ -17,6 +17,7 @@ from touchline.operators import (
     quality,
 )
 from touchline.operators.history import PREVIOUS_PREFIXES
+from touchline.operators.screening import screen
 from touchline.operators.selection import seasons_of
 from touchline.plans.collection import import_season_files, ingest_match_pages
 from touchline.plans.features import build_model_table
@@ -153,7 +154,9 @@ def refresh_season(
         stale = materialize(flagged.where("is_touched OR was_touched"))
         rebuilt = materialize(features.model_rows(transformed.read(), stale).select(table.columns))
         others = table.where(F.col("season").isin(set(seasons_of(rebuilt)) - {season}))
-        model.replace_partitions(rebuilt.unionByName(others.join(rebuilt, "match_id", "anti")))
+        doubtful, unchanged = screen(others, rebuilt, "match_id")
+        kept = unchanged.unionByName(doubtful.join(rebuilt, "match_id", "anti"))
+        model.replace_partitions(rebuilt.unionByName(kept))
         model.stamp(transformed.revision())
 
         flags = {
